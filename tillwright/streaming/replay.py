@@ -1,0 +1,112 @@
+"""Feeding a stored table to streaming queries in the order in which its rows once arrived."""
+
+import math
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillwright.functions.times import from_micros, micros, span_micros
+from tillwright.session import session_settings
+from tillwright.sources.arrivals import arrival_cuts
+from tillwright.sources.files import Location
+from tillwright.sources.schemas import SCHEMAS
+from tillwright.sources.scratch import new_folder, unique_name
+from tillwright.sources.tables import read_table
+
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 500_000_000
+ROWS_PER_STATE_PARTITION = 250_000
+
+# Longer than any job waits, so the closing heartbeat settles everything that is still open.
+CLOSING_DELAY = timedelta(days=7)
+
+
+def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
+    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def run_available(*writers: DataStreamWriter) -> None:
+    """Run streaming queries side by side from their checkpoints until they have caught up, then stop them."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+class Replay:
+    """Cuts a table into deliveries by ``received_at`` and hands them to a stream one at a time.
+
+    The last delivery ends with a heartbeat, a row that has only a ``received_at``. All progress
+    lies under ``folder``, so a replay that was stopped goes on where it was. One that has finished
+    is closed: it takes in no further rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        folder: str | None = None,
+        without: Sequence[str] = (),
+        n_deliveries: int = MIN_DELIVERIES,
+    ):
+        """``without`` names columns that no query needs; they are not copied and arrive as nulls."""
+        self.spark = spark
+        self.folder = folder or new_folder(spark, "stream")
+        self._rows = read_table(spark, data_dir, table).drop(*without)
+        self._n_deliveries = n_deliveries
+        self._root = Location(spark, f"{self.folder}/replay")
+        (self._root / "inbox").make_folder()
+        self.stream = read_feed(spark, f"{self._root}/inbox", table)
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Deliver the whole table to queries that read ``self.stream``, as one batch per delivery."""
+        n_rows = self._rows.count()
+        n_deliveries = max(self._n_deliveries, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        outbox = self._root / "outbox"
+        if not outbox.exists():
+            self._cut(n_deliveries).rename(outbox)
+
+        # Adaptive execution does not size a stream's state, so the number of partitions follows the batches.
+        partitions = math.ceil(n_rows / n_deliveries / ROWS_PER_STATE_PARTITION)
+        partitions = max(partitions, self.spark.sparkContext.defaultParallelism)
+        waiting = outbox.folders()
+        while True:
+            if waiting:
+                name = waiting.pop(0)
+                (outbox / name).rename(self._root / f"inbox/{name}")
+            settings = {
+                "spark.sql.shuffle.partitions": str(partitions),
+                # What a batch's watermark closes is written by the next batch, so only the last needs an extra one.
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(not waiting),
+                "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            }
+            with session_settings(self.spark, settings):
+                run_available(*writers)
+            if not waiting:
+                return
+
+    def _cut(self, n_deliveries: int) -> Location:
+        *inner_cuts, newest = arrival_cuts(self._rows, n_deliveries) or [0]
+        closing_time = from_micros(F.lit(newest + span_micros(CLOSING_DELAY)))
+        heartbeat = self.spark.range(1, numPartitions=1).select(closing_time.alias("received_at"))
+        rows = self._rows.unionByName(heartbeat, allowMissingColumns=True)
+        # Bucketizer wants at least two buckets, which the unused first one makes sure of.
+        splits = [-math.inf, -1e300, *sorted({float(cut + 1) for cut in inner_cuts}), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery").transform(
+            rows.withColumn("arrival", micros("received_at").cast("double"))
+        )
+        deliveries = numbered.withColumn("delivery", F.format_string("%06.0f", "delivery")).drop("arrival")
+        draft = self._root / unique_name("draft")
+        deliveries.write.partitionBy("delivery").parquet(draft.path)
+        return draft
