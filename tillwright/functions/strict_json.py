@@ -9,8 +9,6 @@ and ``1.50`` becomes ``"1.50#"``. The values that :func:`members` returns keep t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import from_micros, micros
-
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"(?<![0-9])(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -93,4 +91,5 @@ def as_utc_time(value: Column) -> Column:
     local = F.regexp_extract(text, _ZONED_TIME, 1).try_cast("timestamp_ntz")
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     ahead = F.when(text.endswith("Z"), 0).when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
-    return from_micros(micros(local) - ahead * 60_000_000)
+    utc = local - F.expr("INTERVAL 1 MINUTE") * ahead
+    return F.when(F.year(utc).between(1, 9999), utc)
