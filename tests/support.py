@@ -1,16 +1,21 @@
 """Helpers for building inputs and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwright.plans import plain_sql
+from tillwright.sources.files import Location
 from tillwright.sources.schemas import SCHEMAS
 
 START = datetime(2024, 1, 1)
@@ -64,7 +69,8 @@ def _in_order(rows):
 
 def _same(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9)
     return actual == expected
 
 
@@ -84,3 +90,17 @@ def assert_matches_sql(result, job, data_dir):
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+@contextmanager
+def stop_at_commit(number):
+    """Expect the block to die when its job has written the data of this commit, counted from 1, but not published it."""
+    rename, commits = Location.rename, itertools.count(1)
+
+    def rename_or_die(location, target):
+        if "_commits" in target.path and next(commits) == number:
+            raise InterruptedError
+        rename(location, target)
+
+    with mock.patch.object(Location, "rename", rename_or_die), pytest.raises(InterruptedError):
+        yield
