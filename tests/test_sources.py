@@ -9,7 +9,8 @@ import pytest
 from tests.support import assert_same_rows
 from tillwright.errors import CommitConflict, InputError, JobError
 from tillwright.session import session_settings
-from tillwright.sources.scratch import materialize, shared_folder
+from tillwright.sources.files import Location
+from tillwright.sources.scratch import materialize, shared_folder, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table, small_table
 
@@ -38,6 +39,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_steps_are_removed_and_others_stay(spark):
+    def on_disk(df):
+        return all(Location(spark, file).exists() for file in df.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with temporary_steps():
+        inside = materialize(earlier)
+        assert on_disk(inside)
+    assert on_disk(earlier) and not on_disk(inside)
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -50,9 +50,9 @@ def test_a_replay_that_dies_between_output_and_checkpoint_loses_and_doubles_noth
 ):
     job, data_dir, run_available, n_runs = JOBS[name], data_dirs["awkward"], replay.run_available, 0
 
-    def die_in_the_second_batch(*writers):
+    def die_in_the_second_batch(*arguments):
         nonlocal n_runs
-        run_available(*writers)
+        run_available(*arguments)
         if (n_runs := n_runs + 1) == 2:
             # Without its entry in the commit log, Spark runs the batch again although its output is there.
             entries = list(Path(tmp_path).glob("checkpoints/*/commits/*1*"))

@@ -11,6 +11,7 @@ from datetime import date
 from tillwright.errors import JobError
 from tillwright.jobs import JOBS
 from tillwright.session import build_session
+from tillwright.sources.scratch import temporary_steps
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -47,12 +48,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwright").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(master), **options)
+        with temporary_steps():
+            result = JOBS[name](build_session(master), **options)
+            if save:
+                result.write.parquet(save)
+            else:
+                result.show(truncate=False)
     except JobError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=False)
     return 0

@@ -27,9 +27,19 @@ def discounted(list_price: Column, discount: Column) -> Column:
     return units.cast("decimal(17,0)") * F.expr("0.0001")
 
 
-def sum_or_zero(amount: Column | str) -> Column:
-    """The exact sum of a decimal column as a double, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(amount).cast("double"), F.lit(0.0))
+def cents(amount: str) -> Column:
+    """A ``decimal(12,2)`` column in whole cents. Spark adds those as longs, but decimals as big integers."""
+    return (F.col(amount) * 100).cast("long")
+
+
+def sum_of_cents(value: Column | str) -> Column:
+    """The exact sum of a column of cents, in whole currency; null if there is nothing to add."""
+    return F.sum(value) / 100
+
+
+def sum_of_cents_or_zero(value: Column | str) -> Column:
+    """The exact sum of a column of cents, in whole currency; 0 if there is nothing to add."""
+    return F.zeroifnull(sum_of_cents(value))
 
 
 def finite(value: Column) -> Column:

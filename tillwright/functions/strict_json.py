@@ -19,7 +19,7 @@ _ZONED_TIME = (
 
 
 def members(text: Column) -> Column:
-    """The (key, value) members of ``text`` in order; null unless it is exactly one JSON object."""
+    """The (key, value) members of ``text``, last first; null unless it is exactly one JSON object."""
     tagged = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", '"$2#$1"')
     # The text cannot hold an untagged name, so this one is reached only if nothing trails the object.
     closed = F.concat(F.lit("["), tagged, F.lit(',{"end":null}]'))
@@ -27,27 +27,28 @@ def members(text: Column) -> Column:
 
     def sole_object(objects: Column) -> Column:
         complete = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end")
-        return F.when(complete, F.map_entries(F.get(objects, 0)))
+        return F.when(complete, F.reverse(F.map_entries(F.get(objects, 0))))
 
     # Passing the result through a lambda parses the text once, however often it is looked at.
     return F.transform(F.array(parsed), sole_object)[0]
 
 
+def _value_of(entries: Column, key: Column) -> Column:
+    return F.get(entries, F.array_position(entries["key"], key).cast("int") - 1)["value"]
+
+
 def member(entries: Column, name: str) -> Column:
-    """The tagged value of the last member with this exact name."""
-    named = F.filter(entries, lambda entry: entry["key"] == f"#{name}")
-    return F.try_element_at(named, F.lit(-1))["value"]
+    """The tagged value of the member with this exact name; of repeated names the last counts."""
+    return _value_of(entries, F.lit(f"#{name}"))
 
 
 def member_types(entries: Column) -> Column:
     """One (name, type) for each distinct name among the members; of repeated names the last counts."""
-    backwards = F.reverse(entries)
 
     def describe(key: Column) -> Column:
-        value = F.get(backwards, F.array_position(backwards["key"], key).cast("int") - 1)["value"]
-        return F.struct(as_string(key).alias("name"), json_type(value).alias("type"))
+        return F.struct(as_string(key).alias("name"), json_type(_value_of(entries, key)).alias("type"))
 
-    return F.transform(F.array_distinct(entries["key"]), describe)
+    return F.transform(F.array_distinct(F.reverse(entries["key"])), describe)
 
 
 def json_type(value: Column) -> Column:
@@ -64,7 +65,7 @@ def json_type(value: Column) -> Column:
 
 def as_object(value: Column) -> Column:
     """The members of a tagged value; null unless it is an object."""
-    return F.when(value.startswith("{"), F.map_entries(F.from_json(value, "map<string,string>")))
+    return F.when(value.startswith("{"), F.reverse(F.map_entries(F.from_json(value, "map<string,string>"))))
 
 
 def as_string(value: Column) -> Column:

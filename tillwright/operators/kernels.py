@@ -1,7 +1,7 @@
 """NumPy routines that tasks apply to one bounded batch of rows at a time."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +92,22 @@ def link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
         ends = ends[ends[:, 0] != ends[:, 1]]
     linked = parents != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[linked], "parent": nodes[parents[linked]]})
+
+
+def trailing_counts(keys: np.ndarray, times: np.ndarray, span: int) -> np.ndarray:
+    """For rows sorted by key and time, how many rows of the key lie from ``span`` before each up to it."""
+    # All keys are laid on one axis, on which a change of key is a step too long to look across.
+    steps = np.where(np.diff(keys, prepend=keys[:1]) == 0, np.diff(times, prepend=times[:1]), span + 1)
+    axis = steps.clip(max=span + 1).cumsum()
+    return axis.searchsorted(axis, "right") - axis.searchsorted(axis - span)
+
+
+def spaced_rows(keys: np.ndarray, times: np.ndarray, pause: int, not_before: Mapping[int, int]) -> list[int]:
+    """For rows sorted by key and time, each key's earliest allowed row and then the next at least ``pause`` later."""
+    chosen = []
+    for key, row, n_rows in zip(*np.unique(keys, return_index=True, return_counts=True), strict=True):
+        end, earliest = row + n_rows, not_before.get(key, times[row])
+        while (row := row + times[row:end].searchsorted(earliest)) < end:
+            chosen.append(row)
+            earliest = times[row] + pause
+    return chosen

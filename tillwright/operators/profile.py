@@ -18,6 +18,8 @@ from tillwright.sources.tables import small_table
 
 # 2**14 registers: a standard error of 0.8% in about 16 kB.
 HLL_BITS = 14
+# A quantile's rank is off by less than 0.15% in 99 cases out of 100.
+KLL_SIZE = 2048
 
 
 def _measure(field: T.StructField) -> Column:
@@ -36,29 +38,32 @@ def _measure(field: T.StructField) -> Column:
     return value.cast("double")
 
 
-def approximate_profile(df: DataFrame, percents: Sequence[int], accuracy: int = 1000) -> DataFrame:
-    """Profile every column in one scan whose state does not grow with the data.
+def approximate_profile(df: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Profile every column in one scan, with sketches whose size does not grow with the data.
 
     Returns ``column_name``, exact ``n_rows`` and ``n_nulls``, ``approx_distinct``, exact ``min_value``
-    and ``max_value``, and ``p<percent>`` with a rank error of at most ``1 / accuracy``.
+    and ``max_value``, and as ``p<percent>`` an occurring measure of nearly that rank.
     """
+    shares = F.lit([percent / 100 for percent in percents])
 
-    def summary(field: T.StructField) -> Column:
-        value, measure = F.col(field.name), _measure(field)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
+    def summary(name: str) -> Column:
+        value, measure = F.col(name), F.col(f"_measure_{name}")
+        values = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
+        quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(measure, KLL_SIZE), shares)
         return F.struct(
-            F.lit(field.name).alias("column_name"),
+            F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_nulls"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.count_if(value.isNull()).alias("n_nulls"),
+            F.hll_sketch_estimate(values).alias("approx_distinct"),
             F.min(measure).alias("min_value"),
             F.max(measure).alias("max_value"),
-            F.percentile_approx(measure, [percent / 100 for percent in percents], accuracy).alias("_quantiles"),
+            F.when(F.max(measure).isNotNull(), quantiles).alias("_quantiles"),
         )
 
-    columns = df.agg(F.array(*map(summary, df.schema)).alias("_columns")).select(F.inline("_columns"))
-    quantiles = {f"p{percent}": F.col("_quantiles")[index] for index, percent in enumerate(percents)}
-    return columns.withColumns(quantiles).drop("_quantiles")
+    measured = df.withColumns({f"_measure_{field.name}": _measure(field) for field in df.schema})
+    columns = measured.agg(F.array(*map(summary, df.columns)).alias("_columns")).select(F.inline("_columns"))
+    named = {f"p{percent}": F.col("_quantiles")[index] for index, percent in enumerate(percents)}
+    return columns.withColumns(named).drop("_quantiles")
 
 
 def exact_profile(df: DataFrame, percents: Sequence[int], n_bins: int = 16_384) -> DataFrame:
@@ -145,16 +150,13 @@ def frequent_keys(df: DataFrame, columns: Sequence[str], share: float) -> DataFr
     """
     # The sketch is off by at most 3.5 / counters of the rows it has seen.
     counters, most_keys = round(40 / share), round(2 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(`{name}`, {most_keys}, {counters}) FILTER (WHERE `{name}` IS NOT NULL)").alias("top"),
-            F.count(name).alias("n_values"),
-        )
-        for name in columns
-    ]
+
+    def summary(name: str) -> Column:
+        top = F.expr(f"approx_top_k(`{name}`, {most_keys}, {counters}) FILTER (WHERE `{name}` IS NOT NULL)")
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"), F.count(name).alias("n_values"))
+
     return (
-        df.agg(F.array(*summaries).alias("_columns"))
+        df.agg(F.array(*map(summary, columns)).alias("_columns"))
         .select(F.inline("_columns"))
         .select("column_name", F.inline("top").alias("key_id", "approx_rows"), "n_values")
         .where(F.col("approx_rows") >= 0.75 * share * F.col("n_values"))

@@ -52,7 +52,7 @@ def promotion_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         key="product_id",
         time="ts",
         member="user_id",
-        sums=["amount"],
+        sums=["cents"],
         period_id="promo_id",
         start="starts_at",
         end="ends_at",
@@ -63,5 +63,5 @@ def promotion_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull("n_points").alias("n_purchases"),
         F.zeroifnull("n_members").alias("n_buyers"),
         F.zeroifnull("n_shared").alias("n_shared"),
-        F.zeroifnull("amount").cast("double").alias("revenue"),
+        (F.zeroifnull("cents") / 100).alias("revenue"),
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import sum_or_zero
+from tillwright.functions.money import sum_of_cents_or_zero
 from tillwright.functions.times import micros
 from tillwright.operators.graphs import ancestor_paths, page_rank
 from tillwright.operators.ordered import with_previous
-from tillwright.plans.shop import SESSION_GAP, SHOPPING_STEPS, purchase_amount, purchases
+from tillwright.plans.shop import SESSION_GAP, SHOPPING_STEPS, purchase_cents, purchases, revenue
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import distinct_events, read_table
 
@@ -21,23 +21,23 @@ def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, products, categories = (
         read_table(spark, data_dir, name) for name in ("activity_log", "products", "categories")
     )
-    per_product = purchases(activity, "product_id").groupBy("product_id").agg(F.sum("amount").alias("revenue"))
+    per_product = purchases(activity, "product_id").groupBy("product_id").agg(F.sum("cents").alias("cents"))
     own = (
         products.join(per_product, "product_id", "left")
         .groupBy("category_id")
-        .agg(F.count("*").alias("n_products"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("n_products"), F.sum("cents").alias("cents"))
     )
     tree = ancestor_paths(categories, "category_id", "parent_id").join(own, "category_id", "left")
     depth = F.when(F.col("root").isNotNull(), F.size("path") - 1).alias("depth")
-    credits = tree.select("root", depth, "n_products", "revenue", F.posexplode("path").alias("steps", "category_id"))
+    credits = tree.select("root", depth, "n_products", "cents", F.posexplode("path").alias("steps", "category_id"))
     itself = F.col("steps") == 0
     return credits.groupBy("category_id").agg(
-        F.max("root").alias("root_id"),
-        F.min("depth").alias("depth"),
+        F.max(F.when(itself, F.col("root"))).alias("root_id"),
+        F.max(F.when(itself, F.col("depth"))).alias("depth"),
         F.count("*").alias("n_categories"),
         F.zeroifnull(F.sum("n_products")).alias("n_products"),
-        sum_or_zero(F.when(itself, F.col("revenue"))).alias("own_revenue"),
-        sum_or_zero("revenue").alias("tree_revenue"),
+        sum_of_cents_or_zero(F.when(itself, F.col("cents"))).alias("own_revenue"),
+        sum_of_cents_or_zero("cents").alias("tree_revenue"),
     )
 
 
@@ -49,11 +49,11 @@ def tag_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, products = (read_table(spark, data_dir, name) for name in ("activity_log", "products"))
     shopping = activity.where(F.col("event_type").isin(*SHOPPING_STEPS))
     per_product = (
-        distinct_events(shopping, "product_id", "event_type", "amount")
+        distinct_events(shopping, "product_id", "event_type", purchase_cents())
         .groupBy("product_id")
         .agg(
             *(F.count_if(F.col("event_type") == step).alias(step) for step in SHOPPING_STEPS),
-            F.sum(purchase_amount()).alias("revenue"),
+            F.sum("cents").alias("cents"),
         )
     )
     tags = F.array_distinct(F.transform("tags", lambda tag: F.lower(F.trim(tag))))
@@ -65,7 +65,7 @@ def tag_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_products"),
             *(F.zeroifnull(F.sum(step)).alias(f"n_{step}s") for step in SHOPPING_STEPS),
-            sum_or_zero("revenue").alias("revenue"),
+            revenue(),
         )
     )
 

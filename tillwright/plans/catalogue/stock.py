@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import sum_or_zero
 from tillwright.operators.changes import successive_differences
 from tillwright.plans.catalogue.prices import with_price
 from tillwright.sources.tables import read_table
@@ -34,7 +33,7 @@ def stock_value_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_pallets").alias("n_pallets"),
             F.sum(F.when(F.col("price").isNull(), F.col("n_pallets")).otherwise(0)).alias("n_unpriced"),
             F.sum(units).alias("units"),
-            sum_or_zero(units * F.col("price")).alias("stock_value"),
-            (sum_or_zero(units * F.col("weight_g")) / 1000).alias("weight_kg"),
+            F.zeroifnull(F.sum(units * F.col("price"))).cast("double").alias("stock_value"),
+            (F.zeroifnull(F.sum(units * F.col("weight_g"))).cast("double") / 1000).alias("weight_kg"),
         )
     )

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import sum_or_zero
 from tillwright.functions.times import HOUR
 from tillwright.operators.intervals import peak_overlap
 from tillwright.operators.sessions import session_paths, session_spans, with_session_no
 from tillwright.plans.engagement.users import user_activity
-from tillwright.plans.shop import SESSION_GAP, purchase_amount
+from tillwright.plans.shop import SESSION_GAP, purchase_cents, revenue
 from tillwright.sources.tables import distinct_events, read_table
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions across devices, with how they began and ended and what they brought in."""
-    events = distinct_events(user_activity(spark, data_dir), "user_id", "ts", "event_type", "product_id", "amount")
+    activity = user_activity(spark, data_dir)
+    events = distinct_events(activity, "user_id", "ts", "event_type", "product_id", purchase_cents())
     in_order = F.struct("ts", "event_id", "event_type")
     return (
         with_session_no(events, "user_id", "ts", SESSION_GAP)
@@ -26,7 +26,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(in_order)["event_type"].alias("exit_type"),
             F.count("*").alias("n_events"),
             F.count_distinct("product_id").alias("n_products"),
-            sum_or_zero(purchase_amount()).alias("revenue"),
+            revenue(),
         )
     )
 

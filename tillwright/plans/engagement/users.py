@@ -9,7 +9,7 @@ from tillwright.functions.times import DAY, date_of, month_of, week_of
 from tillwright.operators.cohorts import active_users, funnel, weekly_cohorts
 from tillwright.operators.ordered import Trailing, with_trailing
 from tillwright.operators.profile import HLL_BITS
-from tillwright.plans.shop import SHOPPING_STEPS, purchase_amount
+from tillwright.plans.shop import SHOPPING_STEPS, purchase_cents
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import distinct_events, read_table
 
@@ -24,14 +24,14 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event, its user's events, spend and worst load time over the trailing 24 hours."""
-    events = distinct_events(user_activity(spark, data_dir), "user_id", "ts", purchase_amount().alias("spend"), "load_ms")
+    events = distinct_events(user_activity(spark, data_dir), "user_id", "ts", purchase_cents(), "load_ms")
     measures = {
         "n_events_24h": Trailing(F.sum, F.lit(1)),
-        "spend_24h": Trailing(F.sum, F.zeroifnull("spend")),
+        "spend_24h": Trailing(F.sum, F.zeroifnull("cents")),
         "max_load_ms_24h": Trailing(F.max, F.col("load_ms")),
     }
     return with_trailing(events, ["user_id"], "ts", DAY, measures).select(
-        "event_id", "user_id", "ts", "n_events_24h", F.col("spend_24h").cast("double"), "max_load_ms_24h"
+        "event_id", "user_id", "ts", "n_events_24h", (F.col("spend_24h") / 100).alias("spend_24h"), "max_load_ms_24h"
     )
 
 

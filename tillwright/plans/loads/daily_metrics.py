@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.money import cents, sum_of_cents
 from tillwright.functions.times import date_of
 from tillwright.sources.arrivals import load_new_arrivals
 from tillwright.sources.scratch import materialize
@@ -12,7 +13,7 @@ from tillwright.sources.tables import distinct_events, read_table
 # Distinct users cannot be added from load to load, so each day keeps its totals per user.
 USER_TOTALS = Table(
     "daily_user_totals",
-    "event_date date, event_type string, user_id bigint, n_events bigint, amount decimal(28,2)",
+    "event_date date, event_type string, user_id bigint, n_events bigint, cents bigint",
     partition_by="event_date",
 )
 METRICS = Table(
@@ -24,11 +25,11 @@ METRICS = Table(
 
 def add_to_daily_metrics(tx: Transaction, load: DataFrame) -> None:
     """Add a load of new events to the figures of the days it touches, without rereading older events."""
-    timed = load.where(F.col("ts").isNotNull())
+    timed = load.where(F.col("ts").isNotNull()).withColumns({"event_date": date_of("ts"), "cents": cents("amount")})
     added = materialize(
-        distinct_events(timed, date_of("ts").alias("event_date"), "event_type", "user_id", "amount")
+        distinct_events(timed, "event_date", "event_type", "user_id", "cents")
         .groupBy("event_date", "event_type", "user_id")
-        .agg(F.count("*").alias("n_events"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("n_events"), F.sum("cents").alias("cents"))
     )
     days = METRICS.partitions_of(added)
     figures = (
@@ -38,7 +39,7 @@ def add_to_daily_metrics(tx: Transaction, load: DataFrame) -> None:
         .agg(
             F.sum("n_events").alias("n_events"),
             F.count_distinct("user_id").alias("n_users"),
-            F.sum("amount").alias("total_amount"),
+            sum_of_cents("cents").alias("total_amount"),
         )
     )
     tx.replace(METRICS, figures, days)

@@ -7,6 +7,7 @@ from tillwright.functions.text import cast_matching, csv_fields
 from tillwright.operators.changes import KeyedTable
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.ranking import latest_per_key
+from tillwright.sources.arrivals import even_cuts
 from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
@@ -63,8 +64,6 @@ def load_order_files(store: TableStore, lines: DataFrame) -> None:
     with store.transaction() as tx:
         parsed = parse_order_lines(lookup_join(lines, tx.read(LOADED_FILES), "file_name", "left_anti"))
         parsed = materialize(parsed.withColumn("raw_line", F.when(reason.isNotNull(), F.col("raw_line"))))
-        if parsed.isEmpty():
-            return
         valid = parsed.where(reason.isNull()).select(*FIELDS, F.lit(1).alias("n_versions"), "exported_at", "line_id")
         ORDERS.upsert(tx, valid, _newest_versions)
         tx.append(REJECTS, parsed.where(reason != "header"))
@@ -79,8 +78,9 @@ def load_order_exports(
     The files are taken in ``n_loads`` commits, so that a stop loses only a part of the work.
     """
     lines = read_table(spark, data_dir, "order_exports")
-    load_of_file = F.pmod(F.xxhash64("file_name"), F.lit(n_loads))
     store = TableStore(spark, output_dir)
-    for load in range(n_loads):
-        load_order_files(store, lines.where(load_of_file == load))
+    waiting = lines.select("file_name").distinct().join(store.read(LOADED_FILES), "file_name", "left_anti")
+    turn = F.xxhash64("file_name")
+    for cut in even_cuts(waiting, turn, n_loads):
+        load_order_files(store, lines.where(turn <= cut))
     return store.read(ORDERS).select(*FIELDS, "n_versions")

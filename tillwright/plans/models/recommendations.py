@@ -7,7 +7,7 @@ Every step is linear in the interactions: no user is ever scored against the who
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import micros, time_literal
@@ -22,8 +22,9 @@ from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
-# A category votes for this many products. All others get no vote and follow in order of popularity.
-VOTES_PER_CATEGORY = 30
+# The size of the model: a category votes for this many products, from as many categories.
+# All other products are still candidates, in order of popularity.
+VOTES_PER_CATEGORY = 20
 
 RECOMMENDATIONS = Table("recommendations", "user_id bigint, rank int, product_id bigint, score double")
 
@@ -68,24 +69,26 @@ def _user_products(activity: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(met, products.select("product_id", F.xxhash64("category_id").alias("category")), "product_id")
 
 
-def _share_within(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``share``: the row's part of its key's total ``value``."""
-    totals = df.groupBy(key).agg(F.sum(value).alias("total"))
-    return lookup_join(df, totals, key).withColumn("share", F.col(value) / F.col("total")).drop("total")
-
-
 def _category_votes(past: DataFrame, popularity: DataFrame) -> DataFrame:
     """The chance, as ``vote``, that the next new product after one of a ``category`` is ``product_id``."""
+
+    def strongest(df: DataFrame, key: str, strength: str, tiebreak: str) -> DataFrame:
+        return top_k_per_group(df, [key], [F.desc(strength), tiebreak], VOTES_PER_CATEGORY).drop("rank")
+
     steps = with_previous(past, ["user_id"], micros("first_ts"), F.col("category"), ["origin"], ["product_id"])
     # Counting users rather than steps keeps one very busy account from setting everyone's taste.
-    moves = steps.dropna().groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_users"))
-    chances = _share_within(moves, "origin", "n_users").select("origin", "category", F.col("share").alias("chance"))
-    shares = _share_within(popularity, "category", "n_users")
-    leaders = top_k_per_group(shares, ["category"], ["place"], VOTES_PER_CATEGORY)
-    votes = lookup_join(chances, leaders, "category").select(
-        F.col("origin").alias("category"), "product_id", (F.col("chance") * F.col("share")).alias("vote")
+    moves = steps.dropna().groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_movers"))
+    chance = F.col("n_movers") / F.sum("n_movers").over(Window.partitionBy("origin"))
+    destinations = strongest(moves, "origin", "n_movers", "category").withColumn("chance", chance)
+
+    demand = popularity.groupBy("category").agg(F.sum("n_users").alias("demand"))
+    leaders = strongest(popularity, "category", "n_users", "product_id").join(demand, "category")
+    votes = lookup_join(destinations, leaders, "category").select(
+        F.col("origin").alias("category"),
+        "product_id",
+        (F.col("chance") * F.col("n_users") / F.col("demand")).alias("vote"),
     )
-    return top_k_per_group(votes, ["category"], [F.desc("vote"), "product_id"], VOTES_PER_CATEGORY).drop("rank")
+    return strongest(votes, "category", "vote", "product_id")
 
 
 def _voted_unseen(past: DataFrame, votes: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +56,8 @@ def fit_return_model(examples: DataFrame) -> dict[str, float]:
         array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features"),
         F.col("returned").cast("double").alias("label"),
     )
-    fitted = LogisticRegression(regParam=0.01, tol=1e-10).fit(training)
+    # With so few features, reweighted least squares needs a fifth of the passes that L-BFGS does.
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(training)
     return {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.tolist(), strict=True))}
 
 
@@ -79,7 +80,7 @@ def predict_returning_users(
     The model learns the same question as of two weeks earlier, so it sees nothing from ``cutoff`` on.
     """
     days = materialize(user_days(user_activity(spark, data_dir)))
-    weights = fit_return_model(users_as_of(days, cutoff - HORIZON))
+    weights = fit_return_model(materialize(users_as_of(days, cutoff - HORIZON)))
     scored = users_as_of(days, cutoff).select(
         "user_id", "n_past_events", "last_seen", "returned", return_probability(weights).alias("probability")
     )

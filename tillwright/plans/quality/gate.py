@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.times import date_of
 from tillwright.operators.joins import lookup_join
+from tillwright.operators.profile import orphaned_keys
 from tillwright.sources.schemas import SCHEMAS
+from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -22,13 +24,14 @@ REPORT = Table(
 
 def with_rule_flags(activity: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``batch_date``, a flag for each of ``RULES`` that the row breaks, and ``is_bad`` for any of them."""
-    catalogue = products.select("product_id", F.lit(True).alias("in_catalogue"))
+    # The unknown ids are usually few enough to broadcast even when the catalogue is not.
+    unknown = materialize(orphaned_keys(activity, "product_id", products.select("product_id")))
     flags = {
         "incomplete": F.col("ts").isNull() | F.col("event_type").isNull(),
         "future": F.col("ts").isNotNull() & (F.col("ts") > F.col("received_at")),
-        "unknown_product": F.col("product_id").isNotNull() & F.col("in_catalogue").isNull(),
+        "unknown_product": F.col("n_rows").isNotNull(),
     }
-    flagged = lookup_join(activity, catalogue, "product_id", "left").withColumns(flags).drop("in_catalogue")
+    flagged = lookup_join(activity, unknown, "product_id", "left").withColumns(flags).drop("n_rows")
     return flagged.withColumns({"batch_date": date_of("received_at"), "is_bad": F.greatest(*RULES)})
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import month_of
+from tillwright.operators.profile import orphaned_keys
 from tillwright.plans.sales.revenue import line_revenue, nations_with_region, placed_by_customer
 from tillwright.sources.schemas import SCHEMAS
+from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -25,7 +27,6 @@ def build_order_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     tables in one commit.
     """
     lineitem, orders, customer = (read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer"))
-    of_order = F.col("l_orderkey") == F.col("o_orderkey")
     line_totals = lineitem.groupBy("l_orderkey").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("l_partkey").alias("n_parts"),
@@ -35,12 +36,14 @@ def build_order_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     customers = customer.join(nations_with_region(spark, data_dir), "c_nationkey", "left")
     facts = (
         orders.join(customers, placed_by_customer(), "left")
-        .join(line_totals, of_order, "left")
+        .join(line_totals, F.col("l_orderkey") == F.col("o_orderkey"), "left")
         .withColumn("order_month", month_of("o_orderdate"))
         .fillna(0, ["n_lines", "n_parts"])
     )
+    # Finding the unknown orders by key alone spares the whole lines a shuffle while those orders are few.
+    unknown_orders = materialize(orphaned_keys(lineitem, "l_orderkey", orders.select("o_orderkey")))
     store = TableStore(spark, output_dir)
     with store.transaction() as tx:
         tx.replace(FACTS, facts)
-        tx.replace(ORPHANED_LINES, lineitem.join(orders, of_order, "left_anti"))
+        tx.replace(ORPHANED_LINES, lineitem.join(unknown_orders, "l_orderkey", "left_semi"))
     return store.read(FACTS)

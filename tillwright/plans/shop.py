@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import sum_or_zero
+from tillwright.functions.money import cents, sum_of_cents_or_zero
 from tillwright.sources.tables import distinct_events
 
 SESSION_GAP = timedelta(minutes=30)
@@ -19,20 +19,21 @@ def is_purchase() -> Column:
     return F.col("event_type") == "purchase"
 
 
-def purchase_amount() -> Column:
-    """The amount of a purchase or refund; null for carts, which carry an amount too."""
-    return F.when(is_purchase(), F.col("amount"))
+def purchase_cents() -> Column:
+    """The amount of a purchase or refund as ``cents``; null for carts, which carry an amount too."""
+    return F.when(is_purchase(), cents("amount")).alias("cents")
 
 
 def purchases(activity: DataFrame, *columns: Column | str) -> DataFrame:
-    """``event_id``, ``amount`` and the given columns, once per purchase."""
-    return distinct_events(activity.where(is_purchase()), "amount", *columns)
+    """``event_id``, the amount as ``cents`` and the given columns, once per purchase."""
+    return distinct_events(activity.where(is_purchase()), purchase_cents(), *columns)
+
+
+def revenue() -> Column:
+    """The aggregate ``revenue`` over the ``cents`` of purchases."""
+    return sum_of_cents_or_zero("cents").alias("revenue")
 
 
 def purchase_totals() -> list[Column]:
     """The aggregates ``n_purchases``, ``n_buyers`` and ``revenue`` over rows that are purchases."""
-    return [
-        F.count("*").alias("n_purchases"),
-        F.count_distinct("user_id").alias("n_buyers"),
-        sum_or_zero("amount").alias("revenue"),
-    ]
+    return [F.count("*").alias("n_purchases"), F.count_distinct("user_id").alias("n_buyers"), revenue()]

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import finite, sum_or_zero
+from tillwright.functions.money import cents, finite, sum_of_cents
 from tillwright.functions.times import DAY, micros, slice_number, slice_start, week_of
 from tillwright.operators.joins import lookup_join
-from tillwright.plans.shop import is_purchase, purchase_amount
+from tillwright.plans.shop import is_purchase, purchase_cents, revenue
 from tillwright.sources.tables import distinct_events, read_table
 
 SLIDE = timedelta(hours=6)
@@ -41,7 +41,7 @@ def sliding_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         slice_number(micros("ts"), SLIDE).alias("slide"),
         is_purchase().alias("is_purchase"),
-        purchase_amount().alias("revenue"),
+        purchase_cents(),
     )
     windows = F.array(*(F.col("slide") - back for back in range(DAY // SLIDE)))
     return (
@@ -51,7 +51,7 @@ def sliding_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_events"),
             F.count_distinct("user_id").alias("n_users"),
             F.count_if("is_purchase").alias("n_purchases"),
-            sum_or_zero("revenue").alias("revenue"),
+            revenue(),
         )
         .withColumn("window_start", slice_start("window_start", SLIDE))
     )
@@ -64,19 +64,18 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     activity, products = (read_table(spark, data_dir, name) for name in ("activity_log", "products"))
     dimensions = ["week_start", "event_type", "category_id"]
-    events = distinct_events(
-        activity, week_of("ts").alias("week_start"), "event_type", "product_id", "user_id", "amount"
-    )
+    dated = activity.withColumns({"week_start": week_of("ts"), "cents": cents("amount")})
+    events = distinct_events(dated, "week_start", "event_type", "product_id", "user_id", "cents")
     # The cube copies each row eight times, so events are first reduced to one row per cell and user.
     per_user = (
         lookup_join(events, products.select("product_id", "category_id"), "product_id", "left")
         .groupBy(*dimensions, "user_id")
-        .agg(F.count("*").alias("n_events"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("n_events"), F.sum("cents").alias("cents"))
     )
     cube = per_user.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("n_events").alias("n_events"),
         F.count_distinct("user_id").alias("n_users"),
-        F.sum("amount").cast("double").alias("total_amount"),
+        sum_of_cents("cents").alias("total_amount"),
     )
     return cube.select("level", *dimensions, "n_events", "n_users", "total_amount")

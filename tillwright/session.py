@@ -1,5 +1,6 @@
 """Spark sessions and short-lived session settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,13 +11,34 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, passes and stream batches repeat their plans, which the default of 100 classes cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# On one machine, tasks are small, listing a folder is quick, and Hadoop starts a process for many file operations.
+SINGLE_MACHINE = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL, such as ``local[8]``, runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tillwright").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillwright").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE if is_single_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -2,19 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import from_micros, micros
 from tillwright.sources.store import TableStore, Transaction
 
 
-def arrival_cuts(feed: DataFrame, n_loads: int) -> list[int]:
-    """Inclusive upper ends, in microseconds, of up to ``n_loads`` loads of about equal size."""
-    arrival = micros("received_at")
+def even_cuts(rows: DataFrame, position: Column, n_loads: int) -> list[int]:
+    """The inclusive upper ends, by an integer ``position``, of up to ``n_loads`` loads of about equal size."""
     shares = [load / n_loads for load in range(1, n_loads + 1)]
-    cuts, newest = feed.agg(F.percentile_approx(arrival, shares, 100 * n_loads), F.max(arrival)).first()
-    return sorted({*cuts[:-1], newest}) if cuts else []
+    cuts, last = rows.agg(F.percentile_approx(position, shares, 100 * n_loads), F.max(position)).first()
+    return sorted({*cuts[:-1], last}) if cuts else []
 
 
 def load_new_arrivals(
@@ -30,7 +29,7 @@ def load_new_arrivals(
         reached = store.progress.get("received_until")
         return feed if reached is None else feed.where(F.col("received_at") > from_micros(F.lit(reached)))
 
-    for cut in arrival_cuts(not_loaded(), n_loads):
+    for cut in even_cuts(not_loaded(), micros("received_at"), n_loads):
         load = not_loaded().where(F.col("received_at") <= from_micros(F.lit(cut)))
         with store.transaction() as tx:
             apply(tx, load)

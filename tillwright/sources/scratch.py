@@ -3,10 +3,17 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import JobError
+from tillwright.session import is_single_machine
+from tillwright.sources.files import Location
+
+_steps_to_remove: ContextVar[list[Location]] = ContextVar("steps_to_remove")
 
 
 @functools.cache
@@ -19,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_machine(spark.sparkContext.master):
         return _single_machine_folder()
     raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -43,4 +50,18 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "step")
     df.write.parquet(path)
+    _steps_to_remove.get([]).append(Location(spark, path))
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """When the block ends, remove what :func:`materialize` wrote in it. Use up its results inside the block."""
+    steps: list[Location] = []
+    token = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for step in steps:
+            step.remove()

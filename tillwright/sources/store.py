@@ -16,6 +16,7 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,14 @@ class Table:
     schema: str
     partition_by: str | None = None
 
+    @cached_property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def conform(self, df: DataFrame) -> DataFrame:
+        """The declared columns of ``df``, in their declared order and types."""
+        return df.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.struct))
+
     def partitions_of(self, df: DataFrame) -> list:
         """The partitions that the rows of ``df`` belong to: as many values as folders, at most."""
         return [row[0] for row in df.select(self.partition_by).distinct().collect()]
@@ -70,9 +79,8 @@ class Snapshot:
         paths = [f"{self._root}/{folder}" for folder in self.folders(table, partitions)]
         if not paths:
             return small_table(spark, [], table.schema)
-        schema = StructType.fromDDL(table.schema)
-        reader = spark.read.schema(schema).option("basePath", f"{self._root}/{table.name}")
-        return reader.parquet(*paths).select(*schema.names)
+        reader = spark.read.schema(table.schema).option("basePath", f"{self._root}/{table.name}")
+        return table.conform(reader.parquet(*paths))
 
 
 class Transaction(Snapshot):
@@ -101,7 +109,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, df: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/write={unique_name('w')}"
         target = self._root / folder
-        rows = df.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.schema)))
+        rows = table.conform(df)
         if table.partition_by is None:
             rows.write.parquet(target.path)
             fresh = {_UNPARTITIONED: folder}

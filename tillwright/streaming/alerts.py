@@ -10,59 +10,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwright.functions.times import from_micros, span_micros
+from tillwright.operators.kernels import spaced_rows, trailing_counts
 from tillwright.streaming.events import PAYLOAD, on_time_events
 from tillwright.streaming.replay import MIN_DELIVERIES, Replay
 from tillwright.streaming.sinks import AppendedTable
 
+_STATE = "devices array<bigint>, times array<bigint>, quiet_devices array<bigint>, quiet_until array<bigint>"
+
 
 def error_alerts(
     stream: DataFrame,
     min_errors: int = 3,
     within: timedelta = timedelta(minutes=5),
     quiet_period: timedelta = timedelta(minutes=10),
+    n_shards: int = 128,
 ) -> DataFrame:
     """``device_id``, ``alert_ts`` and ``n_errors`` whenever a device has ``min_errors`` ``within`` a span.
 
-    Whether a burst alerts depends on when the previous alert was, which no window can express, so
-    each device has a state: its recent error times and the end of its quiet period. A time is
-    judged once the watermark has passed it, and the state goes when nothing in it matters any more.
+    Whether a burst alerts depends on when the previous alert was, which no window can express. So
+    the state holds the error times that can still count and the quiet periods still running, and
+    nothing of any other device. A time is judged once the watermark has passed it.
+
+    Calling Python costs far more than judging an error, so devices are hashed into ``n_shards``
+    groups that are each judged at once. The number must stay the same for a checkpoint.
     """
     span, pause = span_micros(within), span_micros(quiet_period)
+    if pause <= 0:
+        raise ValueError("quiet_period must be positive")
 
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        recent, quiet_until = state.get if state.exists else ([], 0)
-        times = np.sort(np.concatenate([np.array(recent, np.int64), *(b["at"].to_numpy(np.int64) for b in batches)]))
-        counts = times.searchsorted(times, "right") - times.searchsorted(times - span)
-        bursts, sizes = times[counts >= min_errors], counts[counts >= min_errors]
+    def watch(shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *recent, quiet_devices, quiet_ends = state.get if state.exists else ([], [], [], [])
+        arrived = (batch[["device_id", "at"]].to_numpy(np.int64).T for batch in batches)
+        errors = np.hstack([np.array(recent, np.int64), *arrived])
+        devices, times = errors[:, np.lexsort(errors[::-1])]
+        counts = trailing_counts(devices, times, span)
         watermark = state.getCurrentWatermarkMs() * 1000
+        is_burst, is_final = counts >= min_errors, times <= watermark
 
-        alerts = []
-        while (upcoming := bursts.searchsorted(quiet_until)) < len(bursts) and bursts[upcoming] <= watermark:
-            alerts.append(upcoming)
-            quiet_until = int(bursts[upcoming]) + pause
+        quiet_until, due = dict(zip(quiet_devices, quiet_ends, strict=True)), np.flatnonzero(is_burst & is_final)
+        alerts = due[spaced_rows(devices[due], times[due], pause, quiet_until)]
+        quiet_until.update(zip(devices[alerts].tolist(), (times[alerts] + pause).tolist(), strict=True))
 
-        recent = times[times > watermark - span].tolist()
-        if recent or quiet_until > watermark:
-            expiry = max(quiet_until, recent[-1] + span) if recent else quiet_until
-            state.update((recent, quiet_until))
-            state.setTimeoutTimestamp(int(bursts[upcoming] if upcoming < len(bursts) else expiry) // 1000 + 1)
+        # Kept times are judged again next time, so the quiet periods that silenced them are kept too.
+        horizon = watermark - span
+        kept = times > horizon
+        quiet_until = {device: end for device, end in quiet_until.items() if end > horizon}
+        if kept.any() or quiet_until:
+            state.update((devices[kept].tolist(), times[kept].tolist(), [*quiet_until], [*quiet_until.values()]))
+            first_expiry = min([*times[kept].tolist(), *quiet_until.values()]) + span
+            state.setTimeoutTimestamp(int(times[is_burst & ~is_final].min(initial=first_expiry)) // 1000 + 1)
         else:
             state.remove()
-        if alerts:
-            yield pd.DataFrame({"device_id": key[0], "at": bursts[alerts], "n_errors": sizes[alerts]})
+        if len(alerts):
+            yield pd.DataFrame({"device_id": devices[alerts], "at": times[alerts], "n_errors": counts[alerts]})
 
     is_error = (F.col("event_type") == "error") & F.col("device_id").isNotNull()
-    errors = on_time_events(stream, is_error, "device_id")
-    alerts = (
-        errors.select("device_id", "event_time", F.unix_micros("event_time").alias("at"))
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            watch,
-            outputStructType="device_id bigint, at bigint, n_errors bigint",
-            stateStructType="recent array<bigint>, quiet_until bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    errors = on_time_events(stream, is_error, "device_id").select(
+        F.pmod(F.xxhash64("device_id"), F.lit(n_shards)).alias("shard"),
+        "device_id",
+        F.unix_micros("event_time").alias("at"),
+        "event_time",
+    )
+    alerts = errors.groupBy("shard").applyInPandasWithState(
+        watch, "device_id bigint, at bigint, n_errors bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("device_id", from_micros("at").alias("alert_ts"), "n_errors")
 

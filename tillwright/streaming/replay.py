@@ -1,7 +1,8 @@
 """Feeding a stored table to streaming queries in the order in which its rows once arrived."""
 
 import math
-from collections.abc import Sequence
+import threading
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.ml.feature import Bucketizer
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright.functions.times import from_micros, micros, span_micros
 from tillwright.session import session_settings
-from tillwright.sources.arrivals import arrival_cuts
+from tillwright.sources.arrivals import even_cuts
 from tillwright.sources.files import Location
 from tillwright.sources.schemas import SCHEMAS
 from tillwright.sources.scratch import new_folder, unique_name
@@ -19,23 +20,29 @@ from tillwright.sources.tables import read_table
 
 MIN_DELIVERIES = 3
 ROWS_PER_DELIVERY = 500_000_000
-ROWS_PER_STATE_PARTITION = 250_000
+ROWS_PER_STATE_PARTITION = 50_000
 
 # Longer than any job waits, so the closing heartbeat settles everything that is still open.
 CLOSING_DELAY = timedelta(days=7)
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# A query copies the session's settings as it starts, so starts in different threads take turns.
+_starting = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def run_available(*writers: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]) -> None:
     """Run streaming queries side by side from their checkpoints until they have caught up, then stop them."""
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with _starting, session_settings(spark, settings):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -77,27 +84,23 @@ class Replay:
         if not outbox.exists():
             self._cut(n_deliveries).rename(outbox)
 
-        # Adaptive execution does not size a stream's state, so the number of partitions follows the batches.
-        partitions = math.ceil(n_rows / n_deliveries / ROWS_PER_STATE_PARTITION)
-        partitions = max(partitions, self.spark.sparkContext.defaultParallelism)
-        waiting = outbox.folders()
-        while True:
-            if waiting:
-                name = waiting.pop(0)
-                (outbox / name).rename(self._root / f"inbox/{name}")
-            settings = {
-                "spark.sql.shuffle.partitions": str(partitions),
-                # What a batch's watermark closes is written by the next batch, so only the last needs an extra one.
-                "spark.sql.streaming.noDataMicroBatches.enabled": str(not waiting),
-                "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            }
-            with session_settings(self.spark, settings):
-                run_available(*writers)
-            if not waiting:
-                return
+        # Every state partition writes its own files in every batch, and nothing merges those that are too small.
+        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        partitions = min(most, 2 + n_rows // n_deliveries // ROWS_PER_STATE_PARTITION)
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        waiting = sorted(outbox.folders(), key=lambda name: int(name.removeprefix("delivery=")))
+        for name in waiting:
+            (outbox / name).rename(self._root / "inbox" / name)
+            # What a batch's watermark closes is written by the next batch, so only the last needs an empty one.
+            if name != waiting[-1]:
+                run_available(self.spark, writers, settings | {_EMPTY_BATCHES: "false"})
+        run_available(self.spark, writers, settings | {_EMPTY_BATCHES: "true"})
 
     def _cut(self, n_deliveries: int) -> Location:
-        *inner_cuts, newest = arrival_cuts(self._rows, n_deliveries) or [0]
+        *inner_cuts, newest = even_cuts(self._rows, micros("received_at"), n_deliveries) or [0]
         closing_time = from_micros(F.lit(newest + span_micros(CLOSING_DELAY)))
         heartbeat = self.spark.range(1, numPartitions=1).select(closing_time.alias("received_at"))
         rows = self._rows.unionByName(heartbeat, allowMissingColumns=True)
@@ -106,7 +109,7 @@ class Replay:
         numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery").transform(
             rows.withColumn("arrival", micros("received_at").cast("double"))
         )
-        deliveries = numbered.withColumn("delivery", F.format_string("%06.0f", "delivery")).drop("arrival")
+        deliveries = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
         draft = self._root / unique_name("draft")
         deliveries.write.partitionBy("delivery").parquet(draft.path)
         return draft

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import sum_or_zero
+from tillwright.functions.money import cents, sum_of_cents
 from tillwright.functions.times import from_instant
 from tillwright.operators.ranking import top_k_per_group
-from tillwright.plans.shop import SESSION_GAP, is_purchase, purchase_amount
+from tillwright.plans.shop import SESSION_GAP, is_purchase, purchase_cents, revenue
 from tillwright.sources.store import Table, TableStore, Transaction
 from tillwright.streaming.events import PAYLOAD, interval, is_on_time, on_time_events, unique_events
 from tillwright.streaming.replay import MIN_DELIVERIES, Replay
@@ -20,7 +20,7 @@ def hourly_windows(stream: DataFrame) -> DataFrame:
     events = on_time_events(stream, F.lit(True), "event_type", "amount", "load_ms")
     hours = events.groupBy(F.window("event_time", "1 hour"), "event_type").agg(
         F.count("*").alias("n_events"),
-        F.sum("amount").cast("double").alias("total_amount"),
+        sum_of_cents(cents("amount")).alias("total_amount"),
         F.max("load_ms").alias("max_load_ms"),
     )
     bounds = from_instant("window.start").alias("window_start"), from_instant("window.end").alias("window_end")
@@ -71,12 +71,14 @@ def device_sessions(stream: DataFrame) -> DataFrame:
     does, so that a busy device's events are merged before they are shuffled.
     """
     events = on_time_events(stream, F.col("device_id").isNotNull(), "device_id", "ts", "event_type", "amount")
-    sessions = events.groupBy("device_id", F.session_window("event_time", interval(SESSION_GAP))).agg(
+    session = F.session_window("event_time", interval(SESSION_GAP))
+    grouped = events.select("*", purchase_cents()).groupBy("device_id", session)
+    sessions = grouped.agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count("*").alias("n_events"),
         F.count_if(is_purchase()).alias("n_purchases"),
-        sum_or_zero(purchase_amount()).alias("revenue"),
+        revenue(),
     )
     return sessions.drop("session_window")
 
