@@ -101,6 +101,9 @@ def awkward_tables(seed):
         stamps = {"changed_at": changed_at, "received_at": received_at}
         return {"change_id": change_id, "user_id": pick(USERS[:-4]), "op": pick("IUUUDDd"), **stamps, **details()}
 
+    def sign_in(device_id, user_id):
+        return {"device_id": device_id, "user_id": user_id, "login_at": moment()}
+
     def product(product_id):
         tags = [maybe(pick(["sale", " Sale ", "\tsale", "", " ", "café", "CAFÉ"])) for _ in range(pick(range(4)))]
         return {
@@ -135,10 +138,13 @@ def awkward_tables(seed):
         line = pick([line, line, line, None, pick(PROPS)])
         return {"line_id": line_id, "file_name": f"{line_id % 3}.jsonl", "received_at": moment(), "raw_line": line}
 
+    def customer(key):
+        return {"c_custkey": key, "c_name": maybe(f"c{key}"), "c_nationkey": maybe(pick([0, 0, 0, 1, 2, 3, 9]))}
+
     def order(key):
         placed = datetime(pick([1996, 1997, 1997, 1998]), pick([1, 1, 2, 7, 12]), 1) - TICK * pick([0, 1])
-        customer = maybe(pick([0] * 10 + list(range(32))))
-        return {"o_orderkey": key, "o_custkey": customer, "o_totalprice": double(), "o_orderdate": maybe(placed)}
+        buyer = maybe(pick([0] * 10 + list(range(32))))
+        return {"o_orderkey": key, "o_custkey": buyer, "o_totalprice": double(), "o_orderdate": maybe(placed)}
 
     def line():
         return {
@@ -157,9 +163,9 @@ def awkward_tables(seed):
         "accounts": [{"user_id": user, "created_at": moment(), **details()} for user in sorted(set(USERS))[::2]],
         "account_changes": with_copies([change(n) for n in range(250)]),
         "device_logins": with_copies(
-            [{"device_id": pick(DEVICES), "user_id": maybe(pick(USERS)), "login_at": moment()} for _ in range(60)]
-            + [{"device_id": 100 + n // 2, "user_id": 100 + (n + 1) // 2 * 37 % 101, "login_at": moment()} for n in range(150)]
-            + [{"device_id": 900 + n, "user_id": 901 - n % 2, "login_at": moment()} for n in range(3)]
+            [sign_in(pick(DEVICES), maybe(pick(USERS))) for _ in range(60)]
+            + [sign_in(100 + n // 2, 100 + (n + 1) // 2 * 37 % 101) for n in range(150)]
+            + [sign_in(900 + n, 901 - n % 2) for n in range(3)]
         ),
         "products": [product(n) for n in range(-3, 120)],
         "categories": [{"category_id": n, "parent_id": up, "title": maybe(f"c{n % 5}")} for n, up in parents.items()],
@@ -189,9 +195,7 @@ def awkward_tables(seed):
         "events": with_copies([{**activity(n % 200), "value": double()} for n in range(300)]),
         "region": [{"r_regionkey": n, "r_name": f"region {n}"} for n in range(2)],
         "nation": [{"n_nationkey": n, "n_name": f"nation {n}", "n_regionkey": n % 3} for n in range(4)],
-        "customer": [
-            {"c_custkey": n, "c_name": maybe(f"c{n}"), "c_nationkey": maybe(pick([0, 0, 0, 1, 2, 3, 9]))} for n in range(30)
-        ],
+        "customer": [customer(n) for n in range(30)],
         "orders": [order(n) for n in range(300)],
         "lineitem": with_copies([line() for _ in range(900)]),
     }

@@ -94,7 +94,7 @@ def assert_matches_sql(result, job, data_dir):
 
 @contextmanager
 def stop_at_commit(number):
-    """Expect the block to die when its job has written the data of this commit, counted from 1, but not published it."""
+    """Make the block die when the data of this commit, counted from 1, is written but not yet published."""
     rename, commits = Location.rename, itertools.count(1)
 
     def rename_or_die(location, target):

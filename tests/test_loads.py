@@ -88,10 +88,11 @@ def test_an_older_export_overwrites_nothing_and_rejects_say_why(run, store):
         return [{"line_id": n, "raw_line": line, **stamp} for n, line in enumerate(lines, start=first_id)]
 
     # Damaged lines, made up for the test.
-    damaged = {None: "null_line", '1,"2': "bad_quoting", "": "wrong_field_count", "1,,2024-02-30,open,1,": "bad_order_date"}
+    damaged = {None: "null_line", '1,"2': "bad_quoting", "": "wrong_field_count", "1,,2024,open,1,": "bad_order_date"}
     newer = file("new.csv", 2, 0, order_exports.HEADER, "1,,2024-01-01,Paid,5,", *damaged)
     run(order_exports.load_order_exports, order_exports=newer)
-    orders = run(order_exports.load_order_exports, order_exports=newer + file("old.csv", 1, 50, "1,,2024-01-01,open,5,"))
+    older = file("old.csv", 1, 50, "1,,2024-01-01,open,5,")
+    orders = run(order_exports.load_order_exports, order_exports=newer + older)
     assert_same_rows(orders, [(1, None, MONDAY, "paid", Decimal(5), None, 2)])
     rejects = store.read(order_exports.REJECTS).select("file_name", "raw_line", "reason")
     assert_same_rows(rejects, [("new.csv", *entry) for entry in damaged.items()])

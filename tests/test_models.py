@@ -56,11 +56,10 @@ def test_departments_are_labelled_from_the_tree_and_predicted_well(spark, data_d
 
 def test_leave_one_out_equals_fitting_without_the_example(spark):
     vectors = np.random.default_rng(5).normal(size=(7, 4)).tolist()
-    labels = [0, 0, 3, 3, 3, 9, None]
-    examples = small_table(spark, list(zip(range(7), labels, vectors, strict=True)), "id long, label long, vector array<float>")
-    refitted = [
-        predict(examples.where(F.col("id") == n), fit_ridge(examples.where(F.col("id") != n), 4)).first() for n in range(7)
-    ]
+    rows = list(zip(range(7), [0, 0, 3, 3, 3, 9, None], vectors, strict=True))
+    examples = small_table(spark, rows, "id long, label long, vector array<float>")
+    models = [fit_ridge(examples.where(F.col("id") != n), 4) for n in range(7)]
+    refitted = [predict(examples.where(F.col("id") == n), model).first() for n, model in enumerate(models)]
     assert_same_rows(predict(examples, fit_ridge(examples, 4), leave_out=True), refitted)
 
 

@@ -142,7 +142,7 @@ def test_ancestor_paths_of_a_deep_chain_a_loop_and_an_orphan(spark):
     assert_same_rows(ancestor_paths(small_table(spark, links, "id long, up long"), "id", "up"), expected)
 
 
-@pytest.mark.parametrize("small_basket", [0, 4, 100])
+@pytest.mark.parametrize("small_basket", [0, 3, 4, 100])
 def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, small_basket):
     rng = random.Random(7)
     baskets = [rng.choices(range(40), k=rng.choice([1, 2, 3, 4])) for _ in range(60)]

@@ -73,9 +73,12 @@ def test_windows_over_one_key_are_spread_over_all_tasks(spark):
             assert max(task.n for task in tasks) < 80_000 / 4
 
 
-def test_one_basket_of_a_hundred_thousand_items_is_not_unfolded_into_pairs(spark):
-    partners = top_partners(one_busy_key(spark, 100_000), "key", "id", k=3)
-    assert dict(partners.groupBy("partner").count().collect()) == {0: 99_999, 1: 99_999, 2: 99_999, 3: 3}
+def test_a_giant_basket_is_not_unfolded_into_pairs_even_if_other_large_ones_tell_its_items_apart(spark):
+    # 50,625 items on a grid of four dimensions: one basket of them all, and one for each line of the grid.
+    grid_lines = ", ".join(f"(id - id div {15**axis} % 15 * {15**axis}) * 4 + {axis}" for axis in range(4))
+    lines = spark.range(15**4).selectExpr("id", f"explode(array(-1, {grid_lines})) AS basket")
+    partners = top_partners(lines, "basket", "id", k=3, small_basket=10)
+    assert partners.groupBy("n_baskets").count().collect() == [(2, 3 * 15**4)]
 
 
 def test_many_overlapping_periods_of_one_key_are_not_paired_with_its_points(spark):

@@ -41,7 +41,8 @@ TIMES = [
 AMOUNTS = ["1.005", "-2.675", "1.00499999999999999999", "9999999999.994", "9999999999.995", "12", "1E+2", "5e-3"]
 AMOUNTS += ["1e999999", "1e-999999", "0e999999", "0." + "3" * 1500, '"1.5"', "null", "false"]
 TEXTS = ['" View "', '"\\tÉ#"', '""', '"1#"', '"a\\"b\\\\"', '"\\ud83d\\ude00"', "7", "null", '{"os":"x"}']
-CONTEXTS = ['{"os":" Web"}', '{"os":"a","os":"b"}', '{"os":"a","os":1}', '{"OS":"a"}', '"{\\"os\\":\\"a\\"}"', "[]", "{}"]
+CONTEXTS = ['{"os":" Web"}', '{"os":"a","os":"b"}', '{"os":"a","os":1}', '{"OS":"a"}']
+CONTEXTS += ['"{\\"os\\":\\"a\\"}"', "[]", "{}"]
 
 
 def strict_object(text):

@@ -7,6 +7,9 @@ from tillwright.operators.joins import lookup_join
 from tillwright.operators.ranking import top_k_per_group
 from tillwright.sources.scratch import materialize
 
+# This many of the very largest baskets divide the items into at most 2**N_GIANTS classes.
+N_GIANTS = 8
+
 
 def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket: int = 64) -> DataFrame:
     """For each item, the ``k`` items that share most baskets with it; ties go to the lower item.
@@ -16,7 +19,7 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket:
     Larger ones count in full too, through :func:`_add_large_baskets`.
     """
     lines = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    large = materialize(lines.groupBy("basket").count().where(F.col("count") > small_basket).select("basket"))
+    large = materialize(lines.groupBy("basket").count().where(F.col("count") > small_basket))
     in_small = lookup_join(lines, large, "basket", "left_anti")
     small = materialize(in_small.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
 
@@ -27,7 +30,8 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket:
     n_large = large.count()
     if n_large:
         in_large = materialize(lookup_join(lines, large, "basket", "left_semi").distinct())
-        counts = _add_large_baskets(counts, in_large, k)
+        giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(N_GIANTS)]
+        counts = _add_large_baskets(counts, in_large, giants, k)
         holdings = holdings.union(in_large.select("item"))
 
     best = top_k_per_group(counts, ["item"], [F.desc("n_baskets"), "partner"], k)
@@ -39,33 +43,43 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket:
     return best.select("item", "rank", "partner", "n_baskets", confidence.alias("confidence"), lift.alias("lift"))
 
 
-def _add_large_baskets(counts: DataFrame, in_large: DataFrame, k: int) -> DataFrame:
+def _add_large_baskets(counts: DataFrame, in_large: DataFrame, giants: list, k: int) -> DataFrame:
     """Add the large baskets to the pair counts, for every pair that can reach an item's top ``k``.
 
-    Items that lie in the same set of large baskets form a class, and overlaps are counted between
-    classes: one basket of a million items is one class. Small baskets only ever add to a pair, so
-    a partner that shares no small basket with an item can rank only if it is among the best of
-    that item's class on large baskets alone.
+    Items that lie in the same large baskets form a class, and overlaps are counted between classes.
+    Smaller baskets only ever add to a pair, so a partner that shares none with an item can rank only
+    if it leads on the larger baskets alone. The same holds one step up for the few ``giants``, which
+    are kept as bits, so that the classes that other baskets cut a giant into are never paired.
     """
+    position = F.array_position(F.lit(giants), F.col("basket"))
+    lines = in_large.withColumn("bit", F.when(position > 0, F.pow(2, position - 1)).otherwise(0).cast("long"))
     # Two independent 64-bit hashes identify a set of baskets without collecting it.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(f"h{seed}") for seed in (1, 2)))
-    classes = materialize(in_large.groupBy("item").agg(fingerprint.alias("class")))
-    partner_classes = classes.toDF("partner", "partner_class")
-    present = lookup_join(in_large, classes, "item").select("basket", "class").distinct()
-    overlaps = materialize(_class_overlaps(materialize(present)))
+    hashes = (F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2))
+    classes = materialize(lines.groupBy("item").agg(F.struct(F.sum("bit").alias("giants"), *hashes).alias("class")))
+    present = materialize(lookup_join(lines, classes, "item").select("basket", "bit", "class").distinct())
+    overlaps = materialize(_class_overlaps(present.where("bit = 0")))
+    n_shared = F.zeroifnull("n_shared") + F.zeroifnull(F.expr("bit_count(class.giants & partner_class.giants)"))
 
-    # One more than k, because the item itself may be among them.
-    lowest = top_k_per_group(partner_classes, ["partner_class"], ["partner"], k + 1).drop("rank")
-    offers = lookup_join(overlaps, lowest, "partner_class")
-    leaders = top_k_per_group(offers, ["class"], [F.desc("n_shared"), "partner"], k + 1)
-    newcomers = lookup_join(classes, leaders.select("class", "partner"), "class").where("item != partner")
-
-    candidates = counts.union(newcomers.select("item", "partner", F.lit(0)))
+    by_giants = F.col("class.giants").alias("class")
+    giant_overlaps = _class_overlaps(present.where("bit > 0").select("basket", by_giants).distinct())
+    newcomers = _leading_partners(classes, overlaps.withColumn("n_shared", n_shared), k).union(
+        _leading_partners(classes.select("item", by_giants), giant_overlaps, k)
+    )
+    candidates = counts.union(newcomers.withColumn("n_baskets", F.lit(0)))
     candidates = candidates.groupBy("item", "partner").agg(F.sum("n_baskets").alias("n_baskets"))
     candidates = lookup_join(candidates, classes, "item", "left")
-    candidates = lookup_join(candidates, partner_classes, "partner", "left")
+    candidates = lookup_join(candidates, classes.toDF("partner", "partner_class"), "partner", "left")
     candidates = lookup_join(candidates, overlaps, ["class", "partner_class"], "left")
-    return candidates.select("item", "partner", (F.col("n_baskets") + F.zeroifnull("n_shared")).alias("n_baskets"))
+    return candidates.select("item", "partner", (F.col("n_baskets") + n_shared).alias("n_baskets"))
+
+
+def _leading_partners(classes: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
+    """Pair each item with the partners that are best by the ``overlaps`` of their classes."""
+    # One more than k, because the item itself may be among them.
+    lowest = top_k_per_group(classes.toDF("partner", "partner_class"), ["partner_class"], ["partner"], k + 1)
+    offers = lookup_join(overlaps, lowest.drop("rank"), "partner_class")
+    leaders = top_k_per_group(offers, ["class"], [F.desc("n_shared"), "partner"], k + 1)
+    return lookup_join(classes, leaders, "class").where("item != partner").select("item", "partner")
 
 
 def _class_overlaps(present: DataFrame, tile: int = 1024) -> DataFrame:

@@ -133,7 +133,7 @@ class VectorIndex:
 
     @classmethod
     def build(cls, store: TableStore, items: DataFrame, max_k: int, recall: float) -> VectorIndex:
-        """Index ``items`` so that searches for ``max_k`` neighbours find about the share ``recall`` of the true ones."""
+        """Index ``items`` so that a search finds about the share ``recall`` of the true ``max_k`` neighbours."""
         spark = store.spark
         # Ties go to the lower id, so copies of a vector beyond these can be in no result.
         items = materialize(top_k_per_group(items.select("id", "vector"), ["vector"], ["id"], max_k + 1).drop("rank"))

@@ -66,8 +66,5 @@ def merge_account_changes(
         with store.transaction() as tx:
             start_accounts(tx, accounts)
     load_new_arrivals(store, changes, apply_changes, n_loads)
-    return (
-        store.read(ACCOUNTS)
-        .where("has_account")
-        .select("user_id", *DETAILS, F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("updated_at"))
-    )
+    last_change = F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("updated_at")
+    return store.read(ACCOUNTS).where("has_account").select("user_id", *DETAILS, *last_change)

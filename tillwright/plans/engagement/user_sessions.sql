@@ -1,6 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTES, true) AS starts
+    SELECT *, coalesce(ts > lag(ts) OVER in_order + INTERVAL 30 MINUTES, true) AS starts
     FROM (SELECT DISTINCT * FROM activity_log WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, event_id)
 ), numbered AS (
     SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY ts, event_id)::BIGINT AS session_no FROM marked
 )

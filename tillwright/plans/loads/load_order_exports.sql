@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT line_id, exported_at, list_transform(
                regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-               lambda field: nullif(trim(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, ' '), '')
+               lambda field:
+                   nullif(trim(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, ' '), '')
            ) AS f
     FROM order_exports
     WHERE regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){6}')

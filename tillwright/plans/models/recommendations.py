@@ -1,6 +1,6 @@
 """Product recommendations from the way users move between categories.
 
-The model learns which category follows which in a user's history, and how popular each product is
+The model learns which categories adjoin in a user's history, and how popular each product is
 within its category. A user's own categories then vote for the products they tend to lead to.
 Every step is linear in the interactions: no user is ever scored against the whole catalogue.
 """
@@ -70,14 +70,16 @@ def _user_products(activity: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _category_votes(past: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The chance, as ``vote``, that the next new product after one of a ``category`` is ``product_id``."""
+    """The chance, as ``vote``, that the product met just before or after one of a ``category`` is ``product_id``."""
 
     def strongest(df: DataFrame, key: str, strength: str, tiebreak: str) -> DataFrame:
         return top_k_per_group(df, [key], [F.desc(strength), tiebreak], VOTES_PER_CATEGORY).drop("rank")
 
     steps = with_previous(past, ["user_id"], micros("first_ts"), F.col("category"), ["origin"], ["product_id"])
+    both_ways = F.expr("stack(2, origin, category, category, origin) AS (origin, category)")
+    steps = steps.dropna().select("user_id", both_ways)
     # Counting users rather than steps keeps one very busy account from setting everyone's taste.
-    moves = steps.dropna().groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_movers"))
+    moves = steps.groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_movers"))
     chance = F.col("n_movers") / F.sum("n_movers").over(Window.partitionBy("origin"))
     destinations = strongest(moves, "origin", "n_movers", "category").withColumn("chance", chance)
 

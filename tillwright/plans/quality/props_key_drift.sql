@@ -2,7 +2,8 @@ WITH payloads AS (
     -- DuckDB also accepts trailing commas, NaN and infinity, so those are looked for outside the strings.
     SELECT DISTINCT event_id, received_at, props,
            json_valid(props) AND regexp_matches(props, '^\s*\{')
-           AND NOT regexp_matches(regexp_replace(props, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf') AS is_object
+           AND NOT regexp_matches(regexp_replace(props, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+               AS is_object
     FROM activity_log
     WHERE props IS NOT NULL
 ), described AS (
