@@ -117,7 +117,8 @@ def awkward_tables(seed):
     def promotion(promo_id):
         starts_at = moment()
         ends_at = maybe(pick([moment(), moment(), starts_at, starts_at + timedelta(minutes=45)]))
-        return {"promo_id": promo_id, "product_id": pick(PRODUCTS), "starts_at": starts_at, "ends_at": ends_at}
+        offer = {"product_id": pick(PRODUCTS), "percent_off": maybe(pick([0, 1, 5, 5, 20, 62, 63, 100, 101]))}
+        return {"promo_id": promo_id, "starts_at": starts_at, "ends_at": ends_at, **offer}
 
     def export(line_id):
         choices = [

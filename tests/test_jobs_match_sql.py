@@ -1,5 +1,7 @@
 """Every job that has plain SQL returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -7,8 +9,20 @@ from tillwright.jobs import JOBS
 from tillwright.plans import plain_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The selected cases, started a few at a time, because one job on small tables leaves most cores idle."""
+
+    def compare(name, tables):
+        assert_matches_sql(JOBS[name](spark, data_dirs[tables]), JOBS[name], data_dirs[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_matches_its_sql(spark, data_dirs, name, tables):
-    job, data_dir = JOBS[name], data_dirs[tables]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

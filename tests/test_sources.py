@@ -1,5 +1,6 @@
 """Input checks, the shared folder and the store of output tables."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -67,6 +68,17 @@ def test_session_settings_are_put_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+def test_overlapping_blocks_may_end_in_any_order(spark):
+    name = "spark.sql.shuffle.partitions"
+    before, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    first.enter_context(session_settings(spark, {name: "3"}))
+    second.enter_context(session_settings(spark, {name: "5"}))
+    first.close()
+    assert spark.conf.get(name) == "5"
+    second.close()
+    assert spark.conf.get(name) == before
+
+
 def test_replacing_partitions_empties_those_without_rows_and_keeps_the_others(store):
     write_days(store, [(MONDAY, 1), (TUESDAY, 2), (None, 3)])
     untouched = store.read(DAYS, [MONDAY]).inputFiles()

@@ -10,7 +10,7 @@ from tillwright.plans.engagement import campaigns, sessions, users
 from tillwright.plans.loads import collector, daily_metrics, order_exports, publishing
 from tillwright.plans.models import departments, forecast, recommendations, returning
 from tillwright.plans.quality import gate, keys, profiles
-from tillwright.plans.sales import baskets, order_facts, revenue
+from tillwright.plans.sales import baskets, fulfilment, order_facts, revenue
 from tillwright.plans.search import clusters, neighbors
 from tillwright.plans.traffic import health, totals
 from tillwright.streaming import alerts, conversions, events, upserts, windows
@@ -27,11 +27,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         prices.price_at_event,
         prices.daily_price_series,
         prices.promotion_purchases,
+        prices.promotion_calendar,
         products.category_tree_revenue,
         products.tag_event_pivot,
         products.product_browse_rank,
         stock.stock_snapshot_diff,
         stock.stock_value_by_warehouse,
+        stock.stock_cover_days,
         campaigns.campaign_attribution,
         sessions.user_sessions,
         sessions.top_session_paths,
@@ -39,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         users.rolling_user_activity,
         users.purchase_funnel,
         users.weekly_retention,
+        users.weekly_user_flows,
         users.rolling_active_users,
         users.active_users_approx,
         collector.ingest_collector_lines,
@@ -57,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profiles.props_key_drift,
         baskets.parts_bought_together,
         order_facts.build_order_facts,
+        fulfilment.order_status_transitions,
         revenue.revenue_by_region,
         revenue.revenue_subtotals,
         revenue.top_customers_per_nation,

@@ -54,7 +54,7 @@ def _add_large_baskets(counts: DataFrame, in_large: DataFrame, giants: list, k:
     position = F.array_position(F.lit(giants), F.col("basket"))
     lines = in_large.withColumn("bit", F.when(position > 0, F.pow(2, position - 1)).otherwise(0).cast("long"))
     # Two independent 64-bit hashes identify a set of baskets without collecting it.
-    hashes = (F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2))
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"hash_{seed}") for seed in (1, 2))
     classes = materialize(lines.groupBy("item").agg(F.struct(F.sum("bit").alias("giants"), *hashes).alias("class")))
     present = materialize(lookup_join(lines, classes, "item").select("basket", "bit", "class").distinct())
     overlaps = materialize(_class_overlaps(present.where("bit = 0")))

@@ -1,7 +1,7 @@
 """Funnels, retention and active users.
 
 Events are reduced to one row per user and step, week or day before anything is grouped by the
-user alone. All three leave out rows with a null user or time.
+user alone. Rows with a null user or time are left out.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import date_of, micros, span_micros, week_of
+from tillwright.functions.times import WEEK, date_of, micros, span_micros, week_of
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.series import explode_range
 from tillwright.sources.scratch import materialize
@@ -75,6 +75,31 @@ def weekly_cohorts(events: DataFrame, user: str, time: str) -> DataFrame:
     )
 
 
+def weekly_flows(events: DataFrame, user: str, time: str) -> DataFrame:
+    """Where each week's active users came from, and how many of the week before are gone.
+
+    Returns ``week_start``, ``n_new``, ``n_retained`` (also active the week before), ``n_revived`` (back
+    after a pause) and ``n_lapsed``, for every week from the first to the last with events.
+    """
+    weeks = events.dropna(subset=[user, time]).select(user, week_of(time).alias("week_start")).distinct()
+    pause = F.datediff("week_start", F.lag("week_start").over(Window.partitionBy(user).orderBy("week_start")))
+    counts = materialize(
+        weeks.withColumn("_pause", pause)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("_active"),
+            F.count_if(F.col("_pause").isNull()).alias("n_new"),
+            F.count_if(F.col("_pause") == 7).alias("n_retained"),
+            F.count_if(F.col("_pause") > 7).alias("n_revived"),
+        )
+    )
+    every_week = F.sequence(F.min("week_start"), F.max("week_start"), F.lit(WEEK))
+    calendar = counts.agg(every_week.alias("_weeks")).select(F.explode("_weeks").alias("week_start"))
+    before = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("_active").alias("_before"))
+    flows = calendar.join(counts, "week_start", "left").join(before, "week_start", "left").fillna(0)
+    return flows.withColumn("n_lapsed", F.col("_before") - F.col("n_retained")).drop("_active", "_before")
+
+
 def active_users(events: DataFrame, user: str, time: str, spans: Sequence[int]) -> DataFrame:
     """Exact distinct users in the ``spans`` of days that end on each date, first to last active one.
 

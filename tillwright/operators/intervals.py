@@ -30,12 +30,14 @@ def peak_overlap(
     readings = explode_range(spans, "_bucket", first, last).select(
         (F.col("_bucket") * span_micros(bucket)).alias("_at"), F.lit(0).alias("_change")
     )
+    change = F.col("_change")
     instants = (
         ends.unionByName(readings)
         .groupBy("_at")
-        .agg(F.sum("_change").alias("_change"), F.count_if(F.col("_change") == 1).alias("n_started"))
+        .agg(F.count_if(change == 1).alias("n_started"), F.count_if(change == -1).alias("_ended"))
     )
-    levels = with_running(instants, [], F.col("_at"), {"_open": Running(F.sum, F.col("_change"))}, slice_width)
+    level = {"_open": Running(F.sum, F.col("n_started") - F.col("_ended"))}
+    levels = with_running(instants, [], F.col("_at"), level, slice_width)
     return (
         levels.where(F.col("_open") > 0)
         .groupBy(slice_start(slice_number("_at", bucket), bucket).alias("bucket_start"))
@@ -47,6 +49,29 @@ def peak_overlap(
     )
 
 
+def highest_open_level(periods: DataFrame, key: str, start: str, end: str, level: str) -> DataFrame:
+    """The highest ``level``, an integer from 0 to 125, among a key's open periods, whenever it may change.
+
+    Returns the key, ``since`` and the level, which is null while nothing is open. A maximum cannot
+    be taken back when a period ends, so each level is a bit that is set while any period has it.
+    """
+    spans = periods.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
+    ends = spans.select(key, level, F.expr(f"stack(2, `{start}`, 1, `{end}`, -1) AS (since, _change)")).dropna()
+    changes = ends.groupBy(key, level, "since").agg(F.sum("_change").alias("_change"))
+    counted = with_running(changes, [key, level], micros("since"), {"_open": Running(F.sum, F.col("_change"))})
+
+    flip = (F.sign("_open") - F.sign(F.col("_open") - F.col("_change"))).cast("long")
+    bit, is_high = flip * F.pow(2, F.col(level) % 63).cast("long"), F.col(level) >= 63
+    words = {"_low": F.when(~is_high, bit), "_high": F.when(is_high, bit)}
+    flips = counted.where(flip != 0).groupBy(key, "since").agg(*(F.sum(b).alias(word) for word, b in words.items()))
+    bits = with_running(flips, [key], micros("since"), {word: Running(F.sum, F.col(word)) for word in words})
+
+    def top_bit(word: str) -> Column:
+        return F.when(F.col(word) > 0, F.length(F.bin(word)) - 1)
+
+    return bits.select(key, "since", F.coalesce(top_bit("_high") + 63, top_bit("_low")).alias(level))
+
+
 def period_totals(
     points: DataFrame,
     periods: DataFrame,

@@ -30,7 +30,7 @@ class Clustering(NamedTuple):
 
 def hash_sample(vectors: DataFrame, n_vectors: int, size: int) -> DataFrame:
     """About ``size`` of the ``n_vectors`` rows, the same ones on every run."""
-    return vectors.where((F.xxhash64("id") / 2.0**64 + 0.5) * n_vectors <= size)
+    return vectors.where((F.xxhash64(F.lit(size), "id") / 2.0**64 + 0.5) * n_vectors <= size)
 
 
 def fit_kmeans(vectors: DataFrame, n_vectors: int, k: int, unsettled: float, max_passes: int = 50) -> Clustering:

@@ -136,7 +136,7 @@ class VectorIndex:
         """Index ``items`` so that a search finds about the share ``recall`` of the true ``max_k`` neighbours."""
         spark = store.spark
         # Ties go to the lower id, so copies of a vector beyond these can be in no result.
-        items = materialize(top_k_per_group(items.select("id", "vector"), ["vector"], ["id"], max_k + 1).drop("rank"))
+        items = materialize(_first_copies(items, max_k + 1))
         with store.transaction() as tx:
             cells, n_probes = [], 1
             if n_items := items.count():
@@ -149,8 +149,8 @@ class VectorIndex:
                 cells = [(cell, centres[cell].tolist(), n) for cell, n in filed.groupBy("cell").count().collect()]
                 n_probes = _probes_needed(filed, n_items, centres, max_k, recall)
             else:
-                tx.replace(cls.VECTORS, items.withColumn("cell", F.lit(0)))
-            tx.replace(cls.CELLS, small_table(spark, cells, cls.CELLS.schema).coalesce(1))
+                tx.replace_with_rows(cls.VECTORS, [])
+            tx.replace_with_rows(cls.CELLS, cells)
             tx.progress.update(n_probes=n_probes, max_k=max_k)
         return cls(store)
 
@@ -174,6 +174,12 @@ class VectorIndex:
         return _ranked(matches.where(F.col("query_id") != F.col("id")) if exclude_self else matches, k)
 
 
+def _first_copies(items: DataFrame, n_copies: int) -> DataFrame:
+    """The lowest ids of each distinct vector. Two 64-bit hashes stand for it, as arrays are slow to sort."""
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)}
+    return top_k_per_group(items.withColumns(hashes), list(hashes), ["id"], n_copies).select("id", "vector")
+
+
 def _train_cells(items: DataFrame, n_items: int) -> np.ndarray:
     n_cells = min(math.isqrt(n_items), MAX_INDEX_CELLS)
     n_training = min(n_items, TRAINING_VECTORS_PER_CELL * n_cells)

@@ -127,18 +127,20 @@ def _select_ranks(values: DataFrame, wanted: Mapping[tuple, _Bracket], n_bins: i
     """
     brackets = dict(wanted)
     measure, low, high = F.col("measure"), F.col("low"), F.col("high")
-    by_bin = Window.partitionBy("column", "percent").orderBy("bin")
+    span = ["column", "low", "high"]
     while still_open := [(*name, *bracket) for name, bracket in brackets.items() if bracket.low < bracket.high]:
         schema = "column int, percent int, low double, high double, rank bigint"
-        inside = values.join(F.broadcast(small_table(values.sparkSession, still_open, schema)), "column")
+        targets = small_table(values.sparkSession, still_open, schema)
         bins = (
-            inside.where(measure.between(low, high))
-            .groupBy("column", "percent", "rank", F.floor((measure - low) / (high - low) * n_bins).alias("bin"))
-            .agg(F.sum("n").alias("n"), F.min(measure).alias("low"), F.max(measure).alias("high"))
-            .withColumn("rank", F.col("rank") - F.sum("n").over(by_bin) + F.col("n"))
+            values.join(F.broadcast(targets.select(span).distinct()), "column")
+            .where(measure.between(low, high))
+            .groupBy(*span, F.floor((measure - low) / (high - low) * n_bins).alias("bin"))
+            .agg(F.sum("n").alias("n"), F.min(measure).alias("least"), F.max(measure).alias("most"))
+            .withColumn("n_below", F.sum("n").over(Window.partitionBy(*span).orderBy("bin")) - F.col("n"))
         )
-        for row in bins.where(F.col("rank").between(1, F.col("n"))).collect():
-            brackets[row.column, row.percent] = _Bracket(row.low, row.high, row.rank)
+        ranked = bins.join(F.broadcast(targets), span).withColumn("rank", F.col("rank") - F.col("n_below"))
+        for row in ranked.where(F.col("rank").between(1, F.col("n"))).collect():
+            brackets[row.column, row.percent] = _Bracket(row.least, row.most, row.rank)
     return {name: bracket.low for name, bracket in brackets.items()}
 
 

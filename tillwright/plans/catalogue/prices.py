@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators.intervals import period_totals
+from tillwright.operators.changes import validity_periods
+from tillwright.operators.intervals import highest_open_level, period_totals
 from tillwright.operators.joins import asof_join
 from tillwright.operators.series import daily_steps
 from tillwright.plans.shop import purchases
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import distinct_events, read_table
 
 
@@ -65,3 +67,15 @@ def promotion_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull("n_shared").alias("n_shared"),
         (F.zeroifnull("cents") / 100).alias("revenue"),
     )
+
+
+def promotion_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten each product's overlapping promotions into periods with the best discount then on offer.
+
+    A period is a longest stretch with one best ``percent_off``; ``valid_to`` is exclusive and null if
+    open. Promotions that are empty, or do not take 1 to 100 percent off, are ignored.
+    """
+    promotions = read_table(spark, data_dir, "promotions").where(F.col("percent_off").between(1, 100))
+    best = highest_open_level(promotions, "product_id", "starts_at", "ends_at", "percent_off")
+    states = materialize(best).withColumn("on_offer", F.col("percent_off").isNotNull())
+    return validity_periods(states, "product_id", "since", "on_offer", ["percent_off"]).drop("version")

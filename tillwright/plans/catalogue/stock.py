@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.times import date_of
 from tillwright.operators.changes import successive_differences
 from tillwright.plans.catalogue.prices import with_price
+from tillwright.plans.shop import purchases
 from tillwright.sources.tables import read_table
 
 
@@ -37,3 +39,26 @@ def stock_value_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.zeroifnull(F.sum(units * F.col("weight_g"))).cast("double") / 1000).alias("weight_kg"),
         )
     )
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """For how many days each product's stock would last, at its rate of sale in the two weeks before each dump.
+
+    Every purchase that is not a refund counts as one unit. ``cover_days`` is null if nothing sold,
+    and 0 if the warehouses together hold nothing or less.
+    """
+    pallets, activity = (read_table(spark, data_dir, name) for name in ("stock_snapshots", "activity_log"))
+    stock = pallets.groupBy("snapshot_date", "product_id").agg(F.zeroifnull(F.sum("on_hand")).alias("units"))
+    days_before = F.sequence(F.date_sub("snapshot_date", days), F.date_sub("snapshot_date", 1))
+    lookbacks = pallets.select("snapshot_date").distinct().withColumn("sold_on", F.explode(days_before))
+    sold = (
+        purchases(activity, "product_id", date_of("ts").alias("sold_on"))
+        .where(F.zeroifnull("cents") >= 0)
+        .join(lookbacks, "sold_on")
+        .groupBy("snapshot_date", "product_id")
+        .agg(F.count("*").alias("n_sold"))
+    )
+    cover = F.greatest("units", F.lit(0)) / F.col("n_sold") * days
+    return stock.join(sold, ["snapshot_date", "product_id"], "left").select(
+        "snapshot_date", "product_id", "units", F.zeroifnull("n_sold").alias("n_sold"), cover.alias("cover_days")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import DAY, date_of, month_of, week_of
-from tillwright.operators.cohorts import active_users, funnel, weekly_cohorts
+from tillwright.operators.cohorts import active_users, funnel, weekly_cohorts, weekly_flows
 from tillwright.operators.ordered import Trailing, with_trailing
 from tillwright.operators.profile import HLL_BITS
 from tillwright.plans.shop import SHOPPING_STEPS, purchase_cents
@@ -46,6 +46,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_cohorts(user_activity(spark, data_dir), "user_id", "ts")
 
 
+def weekly_user_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, revived and lapsed users per week, which explain every change in weekly active users."""
+    return weekly_flows(user_activity(spark, data_dir), "user_id", "ts")
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact new, daily, 7-day and 28-day active users for every calendar day."""
     return active_users(user_activity(spark, data_dir), "user_id", "ts", spans=(1, 7, 28))

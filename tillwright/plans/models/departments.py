@@ -10,7 +10,7 @@ from tillwright.operators.joins import lookup_join
 from tillwright.plans.models.report import report_quality
 from tillwright.sources.schemas import EMBEDDING_SIZE
 from tillwright.sources.store import Table, TableStore
-from tillwright.sources.tables import read_table, read_vectors, small_table
+from tillwright.sources.tables import read_table, read_vectors
 
 MODEL = Table("department_model", "department_id bigint, weights array<double>")
 PREDICTIONS = Table(
@@ -33,14 +33,13 @@ def predict_product_department(spark: SparkSession, data_dir: str, output_dir: s
 
     store = TableStore(spark, output_dir)
     with store.transaction() as tx:
-        weights = list(zip(model.labels, model.weights, strict=True))
-        tx.replace(MODEL, small_table(spark, weights, MODEL.schema).coalesce(1))
+        tx.replace_with_rows(MODEL, list(zip(model.labels, model.weights, strict=True)))
         tx.replace(PREDICTIONS, predictions.toDF("product_id", "department_id", "predicted_id", "confidence"))
         quality = tx.read(PREDICTIONS).agg(
             F.count("department_id").alias("n_labelled"),
             F.avg((F.col("predicted_id") == F.col("department_id")).cast("int")).alias("held_out_accuracy"),
         )
-        report_quality(spark, tx, quality.first().asDict())
+        report_quality(tx, quality.first().asDict())
     return store.read(PREDICTIONS)
 
 

@@ -70,5 +70,5 @@ def forecast_hourly_traffic(
     store = TableStore(spark, output_dir)
     with store.transaction() as tx:
         tx.replace(FORECAST, forecast)
-        report_quality(spark, tx, tx.read(FORECAST).agg(error("forecast"), error("week_before")).first().asDict())
+        report_quality(tx, tx.read(FORECAST).agg(error("forecast"), error("week_before")).first().asDict())
     return store.read(FORECAST)

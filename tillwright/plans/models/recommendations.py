@@ -55,7 +55,7 @@ def recommend_products(
         tx.replace(RECOMMENDATIONS, top_k_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k))
         later = history.where(F.col("last_ts") >= time_literal(cutoff))
         hits = {"model_hits": _hits(tx.read(RECOMMENDATIONS), later), "popularity_hits": _hits(bestsellers, later)}
-        report_quality(spark, tx, hits)
+        report_quality(tx, hits)
     return store.read(RECOMMENDATIONS)
 
 

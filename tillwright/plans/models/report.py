@@ -3,21 +3,18 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
 from tillwright.sources.store import Table, TableStore, Transaction
-from tillwright.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 QUALITY = Table("model_quality", "metric string, value double")
 
 
-def report_quality(spark: SparkSession, tx: Transaction, metrics: Mapping[str, float | None]) -> None:
+def report_quality(tx: Transaction, metrics: Mapping[str, float | None]) -> None:
     """Log the figures and store them in the same commit as the model."""
     log.info("model quality: %s", ", ".join(f"{name} = {value}" for name, value in metrics.items()))
     rows = [(name, None if value is None else float(value)) for name, value in metrics.items()]
-    tx.replace(QUALITY, small_table(spark, rows, QUALITY.schema).coalesce(1))
+    tx.replace_with_rows(QUALITY, rows)
 
 
 def read_quality(store: TableStore) -> dict[str, float | None]:

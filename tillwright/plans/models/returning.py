@@ -14,7 +14,7 @@ from tillwright.plans.engagement.users import user_activity
 from tillwright.plans.models.report import report_quality
 from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
-from tillwright.sources.tables import distinct_events, small_table
+from tillwright.sources.tables import distinct_events
 
 HORIZON = timedelta(days=14)
 FEATURES = ("n_past_events", "active_days", "active_days_14", "active_days_28", "days_silent", "days_known")
@@ -85,8 +85,8 @@ def predict_returning_users(
         "user_id", "n_past_events", "last_seen", "returned", return_probability(weights).alias("probability")
     )
     with TableStore(spark, output_dir).transaction() as tx:
-        tx.replace(MODEL, small_table(spark, list(weights.items()), MODEL.schema).coalesce(1))
-        report_quality(spark, tx, _held_out_quality(scored))
+        tx.replace_with_rows(MODEL, list(weights.items()))
+        report_quality(tx, _held_out_quality(scored))
     return scored
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators.kmeans import Clustering, assign_clusters, fit_kmeans
 from tillwright.sources.store import Table, TableStore
-from tillwright.sources.tables import read_vectors, small_table
+from tillwright.sources.tables import read_vectors
 
 CENTRES = Table(
     "product_cluster_centres", "anchor array<double>, centre array<double>, cluster_size bigint, cluster_id bigint"
@@ -26,7 +26,7 @@ def product_vector_clusters(
         centres = list(zip(*fit_kmeans(products, n_products, k, unsettled=0.02), strict=True))
     store = TableStore(spark, output_dir)
     with store.transaction() as tx:
-        tx.replace(CENTRES, small_table(spark, centres, CENTRES.schema).coalesce(1))
+        tx.replace_with_rows(CENTRES, centres)
     return assign_to_stored_clusters(store, products).withColumnRenamed("id", "product_id")
 
 

@@ -1,8 +1,9 @@
 """Spark sessions and short-lived session settings."""
 
 import os
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,10 @@ SINGLE_MACHINE = {
     ),
 }
 
+# For each overridden setting of a session: its original value, then that of every block still running.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def is_single_machine(master: str) -> bool:
     """Whether a master URL, such as ``local[8]``, runs all tasks in one process."""
@@ -43,15 +48,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's own back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings for the length of a block. The last block to end, in any thread, restores the caller's own."""
+    with ExitStack() as applied:
         for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+            with _overrides_lock:
+                before = spark.conf.get(name, None)
                 spark.conf.set(name, value)
+                _overrides.setdefault((spark, name), [before]).append(value)
+            applied.callback(_withdraw, spark, name, value)
+        yield
+
+
+def _withdraw(spark: SparkSession, name: str, value: str) -> None:
+    with _overrides_lock:
+        original, *active = _overrides.pop((spark, name))
+        active.remove(value)
+        if active:
+            _overrides[spark, name] = [original, *active]
+            spark.conf.set(name, active[-1])
+        elif original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)

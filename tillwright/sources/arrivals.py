@@ -23,6 +23,7 @@ def load_new_arrivals(
 
     Each commit records the ``received_at`` it reached. A stopped job resumes there and a repeated
     one finds nothing to do. Copies of a row share their ``received_at``, so no two loads hold one.
+    Apart from such copies, the feed must be complete up to its newest ``received_at``.
     """
 
     def not_loaded() -> DataFrame:

@@ -13,7 +13,7 @@ progress can never disagree with its data. A store has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -105,6 +105,10 @@ class Transaction(Snapshot):
         kept = {name: folders for name, folders in live.items() if name not in replaced}
         self._tables[table.name] = kept | {name: [folder] for name, folder in fresh.items()}
 
+    def replace_with_rows(self, table: Table, rows: Sequence[Sequence]) -> None:
+        """Make a handful of rows, such as a model's weights, the content of a table, in one file."""
+        self.replace(table, small_table(self._root.spark, rows, table.schema).coalesce(1))
+
     def _write(self, table: Table, df: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/write={unique_name('w')}"
         target = self._root / folder
