@@ -29,6 +29,12 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "region")
 
 
+def test_a_folder_without_files_is_named(spark, tmp_path):
+    (tmp_path / "region.parquet").mkdir()
+    with pytest.raises(InputError, match="table 'region' .* cannot be read"):
+        read_table(spark, str(tmp_path), "region")
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT 'one' AS r_regionkey").write.parquet(f"{tmp_path}/region.parquet")
     with pytest.raises(InputError, match="'r_regionkey' is string, not int; column 'r_name' is missing"):

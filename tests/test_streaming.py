@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, event, run_sql, write_table
+from tests.support import assert_matches_sql, assert_same_rows, at, event, run_sql, write_table, write_tables
 from tillwright.jobs import JOBS
 from tillwright.session import session_settings
-from tillwright.streaming import replay
+from tillwright.streaming import feeds
 from tillwright.streaming.alerts import error_alerts
 from tillwright.streaming.conversions import abandoned_carts, view_purchase_pairs
 from tillwright.streaming.events import unique_events
 from tillwright.streaming.sinks import AppendedTable
+from tillwright.streaming.upserts import stream_account_upserts, stream_category_revenue
 from tillwright.streaming.windows import device_sessions, hourly_windows, sliding_views, stream_hourly_windows
 
 
@@ -23,7 +24,7 @@ class LiveFeed:
     def __init__(self, spark, folder, query):
         self.spark, self.inbox, self.n_deliveries, self.n_state_rows = spark, folder / "inbox", 0, 0
         self.inbox.mkdir()
-        self.table = AppendedTable(query(replay.read_feed(spark, str(self.inbox), "activity_log")), str(folder), "out")
+        self.table = AppendedTable(query(feeds.read_feed(spark, str(self.inbox), "activity_log")), str(folder), "out")
 
     def deliver(self, *rows):
         self.n_deliveries += 1
@@ -48,11 +49,11 @@ def shopping(event_id, kind, minute, arrives=None, product_id=1):
 def test_a_replay_that_dies_between_output_and_checkpoint_loses_and_doubles_nothing(
     spark, data_dirs, tmp_path, monkeypatch, name
 ):
-    job, data_dir, run_available, n_runs = JOBS[name], data_dirs["awkward"], replay.run_available, 0
+    job, data_dir, catch_up, n_runs = JOBS[name], data_dirs["awkward"], feeds.Feed._catch_up, 0
 
     def die_in_the_second_batch(*arguments):
         nonlocal n_runs
-        run_available(*arguments)
+        catch_up(*arguments)
         if (n_runs := n_runs + 1) == 2:
             # Without its entry in the commit log, Spark runs the batch again although its output is there.
             entries = list(Path(tmp_path).glob("checkpoints/*/commits/*1*"))
@@ -61,10 +62,11 @@ def test_a_replay_that_dies_between_output_and_checkpoint_loses_and_doubles_noth
                 entry.unlink()
             raise InterruptedError
 
-    monkeypatch.setattr(replay, "run_available", die_in_the_second_batch)
+    monkeypatch.setattr(feeds, "MIN_REPLAY_BATCHES", 5)
+    monkeypatch.setattr(feeds.Feed, "_catch_up", die_in_the_second_batch)
     with pytest.raises(InterruptedError):
-        job(spark, data_dir, str(tmp_path), n_batches=5)
-    assert_matches_sql(job(spark, data_dir, str(tmp_path), n_batches=5), job, data_dir)
+        job(spark, data_dir, str(tmp_path))
+    assert_matches_sql(job(spark, data_dir, str(tmp_path)), job, data_dir)
 
 
 def test_events_that_are_not_on_time_reach_the_side_output_whole(spark, data_dirs, tmp_path):
@@ -122,3 +124,33 @@ def test_closed_windows_leave_no_state(spark, tmp_path, query, n_windows):
     feed = LiveFeed(spark, tmp_path, query)
     assert feed.deliver(shopping(1, "view", 5)).isEmpty()
     assert feed.wait_until(at(71)).count() == n_windows and feed.n_state_rows == 1
+
+
+def test_a_job_on_a_live_folder_takes_in_new_files_and_leaves_open_hours_open(spark, tmp_path):
+    def run():
+        windows = stream_hourly_windows(spark, str(tmp_path), f"{tmp_path}/out", feed_dir=f"{tmp_path}/inbox")
+        return windows.select("window_start", "n_events")
+
+    (tmp_path / "inbox").mkdir()
+    assert run().isEmpty()
+    write_table(tmp_path / "inbox/1.parquet", "activity_log", [event(1, at(5)), event(2, at(80))])
+    assert_same_rows(run(), [(at(0), 1)])
+    write_table(tmp_path / "inbox/2.parquet", "activity_log", [event(1, at(5)), event(3, at(90)), event(4, at(140))])
+    assert_same_rows(run(), [(at(0), 1), (at(60), 2)])
+
+
+def test_a_very_late_purchase_corrects_its_day_and_a_late_copy_does_not(spark, tmp_path):
+    data_dir = write_tables(tmp_path, products=[{"product_id": 1, "category_id": 4}], categories=[])
+    first, late = shopping(1, "purchase", 0), shopping(2, "purchase", 9, arrives=100_000)
+    for number, (rows, n_purchases) in enumerate([([first], 1), ([first, late], 2), ([late], 2)]):
+        write_table(tmp_path / f"inbox/{number}.parquet", "activity_log", rows)
+        totals = stream_category_revenue(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/inbox")
+        assert_same_rows(totals, [(at(0).date(), 4, None, n_purchases, 0.0)])
+
+
+def test_a_group_whose_last_account_leaves_is_removed_from_the_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, accounts=[{"user_id": 1, "created_at": at(0), "tier": "free"}])
+    for number, (op, minute, expected) in enumerate([("U", 1, [("pro", None, 1)]), ("D", 9, []), ("U", 5, [])]):
+        change = {"change_id": number, "user_id": 1, "op": op, "changed_at": at(minute), "tier": "pro"}
+        write_table(tmp_path / f"inbox/{number}.parquet", "account_changes", [{**change, "received_at": at(10)}])
+        assert_same_rows(stream_account_upserts(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/inbox"), expected)

@@ -18,8 +18,6 @@ from tillwright.sources.tables import small_table
 
 # 2**14 registers: a standard error of 0.8% in about 16 kB.
 HLL_BITS = 14
-# A quantile's rank is off by less than 0.15% in 99 cases out of 100.
-KLL_SIZE = 2048
 
 
 def _measure(field: T.StructField) -> Column:
@@ -38,18 +36,17 @@ def _measure(field: T.StructField) -> Column:
     return value.cast("double")
 
 
-def approximate_profile(df: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Profile every column in one scan, with sketches whose size does not grow with the data.
+def approximate_profile(df: DataFrame, percents: Sequence[int], accuracy: int = 500) -> DataFrame:
+    """Profile every column in one scan, which shuffles only small sketches.
 
     Returns ``column_name``, exact ``n_rows`` and ``n_nulls``, ``approx_distinct``, exact ``min_value``
-    and ``max_value``, and as ``p<percent>`` an occurring measure of nearly that rank.
+    and ``max_value``, and as ``p<percent>`` a measure whose rank is off by at most ``1 / accuracy``.
     """
-    shares = F.lit([percent / 100 for percent in percents])
+    shares = [percent / 100 for percent in percents]
 
     def summary(name: str) -> Column:
         value, measure = F.col(name), F.col(f"_measure_{name}")
         values = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
-        quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(measure, KLL_SIZE), shares)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
@@ -57,7 +54,7 @@ def approximate_profile(df: DataFrame, percents: Sequence[int]) -> DataFrame:
             F.hll_sketch_estimate(values).alias("approx_distinct"),
             F.min(measure).alias("min_value"),
             F.max(measure).alias("max_value"),
-            F.when(F.max(measure).isNotNull(), quantiles).alias("_quantiles"),
+            F.percentile_approx(measure, shares, accuracy).alias("_quantiles"),
         )
 
     measured = df.withColumns({f"_measure_{field.name}": _measure(field) for field in df.schema})

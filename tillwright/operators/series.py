@@ -12,12 +12,15 @@ from tillwright.operators.ranking import latest_per_key
 _BLOCK = 4096
 
 
-def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(df: DataFrame, name: str, first: Column, last: Column, spread: bool = False) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``; not at all if there is none.
 
-    The range unfolds block by block, so a long one never has to fit into an array.
+    The range unfolds block by block, so a long one never has to fit into an array. With ``spread``
+    the blocks are shuffled first, for ranges that are too long even for one task.
     """
     blocks = df.where(first <= last).withColumn("_block", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
+    if spread:
+        blocks = blocks.repartition(*blocks.columns)
     numbers = F.sequence("_block", F.least(F.col("_block") + (_BLOCK - 1), last))
     return blocks.withColumn(name, F.explode(numbers)).drop("_block")
 

@@ -95,15 +95,15 @@ def _category_votes(past: DataFrame, popularity: DataFrame) -> DataFrame:
 
 def _voted_unseen(past: DataFrame, votes: DataFrame) -> DataFrame:
     tastes = past.groupBy("user_id", "category").agg(F.count("*").alias("n_products"))
-    cast = lookup_join(tastes, votes, "category")
-    scores = cast.groupBy(*_PAIR).agg(F.sum(F.col("n_products") * F.col("vote")).alias("score"))
+    ballots = lookup_join(tastes, votes, "category")
+    scores = ballots.groupBy(*_PAIR).agg(F.sum(F.col("n_products") * F.col("vote")).alias("score"))
     return scores.join(past, _PAIR, "left_anti")
 
 
 def _popular_unseen(past: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` most popular unmet products. Whoever has met n finds them in the first n + k places."""
     n_met = past.groupBy("user_id").agg(F.count("*").alias("n_met"))
-    places = explode_range(n_met, "place", F.lit(1), F.col("n_met") + k)
+    places = explode_range(n_met, "place", F.lit(1), F.col("n_met") + k, spread=True)
     unseen = lookup_join(places, popularity, "place").join(past, _PAIR, "left_anti")
     return top_k_per_group(unseen, ["user_id"], ["place"], k).select(*_PAIR, "n_users")
 

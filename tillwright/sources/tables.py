@@ -4,6 +4,7 @@ import functools
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,10 @@ def _readable_as(found: T.DataType, declared: T.DataType) -> bool:
 @functools.lru_cache(maxsize=256)
 def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
     """Reading a footer takes a Spark job, so a table that passed is looked at again only if it changes."""
-    found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    try:
+        found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    except AnalysisException as error:
+        raise InputError(f"table '{name}' at {path} cannot be read: {error}") from error
     problems = []
     for field in T.StructType.fromDDL(SCHEMAS[name]):
         if field.name not in found:

@@ -1,5 +1,8 @@
 """Structured Streaming jobs.
 
-Each has two parts: a function of a streaming DataFrame, which works on any live source, and a
-``stream_*`` job that replays a stored table through it, to backfill its output or to try it out.
+Each has two parts: a function of a streaming DataFrame, which works on any source, and a
+``stream_*`` job that runs it and stores its output under ``output_dir``.
+
+Given a ``feed_dir``, a job takes in the files that were delivered there since its last run and
+leaves open what is still open. Without one, it replays the stored table from start to end.
 """

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillwright.functions.times import from_micros, span_micros
 from tillwright.operators.kernels import spaced_rows, trailing_counts
 from tillwright.streaming.events import PAYLOAD, on_time_events
-from tillwright.streaming.replay import MIN_DELIVERIES, Replay
+from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
 _STATE = "devices array<bigint>, times array<bigint>, quiet_devices array<bigint>, quiet_until array<bigint>"
@@ -32,22 +32,26 @@ def error_alerts(
     nothing of any other device. A time is judged once the watermark has passed it.
 
     Calling Python costs far more than judging an error, so devices are hashed into ``n_shards``
-    groups that are each judged at once. The number must stay the same for a checkpoint.
+    groups that are each judged at once. The number must stay the same for a checkpoint. A device's
+    alerts can only be found in order, so its errors of one batch meet in one task, at 16 bytes each.
     """
     span, pause = span_micros(within), span_micros(quiet_period)
     if pause <= 0:
         raise ValueError("quiet_period must be positive")
 
     def watch(shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *recent, quiet_devices, quiet_ends = state.get if state.exists else ([], [], [], [])
-        arrived = (batch[["device_id", "at"]].to_numpy(np.int64).T for batch in batches)
-        errors = np.hstack([np.array(recent, np.int64), *arrived])
+        kept_devices, kept_times, quiet_devices, quiet_ends = state.get if state.exists else ([], [], [], [])
+        quiet_until = dict(zip(quiet_devices, quiet_ends, strict=True))
+        watermark = state.getCurrentWatermarkMs() * 1000
+
+        # Row 0 holds the devices and row 1 the times.
+        arrived = [batch[["device_id", "at"]].to_numpy(np.int64).T for batch in batches]
+        errors = np.hstack([np.array([kept_devices, kept_times], np.int64), *arrived])
         devices, times = errors[:, np.lexsort(errors[::-1])]
+
         counts = trailing_counts(devices, times, span)
-        watermark = state.getCurrentWatermarkMs() * 1000
         is_burst, is_final = counts >= min_errors, times <= watermark
-
-        quiet_until, due = dict(zip(quiet_devices, quiet_ends, strict=True)), np.flatnonzero(is_burst & is_final)
+        due = np.flatnonzero(is_burst & is_final)
         alerts = due[spaced_rows(devices[due], times[due], pause, quiet_until)]
         quiet_until.update(zip(devices[alerts].tolist(), (times[alerts] + pause).tolist(), strict=True))
 
@@ -57,6 +61,7 @@ def error_alerts(
         quiet_until = {device: end for device, end in quiet_until.items() if end > horizon}
         if kept.any() or quiet_until:
             state.update((devices[kept].tolist(), times[kept].tolist(), [*quiet_until], [*quiet_until.values()]))
+            # Wake up when the next burst can be judged or something can be forgotten.
             first_expiry = min([*times[kept].tolist(), *quiet_until.values()]) + span
             state.setTimeoutTimestamp(int(times[is_burst & ~is_final].min(initial=first_expiry)) // 1000 + 1)
         else:
@@ -78,10 +83,10 @@ def error_alerts(
 
 
 def stream_error_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a device has three errors within five minutes, then stay quiet for ten."""
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    alerts = AppendedTable(error_alerts(replay.stream), replay.folder, "error_alerts")
-    replay.run(alerts.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    alerts = AppendedTable(error_alerts(feed.stream), feed.folder, "error_alerts")
+    feed.run(alerts.writer)
     return alerts.read()

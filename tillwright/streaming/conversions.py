@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.times import slice_number
 from tillwright.streaming.events import PAYLOAD, interval, on_time_events
-from tillwright.streaming.replay import MIN_DELIVERIES, Replay
+from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
 CONVERSION_TIME = timedelta(minutes=30)
@@ -52,12 +52,12 @@ def view_purchase_pairs(stream: DataFrame) -> DataFrame:
 
 
 def stream_view_purchase_pairs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Pair each purchase in the stream with the same user's views of that product in the half hour before."""
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    pairs = AppendedTable(view_purchase_pairs(replay.stream), replay.folder, "view_purchase_pairs")
-    replay.run(pairs.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    pairs = AppendedTable(view_purchase_pairs(feed.stream), feed.folder, "view_purchase_pairs")
+    feed.run(pairs.writer)
     return pairs.read()
 
 
@@ -74,7 +74,8 @@ def abandoned_carts(stream: DataFrame) -> DataFrame:
         .select("user_id", "product_id", F.window_time("window").alias("event_time"), "first_ts", "last_ts")
     )
     cart_time = F.col("earlier.ts")
-    settles = (F.col("last_ts") >= cart_time) & (F.col("first_ts") <= cart_time + F.lit(CONVERSION_TIME))
+    # Joined by "and", Spark would try to derive watermarks from these two tests and warn in every batch.
+    settles = F.least(F.col("last_ts") >= cart_time, F.col("first_ts") <= cart_time + F.lit(CONVERSION_TIME))
     carts = _shopping(stream, "cart", "amount")
     return (
         _join_following(carts, bursts, CONVERSION_TIME + PURCHASE_BURST, settles, "left")
@@ -84,10 +85,10 @@ def abandoned_carts(stream: DataFrame) -> DataFrame:
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Report from the stream each cart that no purchase follows within 30 minutes, once none can any more."""
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    carts = AppendedTable(abandoned_carts(replay.stream), replay.folder, "abandoned_carts")
-    replay.run(carts.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    carts = AppendedTable(abandoned_carts(feed.stream), feed.folder, "abandoned_carts")
+    feed.run(carts.writer)
     return carts.read()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import to_instant
-from tillwright.streaming.replay import MIN_DELIVERIES, Replay
+from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
 ON_TIME = timedelta(minutes=10)
@@ -69,13 +69,13 @@ def unique_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame
 
 
 def stream_dedup_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Turn the at-least-once event stream into a table that holds each event exactly once.
 
     The table keeps all columns; the result shows the main ones.
     """
-    replay = Replay(spark, data_dir, "activity_log", output_dir, (), n_batches)
-    events = AppendedTable(unique_events(replay.stream, F.lit(True)), replay.folder, "events")
-    replay.run(events.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir)
+    events = AppendedTable(unique_events(feed.stream, F.lit(True)), feed.folder, "events")
+    feed.run(events.writer)
     return events.read().select("event_id", "ts", "received_at", "user_id", "event_type", "amount")

@@ -15,7 +15,7 @@ from tillwright.plans.shop import is_purchase
 from tillwright.sources.store import Table, TableStore, Transaction
 from tillwright.sources.tables import read_table
 from tillwright.streaming.events import PAYLOAD, unique_events
-from tillwright.streaming.replay import MIN_DELIVERIES, Replay
+from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import commit_each_batch
 
 CATEGORY_REVENUE = Table(
@@ -51,17 +51,17 @@ def add_category_revenue(tx: Transaction, purchases: DataFrame, products: DataFr
 
 
 def stream_category_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Enrich streaming purchases from the catalogue and keep daily revenue per category up to date.
 
     Purchases of unknown products count under a null category.
     """
     catalogue = {name: read_table(spark, data_dir, name) for name in ("products", "categories")}
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    store = TableStore(spark, replay.folder)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    store = TableStore(spark, feed.folder)
     add = partial(add_category_revenue, **catalogue)
-    replay.run(commit_each_batch(timed_purchases(replay.stream), store, CATEGORY_REVENUE.name, add))
+    feed.run(commit_each_batch(timed_purchases(feed.stream), store, CATEGORY_REVENUE.name, add))
     return store.read(CATEGORY_REVENUE).withColumn("revenue", F.col("revenue").cast("double")).drop("event_month")
 
 
@@ -82,19 +82,19 @@ def apply_changes_and_recount(tx: Transaction, changes: DataFrame) -> None:
 
 
 def stream_account_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Apply the account change feed continuously, and keep live account counts per tier and country.
 
     Accounts and counts change in one commit, so they always agree.
     """
-    replay = Replay(spark, data_dir, "account_changes", output_dir, (), n_batches)
-    store = TableStore(spark, replay.folder)
+    feed = open_feed(spark, data_dir, "account_changes", output_dir, feed_dir)
+    store = TableStore(spark, feed.folder)
     if not store.progress.get("started"):
         with store.transaction() as tx:
             nobody = tx.read(ACCOUNTS)
             start_accounts(tx, read_table(spark, data_dir, "accounts"))
             _recount(tx, nobody, tx.read(ACCOUNTS))
-    changes = replay.stream.where(F.col("change_id").isNotNull())
-    replay.run(commit_each_batch(changes, store, ACCOUNTS.name, apply_changes_and_recount))
+    changes = feed.stream.where(F.col("change_id").isNotNull())
+    feed.run(commit_each_batch(changes, store, ACCOUNTS.name, apply_changes_and_recount))
     return store.read(ACCOUNT_COUNTS)

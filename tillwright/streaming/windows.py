@@ -9,7 +9,7 @@ from tillwright.operators.ranking import top_k_per_group
 from tillwright.plans.shop import SESSION_GAP, is_purchase, purchase_cents, revenue
 from tillwright.sources.store import Table, TableStore, Transaction
 from tillwright.streaming.events import PAYLOAD, interval, is_on_time, on_time_events, unique_events
-from tillwright.streaming.replay import MIN_DELIVERIES, Replay
+from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable, commit_each_batch
 
 TRENDING = Table("trending_products", "window_start timestamp_ntz, rank int, product_id bigint, n_views bigint")
@@ -28,13 +28,13 @@ def hourly_windows(stream: DataFrame) -> DataFrame:
 
 
 def stream_hourly_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Hourly figures per event type from the event stream; events that are not on time go to ``late_events``."""
-    replay = Replay(spark, data_dir, "activity_log", output_dir, (), n_batches)
-    windows = AppendedTable(hourly_windows(replay.stream), replay.folder, "hourly_windows")
-    set_aside = AppendedTable(unique_events(replay.stream, ~is_on_time()), replay.folder, "late_events")
-    replay.run(windows.writer, set_aside.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir)
+    windows = AppendedTable(hourly_windows(feed.stream), feed.folder, "hourly_windows")
+    set_aside = AppendedTable(unique_events(feed.stream, ~is_on_time()), feed.folder, "late_events")
+    feed.run(windows.writer, set_aside.writer)
     return windows.read()
 
 
@@ -50,7 +50,7 @@ def sliding_views(stream: DataFrame) -> DataFrame:
 
 
 def stream_trending_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES, k: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None, k: int = 3
 ) -> DataFrame:
     """The most viewed products of the last hour, refreshed every 15 minutes from the stream."""
 
@@ -58,16 +58,16 @@ def stream_trending_products(
         # All products of a window close in one batch, so its ranking is final.
         tx.append(TRENDING, top_k_per_group(views, ["window_start"], [F.desc("n_views"), "product_id"], k))
 
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    store = TableStore(spark, replay.folder)
-    replay.run(commit_each_batch(sliding_views(replay.stream), store, TRENDING.name, rank_closed_windows))
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    store = TableStore(spark, feed.folder)
+    feed.run(commit_each_batch(sliding_views(feed.stream), store, TRENDING.name, rank_closed_windows))
     return store.read(TRENDING)
 
 
 def device_sessions(stream: DataFrame) -> DataFrame:
     """Each device's sessions, which end at a pause of more than 30 minutes.
 
-    Run it with ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, as a replay
+    Run it with ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, as the job
     does, so that a busy device's events are merged before they are shuffled.
     """
     events = on_time_events(stream, F.col("device_id").isNotNull(), "device_id", "ts", "event_type", "amount")
@@ -84,10 +84,10 @@ def device_sessions(stream: DataFrame) -> DataFrame:
 
 
 def stream_device_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = MIN_DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Build device sessions from the event stream, joining pieces that arrive out of order."""
-    replay = Replay(spark, data_dir, "activity_log", output_dir, PAYLOAD, n_batches)
-    sessions = AppendedTable(device_sessions(replay.stream), replay.folder, "device_sessions")
-    replay.run(sessions.writer)
+    feed = open_feed(spark, data_dir, "activity_log", output_dir, feed_dir, unused=PAYLOAD)
+    sessions = AppendedTable(device_sessions(feed.stream), feed.folder, "device_sessions")
+    feed.run(sessions.writer)
     return sessions.read()
