@@ -83,7 +83,7 @@ def test_trailing_aggregates_include_both_ends(spark, slices):
     spans = [[other for other in rows if other[1] == row[1] and row[2] - span <= other[2] <= row[2]] for row in rows]
     expected = [(*row, fold(sum, inside), fold(min, inside)) for row, inside in zip(rows, spans, strict=True)]
     measures = {"total": Trailing(F.sum, F.col("value")), "least": Trailing(F.min, F.col("value"))}
-    assert_same_rows(with_trailing(as_table(spark, rows), ["key"], "time", span, measures, slices), expected)
+    assert_same_rows(with_trailing(as_table(spark, rows), ["key"], "time", span, measures, span / slices), expected)
 
 
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])

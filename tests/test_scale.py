@@ -3,13 +3,14 @@
 import re
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import from_micros, micros
+from tillwright.functions.times import DAY, from_micros, micros
 from tillwright.operators.baskets import top_partners
 from tillwright.operators.intervals import period_totals
 from tillwright.operators.joins import lookup_join
-from tillwright.operators.ordered import Running, Trailing, with_previous, with_running, with_trailing
+from tillwright.operators.ordered import SLICE_SETTING, Running, Trailing, with_previous, with_running, with_trailing
 from tillwright.operators.ranking import top_k_per_group
 from tillwright.operators.sessions import with_session_no
 from tillwright.plans.engagement.campaigns import campaign_attribution
@@ -25,12 +26,18 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
-def one_busy_key(spark, n_rows):
-    """A row every ten seconds, all of one key, which the optimizer cannot see to be constant."""
-    key, time = F.least("id", F.lit(0)), from_micros(F.col("id") * 10**7)
+def one_busy_key(spark, n_rows, micros_apart=10**7):
+    """Evenly spaced rows, all of one key, which the optimizer cannot see to be constant."""
+    key, time = F.least("id", F.lit(0)), from_micros(F.col("id") * micros_apart)
     return spark.range(n_rows).select("id", key.alias("key"), time.alias("time"))
 
 
+def is_spread(df, column):
+    """No task works out a quarter of the column's values."""
+    sizes = [n for _, n in df.groupBy(F.spark_partition_id()).agg(F.count(column)).collect()]
+    return max(sizes) < sum(sizes) / 4
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dirs, capsys):
     plan = plan_of(campaign_attribution(spark, data_dirs["sf0.001"]), capsys)
     assert "EqualTo(event_type,purchase)" in plan and "StringContains(url,utm_campaign=)" in plan
@@ -59,18 +66,19 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
         assert "skew=true" in plan_of(oldest, capsys)
 
 
-def test_windows_over_one_key_are_spread_over_all_tasks(spark):
-    rows, value = one_busy_key(spark, 80_000), F.col("id")
-    results = [
-        with_running(rows, ["key"], micros("time"), {"result": Running(F.sum, value)}),
-        with_previous(rows, ["key"], micros("time"), value, ["result"]),
-        with_trailing(rows, ["key"], "time", timedelta(days=1), {"result": Trailing(F.sum, value)}),
-        with_session_no(rows, "key", "time", timedelta(minutes=30)).withColumnRenamed("session_no", "result"),
-    ]
+@pytest.mark.parametrize(("micros_apart", "settings"), [(10**7, {}), (1000, {SLICE_SETTING: "1"})])
+def test_windows_over_one_key_are_spread_over_all_tasks(spark, micros_apart, settings):
+    rows, value = one_busy_key(spark, 80_000, micros_apart), F.col("id")
+    with session_settings(spark, NO_SHORTCUTS | settings):
+        assert is_spread(with_running(rows, ["key"], micros("time"), {"result": Running(F.sum, value)}), "result")
+        assert is_spread(with_previous(rows, ["key"], micros("time"), value), "previous")
+        assert is_spread(with_trailing(rows, ["key"], "time", DAY, {"result": Trailing(F.sum, value)}), "result")
+
+
+def test_one_endless_session_is_spread_over_all_tasks(spark):
     with session_settings(spark, NO_SHORTCUTS):
-        for result in results:
-            tasks = result.groupBy(F.spark_partition_id()).agg(F.count("result").alias("n")).collect()
-            assert max(task.n for task in tasks) < 80_000 / 4
+        numbered = with_session_no(one_busy_key(spark, 80_000), "key", "time", timedelta(minutes=30))
+        assert is_spread(numbered, "session_no")
 
 
 def test_a_giant_basket_is_not_unfolded_into_pairs_even_if_other_large_ones_tell_its_items_apart(spark):

@@ -22,7 +22,8 @@ class LiveFeed:
     """Runs a query on a folder of arriving files, stopping and restarting it around every delivery."""
 
     def __init__(self, spark, folder, query):
-        self.spark, self.inbox, self.n_deliveries, self.n_state_rows = spark, folder / "inbox", 0, 0
+        self.spark, self.inbox = spark, folder / "inbox"
+        self.n_deliveries, self.batches = 0, []
         self.inbox.mkdir()
         self.table = AppendedTable(query(feeds.read_feed(spark, str(self.inbox), "activity_log")), str(folder), "out")
 
@@ -32,9 +33,13 @@ class LiveFeed:
         with session_settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
             query = self.table.writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        self.n_state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        self.batches = query.recentProgress
         return self.table.read()
 
+    @property
+    def n_state_rows(self):
+        return sum(operator.numRowsTotal for operator in self.batches[-1].stateOperators)
+
     def wait_until(self, time):
         """Send a heartbeat, which is itself remembered for a while by each input of the query."""
         return self.deliver({"received_at": time})
@@ -154,3 +159,10 @@ def test_a_group_whose_last_account_leaves_is_removed_from_the_counts(spark, tmp
         change = {"change_id": number, "user_id": 1, "op": op, "changed_at": at(minute), "tier": "pro"}
         write_table(tmp_path / f"inbox/{number}.parquet", "account_changes", [{**change, "received_at": at(10)}])
         assert_same_rows(stream_account_upserts(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/inbox"), expected)
+
+
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    feed = LiveFeed(spark, tmp_path, lambda stream: unique_events(stream, F.lit(True)))
+    stored = feed.deliver({"received_at": at(0)}, *[event(0, at(0)), event(1, at(0))] * 20_000)
+    assert_same_rows(stored.select("event_id"), [(0,), (1,)])
+    assert feed.batches[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import BEFORE_ALL, HOUR, micros, span_micros
+from tillwright.functions.times import BEFORE_ALL, DAY, micros, span_micros
 from tillwright.operators.ordered import Running, with_running
 
 _TIMELESS_SLICES = 1024
@@ -37,7 +37,7 @@ def asof_join(
     prefer: Column,
     tolerance: timedelta | None = None,
     direction: Literal["backward", "forward", "nearest"] = "backward",
-    slice_width: timedelta = HOUR,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Give every left row a ``match``: the closest right row of its key as a struct, or null.
 
@@ -58,7 +58,7 @@ def asof_join(
         F.struct(prefer.alias("prefer"), payload.alias("row")).alias("_offer"),
     )
     # Left rows without a time can go anywhere, so they are scattered rather than piled in one slice.
-    scattered = F.pmod(F.xxhash64(*left.columns), F.lit(_TIMELESS_SLICES)) * span_micros(slice_width)
+    scattered = F.pmod(F.xxhash64(*left.columns), F.lit(_TIMELESS_SLICES)) * span_micros(DAY)
     asking = left.withColumn("_at", F.coalesce(micros(left_time), scattered))
 
     def closest(reverse: bool) -> Running:

@@ -94,6 +94,13 @@ def link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "parent": nodes[parents[linked]]})
 
 
+def first_occurrences(values: pa.Array) -> pa.Array:
+    """Whether each value, null included, is the first of its kind in the batch."""
+    # Codes are handed out in the order of first appearance.
+    highest_code = np.maximum.accumulate(values.dictionary_encode("encode").indices.to_numpy())
+    return pa.array(np.diff(highest_code, prepend=-1) > 0)
+
+
 def trailing_counts(keys: np.ndarray, times: np.ndarray, span: int) -> np.ndarray:
     """For rows sorted by key and time, how many rows of the key lie from ``span`` before each up to it."""
     # All keys are laid on one axis, on which a change of key is a step too long to look across.

@@ -3,10 +3,10 @@
 ``Window.partitionBy(key)`` hands a whole key to one task. The operators here cut time into slices
 and run the window per key and slice. Only a few summary rows per slice are ever grouped by the key
 alone, so that group grows with the calendar and not with the traffic. Results do not depend on
-the slice width; narrow it if one slice of the busiest key is too much for a task.
+the slice width, which is ``spark.tillwright.sliceSeconds`` (an hour) unless the caller gives one.
+Narrow it if one slice of the busiest key is too much for a task.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -14,7 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import HOUR, micros, slice_number, span_micros
+from tillwright.functions.times import micros, slice_number, span_micros
+
+SLICE_SETTING = "spark.tillwright.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 3600
 
 # How two partial results of each supported aggregate are merged; either may be null.
 _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
@@ -40,12 +43,21 @@ class Trailing(NamedTuple):
     value: Column
 
 
+def _configured_width(df: DataFrame) -> timedelta:
+    return timedelta(seconds=int(df.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
+
+
+def _with_slice(df: DataFrame, position: Column, width: timedelta | None) -> DataFrame:
+    placed = df.withColumn("_position", position)
+    return placed.withColumn("_slice", slice_number("_position", width or _configured_width(df)))
+
+
 def with_running(
     df: DataFrame,
     keys: Sequence[str],
     position: Column,
     measures: Mapping[str, Running],
-    slice_width: timedelta = HOUR,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, in the order of a non-null ``position`` in microseconds.
 
@@ -58,8 +70,7 @@ def with_running(
         window = Window.partitionBy(*groups).orderBy(direction(order))
         return measure.aggregate(name).over(window.rangeBetween(Window.unboundedPreceding, 0 if ties else -1))
 
-    values = {name: measure.value for name, measure in measures.items()}
-    rows = df.withColumns({"_position": position, "_slice": slice_number(position, slice_width), **values})
+    rows = _with_slice(df, position, slice_width).withColumns({name: m.value for name, m in measures.items()})
     totals = rows.groupBy(*keys, "_slice").agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
     seeds = totals.withColumns({name: accumulate(name, keys, "_slice", ties=False) for name in measures})
     seeded = rows.unionByName(seeds, allowMissingColumns=True)
@@ -74,7 +85,7 @@ def with_previous(
     value: Column,
     names: Sequence[str] = ("previous",),
     tiebreak: Sequence[str] = (),
-    slice_width: timedelta = HOUR,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Add ``value`` of the key's preceding rows: the nearest as ``names[0]``, and so on.
 
@@ -89,7 +100,7 @@ def with_previous(
     def lags(window: Window) -> dict[str, Column]:
         return {name: F.lag("_value", steps).over(window) for steps, name in enumerate(names, start=1)}
 
-    rows = df.withColumns({"_position": position, "_slice": slice_number(position, slice_width), "_value": value})
+    rows = _with_slice(df, position, slice_width).withColumn("_value", value)
     marked = rows.withColumns(
         {
             "_opens": F.lag("_position", depth).over(within).isNull(),
@@ -108,7 +119,7 @@ def with_trailing(
     time: str,
     span: timedelta,
     measures: Mapping[str, Trailing],
-    slices_per_span: int = 24,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Add aggregates over the key's rows from ``span`` before each row's time up to it, both included.
 
@@ -118,7 +129,9 @@ def with_trailing(
     """
     if span <= timedelta(0):
         raise ValueError("span must be positive")
-    n_slices = math.gcd(span_micros(span), slices_per_span)
+    # The span must be a whole number of slices, so they may come out a little wider than asked for.
+    most = max(1, span // (slice_width or _configured_width(df)))
+    n_slices = next(n for n in range(most, 0, -1) if span_micros(span) % n == 0)
     width = span / n_slices
     rows = df.withColumns(
         {

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import to_instant
+from tillwright.operators.kernels import first_occurrences
 from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
@@ -44,7 +45,10 @@ def _once_each(clocked: DataFrame, clock: str, delay: timedelta, wanted: Column,
     # A filter that mentions the clock is not pushed below the watermark, so unwanted rows advance it too.
     kept = F.when(wanted | is_heartbeat(), F.col(clock)).isNotNull()
     events = clocked.withWatermark(clock, _allowing(delay)).where(kept).select("event_id", clock, *columns)
-    return events.dropDuplicates(["event_id", clock]).where(~is_heartbeat())
+    # On a stream, dropDuplicates has no map side, so a storm of copies of one event would all go to one task.
+    is_first_nearby = F.arrow_udf(first_occurrences, "boolean").asNondeterministic()
+    thinned = events.where(is_first_nearby("event_id"))
+    return thinned.dropDuplicates(["event_id", clock]).where(~is_heartbeat())
 
 
 def on_time_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame:
