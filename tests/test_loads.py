@@ -14,6 +14,7 @@ from tillwright.plans.loads import collector, daily_metrics, order_exports, publ
 from tillwright.plans.quality import gate
 from tillwright.plans.sales import order_facts
 from tillwright.sources.store import Transaction
+from tillwright.sources.tables import read_table
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -98,6 +99,13 @@ def test_an_older_export_overwrites_nothing_and_rejects_say_why(run, store):
     assert_same_rows(rejects, [("new.csv", *entry) for entry in damaged.items()])
 
 
+def test_two_files_are_taken_in_two_loads(run, store):
+    lines = [{"line_id": n, "file_name": f"{n}.csv", "exported_at": at(0), "raw_line": ""} for n in range(2)]
+    with stop_at_commit(2):
+        run(order_exports.load_order_exports, order_exports=lines)
+    assert store.read(order_exports.LOADED_FILES).count() == 1
+
+
 def test_a_lower_line_in_a_later_file_displaces_the_stored_event(run, store):
     def line(line_id, file_name, day):
         text = f'{{"event_id": 1, "ts": "2024-01-0{day}T00:00:00Z"}}'
@@ -124,6 +132,12 @@ def test_one_day_is_published_again_without_touching_the_others(run, store):
     assert len(store.read(publishing.EVENTS).inputFiles()) == 3
 
 
+def test_the_events_without_a_time_can_be_published_alone(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, activity_log=[event(1, at(0)), event(2, None, received_at=at(0))])
+    publishing.publish_days(store, read_table(spark, data_dir, "activity_log"), [None])
+    assert_same_rows(store.read(publishing.MANIFEST), [(None, 1, 0, 0, None, None)])
+
+
 def test_a_write_that_loses_rows_is_not_published(run, store, monkeypatch):
     replace = Transaction.replace
 

@@ -96,6 +96,13 @@ def test_users_with_a_single_outcome_still_get_a_probability(spark, tmp_path):
     assert len(probabilities) == 3 and all(0 < probability < 0.5 for probability in probabilities)
 
 
+def test_users_whom_nothing_tells_apart_get_their_share_of_returns(spark, tmp_path):
+    alike = [event(n, datetime(2024, 1, 5), user_id=n) for n in range(4)]
+    data_dir = write_tables(tmp_path, activity_log=[*alike, event(9, datetime(2024, 3, 1), user_id=0)])
+    probabilities = [row.probability for row in returning.predict_returning_users(spark, data_dir).collect()]
+    assert probabilities == pytest.approx([0.25] * 4, abs=1e-3)
+
+
 @ALL_TABLES
 def test_recommendations_are_complete_new_and_beat_popularity(spark, data_dirs, store, tables):
     past, later = defaultdict(set), defaultdict(set)

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, at
 from tillwright.functions.times import micros
 from tillwright.operators.baskets import top_partners
 from tillwright.operators.graphs import ancestor_paths, connected_components, page_rank
-from tillwright.operators.intervals import peak_overlap
+from tillwright.operators.intervals import highest_open_level, peak_overlap
 from tillwright.operators.joins import asof_join
 from tillwright.operators.ordered import Running, Trailing, with_previous, with_running, with_trailing
 from tillwright.operators.profile import exact_profile, frequent_keys
@@ -115,6 +115,13 @@ def test_touching_periods_do_not_overlap_and_long_ones_are_carried(spark):
     assert_same_rows(peak_overlap(periods, "opens", "closes", timedelta(hours=1)), expected)
 
 
+def test_a_high_level_that_comes_and_goes_often_uncovers_the_one_below(spark):
+    flashes = [(1, at(2 * n), at(2 * n + 1), 31 + 31 * (n % 2)) for n in range(25)]
+    periods = small_table(spark, [*flashes, (1, at(0), None, 0)], "k int, a timestamp_ntz, b timestamp_ntz, level int")
+    expected = [row for _, start, end, level in flashes for row in ((1, start, level), (1, end, 0))]
+    assert_same_rows(highest_open_level(periods, "k", "a", "b", "level", max_level=63), expected)
+
+
 def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
     nodes = random.Random(6).sample(range(-2000, 2000), 1500)
     chain, spokes, couples = nodes[:1000], nodes[1000:1400], nodes[1400:]

@@ -14,6 +14,9 @@ from tillwright.sources.scratch import materialize
 # Tree nodes are numbered from 1; this one holds the measures that simply add up.
 _ADDITIVE_NODE = 0
 
+# Half of a long, so that bits can be added in any order without overflowing on the way.
+_WORD_BITS = 32
+
 
 def peak_overlap(
     periods: DataFrame, start: str, end: str, bucket: timedelta, slice_width: timedelta = timedelta(minutes=5)
@@ -49,8 +52,8 @@ def peak_overlap(
     )
 
 
-def highest_open_level(periods: DataFrame, key: str, start: str, end: str, level: str) -> DataFrame:
-    """The highest ``level``, an integer from 0 to 125, among a key's open periods, whenever it may change.
+def highest_open_level(periods: DataFrame, key: str, start: str, end: str, level: str, max_level: int) -> DataFrame:
+    """The highest ``level``, an integer from 0 to ``max_level``, among a key's open periods, whenever it may change.
 
     Returns the key, ``since`` and the level, which is null while nothing is open. A maximum cannot
     be taken back when a period ends, so each level is a bit that is set while any period has it.
@@ -60,16 +63,20 @@ def highest_open_level(periods: DataFrame, key: str, start: str, end: str, level
     changes = ends.groupBy(key, level, "since").agg(F.sum("_change").alias("_change"))
     counted = with_running(changes, [key, level], micros("since"), {"_open": Running(F.sum, F.col("_change"))})
 
+    # +1 where a level's first period opens and -1 where its last one closes.
     flip = (F.sign("_open") - F.sign(F.col("_open") - F.col("_change"))).cast("long")
-    bit, is_high = flip * F.pow(2, F.col(level) % 63).cast("long"), F.col(level) >= 63
-    words = {"_low": F.when(~is_high, bit), "_high": F.when(is_high, bit)}
-    flips = counted.where(flip != 0).groupBy(key, "since").agg(*(F.sum(b).alias(word) for word, b in words.items()))
-    bits = with_running(flips, [key], micros("since"), {word: Running(F.sum, F.col(word)) for word in words})
+    bit = flip * F.pow(2, F.col(level) % _WORD_BITS).cast("long")
+    words = {f"_word_{lowest}": lowest for lowest in range(0, max_level + 1, _WORD_BITS)}
 
-    def top_bit(word: str) -> Column:
-        return F.when(F.col(word) > 0, F.length(F.bin(word)) - 1)
+    def flipped(word: str) -> Column:
+        return F.sum(F.when(F.col(level).between(words[word], words[word] + _WORD_BITS - 1), bit)).alias(word)
 
-    return bits.select(key, "since", F.coalesce(top_bit("_high") + 63, top_bit("_low")).alias(level))
+    def top_level(word: str) -> Column:
+        return F.when(F.col(word) > 0, F.length(F.bin(word)) - 1 + words[word])
+
+    flips = counted.where(flip != 0).groupBy(key, "since").agg(*map(flipped, words))
+    bits = with_running(flips, [key], micros("since"), {word: Running(F.sum, F.col(word)) for word in words})
+    return bits.select(key, "since", F.coalesce(*map(top_level, reversed(words))).alias(level))
 
 
 def period_totals(
@@ -105,11 +112,13 @@ def period_totals(
         spans.withColumn("_change", F.lit(1)),
         spans.select(key, F.col("_end").alias("_at"), F.lit(-1).alias("_change")).where(at < AFTER_ALL),
     )
+    # First sweep: at every point and start, how many periods have started (the rank) and how many are open.
     change = F.col("_change")
     counters = {"_rank": Running(F.sum, F.greatest(change, F.lit(0))), "_open": Running(F.sum, change)}
     swept = materialize(with_running(timeline, [key], at, counters).where(F.col("_open") > 0))
     covered = swept.where(change.isNull())
 
+    # A point is filed once for the plain totals, and as a first visit under the nodes of its range of ranks.
     additive = covered.select(
         key,
         F.lit(_ADDITIVE_NODE).alias("_node"),
@@ -125,6 +134,8 @@ def period_totals(
         at,
         F.lit(1).alias("n_members"),
     )
+
+    # Second sweep: a period reads the running sums of its nodes at its start and at its end.
     probes = (
         swept.where(change == 1)
         .withColumn("_node", F.explode(F.array_append(_nodes_above(rank), _ADDITIVE_NODE)))

@@ -7,8 +7,10 @@ the slice width, which is ``spark.tillwright.sliceSeconds`` (an hour) unless the
 Narrow it if one slice of the busiest key is too much for a task.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,7 +63,8 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per key, in the order of a non-null ``position`` in microseconds.
 
-    Each slice is seeded with one extra row that carries the total of the slices before it.
+    Each slice is seeded with one extra row that carries the total of the slices before it. That
+    row has no position, so it sorts first in either direction.
     """
 
     def accumulate(name: str, groups: Sequence[str], order: str, ties: bool) -> Column:
@@ -73,7 +76,8 @@ def with_running(
     rows = _with_slice(df, position, slice_width).withColumns({name: m.value for name, m in measures.items()})
     totals = rows.groupBy(*keys, "_slice").agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
     seeds = totals.withColumns({name: accumulate(name, keys, "_slice", ties=False) for name in measures})
-    seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    carries_something = reduce(operator.or_, map(F.isnotnull, measures))
+    seeded = rows.unionByName(seeds.where(carries_something), allowMissingColumns=True)
     results = {name: accumulate(name, [*keys, "_slice"], "_position", m.ties) for name, m in measures.items()}
     return seeded.withColumns(results).where(F.col("_position").isNotNull()).drop("_position", "_slice")
 
@@ -124,8 +128,8 @@ def with_trailing(
     """Add aggregates over the key's rows from ``span`` before each row's time up to it, both included.
 
     A sliding range frame adds up every frame anew, which is quadratic for a busy key. Here a span
-    is the end of its oldest slice, some whole slices and the start of the row's own slice, and each
-    of the three takes one pass. ``time`` must not be null.
+    is the end of its oldest slice, some whole slices and the start of the row's own slice. The two
+    ends take one pass each, and only the totals of whole slices slide. ``time`` must not be null.
     """
     if span <= timedelta(0):
         raise ValueError("span must be positive")

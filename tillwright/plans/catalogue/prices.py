@@ -76,6 +76,6 @@ def promotion_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     open. Promotions that are empty, or do not take 1 to 100 percent off, are ignored.
     """
     promotions = read_table(spark, data_dir, "promotions").where(F.col("percent_off").between(1, 100))
-    best = highest_open_level(promotions, "product_id", "starts_at", "ends_at", "percent_off")
+    best = highest_open_level(promotions, "product_id", "starts_at", "ends_at", "percent_off", max_level=100)
     states = materialize(best).withColumn("on_offer", F.col("percent_off").isNotNull())
     return validity_periods(states, "product_id", "since", "on_offer", ["percent_off"]).drop("version")

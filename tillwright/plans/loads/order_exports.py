@@ -80,7 +80,7 @@ def load_order_exports(
     lines = read_table(spark, data_dir, "order_exports")
     store = TableStore(spark, output_dir)
     waiting = lines.select("file_name").distinct().join(store.read(LOADED_FILES), "file_name", "left_anti")
-    turn = F.xxhash64("file_name")
+    turn = F.hash("file_name")
     for cut in even_cuts(waiting, turn, n_loads):
         load_order_files(store, lines.where(turn <= cut))
     return store.read(ORDERS).select(*FIELDS, "n_versions")

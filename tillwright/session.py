@@ -21,6 +21,7 @@ DEFAULTS = {
 # On one machine, tasks are small, listing a folder is quick, and Hadoop starts a process for many file operations.
 SINGLE_MACHINE = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.buffer.pageSize": "4m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -10,7 +10,7 @@ from tillwright.sources.store import TableStore, Transaction
 
 
 def even_cuts(rows: DataFrame, position: Column, n_loads: int) -> list[int]:
-    """The inclusive upper ends, by an integer ``position``, of up to ``n_loads`` loads of about equal size."""
+    """The inclusive upper ends, by an integer ``position`` below 2**53, of up to ``n_loads`` loads of similar size."""
     shares = [load / n_loads for load in range(1, n_loads + 1)]
     cuts, last = rows.agg(F.percentile_approx(position, shares, 100 * n_loads), F.max(position)).first()
     return sorted({*cuts[:-1], last}) if cuts else []
