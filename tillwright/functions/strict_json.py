@@ -3,7 +3,8 @@
 Left to itself, ``from_json`` ignores text after the object, reads ``"16"`` and ``16`` alike and
 rounds long numbers. So one pass first tags every string and number: ``"abc"`` becomes ``"#abc"``
 and ``1.50`` becomes ``"1.50#"``. The values that :func:`members` returns keep their tags, and the
-``as_*`` functions read them.
+``as_*`` functions read them. Those look at their argument several times, so give each parsed object
+a column of its own first.
 """
 
 from pyspark.sql import Column

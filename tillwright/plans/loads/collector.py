@@ -32,6 +32,7 @@ def parse_collector_lines(lines: DataFrame) -> DataFrame:
     names = ("event_id", "ts", "user_id", "event_type", "amount", "context")
     raw = lines.withColumn("record", json.members(F.col("raw_line")))
     raw = raw.withColumns({"is_object": record.isNotNull(), **{name: json.member(record, name) for name in names}})
+    raw = raw.withColumn("context", json.as_object(F.col("context")))
     typed = raw.withColumns(
         {
             "event_id": json.as_long(F.col("event_id")),
@@ -39,7 +40,7 @@ def parse_collector_lines(lines: DataFrame) -> DataFrame:
             "user_id": json.as_long(F.col("user_id")),
             "event_type": F.lower(F.trim(json.as_string(F.col("event_type")))),
             "amount": json.as_money(F.col("amount")),
-            "os": json.as_string(json.member(json.as_object(F.col("context")), "os")),
+            "os": json.as_string(json.member(F.col("context"), "os")),
         }
     )
     status = (
