@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_direction(vector: Column, dimensions: int) -> Column:
-    """True if the vector has this many elements, all non-null and finite, and not all zero."""
+def has_direction(vector: Column, dimensions: int | None = None) -> Column:
+    """True if the vector's elements are all non-null and finite, not all zero, and as many as ``dimensions`` asks."""
     # NaN sorts above infinity, and array_contains is null when it meets a null element.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     no_nulls = F.array_contains(vector, F.lit(float("nan")).cast("float")).isNotNull()
-    return (F.size(vector) == dimensions) & no_nulls & (largest > 0) & (largest < float("inf"))
+    usable = no_nulls & (largest > 0) & (largest < float("inf"))
+    return usable if dimensions is None else (F.size(vector) == dimensions) & usable
 
 
 def vector_sum(column: str, dimensions: int) -> Column:

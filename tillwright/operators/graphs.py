@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.kernels import link_to_lowest
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import Passes, materialize
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     Passes alternate the large-star step of Kiveris et al. (2014) with merging inside tasks, at most
     ``chunk_edges`` at a time, so their number grows with the logarithm of the longest chain.
     """
-    links = edges.toDF("node", "parent")
+    links, passes = edges.toDF("node", "parent"), Passes()
     while True:
         # Merging before the shuffle leaves a hub one link per task, so no task receives all its edges.
         regrouped = _merge_within_tasks(links, chunk_edges).repartition("node")
-        links = materialize(_merge_within_tasks(regrouped, chunk_edges))
+        links = passes.store(_merge_within_tasks(regrouped, chunk_edges))
         labels = (
             links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
             .groupBy("node")
@@ -72,7 +72,7 @@ def page_rank(
 
     score, change = F.col("score"), F.col("score") - F.col("previous")
     scores = links.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
+    jump, passes = 1 - damping, Passes()
     while True:
         for _ in range(steps_per_pass):
             scores = (
@@ -84,7 +84,7 @@ def page_rank(
                 )
                 .withColumnRenamed("node", "source")
             )
-        scores = materialize(scores)
+        scores = passes.store(scores)
         total, least, mean, most = scores.agg(F.sum(score), F.min(change), F.avg(change), F.max(change)).first()
         # Any positive jump has a fixed point proportional to the true scores. The previous scores are the
         # exact fixed point for a jump of `jump - change` per node, so its spread bounds every node's error.
@@ -101,7 +101,7 @@ def ancestor_paths(nodes: DataFrame, node: str, parent: str, hops_per_pass: int
     them if that has a null parent; it is null if the links loop or name a missing node. Each pass
     splices known paths together, so their reach grows geometrically.
     """
-    path, pending = F.col("path"), F.col("_next")
+    path, pending, passes = F.col("path"), F.col("_next"), Passes()
     paths = nodes.select(
         node,
         F.array(node).alias("path"),
@@ -119,6 +119,6 @@ def ancestor_paths(nodes: DataFrame, node: str, parent: str, hops_per_pass: int
                 F.coalesce("root", "_root").alias("root"),
                 F.when(~F.array_contains(path, F.col("_after")), F.col("_after")).alias("_next"),
             )
-        paths = materialize(paths)
+        paths = passes.store(paths)
         if paths.where(pending.isNotNull()).isEmpty():
             return paths.drop("_next")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tillwright.session import is_single_machine
 from tillwright.sources.files import Location
 
 _steps_to_remove: ContextVar[list[Location]] = ContextVar("steps_to_remove")
+_step_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -48,10 +50,30 @@ def materialize(df: DataFrame) -> DataFrame:
     steps prune columns and gives the optimizer a true size.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "step")
-    df.write.parquet(path)
-    _steps_to_remove.get([]).append(Location(spark, path))
-    return spark.read.schema(df.schema).parquet(path)
+    step = Location(spark, new_folder(spark, "step"))
+    df.write.parquet(step.path)
+    _steps_to_remove.get([]).append(step)
+    stored = spark.read.schema(df.schema).parquet(step.path)
+    _step_of[stored] = step
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files behind results of :func:`materialize`, once nothing will read them again."""
+    for df in stored:
+        _step_of.pop(df).remove()
+
+
+class Passes:
+    """Stores the successive states of a loop, each of which takes the place of the one before."""
+
+    def __init__(self):
+        self._latest: list[DataFrame] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        finished, self._latest = self._latest, [materialize(df)]
+        discard(*finished)
+        return self._latest[0]
 
 
 @contextmanager

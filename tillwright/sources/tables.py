@@ -25,14 +25,14 @@ def _readable_as(found: T.DataType, declared: T.DataType) -> bool:
 
 
 @functools.lru_cache(maxsize=256)
-def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
+def _check_columns(spark: SparkSession, name: str, schema: str, path: str, modified_at: int) -> None:
     """Reading a footer takes a Spark job, so a table that passed is looked at again only if it changes."""
     try:
         found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
     except AnalysisException as error:
         raise InputError(f"table '{name}' at {path} cannot be read: {error}") from error
     problems = []
-    for field in T.StructType.fromDDL(SCHEMAS[name]):
+    for field in T.StructType.fromDDL(schema):
         if field.name not in found:
             problems.append(f"column '{field.name}' is missing")
         elif not _readable_as(found[field.name], field.dataType):
@@ -42,13 +42,17 @@ def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int)
         raise InputError(f"table '{name}' at {path}: {'; '.join(problems)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; raises InputError if it or a declared column is missing."""
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; raises InputError if it or a declared column is missing.
+
+    ``schema`` declares the columns of a table that is not one of the shop's.
+    """
+    schema = schema or SCHEMAS[name]
     location = Location(spark, f"{data_dir}/{name}.parquet")
     if not location.exists():
         raise InputError(f"table '{name}' is missing: there is nothing at {location}")
-    _check_columns(spark, name, location.path, location.modified_at())
-    return spark.read.schema(SCHEMAS[name]).parquet(location.path)
+    _check_columns(spark, name, schema, location.path, location.modified_at())
+    return spark.read.schema(schema).parquet(location.path)
 
 
 def distinct_events(activity: DataFrame, *columns: Column | str) -> DataFrame:
