@@ -87,6 +87,12 @@ def concat_lists(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pack_lists(values, inner[offsets])
 
 
+def interleaved(condition: np.ndarray, if_true: pa.Array, if_false: pa.Array) -> pa.Array:
+    """Put rows that were parted by a condition back in their order."""
+    places = np.where(condition, condition.cumsum(), len(if_true) + (~condition).cumsum()) - 1
+    return pa.concat_arrays([if_true, if_false]).take(places)
+
+
 def matrix_of(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return unpack_lists(vectors)[0].astype(dtype).reshape(len(vectors), -1)

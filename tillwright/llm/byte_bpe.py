@@ -20,6 +20,7 @@ from tillwright.llm.arrays import (
     ArrowColumn,
     bounded_slices,
     concat_lists,
+    interleaved,
     offsets_of,
     owners_of,
     pack_binary,
@@ -35,7 +36,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # How many token rows one query starts from.
 _QUERY_ROWS = 2**18
-_DECODED_TOGETHER = 1024
 
 # A row is a token that covers the bytes from `start` to `stop` and knows the token `following` it.
 # Contracting a pair drops its left row, stretches its right row and tells the row before.
@@ -61,11 +61,8 @@ WITH RECURSIVE tokens AS (
 SELECT start, token FROM tokens WHERE settled ORDER BY start
 """
 
-_DECODE = f"""
-SELECT unhex(string_agg(digits, '' ORDER BY position)) AS content
-FROM token_ids JOIN vocabulary USING (token)
-GROUP BY position // {_DECODED_TOGETHER}
-ORDER BY position // {_DECODED_TOGETHER}
+_DECODE = """
+SELECT unhex(string_agg(digits, '' ORDER BY position)) AS content FROM token_ids JOIN vocabulary USING (token)
 """
 
 
@@ -135,7 +132,7 @@ class Codec:
         return pack_binary(np.concatenate(content), offsets_of(lengths)[offsets])
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
-        return self._database.register(name, rows).execute(sql).to_arrow_table()
+        return self._database.register(name, rows).sql(sql).to_arrow_table()
 
     def _split(self, texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
         strings = texts.cast(pa.string()).fill_null("").to_pylist()
@@ -150,8 +147,7 @@ class Codec:
     def _merge_words(self, words: pa.Array) -> pa.Array:
         is_long = np.diff(unpack_binary(words)[1]) > 2 * self._window
         long = pa.array([self._merge_long(word) for word in words.filter(is_long).to_pylist()], ID_LISTS)
-        merged = pa.concat_arrays([self._merge(words.filter(~is_long)), long])
-        return merged.take(is_long.argsort(kind="stable").argsort())
+        return interleaved(is_long, long, self._merge(words.filter(~is_long)))
 
     def _merge(self, words: pa.Array) -> pa.Array:
         merged = [pa.array([], ID_LISTS)]

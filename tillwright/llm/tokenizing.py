@@ -6,7 +6,9 @@ text independently, a worker encodes each distinct chunk once and assembles text
 
 import json
 import os
-from collections.abc import Callable, Iterator
+import re
+import string
+from collections.abc import Callable
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -14,23 +16,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwright.errors import JobError
 from tillwright.llm.arrays import (
     ArrowColumn,
     concat_lists,
-    offsets_of,
+    interleaved,
     pack_binary,
     pack_lists,
     text_slices,
     unpack_binary,
+    unpack_lists,
 )
 from tillwright.sources.files import Location
 
 MEMO_BYTES = 32 * 2**20
 
 # The library's own results take about a hundred bytes for each byte of text.
-_LIBRARY_SLICE_BYTES = 2**18
+_LIBRARY_SLICE_BYTES = 2**15
+_WORDS_PER_CALL = 128
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -46,10 +51,15 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_PUNCTUATION = ",.;:!?"
+# Angle brackets and bars are left out, as special tokens are written with them.
+_PUNCTUATION = set(string.punctuation) - set("<|>")
+_SPECIAL_TOKEN = "<[|A-Za-z]+>"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+_MAY_CUT = np.isin(np.arange(256), [*map(ord, _PUNCTUATION), *b" \n"])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Bytes that begin a white space character in UTF-8, and some other characters too.
-_MAY_OPEN_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MAY_OPEN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 T = TypeVar("T")
 
@@ -102,18 +112,21 @@ class Memo:
 
 
 def cut_into_chunks(texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the last space of a gap, and between an ASCII letter and a punctuation mark.
+    """Cut texts before a space or around a line feed that ends a gap, and between a Latin letter and punctuation.
 
     Returns the chunks as bytes and the offsets of each text's chunks.
     """
     data, bounds = unpack_binary(texts)
+    at = np.flatnonzero(_MAY_CUT.take(data))
+    before_last, last, own, following = (data.take(at + step, mode="clip") for step in (-2, -1, 0, 1))
+    # The characters that begin with 0xC3 are letters, but for the signs of multiplication and division.
+    follows_letter = _IS_ASCII_LETTER.take(last) | ((before_last == 0xC3) & (last != 0x97) & (last != 0xB7))
+    ends_gap = ~_MAY_OPEN_WHITE_SPACE.take(following)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces] = ~np.isin(np.arange(256), _MAY_OPEN_WHITE_SPACE)[data[spaces + 1]]
-    marks = np.flatnonzero(np.logical_or.reduce([data == mark for mark in _PUNCTUATION.encode()]))
-    before = data[marks - 1] | 0x20
-    is_cut[marks] = (before >= ord("a")) & (before <= ord("z"))
     is_cut[bounds] = True
+    ends_gap &= ~is_cut[at + 1]
+    is_cut[at[np.where(own <= 0x20, ends_gap, follows_letter)]] = True
+    is_cut[at[ends_gap & (own == 0x0A)] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return pack_binary(data, cuts), cuts.searchsorted(bounds)
 
@@ -125,7 +138,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo(self._by_library) if _encodes_words_alone(json.loads(definition)) else None
+        self._memo = None
+        if _encodes_words_alone(json.loads(definition)):
+            self._memo = Memo(self._encode_chunks)
+            suffix, id_of = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+            self._word_ends = np.array([id_of[token] for token in id_of if token.endswith(suffix)])
 
     def __call__(self, texts: ArrowColumn) -> pa.Array:
         if self._memo is None:
@@ -134,22 +151,33 @@ class TextEncoder:
         words = pc.ascii_ltrim(chunks.view(pa.string()), " ")
         return concat_lists(self._memo(words.view(pa.binary())), offsets)
 
-    def _by_library(self, texts: ArrowColumn) -> pa.Array:
-        def parts() -> Iterator[pa.Array]:
-            yield pack_lists(np.empty(0, np.int32), offsets_of([]))
-            for rows in text_slices(texts, _LIBRARY_SLICE_BYTES):
-                strings = texts[rows].cast(pa.string()).fill_null("").to_pylist()
-                encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-                yield pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """A call costs more than a word, so plain words go in together and are parted at their last tokens."""
+        chunks = chunks.view(pa.string())
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = chunks.filter(is_plain)
+        calls = pc.binary_join(pack_lists(words, [*range(0, len(words), _WORDS_PER_CALL), len(words)]), " ")
+        ids, _ = unpack_lists(self._by_library(calls))
+        plain = pack_lists(ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1))
+        return interleaved(is_plain, plain, self._by_library(chunks.filter(~is_plain)))
 
-        return pa.concat_arrays(parts())
+    def _by_library(self, texts: ArrowColumn) -> pa.Array:
+        parts = [pa.array([], ID_LISTS)]
+        for rows in text_slices(texts, _LIBRARY_SLICE_BYTES):
+            strings = [text or "" for text in texts[rows].to_pylist()]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        return pa.concat_arrays(parts)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether no step of the tokenizer looks across the cuts of :func:`cut_into_chunks`."""
+    """Whether the tokenizer marks the end of every word, and never looks across the cuts of :func:`cut_into_chunks`."""
+    model, suffix = definition["model"], definition["model"].get("end_of_word_suffix")
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-        and not definition["model"].get("dropout")
-        and not any(set(token["content"]) & {" ", *_PUNCTUATION} for token in definition["added_tokens"])
+        and bool(suffix)
+        and all(symbol + suffix in model["vocab"] for symbol in ByteLevel.alphabet())
+        and not model.get("dropout")
+        and all(re.fullmatch(_SPECIAL_TOKEN, token["content"]) for token in definition["added_tokens"])
     )
