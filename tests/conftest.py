@@ -27,15 +27,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables by name. Those that the tests do not build lie in TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables '{name}'", pytrace=False)
+        folder = Path(os.environ["TEST_DATA_DIR"]) / name
+        if name == "odd" and not folder.exists():
+            pytest.skip("the sample tables come without the optional folder 'odd'")
+        return str(folder)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
-    """Folders of input tables by name: the sample data, and two sets that the tests build."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{scale: str(supplied / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+    built = {
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, [])),
     }
+    return DataDirs(built)
 
 
 @pytest.fixture
