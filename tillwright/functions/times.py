@@ -4,7 +4,10 @@ Spark's ``date_trunc`` and ``unix_micros`` pass through the session zone, which
 fall into a daylight-saving gap. These helpers count microseconds from 1970 instead.
 """
 
-from datetime import timedelta
+import operator
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +65,17 @@ def date_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def on_dates(time: str, dates: Collection[date | None]) -> Column:
+    """Whether a timestamp lies on one of the dates, where None stands for null, in a form that scans can push down."""
+    days, moment = sorted(day for day in dates if day), F.col(time)
+    tests = [moment.isNull()] if None in dates else []
+    if days:
+        in_range = (moment >= time_literal(days[0])) & (moment < time_literal(days[-1] + DAY))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        tests.append(in_range & F.expr(f"CAST(`{time}` AS date) IN ({listed})"))
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday of the week of a date or timestamp."""
     return F.trunc(date_of(time), "week")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.times import BEFORE_ALL, micros
 from tillwright.operators.ordered import Running, with_previous, with_running
-from tillwright.sources.store import Table, Transaction
+from tillwright.operators.ranking import latest_per_key
+from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.store import Snapshot, Table, Transaction
 
 BUCKETS_SETTING = "spark.tillwright.buckets"
 DEFAULT_BUCKETS = 8
@@ -16,7 +18,7 @@ DEFAULT_BUCKETS = 8
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """An output table whose ``bucket`` column is a hash of ``key``; an upsert rewrites touched buckets only.
+    """An output table whose ``bucket`` column is a hash of ``key``, so that a change rewrites touched buckets only.
 
     The first write to a store takes the number of buckets from ``spark.tillwright.buckets``, and the
     store keeps it from then on.
@@ -30,18 +32,64 @@ class KeyedTable(Table):
         n_buckets = tx.progress.setdefault("n_buckets", configured)
         return df.withColumn(self.partition_by, F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int"))
 
-    def upsert(
-        self, tx: Transaction, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Merge in ``updates``, and return the touched buckets as they were and as they are now.
 
-        ``resolve`` reduces the stored and the new rows together to the rows to keep.
+@dataclass(frozen=True)
+class UpsertedTable(Table):
+    """An output table with one row per non-null ``key``, where an upsert writes only the rows that it changes.
+
+    Those go to the table ``<name>_revisions``, and a reader takes each key's latest. They are folded into the
+    table once they outnumber the share ``max_revised`` of it, so a changed row pays for a few rewritten
+    ones on average. In between, they are merged whenever they lie in more than ``max_folders`` folders.
+    """
+
+    key: str = "id"
+    max_revised: float = 0.25
+    max_folders: int = 32
+
+    @property
+    def revisions(self) -> Table:
+        return Table(f"{self.name}_revisions", f"{self.schema}, revision bigint")
+
+    def current_rows(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
+        return self._revised(stored, snapshot.read(self.revisions)) if snapshot.folders(self.revisions) else stored
+
+    def upsert(
+        self,
+        tx: Transaction,
+        updates: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        on_change: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Merge in ``updates``. ``resolve`` reduces any rows, stored or new, to one per key.
+
+        ``on_change`` is shown the rows of the updated keys as they were and as they are now.
         """
-        bucketed = self.with_bucket(tx, updates)
-        touched = self.partitions_of(bucketed)
-        before = tx.read(self, touched)
-        tx.replace(self, resolve(before.unionByName(bucketed)), touched)
-        return before, tx.read(self, touched)
+        updates = materialize(self.conform(resolve(updates)))
+        theirs = (tx.read_folders(table).join(updates, self.key, "left_semi") for table in (self, self.revisions))
+        before = self._revised(*theirs)
+        if on_change:
+            before = materialize(before)
+        after = resolve(before.unionByName(updates))
+
+        revision, n_revised = tx.progress.get(self.revisions.name, (0, 0))
+        n_revised += updates.count()
+        if n_revised > self.max_revised * tx.read_folders(self).count():
+            tx.replace(self, resolve(tx.read(self).unionByName(updates)))
+            tx.clear(self.revisions)
+            n_revised = 0
+        else:
+            tx.append(self.revisions, after.withColumn("revision", F.lit(revision)))
+            if len(tx.folders(self.revisions)) > self.max_folders:
+                tx.replace(self.revisions, latest_per_key(tx.read(self.revisions), [self.key], ["revision"]))
+        tx.progress[self.revisions.name] = revision + 1, n_revised
+        if on_change:
+            on_change(before, after)
+            discard(before)
+        discard(updates)
+
+    def _revised(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
+        latest = latest_per_key(revisions, [self.key], ["revision"]).drop("revision")
+        return latest.unionByName(stored.join(revisions, self.key, "left_anti"))
 
 
 def validity_periods(states: DataFrame, key: str, time: str, exists: str, attributes: Sequence[str]) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators.changes import KeyedTable
+from tillwright.operators.changes import UpsertedTable
 from tillwright.operators.ranking import latest_per_key
 from tillwright.sources.arrivals import load_new_arrivals
 from tillwright.sources.store import TableStore, Transaction
 from tillwright.sources.tables import read_table
 
 # A deleted account keeps a row without its details, so that a late, older change cannot revive it.
-ACCOUNTS = KeyedTable(
+ACCOUNTS = UpsertedTable(
     "accounts",
     """user_id bigint, changed_at timestamp_ntz, change_id bigint, has_account boolean,
-    tier string, country string, email string, bucket int""",
+    tier string, country string, email string""",
     key="user_id",
 )
 DETAILS = ("tier", "country", "email")
@@ -44,7 +44,7 @@ def deciding_states(states: DataFrame) -> DataFrame:
 
 def start_accounts(tx: Transaction, accounts: DataFrame) -> None:
     """Fill the stored table from the opening snapshot."""
-    tx.replace(ACCOUNTS, ACCOUNTS.with_bucket(tx, opening_states(accounts)))
+    tx.replace(ACCOUNTS, opening_states(accounts))
     tx.progress["started"] = True
 
 
@@ -58,13 +58,13 @@ def merge_account_changes(
 ) -> DataFrame:
     """Merge the change feed's inserts, updates and deletes into the stored accounts table.
 
-    Each load is one commit, and a later run takes in only the changes that arrived since.
+    Each load is one commit, and a later run takes in the changes that it has not seen, whenever they arrived.
     """
     accounts, changes = (read_table(spark, data_dir, name) for name in ("accounts", "account_changes"))
     store = TableStore(spark, output_dir)
     if not store.progress.get("started"):
         with store.transaction() as tx:
             start_accounts(tx, accounts)
-    load_new_arrivals(store, changes, apply_changes, n_loads)
+    load_new_arrivals(store, changes, "change_id", apply_changes, n_loads)
     last_change = F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("updated_at")
     return store.read(ACCOUNTS).where("has_account").select("user_id", *DETAILS, *last_change)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwright.functions import strict_json as json
 from tillwright.functions.times import date_of
 from tillwright.operators.joins import lookup_join
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Table, TableStore, Transaction
 from tillwright.sources.tables import read_table
 
@@ -69,15 +69,18 @@ def load_collector_files(store: TableStore, lines: DataFrame) -> None:
 def _add_events(tx: Transaction, valid: DataFrame) -> None:
     """Keep the lowest line of each event id, even if a higher one was stored by an earlier load."""
     claims = valid.select("line_id", "event_id")
-    stored_claims = tx.read(EVENTS).join(claims.select("event_id").distinct(), "event_id", "left_semi")
-    claims = claims.unionByName(stored_claims.select(*claims.columns))
+    stored_claims = tx.read(EVENTS).select("line_id", "event_id", "event_date")
+    stored_claims = stored_claims.join(claims.select("event_id").distinct(), "event_id", "left_semi")
+    # Only a stored claim has a date here, so the stored events are scanned for this one result alone.
+    claims = claims.unionByName(stored_claims, allowMissingColumns=True)
     winners = claims.groupBy("event_id").agg(F.min("line_id").alias("line_id")).select("line_id")
+    losers = materialize(claims.join(winners, "line_id", "left_anti"))
 
-    displaced = stored_claims.join(winners, "line_id", "left_anti")
-    if dates := EVENTS.partitions_of(displaced):
-        tx.replace(EVENTS, tx.read(EVENTS, dates).join(displaced, "line_id", "left_anti"), dates)
-    tx.append(EVENTS, valid.join(winners, "line_id", "left_semi"))
-    tx.append(RETRIES, claims.join(winners, "line_id", "left_anti"))
+    if tx.folders(EVENTS) and (dates := EVENTS.partitions_of(losers.dropna())):
+        tx.replace(EVENTS, tx.read(EVENTS, dates).join(losers, "line_id", "left_anti"), dates)
+    tx.append(EVENTS, valid.join(losers, "line_id", "left_anti"))
+    tx.append(RETRIES, losers)
+    discard(losers)
 
 
 def line_outcomes(store: TableStore) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillwright.functions.money import cents, sum_of_cents
 from tillwright.functions.times import date_of
 from tillwright.sources.arrivals import load_new_arrivals
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Table, TableStore, Transaction
-from tillwright.sources.tables import distinct_events, read_table
+from tillwright.sources.tables import read_table
 
 # Distinct users cannot be added from load to load, so each day keeps its totals per user.
 USER_TOTALS = Table(
@@ -24,13 +24,10 @@ METRICS = Table(
 
 
 def add_to_daily_metrics(tx: Transaction, load: DataFrame) -> None:
-    """Add a load of new events to the figures of the days it touches, without rereading older events."""
+    """Add new events, each given once, to the figures of the days it touches, without rereading older events."""
     timed = load.where(F.col("ts").isNotNull()).withColumns({"event_date": date_of("ts"), "cents": cents("amount")})
-    added = materialize(
-        distinct_events(timed, "event_date", "event_type", "user_id", "cents")
-        .groupBy("event_date", "event_type", "user_id")
-        .agg(F.count("*").alias("n_events"), F.sum("cents").alias("cents"))
-    )
+    per_user = timed.groupBy("event_date", "event_type", "user_id")
+    added = materialize(per_user.agg(F.count("*").alias("n_events"), F.sum("cents").alias("cents")))
     days = METRICS.partitions_of(added)
     figures = (
         tx.read(USER_TOTALS, days)
@@ -44,6 +41,7 @@ def add_to_daily_metrics(tx: Transaction, load: DataFrame) -> None:
     )
     tx.replace(METRICS, figures, days)
     tx.append(USER_TOTALS, added)
+    discard(added)
 
 
 def refresh_daily_metrics(
@@ -51,8 +49,10 @@ def refresh_daily_metrics(
 ) -> DataFrame:
     """Bring the stored events, users and amounts per day and event type up to date.
 
-    Takes in what arrived since the last run. A late event corrects the day it belongs to, however old.
+    Takes in every event that no earlier run has. A late event corrects the day it belongs to, however old.
     """
     store = TableStore(spark, output_dir)
-    load_new_arrivals(store, read_table(spark, data_dir, "activity_log"), add_to_daily_metrics, n_loads)
+    activity = read_table(spark, data_dir, "activity_log")
+    events = activity.select("event_id", "received_at", "ts", "event_type", "user_id", "amount")
+    load_new_arrivals(store, events, "event_id", add_to_daily_metrics, n_loads)
     return store.read(METRICS)

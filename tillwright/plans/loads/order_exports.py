@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import cast_matching, csv_fields
-from tillwright.operators.changes import KeyedTable
+from tillwright.operators.changes import UpsertedTable
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.ranking import latest_per_key
 from tillwright.sources.arrivals import even_cuts
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -23,10 +23,10 @@ FIELDS = {
 }
 HEADER = ",".join(FIELDS)
 
-ORDERS = KeyedTable(
+ORDERS = UpsertedTable(
     "orders",
     """order_id bigint, user_id bigint, order_date date, status string, total decimal(12,2), note string,
-    n_versions bigint, exported_at timestamp_ntz, line_id bigint, bucket int""",
+    n_versions bigint, exported_at timestamp_ntz, line_id bigint""",
     key="order_id",
 )
 REJECTS = Table("rejected_lines", "line_id bigint, file_name string, raw_line string, reason string")
@@ -68,6 +68,7 @@ def load_order_files(store: TableStore, lines: DataFrame) -> None:
         ORDERS.upsert(tx, valid, _newest_versions)
         tx.append(REJECTS, parsed.where(reason != "header"))
         tx.append(LOADED_FILES, parsed.groupBy("file_name").agg(F.count("*").alias("n_lines")))
+    discard(parsed)
 
 
 def load_order_exports(

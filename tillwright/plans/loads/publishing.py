@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.errors import CheckFailed
-from tillwright.functions.times import date_of
+from tillwright.functions.times import date_of, on_dates
 from tillwright.sources.schemas import SCHEMAS
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
@@ -19,6 +19,8 @@ MANIFEST = Table(
     first_ts timestamp_ntz, last_ts timestamp_ntz""",
 )
 
+EVENTS_PER_FILE = 2_000_000
+
 
 def _describe_days(events: DataFrame, *more: Column) -> DataFrame:
     return events.groupBy("event_date").agg(
@@ -30,6 +32,14 @@ def _describe_days(events: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def _once_each_by_file(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Deal each day's events into files. Copies meet in one, so the same shuffle serves to drop them."""
+    n_files = manifest.select(F.col("event_date").alias("day"), F.ceil(F.col("n_events") / EVENTS_PER_FILE).alias("n"))
+    sized = rows.join(F.broadcast(n_files), F.col("day").eqNullSafe(F.col("event_date")))
+    dealt = sized.select(*rows.columns, F.pmod(F.xxhash64("event_id"), "n").alias("file"))
+    return dealt.repartition("event_date", "file").distinct()
+
+
 def publish_days(store: TableStore, activity: DataFrame, dates: Sequence[date | None] | None = None) -> None:
     """Publish all days, or only ``dates``, where None stands for the events without a time.
 
@@ -38,19 +48,22 @@ def publish_days(store: TableStore, activity: DataFrame, dates: Sequence[date |
     """
     chosen = F.lit(True)
     if dates is not None:
+        activity = activity.where(on_dates("ts", dates))
         chosen = F.exists(F.lit(list(dates)).cast("array<date>"), lambda day: day.eqNullSafe(F.col("event_date")))
-    rows = activity.withColumn("event_date", date_of("ts")).where(chosen)
+    rows = activity.withColumn("event_date", date_of("ts"))
     copies = rows.groupBy("event_id", "event_date", "ts", "received_at").agg(F.count("*").alias("n_rows"))
     manifest = _describe_days(copies, F.sum(F.col("n_rows") - 1).alias("n_copies_dropped"))
     with store.transaction() as tx:
-        tx.replace(EVENTS, rows.distinct(), dates)
         tx.replace(MANIFEST, tx.read(MANIFEST).where(~chosen).unionByName(manifest))
+        promised = tx.read(MANIFEST).where(chosen)
+        tx.replace(EVENTS, _once_each_by_file(rows, promised), dates, arranged=True)
         # Both sides have one row per day.
         written = _describe_days(tx.read(EVENTS, dates))
-        promised = tx.read(MANIFEST).where(chosen).select(*written.columns)
-        if differing := set(written.collect()) ^ set(promised.collect()):
+        if differing := set(written.collect()) ^ set(promised.select(*written.columns).collect()):
             days = sorted({str(row.event_date) for row in differing})
             raise CheckFailed(f"the written events differ from the manifest on {', '.join(days)}")
+    store.retire(EVENTS)
+    store.retire(MANIFEST)
 
 
 def publish_activity_by_day(

@@ -46,4 +46,6 @@ def build_order_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     with store.transaction() as tx:
         tx.replace(FACTS, facts)
         tx.replace(ORPHANED_LINES, lineitem.join(unknown_orders, "l_orderkey", "left_semi"))
+    store.retire(FACTS)
+    store.retire(ORPHANED_LINES)
     return store.read(FACTS)

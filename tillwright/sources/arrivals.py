@@ -1,37 +1,77 @@
 """Cutting a feed into successive loads by the time at which its rows arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import from_micros, micros
-from tillwright.sources.store import TableStore, Transaction
+from tillwright.functions.times import BEFORE_ALL, date_of, micros, on_dates
+from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.store import Table, TableStore, Transaction
+
+LOADED_IDS = Table("loaded_ids", "id bigint, received_at timestamp_ntz")
 
 
 def even_cuts(rows: DataFrame, position: Column, n_loads: int) -> list[int]:
-    """The inclusive upper ends, by an integer ``position`` below 2**53, of up to ``n_loads`` loads of similar size."""
-    shares = [load / n_loads for load in range(1, n_loads + 1)]
-    cuts, last = rows.agg(F.percentile_approx(position, shares, 100 * n_loads), F.max(position)).first()
-    return sorted({*cuts[:-1], last}) if cuts else []
+    """The inclusive upper ends, by an integer ``position`` below 2**53, of ``n_loads`` loads of similar size.
+
+    There are fewer only if there are fewer distinct positions.
+    """
+
+    def quantiles(positions: DataFrame) -> list[int]:
+        shares = [(load - 1e-6) / n_loads for load in range(1, n_loads + 1)]
+        cuts, last = positions.agg(F.percentile_approx("position", shares, 100 * n_loads), F.max("position")).first()
+        return sorted({*cuts[:-1], last}) if cuts else []
+
+    positions = rows.select(position.alias("position"))
+    cuts = quantiles(positions)
+    # A position that holds much of the table swallows several cuts.
+    return quantiles(positions.distinct()) if 0 < len(cuts) < n_loads else cuts
+
+
+def daily_tallies(rows: DataFrame, time: str, *columns: str) -> dict[str, list[int]]:
+    """For each date of a non-null ``time``, the number of rows and a checksum of the columns."""
+    checksum = F.sum(F.xxhash64(time, *columns).cast("decimal(20,0)"))
+    days = rows.groupBy(date_of(time)).agg(F.count("*"), checksum).collect()
+    return {str(day): [n_rows, int(total)] for day, n_rows, total in days}
+
+
+def _changed_dates(tallies: Mapping[str, list[int]], earlier: Mapping[str, list[int]]) -> list[date]:
+    """The dates whose :func:`daily_tallies` are new or not what they were."""
+    return [date.fromisoformat(day) for day, tally in tallies.items() if earlier.get(day) != tally]
+
+
+def refresh_copy(store: TableStore, table: Table, source: DataFrame, time: str, *key: str) -> None:
+    """Keep a copy of ``source`` by the date of ``time``, rewriting the dates whose ``key`` values have changed."""
+    tallies, mark = daily_tallies(source, time, *key), f"copied_{table.name}"
+    if dates := _changed_dates(tallies, store.progress.get(mark, {})):
+        with store.transaction() as tx:
+            tx.replace(table, source.where(on_dates(time, dates)).withColumn(table.partition_by, date_of(time)), dates)
+            tx.progress[mark] = tallies
 
 
 def load_new_arrivals(
-    store: TableStore, feed: DataFrame, apply: Callable[[Transaction, DataFrame], None], n_loads: int
+    store: TableStore, feed: DataFrame, id_column: str, apply: Callable[[Transaction, DataFrame], None], n_loads: int
 ) -> None:
-    """Pass the rows that arrived after the store's last load to ``apply``, one commit per load.
+    """Pass each row of ``feed`` whose id the store has not loaded yet to ``apply``, once, in one commit per load.
 
-    Each commit records the ``received_at`` it reached. A stopped job resumes there and a repeated
-    one finds nothing to do. Copies of a row share their ``received_at``, so no two loads hold one.
-    Apart from such copies, the feed must be complete up to its newest ``received_at``.
+    Rows with equal ids must be whole copies. Each commit records the ids it took, so a stopped job resumes
+    and a row is taken however old its ``received_at`` is. Ids are compared only for the dates of arrival
+    whose tally differs from that of the last finished run.
     """
-
-    def not_loaded() -> DataFrame:
-        reached = store.progress.get("received_until")
-        return feed if reached is None else feed.where(F.col("received_at") > from_micros(F.lit(reached)))
-
-    for cut in even_cuts(not_loaded(), micros("received_at"), n_loads):
-        load = not_loaded().where(F.col("received_at") <= from_micros(F.lit(cut)))
+    tallies = daily_tallies(feed, "received_at", id_column)
+    if not (dates := _changed_dates(tallies, store.progress.get("loaded_dates", {}))):
+        return
+    on_changed_dates, arrival = on_dates("received_at", dates), micros("received_at")
+    loaded = store.read(LOADED_IDS).where(on_changed_dates).select(F.col("id").alias(id_column))
+    unseen = materialize(feed.where(on_changed_dates).distinct().join(loaded, id_column, "left_anti"))
+    cuts = even_cuts(unseen, arrival, n_loads)
+    for after, until in zip([BEFORE_ALL, *cuts], cuts, strict=False):
+        load = unseen.where((arrival > after) & (arrival <= until))
         with store.transaction() as tx:
             apply(tx, load)
-            tx.progress["received_until"] = cut
+            tx.append(LOADED_IDS, load.withColumnRenamed(id_column, "id"))
+    with store.transaction() as tx:
+        tx.progress["loaded_dates"] = tallies
+    discard(unseen)

@@ -54,6 +54,10 @@ class Table:
         """The partitions that the rows of ``df`` belong to: as many values as folders, at most."""
         return [row[0] for row in df.select(self.partition_by).distinct().collect()]
 
+    def current_rows(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
+        """What a reader sees, given the rows in the table's own folders."""
+        return stored
+
     def folder_name(self, partition: object) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
 
@@ -74,6 +78,10 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions; none if nothing was written yet."""
+        return table.current_rows(self, self.read_folders(table, partitions))
+
+    def read_folders(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
+        """The rows in the table's own live folders, as they were written."""
         spark = self._root.spark
         paths = [f"{self._root}/{folder}" for folder in self.folders(table, partitions)]
         if not paths:
@@ -95,10 +103,13 @@ class Transaction(Snapshot):
         for name, folder in self._write(table, df).items():
             live.setdefault(name, []).append(folder)
 
-    def replace(self, table: Table, df: DataFrame, partitions: Iterable | None = None) -> None:
-        """Make ``df`` the content of a table, or of the given partitions alone."""
+    def replace(self, table: Table, df: DataFrame, partitions: Iterable | None = None, arranged: bool = False) -> None:
+        """Make ``df`` the content of a table, or of the given partitions alone.
+
+        ``arranged`` says that its rows are already dealt out as the files should be, which saves a shuffle.
+        """
         live = self._tables.setdefault(table.name, {})
-        fresh = self._write(table, df)
+        fresh = self._write(table, df, arranged)
         replaced = {*live, *fresh} if partitions is None else set(map(table.folder_name, partitions))
         if strays := fresh.keys() - replaced:
             raise ValueError(f"rows for {sorted(strays)} lie outside the partitions being replaced")
@@ -109,7 +120,11 @@ class Transaction(Snapshot):
         """Make a handful of rows, such as a model's weights, the content of a table, in one file."""
         self.replace(table, small_table(self._root.spark, rows, table.schema).coalesce(1))
 
-    def _write(self, table: Table, df: DataFrame) -> dict[str, str]:
+    def clear(self, table: Table) -> None:
+        """Leave a table without rows."""
+        self._tables[table.name] = {}
+
+    def _write(self, table: Table, df: DataFrame, arranged: bool = False) -> dict[str, str]:
         folder = f"{table.name}/write={unique_name('w')}"
         target = self._root / folder
         rows = table.conform(df)
@@ -119,7 +134,7 @@ class Transaction(Snapshot):
         else:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
             with session_settings(df.sparkSession, _PARALLEL_WRITE):
-                balanced = rows.hint("rebalance", table.partition_by)
+                balanced = rows if arranged else rows.hint("rebalance", table.partition_by)
                 balanced.write.partitionBy(table.partition_by).parquet(target.path)
             fresh = {name: f"{folder}/{name}" for name in target.folders() if "=" in name}
         self._written.update(fresh.values())
@@ -176,6 +191,15 @@ class TableStore:
             (self.root / folder).remove()
         return [folder for folder in superseded if folder not in self._written]
 
+    def retire(self, table: Table) -> None:
+        """Leave only live folders under a table's path, so that plain Parquet readers see each row once.
+
+        Superseded folders are kept, under ``<root>/_retired``. Reads of older commits must have ended.
+        """
+        for folder in self.superseded_folders(table):
+            (self.root / f"_retired/{folder.rpartition('/')[0]}").make_folder()
+            (self.root / folder).rename(self.root / f"_retired/{folder}")
+
     def _commit_file(self, version: int) -> Location:
         return self.root / f"_commits/{version:010d}.json"
 

@@ -77,8 +77,8 @@ def _recount(tx: Transaction, removed: DataFrame, added: DataFrame) -> None:
 
 
 def apply_changes_and_recount(tx: Transaction, changes: DataFrame) -> None:
-    """Merge changes into the stored accounts and correct the counts by the buckets that this rewrote."""
-    _recount(tx, *ACCOUNTS.upsert(tx, changed_states(changes), deciding_states))
+    """Merge changes into the stored accounts and correct the counts by the accounts that they concern."""
+    ACCOUNTS.upsert(tx, changed_states(changes), deciding_states, partial(_recount, tx))
 
 
 def stream_account_upserts(
