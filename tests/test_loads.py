@@ -1,5 +1,7 @@
 """What the storing jobs leave on disk, and how they behave when stopped, repeated or fed late."""
 
+import shutil
+from dataclasses import replace as with_fields
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +15,7 @@ from tillwright.plans.accounts import current, erasure, history
 from tillwright.plans.loads import collector, daily_metrics, order_exports, publishing
 from tillwright.plans.quality import gate
 from tillwright.plans.sales import order_facts
+from tillwright.sources.arrivals import LOADED_IDS
 from tillwright.sources.store import Transaction
 from tillwright.sources.tables import read_table
 
@@ -60,6 +63,49 @@ def test_a_late_older_change_undoes_no_delete(run):
     assert_same_rows(merged, [(2, "pro", None, None, 3, at(20))])
 
 
+def test_changes_at_or_before_the_newest_arrival_so_far_are_merged(run):
+    first = [change(1, 1, "I", 10), change(2, 2, "I", 20)]
+    run(current.merge_account_changes, accounts=[], account_changes=first)
+    overtaken = [change(3, 1, "D", 20), change(4, 3, "I", 5)]
+    merged = run(current.merge_account_changes, accounts=[], account_changes=first + overtaken)
+    assert_same_rows(merged.select("user_id"), [(2,), (3,)])
+
+
+def test_events_at_or_before_the_newest_arrival_so_far_count_once(run):
+    first = [event(1, at(10)), event(2, at(20))]
+    run(daily_metrics.refresh_daily_metrics, activity_log=first)
+    figures = run(daily_metrics.refresh_daily_metrics, activity_log=[*first * 2, event(3, at(20)), event(4, at(0))])
+    assert_same_rows(figures, [(MONDAY, None, 4, 0, None)])
+
+
+def test_a_feed_that_mostly_arrived_at_one_time_still_takes_several_loads(run, store):
+    run(daily_metrics.refresh_daily_metrics, activity_log=[event(n, at(min(n, 30))) for n in range(100)])
+    assert len(store.snapshot().folders(LOADED_IDS)) == 3
+
+
+def test_forty_changes_write_forty_rows(spark, run, store):
+    accounts = [{"user_id": user, "created_at": at(0), "tier": "free"} for user in range(4000)]
+    run(current.merge_account_changes, accounts=accounts, account_changes=[])
+    before = set(Path(store.root.path).glob("accounts*/**/*.parquet"))
+    changes = [change(n, 100 * n, "UD"[n % 2], min(n, 12), "pro") for n in range(40)]
+    merged = run(current.merge_account_changes, accounts=accounts, account_changes=changes)
+    assert_same_rows(merged.groupBy("tier").count(), [("free", 3960), ("pro", 20)])
+    written = set(Path(store.root.path).glob("accounts*/**/*.parquet")) - before
+    assert spark.read.parquet(*map(str, written)).count() == 40 and len(store.snapshot().folders(LOADED_IDS)) == 2
+
+
+def test_revisions_are_merged_and_then_folded_into_the_table(spark, store, tmp_path):
+    table, n_folders = with_fields(current.ACCOUNTS, max_folders=2), []
+    changes = [change(n, n, "I", 0) for n in range(12)] + [change(20 + n, n // 3, "U", 1 + n, f"t{n}") for n in range(4)]
+    states = current.changed_states(read_table(spark, write_tables(tmp_path, account_changes=changes), "account_changes"))
+    for load in ("< 20", "= 20", "= 22", "= 21", "= 23"):
+        with store.transaction() as tx:
+            table.upsert(tx, states.where(f"change_id {load}"), current.deciding_states)
+            n_folders.append(len(tx.folders(table.revisions)))
+    assert n_folders == [0, 1, 2, 1, 0]
+    assert_same_rows(store.read(table).groupBy("tier").count(), [("t2", 1), ("t3", 1), (None, 10)])
+
+
 def test_a_late_change_splits_a_stored_period_of_its_user_only(run, store):
     accounts = [{"user_id": user, "created_at": at(0), "tier": "free"} for user in range(1, 20)]
     changes = [change(1, 1, "U", 30, "free")]
@@ -132,6 +178,15 @@ def test_one_day_is_published_again_without_touching_the_others(run, store):
     assert len(store.read(publishing.EVENTS).inputFiles()) == 3
 
 
+def test_a_plain_reader_sees_each_published_event_once_after_a_stop_and_reruns(spark, run, store):
+    events = [event(1, at(0)), event(2, at(days=1))]
+    with stop_at_commit(1):
+        run(publishing.publish_activity_by_day, activity_log=events)
+    for options in ({}, {}, {"only_date": TUESDAY}):
+        run(publishing.publish_activity_by_day, options, activity_log=events)
+        assert_same_rows(spark.read.parquet(f"{store.root}/events_by_day").select("event_id"), [(1,), (2,)])
+
+
 def test_the_events_without_a_time_can_be_published_alone(spark, store, tmp_path):
     data_dir = write_tables(tmp_path, activity_log=[event(1, at(0)), event(2, None, received_at=at(0))])
     publishing.publish_days(store, read_table(spark, data_dir, "activity_log"), [None])
@@ -141,8 +196,8 @@ def test_the_events_without_a_time_can_be_published_alone(spark, store, tmp_path
 def test_a_write_that_loses_rows_is_not_published(run, store, monkeypatch):
     replace = Transaction.replace
 
-    def lose_rows(tx, table, df, partitions=None):
-        replace(tx, table, df.limit(1) if table is publishing.EVENTS else df, partitions)
+    def lose_rows(tx, table, df, *arguments, **options):
+        replace(tx, table, df.limit(1) if table is publishing.EVENTS else df, *arguments, **options)
 
     monkeypatch.setattr(Transaction, "replace", lose_rows)
     with pytest.raises(CheckFailed, match="2024-01-01"):
@@ -187,12 +242,26 @@ def test_erasure_leaves_no_file_with_a_closed_user_and_rewrites_no_other_date(sp
     assert_same_rows(again, [("activity_log", MONDAY, 3, 0, 3), ("activity_log", date(2024, 1, 3), 1, 0, 1)])
 
 
-def test_a_restarted_erasure_keeps_the_other_rows_and_names_the_files_it_may_not_remove(
-    run, store, erasure_tables, caplog
-):
-    with stop_at_commit(2):
-        run(erasure.erase_closed_accounts, **erasure_tables)
+@pytest.mark.parametrize("earlier_run", ["stopped", "before the closure"])
+def test_erasure_fails_until_the_files_of_an_earlier_run_are_gone(spark, run, store, erasure_tables, earlier_run):
+    if earlier_run == "stopped":
+        with stop_at_commit(2):
+            run(erasure.erase_closed_accounts, **erasure_tables)
+    else:
+        run(erasure.erase_closed_accounts, **erasure_tables | {"account_changes": []})
+    for _ in range(2):
+        with pytest.raises(CheckFailed, match="row_date=2024-01-02"):
+            run(erasure.erase_closed_accounts, **erasure_tables)
+    for folder in store.progress["pending_removal"]:
+        shutil.rmtree(f"{store.root}/{folder}")
+    run(erasure.erase_closed_accounts, **erasure_tables)
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/activity_log")
+    for rows in (on_disk, store.read(erasure.COPIES["activity_log"])):
+        assert_same_rows(rows.select("event_id"), [(0,), (2,), (2,), (22,)])
+
+
+def test_a_later_erasure_takes_in_the_rows_that_came_since(run, erasure_tables):
     run(erasure.erase_closed_accounts, **erasure_tables)
-    copy = erasure.COPIES["activity_log"]
-    assert_same_rows(store.read(copy).select("event_id"), [(0,), (2,), (2,), (22,)])
-    assert store.superseded_folders(copy) and all(folder in caplog.text for folder in store.superseded_folders(copy))
+    erasure_tables["activity_log"] += [event(90 + user, at(days=2), user_id=user) for user in (1, 2)]
+    report = run(erasure.erase_closed_accounts, **erasure_tables)
+    assert_same_rows(report, [("activity_log", MONDAY, 3, 0, 3), ("activity_log", date(2024, 1, 3), 3, 1, 2)])

@@ -1,22 +1,19 @@
 """Erasing the activity of users who closed their account."""
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.errors import CheckFailed
-from tillwright.functions.times import date_of
 from tillwright.operators.joins import lookup_join
 from tillwright.plans.accounts.current import changed_states, deciding_states
+from tillwright.sources.arrivals import refresh_copy
 from tillwright.sources.schemas import SCHEMAS
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table, small_table
 
-log = logging.getLogger(__name__)
-
 # The tables that hold personal activity, and the column that dates their rows.
 DATED_BY = {"activity_log": "received_at", "device_logins": "login_at"}
 COPIES = {name: Table(name, f"{SCHEMAS[name]}, row_date date", partition_by="row_date") for name in DATED_BY}
@@ -40,9 +37,7 @@ def _tally(rows: DataFrame, users: DataFrame) -> dict:
 def erase_users(store: TableStore, table: Table, users: DataFrame) -> DataFrame:
     """Delete the rows of ``users`` from a stored table, and report the counts per date.
 
-    Only dates that hold such rows are rewritten, and they are read back and checked before the
-    commit. Replaced files that this run wrote are then removed. Those of earlier runs are only
-    logged, because a job never removes what it did not write: erasure is complete once they are gone.
+    Only dates that hold such rows are rewritten, and they are read back and checked before the commit.
     """
     with store.transaction() as tx:
         before = _tally(tx.read(table), users)
@@ -52,22 +47,42 @@ def erase_users(store: TableStore, table: Table, users: DataFrame) -> DataFrame:
             expected = {row_date: (n_rows, 0) for row_date, n_rows in remaining.items() if n_rows}
             if _tally(tx.read(table, remaining), users) != expected:
                 raise CheckFailed(f"the rewritten dates of '{table.name}' do not hold just the rows that should stay")
-    for folder in store.purge(table):
-        log.warning("superseded by an erasure and still to be removed: %s/%s", store.root, folder)
     report = [(table.name, day, n_rows, n_listed, n_rows - n_listed) for day, (n_rows, n_listed) in before.items()]
     return small_table(store.spark, report, _REPORT_SCHEMA)
 
 
+def _folders_still_holding(store: TableStore, table: Table, users: DataFrame) -> list[str]:
+    """Remove the superseded folders that this run wrote, and return the others that hold rows of ``users``."""
+    left = store.purge(table)
+    # The files of a write that died midway cannot be read, so nothing proves them free of such rows.
+    unfinished = [folder for folder in left if folder.endswith("/_temporary")]
+    if not (readable := [f"{store.root}/{folder}" for folder in left if folder not in unfinished]):
+        return unfinished
+    rows = store.spark.read.schema("user_id bigint").option("recursiveFileLookup", True).parquet(*readable)
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+    theirs = lookup_join(rows.withColumn("folder", folder), users, "user_id", "left_semi")
+    return unfinished + sorted(row.folder for row in theirs.select("folder").distinct().collect())
+
+
 def erase_closed_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete all stored activity and sign-ins of users who closed their account, and report what went.
 
-    The first run stores copies of both tables by date; the sources are never changed.
+    Each run first brings the stored copies of both tables up to date; the sources are never changed.
+
+    The job succeeds only if no file under the copies holds a row of a closed user. It never removes
+    files that an earlier run wrote. If such files hold those rows, it takes them out of the tables,
+    records their folders as ``pending_removal`` and raises CheckFailed. Remove them and run it again.
     """
     closed = materialize(closed_users(read_table(spark, data_dir, "account_changes")))
     store = TableStore(spark, output_dir)
-    if not store.progress.get("copied"):
-        with store.transaction() as tx:
-            for name, time in DATED_BY.items():
-                tx.replace(COPIES[name], read_table(spark, data_dir, name).withColumn("row_date", date_of(time)))
-            tx.progress["copied"] = True
-    return reduce(DataFrame.union, [erase_users(store, table, closed) for table in COPIES.values()])
+    reports, pending = [], []
+    for name, table in COPIES.items():
+        refresh_copy(store, table, read_table(spark, data_dir, name), DATED_BY[name], "user_id", "device_id")
+        reports.append(erase_users(store, table, closed))
+        pending += _folders_still_holding(store, table, closed)
+    discard(closed)
+    with store.transaction() as tx:
+        tx.progress["pending_removal"] = pending
+    if pending:
+        raise CheckFailed(f"closed users' rows remain until these are removed from {store.root}: {', '.join(pending)}")
+    return reduce(DataFrame.union, reports)
