@@ -199,4 +199,5 @@ def awkward_tables(seed):
         "customer": [customer(n) for n in range(30)],
         "orders": [order(n) for n in range(300)],
         "lineitem": with_copies([line() for _ in range(900)]),
+        "purchase_quantities": [{"event_id": n, "quantity": pick([None, -1, 0, 1, 3])} for n in range(-50, 5000, 2)],
     }

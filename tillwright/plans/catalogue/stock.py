@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.times import date_of
 from tillwright.operators.changes import successive_differences
 from tillwright.plans.catalogue.prices import with_price
-from tillwright.plans.shop import purchases
+from tillwright.plans.shop import units_sold
 from tillwright.sources.tables import read_table
 
 
@@ -44,21 +44,24 @@ def stock_value_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """For how many days each product's stock would last, at its rate of sale in the two weeks before each dump.
 
-    Every purchase that is not a refund counts as one unit. ``cover_days`` is null if nothing sold,
-    and 0 if the warehouses together hold nothing or less.
+    A product gets a row if it has a pallet or sold in that time, so stock-outs show with 0 ``units``.
+    ``n_sold`` counts units without refunds, and the rate is taken over the days that the log covers.
+    ``cover_days`` is null if nothing sold, and 0 if the warehouses together hold nothing or less.
     """
-    pallets, activity = (read_table(spark, data_dir, name) for name in ("stock_snapshots", "activity_log"))
-    stock = pallets.groupBy("snapshot_date", "product_id").agg(F.zeroifnull(F.sum("on_hand")).alias("units"))
+    pallets, activity, quantities = (
+        read_table(spark, data_dir, name) for name in ("stock_snapshots", "activity_log", "purchase_quantities")
+    )
+    stock = pallets.groupBy("snapshot_date", "product_id").agg(F.sum("on_hand").alias("units"))
+    first_day, last_day = activity.agg(F.min(date_of("received_at")), F.max(date_of("received_at"))).first()
     days_before = F.sequence(F.date_sub("snapshot_date", days), F.date_sub("snapshot_date", 1))
-    lookbacks = pallets.select("snapshot_date").distinct().withColumn("sold_on", F.explode(days_before))
+    logged = F.filter(days_before, lambda day: day.between(first_day, last_day))
+    dumps = pallets.select("snapshot_date").distinct()
     sold = (
-        purchases(activity, "product_id", date_of("ts").alias("sold_on"))
-        .where(F.zeroifnull("cents") >= 0)
-        .join(lookbacks, "sold_on")
+        units_sold(activity, quantities)
+        .join(dumps.select("*", F.size(logged).alias("n_days"), F.explode(logged).alias("sold_on")), "sold_on")
         .groupBy("snapshot_date", "product_id")
-        .agg(F.count("*").alias("n_sold"))
-    )
-    cover = F.greatest("units", F.lit(0)) / F.col("n_sold") * days
-    return stock.join(sold, ["snapshot_date", "product_id"], "left").select(
-        "snapshot_date", "product_id", "units", F.zeroifnull("n_sold").alias("n_sold"), cover.alias("cover_days")
+        .agg(F.sum("units").alias("n_sold"), F.max("n_days").alias("n_days"))
     )
+    cover = F.greatest("units", F.lit(0)) / F.col("n_sold") * F.col("n_days")
+    covered = stock.join(sold, ["snapshot_date", "product_id"], "full").withColumn("cover_days", cover)
+    return covered.fillna(0, ["units", "n_sold"]).drop("n_days")

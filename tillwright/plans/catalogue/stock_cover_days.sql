@@ -1,9 +1,19 @@
 WITH stock AS (
-    SELECT snapshot_date, product_id, coalesce(sum(on_hand), 0)::BIGINT AS units FROM stock_snapshots GROUP BY ALL
+    SELECT snapshot_date, product_id, sum(on_hand) AS units FROM stock_snapshots GROUP BY ALL
+), logged AS (
+    SELECT min(received_at)::DATE AS first_day, max(received_at)::DATE AS last_day FROM activity_log
+), periods AS (
+    SELECT DISTINCT snapshot_date, greatest(snapshot_date - 14, first_day) AS since, least(snapshot_date, last_day + 1) AS until
+    FROM stock_snapshots, logged
+), sales AS (
+    SELECT DISTINCT event_id, product_id, ts, greatest(quantity, 1) AS quantity
+    FROM activity_log LEFT JOIN purchase_quantities USING (event_id)
+    WHERE event_type = 'purchase' AND (amount < 0) IS NOT TRUE AND product_id IS NOT NULL
+), sold AS (
+    SELECT snapshot_date, product_id, until - since AS n_days, sum(quantity) AS n_sold
+    FROM periods JOIN sales ON ts >= since AND ts < until
+    GROUP BY ALL
 )
-SELECT snapshot_date, s.product_id, units, count(DISTINCT event_id) AS n_sold,
-       greatest(units, 0) / (nullif(n_sold, 0) / 14) AS cover_days
-FROM stock s
-LEFT JOIN (SELECT * FROM activity_log WHERE event_type = 'purchase' AND (amount < 0) IS NOT TRUE) a
-    ON a.product_id = s.product_id AND ts >= snapshot_date - 14 AND ts < snapshot_date
-GROUP BY snapshot_date, s.product_id, units
+SELECT snapshot_date, product_id, coalesce(units, 0)::BIGINT AS units, coalesce(n_sold, 0)::BIGINT AS n_sold,
+       greatest(stock.units, 0) / (sold.n_sold / n_days) AS cover_days
+FROM stock FULL JOIN sold USING (snapshot_date, product_id)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import cents, sum_of_cents_or_zero
+from tillwright.functions.times import date_of
 from tillwright.sources.tables import distinct_events
 
 SESSION_GAP = timedelta(minutes=30)
@@ -29,6 +30,16 @@ def purchases(activity: DataFrame, *columns: Column | str) -> DataFrame:
     return distinct_events(activity.where(is_purchase()), purchase_cents(), *columns)
 
 
+def units_sold(activity: DataFrame, quantities: DataFrame) -> DataFrame:
+    """The ``units`` of each ``product_id`` that were ``sold_on`` a date, leaving out refunds.
+
+    A purchase counts as one unit unless the checkout recorded more.
+    """
+    sales = purchases(activity.where(F.zeroifnull("amount") >= 0), "product_id", date_of("ts").alias("sold_on"))
+    counted = sales.dropna(subset=["product_id", "sold_on"]).join(quantities, "event_id", "left")
+    return counted.groupBy("product_id", "sold_on").agg(F.sum(F.greatest("quantity", F.lit(1))).alias("units"))
+
+
 def revenue() -> Column:
     """The aggregate ``revenue`` over the ``cents`` of purchases."""
     return sum_of_cents_or_zero("cents").alias("revenue")

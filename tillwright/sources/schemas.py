@@ -28,6 +28,7 @@ SCHEMAS = {
     "promotions": """promo_id bigint, product_id bigint, starts_at timestamp_ntz, ends_at timestamp_ntz,
         percent_off int""",
     "stock_snapshots": "snapshot_date date, product_id bigint, warehouse string, shelf string, on_hand int",
+    "purchase_quantities": "event_id bigint, quantity int",
 }
 
 EMBEDDING_SIZE = 64
