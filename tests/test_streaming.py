@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, event, run_sql, write_table, write_tables
+from tillwright.errors import JobError
 from tillwright.jobs import JOBS
 from tillwright.session import session_settings
 from tillwright.streaming import feeds
@@ -41,7 +42,7 @@ class LiveFeed:
         return sum(operator.numRowsTotal for operator in self.batches[-1].stateOperators)
 
     def wait_until(self, time):
-        """Send a heartbeat, which is itself remembered for a while by each input of the query."""
+        """Send a heartbeat."""
         return self.deliver({"received_at": time})
 
 
@@ -86,7 +87,7 @@ def test_rows_three_days_behind_are_told_from_copies_and_then_forgotten(spark, t
     stored = feed.deliver(event(1, at(0)), event(3, at(0)))
     assert_same_rows(stored.select("event_id"), [(1,), (2,), (3,)])
     feed.wait_until(at(days=7))
-    assert feed.n_state_rows == 1
+    assert feed.n_state_rows == 0
 
 
 def test_a_late_event_joins_two_open_sessions(spark, tmp_path):
@@ -94,7 +95,7 @@ def test_a_late_event_joins_two_open_sessions(spark, tmp_path):
     assert feed.deliver(shopping(1, "view", 0), shopping(2, "view", 40)).isEmpty()
     feed.deliver(shopping(3, "purchase", 30, arrives=40))
     assert_same_rows(feed.wait_until(at(81)), [(1, at(0), at(40), 3, 1, 0.0)])
-    assert feed.n_state_rows == 1
+    assert feed.n_state_rows == 0
 
 
 def test_a_cart_is_reported_only_when_no_purchase_can_settle_it(spark, tmp_path):
@@ -104,7 +105,7 @@ def test_a_cart_is_reported_only_when_no_purchase_can_settle_it(spark, tmp_path)
     reported = feed.deliver(shopping(4, "purchase", 30, arrives=40), shopping(5, "view", 42))
     assert_same_rows(reported.select("event_id"), [(2,)])
     feed.wait_until(at(100))
-    assert feed.n_state_rows == 2
+    assert feed.n_state_rows == 0
 
 
 def test_a_purchase_pairs_with_a_view_that_arrives_after_it(spark, tmp_path):
@@ -112,7 +113,7 @@ def test_a_purchase_pairs_with_a_view_that_arrives_after_it(spark, tmp_path):
     feed.deliver(shopping(1, "view", 0), shopping(2, "purchase", 30))
     feed.deliver(shopping(3, "view", 25, arrives=35), shopping(1, "view", 0))
     assert_same_rows(feed.wait_until(at(100)).select("view_id", "purchase_id"), [(1, 2), (3, 2)])
-    assert feed.n_state_rows == 2
+    assert feed.n_state_rows == 0
 
 
 def test_a_quiet_period_survives_restarts_and_a_quiet_device_is_forgotten(spark, tmp_path):
@@ -121,14 +122,14 @@ def test_a_quiet_period_survives_restarts_and_a_quiet_device_is_forgotten(spark,
     assert_same_rows(raised, [(1, at(5), 3)])
     feed.deliver(*(shopping(n, "error", n) for n in (30, 31, 32, 35)))
     assert_same_rows(feed.wait_until(at(100)), [(1, at(5), 3), (1, at(35), 4)])
-    assert feed.n_state_rows == 1
+    assert feed.n_state_rows == 0
 
 
 @pytest.mark.parametrize(("query", "n_windows"), [(hourly_windows, 1), (sliding_views, 4)])
 def test_closed_windows_leave_no_state(spark, tmp_path, query, n_windows):
     feed = LiveFeed(spark, tmp_path, query)
     assert feed.deliver(shopping(1, "view", 5)).isEmpty()
-    assert feed.wait_until(at(71)).count() == n_windows and feed.n_state_rows == 1
+    assert feed.wait_until(at(71)).count() == n_windows and feed.n_state_rows == 0
 
 
 def test_a_job_on_a_live_folder_takes_in_new_files_and_leaves_open_hours_open(spark, tmp_path):
@@ -144,6 +145,34 @@ def test_a_job_on_a_live_folder_takes_in_new_files_and_leaves_open_hours_open(sp
     assert_same_rows(run(), [(at(0), 1), (at(60), 2)])
 
 
+@pytest.mark.parametrize("rows_per_batch", [60, 1000])
+def test_part_files_that_overlap_in_time_lose_nothing_at_any_batch_size(spark, tmp_path, monkeypatch, rows_per_batch):
+    rows = [*(event(n, at(n)) for n in range(240)), {"received_at": at(300)}]
+    for part in range(4):
+        write_table(tmp_path / f"inbox/{part}.parquet", "activity_log", rows[part::4])
+    monkeypatch.setattr(feeds, "MAX_ROWS_PER_BATCH", rows_per_batch)
+    windows = stream_hourly_windows(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/inbox")
+    assert_same_rows(windows.select("window_start", "n_events"), [(at(60 * hour), 60) for hour in range(4)])
+
+
+def test_a_new_row_behind_an_earlier_run_is_set_aside_but_a_copy_is_not(spark, tmp_path, caplog):
+    for number, rows in enumerate([[event(1, at(5)), event(2, at(200))], [event(1, at(5)), event(3, at(6))]]):
+        write_table(tmp_path / f"inbox/{number}.parquet", "activity_log", rows)
+        stream_hourly_windows(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/inbox")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/overtaken_rows").select("event_id"), [(3,)])
+    assert "overtaken_rows" in caplog.text
+
+
+def test_a_replay_refuses_a_table_that_has_grown(spark, tmp_path):
+    def replay(n_events):
+        data_dir = write_tables(tmp_path / str(n_events), activity_log=[event(n, at(n)) for n in range(n_events)])
+        return JOBS["stream_dedup_events"](spark, data_dir, f"{tmp_path}/out")
+
+    assert replay(4).count() == replay(4).count() == 4
+    with pytest.raises(JobError, match="has changed"):
+        replay(8)
+
+
 def test_a_very_late_purchase_corrects_its_day_and_a_late_copy_does_not(spark, tmp_path):
     data_dir = write_tables(tmp_path, products=[{"product_id": 1, "category_id": 4}], categories=[])
     first, late = shopping(1, "purchase", 0), shopping(2, "purchase", 9, arrives=100_000)

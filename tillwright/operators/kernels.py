@@ -1,7 +1,8 @@
 """NumPy routines that tasks apply to one bounded batch of rows at a time."""
 
+import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # No matrix of scores is given more cells than this.
 MAX_CELLS = 2_000_000
 
+_NO_MATCH = np.iinfo(np.int64).max
+
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as a matrix whose rows have length 1."""
@@ -57,6 +60,32 @@ def group_sums(points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.n
     return present, sizes, np.add.reduceat(points[order], starts)
 
 
+def settle_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Up to ``k`` centres of weighted points: seeded by k-means++, then moved until they gain under a hundredth."""
+    random, squares = np.random.default_rng(0), (points**2).sum(axis=1)
+    seeds, distances = [], np.full(len(points), 4.0)
+    while len(seeds) < k and (chances := weights * distances).any():
+        seeds.append(random.choice(len(points), p=chances / chances.sum()))
+        to_seed = squares - 2 * points @ points[seeds[-1]] + squares[seeds[-1]]
+        distances = np.minimum(distances, np.where(to_seed > 1e-12, to_seed, 0))
+    centres, cost = points[seeds], np.inf
+    while True:
+        homes = nearest_centres(points, centres)[:, 0]
+        cost, former_cost = weights @ ((points - centres[homes]) ** 2).sum(axis=1), cost
+        if cost >= 0.99 * former_cost:
+            return centres
+        sums = group_sums(np.column_stack([points * weights[:, None], weights]), homes)[2]
+        centres = sums[:, :-1] / sums[:, -1:]
+
+
+def with_subcells(shard: pa.Table) -> pa.Table:
+    """Divide the m vectors of a shard into about √m clusters, numbered as ``subcell``."""
+    shard = shard.select(["cell", "id", "vector"]).sort_by("id")
+    points = unit_rows(shard["vector"])
+    centres = settle_centres(points, np.ones(len(points)), math.isqrt(len(points)))
+    return shard.add_column(1, "subcell", pa.array(nearest_centres(points, centres)[:, 0]))
+
+
 def best_matches(
     query_ids: np.ndarray, queries: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int
 ) -> pa.Table:
@@ -66,17 +95,45 @@ def best_matches(
     k = min(k, n_items)
     best = np.empty((len(queries), k), dtype=np.int64)
     for block in row_blocks(len(queries), n_items):
-        scores = queries[block] @ items.T
-        scores *= 1e6
-        scores += np.copysign(0.5, scores)
-        # One integer holds the rounded cosine and the item's position, and sorts best first.
-        packed = scores.astype(np.int64)
-        packed *= -n_items
-        packed += np.arange(n_items)
+        packed = _pack_matches(queries[block] @ items.T, np.arange(n_items), n_items)
         packed.partition(k - 1, axis=1)
         best[block] = packed[:, :k]
-    millionths, positions = np.divmod(best.ravel(), n_items)
-    return pa.table({"query_id": query_ids.repeat(k), "id": item_ids[positions], "similarity": -millionths / 1e6})
+    return _unpack_matches(query_ids, best, item_ids)
+
+
+def best_in_subcells(asking: pa.Table, n_subcells: np.ndarray, shard: pa.Table, k: int) -> pa.Table:
+    """Like :func:`best_matches`, in each query's ``n_subcells`` nearest subcells and as many more as hold ``k`` items."""
+    shard = shard.sort_by("id")
+    queries, items, homes = unit_rows(asking["vector"]), unit_rows(shard["vector"]), shard["subcell"].to_numpy()
+    subcells, sizes, sums = group_sums(items, homes)
+    nearest = nearest_centres(queries, sums / sizes[:, None], len(subcells))
+    found_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
+    probed = np.empty(nearest.shape, bool)
+    np.put_along_axis(probed, nearest, (np.arange(len(subcells)) < n_subcells[:, None]) | (found_before < k), axis=1)
+
+    best = np.full((len(queries), k), _NO_MATCH)
+    for subcell, is_probed in zip(subcells, probed.T, strict=True):
+        members, visitors = np.flatnonzero(homes == subcell), np.flatnonzero(is_probed)
+        for rows in (visitors[block] for block in row_blocks(len(visitors), len(members))):
+            packed = _pack_matches(queries[rows] @ items[members].T, members, len(items))
+            best[rows] = np.partition(np.hstack([best[rows], packed]), k - 1, axis=1)[:, :k]
+    return _unpack_matches(asking["id"].to_numpy(), best, shard["id"].to_numpy())
+
+
+def _pack_matches(cosines: np.ndarray, positions: np.ndarray, n_items: int) -> np.ndarray:
+    """One integer that holds the rounded cosine and the item's position, and sorts best first."""
+    cosines *= 1e6
+    cosines += np.copysign(0.5, cosines)
+    packed = cosines.astype(np.int64)
+    packed *= -n_items
+    packed += positions
+    return packed
+
+
+def _unpack_matches(query_ids: np.ndarray, best: np.ndarray, item_ids: np.ndarray) -> pa.Table:
+    rows, columns = np.nonzero(best != _NO_MATCH)
+    millionths, positions = np.divmod(best[rows, columns], len(item_ids))
+    return pa.table({"query_id": query_ids[rows], "id": item_ids[positions], "similarity": -millionths / 1e6})
 
 
 def link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
@@ -94,6 +151,17 @@ def link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "parent": nodes[parents[linked]]})
 
 
+def list_pairs(left: pa.Array, right: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each element of every left list with each of the right list in its row, a bounded number at a time."""
+    left_values, right_values = left.flatten().to_numpy(), right.flatten().to_numpy()
+    n_left, n_right = left.value_lengths().to_numpy(), right.value_lengths().to_numpy().astype(np.int64)
+    firsts, counts = (n_right.cumsum() - n_right).repeat(n_left), n_right.repeat(n_left)
+    for block in row_blocks(len(left_values), n_right.max(initial=0)):
+        n_pairs = counts[block]
+        shifts = (firsts[block] - n_pairs.cumsum() + n_pairs).repeat(n_pairs)
+        yield left_values[block].repeat(n_pairs), right_values[shifts + np.arange(len(shifts))]
+
+
 def first_occurrences(values: pa.Array) -> pa.Array:
     """Whether each value, null included, is the first of its kind in the batch."""
     # Codes are handed out in the order of first appearance.
@@ -101,20 +169,16 @@ def first_occurrences(values: pa.Array) -> pa.Array:
     return pa.array(np.diff(highest_code, prepend=-1) > 0)
 
 
-def trailing_counts(keys: np.ndarray, times: np.ndarray, span: int) -> np.ndarray:
-    """For rows sorted by key and time, how many rows of the key lie from ``span`` before each up to it."""
-    # All keys are laid on one axis, on which a change of key is a step too long to look across.
-    steps = np.where(np.diff(keys, prepend=keys[:1]) == 0, np.diff(times, prepend=times[:1]), span + 1)
-    axis = steps.clip(max=span + 1).cumsum()
-    return axis.searchsorted(axis, "right") - axis.searchsorted(axis - span)
+def trailing_sums(times: np.ndarray, values: np.ndarray, span: int) -> np.ndarray:
+    """For rows at rising, distinct times, the sum of the values from ``span`` before each up to it."""
+    totals = np.append(0, values.cumsum())
+    return totals[1:] - totals[times.searchsorted(times - span)]
 
 
-def spaced_rows(keys: np.ndarray, times: np.ndarray, pause: int, not_before: Mapping[int, int]) -> list[int]:
-    """For rows sorted by key and time, each key's earliest allowed row and then the next at least ``pause`` later."""
+def spaced_rows(times: np.ndarray, pause: int, not_before: int) -> list[int]:
+    """For rows sorted by time, the earliest that is allowed, and then always the next at least ``pause`` later."""
     chosen = []
-    for key, row, n_rows in zip(*np.unique(keys, return_index=True, return_counts=True), strict=True):
-        end, earliest = row + n_rows, not_before.get(key, times[row])
-        while (row := row + times[row:end].searchsorted(earliest)) < end:
-            chosen.append(row)
-            earliest = times[row] + pause
+    while (row := times.searchsorted(not_before)) < len(times):
+        chosen.append(row)
+        not_before = times[row] + pause
     return chosen

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwright.functions.times import from_micros, span_micros
-from tillwright.operators.kernels import spaced_rows, trailing_counts
+from tillwright.functions.times import BEFORE_ALL, from_micros, span_micros
+from tillwright.operators.kernels import group_sums, spaced_rows, trailing_sums
 from tillwright.streaming.events import PAYLOAD, on_time_events
 from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
-_STATE = "devices array<bigint>, times array<bigint>, quiet_devices array<bigint>, quiet_until array<bigint>"
+_STATE = "times binary, counts binary, quiet_until bigint"
 
 
 def error_alerts(
@@ -23,60 +23,47 @@ def error_alerts(
     min_errors: int = 3,
     within: timedelta = timedelta(minutes=5),
     quiet_period: timedelta = timedelta(minutes=10),
-    n_shards: int = 128,
 ) -> DataFrame:
     """``device_id``, ``alert_ts`` and ``n_errors`` whenever a device has ``min_errors`` ``within`` a span.
 
-    Whether a burst alerts depends on when the previous alert was, which no window can express. So
-    the state holds the error times that can still count and the quiet periods still running, and
-    nothing of any other device. A time is judged once the watermark has passed it.
-
-    Calling Python costs far more than judging an error, so devices are hashed into ``n_shards``
-    groups that are each judged at once. The number must stay the same for a checkpoint. A device's
-    alerts can only be found in order, so its errors of one batch meet in one task, at 16 bytes each.
+    Whether a burst alerts depends on when the previous alert was, which no window can express. So each
+    device has a state with its errors per time that can still count and the end of its quiet period,
+    which is removed when neither is left. A time is judged once the watermark has passed it. Alerts can
+    only be found in order, so the distinct error times of a device in one batch meet in one task.
     """
     span, pause = span_micros(within), span_micros(quiet_period)
     if pause <= 0:
         raise ValueError("quiet_period must be positive")
 
-    def watch(shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept_devices, kept_times, quiet_devices, quiet_ends = state.get if state.exists else ([], [], [], [])
-        quiet_until = dict(zip(quiet_devices, quiet_ends, strict=True))
+    def watch(device: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *remembered, quiet_until = state.get if state.exists else (b"", b"", BEFORE_ALL)
+        tallies = [[np.frombuffer(values, np.int64) for values in remembered]]
+        tallies += [np.unique(batch["at"].to_numpy(np.int64), return_counts=True) for batch in batches]
+        times, counts = map(np.concatenate, zip(*tallies, strict=True))
+        times, _, counts = group_sums(counts, times)
         watermark = state.getCurrentWatermarkMs() * 1000
 
-        # Row 0 holds the devices and row 1 the times.
-        arrived = [batch[["device_id", "at"]].to_numpy(np.int64).T for batch in batches]
-        errors = np.hstack([np.array([kept_devices, kept_times], np.int64), *arrived])
-        devices, times = errors[:, np.lexsort(errors[::-1])]
-
-        counts = trailing_counts(devices, times, span)
-        is_burst, is_final = counts >= min_errors, times <= watermark
-        due = np.flatnonzero(is_burst & is_final)
-        alerts = due[spaced_rows(devices[due], times[due], pause, quiet_until)]
-        quiet_until.update(zip(devices[alerts].tolist(), (times[alerts] + pause).tolist(), strict=True))
+        totals = trailing_sums(times, counts, span)
+        due = np.flatnonzero((totals >= min_errors) & (times <= watermark))
+        if len(alerts := due[spaced_rows(times[due], pause, quiet_until)]):
+            quiet_until = int(times[alerts[-1]]) + pause
 
-        # Kept times are judged again next time, so the quiet periods that silenced them are kept too.
-        horizon = watermark - span
-        kept = times > horizon
-        quiet_until = {device: end for device, end in quiet_until.items() if end > horizon}
-        if kept.any() or quiet_until:
-            state.update((devices[kept].tolist(), times[kept].tolist(), [*quiet_until], [*quiet_until.values()]))
-            # Wake up when the next burst can be judged or something can be forgotten.
-            first_expiry = min([*times[kept].tolist(), *quiet_until.values()]) + span
-            state.setTimeoutTimestamp(int(times[is_burst & ~is_final].min(initial=first_expiry)) // 1000 + 1)
-        else:
+        # Kept times are judged again next time, so the quiet period that silenced them is kept too.
+        kept, needed_until = times + span > watermark, max(quiet_until, times.max(initial=BEFORE_ALL) + span)
+        if needed_until > watermark:
+            state.update((times[kept].tobytes(), counts[kept].tobytes(), quiet_until))
+            # Wake up when the next burst can be judged or everything can be forgotten.
+            wake_at = times[(totals >= min_errors) & (times > watermark)].min(initial=needed_until)
+            state.setTimeoutTimestamp(int(wake_at) // 1000 + 1)
+        elif state.exists:
             state.remove()
         if len(alerts):
-            yield pd.DataFrame({"device_id": devices[alerts], "at": times[alerts], "n_errors": counts[alerts]})
+            yield pd.DataFrame({"device_id": device[0], "at": times[alerts], "n_errors": totals[alerts]})
 
     is_error = (F.col("event_type") == "error") & F.col("device_id").isNotNull()
-    errors = on_time_events(stream, is_error, "device_id").select(
-        F.pmod(F.xxhash64("device_id"), F.lit(n_shards)).alias("shard"),
-        "device_id",
-        F.unix_micros("event_time").alias("at"),
-        "event_time",
-    )
-    alerts = errors.groupBy("shard").applyInPandasWithState(
+    errors = on_time_events(stream, is_error, "device_id")
+    by_device = errors.select("device_id", F.unix_micros("event_time").alias("at"), "event_time").groupBy("device_id")
+    alerts = by_device.applyInPandasWithState(
         watch, "device_id bigint, at bigint, n_errors bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("device_id", from_micros("at").alias("alert_ts"), "n_errors")

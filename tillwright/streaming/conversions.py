@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import slice_number
-from tillwright.streaming.events import PAYLOAD, interval, on_time_events
+from tillwright.streaming.events import PAYLOAD, interval, on_time_events, on_time_rows
 from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
@@ -14,10 +14,12 @@ CONVERSION_TIME = timedelta(minutes=30)
 PURCHASE_BURST = timedelta(minutes=1)
 
 
+def _is_shopping(event_type: str) -> Column:
+    return F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("event_type") == event_type)
+
+
 def _shopping(stream: DataFrame, event_type: str, *columns: str) -> DataFrame:
-    identified = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-    wanted = identified & (F.col("event_type") == event_type)
-    return on_time_events(stream, wanted, "user_id", "product_id", "ts", *columns)
+    return on_time_events(stream, _is_shopping(event_type), "user_id", "product_id", "ts", *columns)
 
 
 def _join_following(earlier: DataFrame, later: DataFrame, within: timedelta, also: Column, how: str) -> DataFrame:
@@ -65,10 +67,10 @@ def abandoned_carts(stream: DataFrame) -> DataFrame:
     """The carts that no purchase of their user and product follows within half an hour.
 
     Purchases are first reduced to the first and last of each minute. That decides a cart just as
-    well, and a cart meets some thirty rows at most however much its user buys.
+    well, copies make no difference, and a cart meets some thirty rows at most however much its user buys.
     """
     bursts = (
-        _shopping(stream, "purchase")
+        on_time_rows(stream, _is_shopping("purchase"), "user_id", "product_id", "ts")
         .groupBy("user_id", "product_id", F.window("event_time", interval(PURCHASE_BURST)))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .select("user_id", "product_id", F.window_time("window").alias("event_time"), "first_ts", "last_ts")

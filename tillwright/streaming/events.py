@@ -4,6 +4,7 @@ A producer may mix in heartbeats, rows that have a ``received_at`` and nothing e
 watermarks on while no events come, and appear in no output.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,25 +42,34 @@ def is_on_time() -> Column:
     return F.col("ts").isNotNull() & delay.between(F.lit(timedelta(0)), F.lit(ON_TIME))
 
 
-def _once_each(clocked: DataFrame, clock: str, delay: timedelta, wanted: Column, columns: tuple[str, ...]) -> DataFrame:
+def _watermarked(clocked: DataFrame, clock: str, delay: timedelta, wanted: Column, columns: Sequence[str]) -> DataFrame:
     # A filter that mentions the clock is not pushed below the watermark, so unwanted rows advance it too.
-    kept = F.when(wanted | is_heartbeat(), F.col(clock)).isNotNull()
-    events = clocked.withWatermark(clock, _allowing(delay)).where(kept).select("event_id", clock, *columns)
+    kept = F.when(wanted & ~is_heartbeat(), F.col(clock)).isNotNull()
+    # The columns mention it too, for the sake of the filters that Spark derives from later joins.
+    values = (F.when(F.col(clock).isNotNull(), F.col(name)).alias(name) for name in columns)
+    return clocked.withWatermark(clock, _allowing(delay)).where(kept).select("event_id", clock, *values)
+
+
+def _once_each(events: DataFrame, clock: str) -> DataFrame:
     # On a stream, dropDuplicates has no map side, so a storm of copies of one event would all go to one task.
     is_first_nearby = F.arrow_udf(first_occurrences, "boolean").asNondeterministic()
-    thinned = events.where(is_first_nearby("event_id"))
-    return thinned.dropDuplicates(["event_id", clock]).where(~is_heartbeat())
+    return events.where(is_first_nearby("event_id")).dropDuplicates(["event_id", clock])
 
 
-def on_time_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame:
-    """The ``wanted`` on-time events, once each: ``event_id``, the watermarked ``event_time`` and ``columns``.
+def on_time_rows(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame:
+    """The ``wanted`` on-time events with their copies: ``event_id``, the watermarked ``event_time`` and ``columns``.
 
     Being on time is judged by the row itself and not by the watermark, which in a stream ordered
     by ``received_at`` never overtakes such a row. So results do not depend on where batches are cut.
     """
     timely = stream.where(is_on_time() | is_heartbeat())
     clocked = timely.withColumn("event_time", to_instant(F.coalesce("ts", "received_at")))
-    return _once_each(clocked, "event_time", ON_TIME, wanted, columns)
+    return _watermarked(clocked, "event_time", ON_TIME, wanted, columns)
+
+
+def on_time_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame:
+    """The :func:`on_time_rows`, once per event."""
+    return _once_each(on_time_rows(stream, wanted, *columns), "event_time")
 
 
 def unique_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame:
@@ -69,7 +79,8 @@ def unique_events(stream: DataFrame, wanted: Column, *columns: str) -> DataFrame
     """
     columns = columns or tuple(name for name in stream.columns if name != "event_id")
     clocked = stream.withColumn("arrival_time", to_instant("received_at"))
-    return _once_each(clocked, "arrival_time", REDELIVERY, wanted, columns).drop("arrival_time")
+    events = _watermarked(clocked, "arrival_time", REDELIVERY, wanted, columns)
+    return _once_each(events, "arrival_time").drop("arrival_time")
 
 
 def stream_dedup_events(

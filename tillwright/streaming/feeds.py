@@ -1,8 +1,18 @@
-"""Where a stream's rows come from: a folder that a producer delivers files to, or the replay of a table."""
+"""Where a stream's rows come from: a folder that a producer delivers files to, or the replay of a table.
 
+Either way, the rows that wait are cut into deliveries by ``received_at`` and handed to the queries one
+delivery per batch. Cutting by files or bytes instead would move the watermark past rows that are still
+waiting in other files::
+
+    <folder>/feed/outbox/backlog=<n>/delivery=<m>/   cut, and waiting
+    <folder>/feed/inbox/backlog=<n>/delivery=<m>/    handed over
+"""
+
+import json
 import logging
 import math
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -11,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwright.errors import JobError
 from tillwright.functions.times import from_micros, micros, span_micros
 from tillwright.session import session_settings
-from tillwright.sources.arrivals import even_cuts
+from tillwright.sources.arrivals import daily_tallies, even_cuts
 from tillwright.sources.files import Location
 from tillwright.sources.schemas import SCHEMAS
 from tillwright.sources.scratch import new_folder, unique_name
@@ -21,8 +32,7 @@ from tillwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# No batch is larger than this, however long the backlog or the table is.
-MAX_BYTES_PER_BATCH = 16 * 2**30
+# A batch is about this large at most, however long the backlog or the table is.
 MAX_ROWS_PER_BATCH = 500_000_000
 
 MIN_REPLAY_BATCHES = 3
@@ -33,27 +43,62 @@ CLOSING_DELAY = timedelta(days=7)
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SUMMARY = "_summary.json"
 
 # A query copies the session's settings as it starts, so starts in different threads take turns.
 _starting = threading.Lock()
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(folder)
 
 
-class Feed:
-    """A ``stream`` and the ``folder`` that holds the tables and checkpoints of the queries that read it."""
+class Feed(ABC):
+    """A ``stream`` and the ``folder`` that holds the tables and checkpoints of the queries that read it.
+
+    All progress lies under ``folder``, so a run that was stopped goes on where it was.
+    """
 
-    def __init__(self, stream: DataFrame, folder: str):
-        self.spark = stream.sparkSession
-        self.stream = stream
+    def __init__(self, spark: SparkSession, table: str, folder: str):
+        self.spark = spark
         self.folder = folder
+        self._root = Location(spark, f"{folder}/feed")
+        self._outbox, self._inbox = self._root / "outbox", self._root / "inbox"
+        self._outbox.make_folder()
+        self._inbox.make_folder()
+        self.stream = read_feed(spark, self._inbox.path, table)
 
     def run(self, *writers: DataStreamWriter) -> None:
-        """Run the queries side by side from their checkpoints until they have caught up, then stop them."""
-        self._catch_up(writers, {})
+        """Deliver all waiting rows to the queries, which run side by side from their checkpoints, then stop them."""
+        settings = self._cut_backlog()
+        waiting = [(name, part) for name in _in_order(self._outbox) for part in _in_order(self._outbox / name)]
+        for backlog, delivery in waiting:
+            (self._inbox / backlog).make_folder()
+            (self._outbox / backlog / delivery).rename(self._inbox / backlog / delivery)
+            # What a batch's watermark closes is written by the next batch, so only the last needs an empty one.
+            if (backlog, delivery) != waiting[-1]:
+                self._catch_up(writers, {**settings, _EMPTY_BATCHES: "false"})
+        self._catch_up(writers, {**settings, _EMPTY_BATCHES: "true"})
+
+    @abstractmethod
+    def _cut_backlog(self) -> Mapping[str, str]:
+        """Put the rows that are new into the outbox, and return the settings that suit them."""
+
+    def _put_in_outbox(self, number: int, rows: DataFrame, cuts: Sequence[int], summary: dict) -> None:
+        """Store a backlog all at once, as deliveries that end at the ``cuts``."""
+        splits = sorted({-math.inf, *(float(cut + 1) for cut in cuts), math.inf})
+        numbering = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery")
+        numbered = numbering.transform(rows.withColumn("arrival", micros("received_at").cast("double")))
+        deliveries = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
+        draft = self._root / unique_name("draft")
+        deliveries.write.partitionBy("delivery").parquet(draft.path)
+        (draft / _SUMMARY).create_text(json.dumps(summary))
+        draft.rename(self._outbox / f"backlog={number}")
+
+    def _last_summary(self) -> dict | None:
+        backlogs = _in_order(self._outbox)
+        return json.loads((self._outbox / backlogs[-1] / _SUMMARY).read_text()) if backlogs else None
 
     def _catch_up(self, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]) -> None:
         queries = []
@@ -69,57 +114,73 @@ class Feed:
 
 
 class Replay(Feed):
-    """A feed that cuts a table's rows into deliveries by ``received_at`` and hands them over one at a time.
+    """The rows of a table, followed by a heartbeat, a row that has only a ``received_at``.
 
-    The last delivery ends with a heartbeat, a row that has only a ``received_at``. All progress
-    lies under ``folder``, so a replay that was stopped goes on where it was. One that has finished
-    is closed: it takes in no further rows.
+    The heartbeat closes every window for good, so a replay cannot go on once its table has changed.
     """
 
-    def __init__(self, rows: DataFrame, table: str, folder: str, min_batches: int = MIN_REPLAY_BATCHES):
+    def __init__(self, rows: DataFrame, table: str, folder: str):
+        super().__init__(rows.sparkSession, table, folder)
         self._rows = rows
-        self._min_batches = min_batches
-        self._root = Location(rows.sparkSession, f"{folder}/replay")
-        self._outbox, self._inbox = self._root / "outbox", self._root / "inbox"
-        self._inbox.make_folder()
-        super().__init__(read_feed(rows.sparkSession, self._inbox.path, table), folder)
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Deliver all rows to the queries, as one batch per delivery."""
-        n_rows = self._rows.count()
-        n_batches = max(self._min_batches, math.ceil(n_rows / MAX_ROWS_PER_BATCH))
-        if self._outbox.exists():
-            log.warning("resuming the replay in %s; rows added to the table since it began are left out", self.folder)
-        else:
-            self._cut(n_batches).rename(self._outbox)
-
-        settings = {"spark.sql.shuffle.partitions": str(self._state_partitions(n_rows // n_batches))}
-        waiting = sorted(self._outbox.folders(), key=lambda name: int(name.removeprefix("delivery=")))
-        for name in waiting:
-            (self._outbox / name).rename(self._inbox / name)
-            # What a batch's watermark closes is written by the next batch, so only the last needs an empty one.
-            if name != waiting[-1]:
-                self._catch_up(writers, settings | {_EMPTY_BATCHES: "false"})
-        self._catch_up(writers, settings | {_EMPTY_BATCHES: "true"})
-
-    def _state_partitions(self, rows_per_batch: int) -> int:
-        """Every state partition writes its own files in every batch, and nothing merges those that are too small."""
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        needed = 2 + rows_per_batch // ROWS_PER_STATE_PARTITION
-        return min(needed, max(configured, self.spark.sparkContext.defaultParallelism))
-
-    def _cut(self, n_batches: int) -> Location:
-        *cuts, newest = even_cuts(self._rows, micros("received_at"), n_batches) or [0]
-        closing = newest + span_micros(CLOSING_DELAY)
-        heartbeat = self.spark.range(1, numPartitions=1).select(from_micros(F.lit(closing)).alias("received_at"))
-        rows = self._rows.unionByName(heartbeat, allowMissingColumns=True)
-        splits = sorted({-math.inf, *(float(cut + 1) for cut in [*cuts, closing]), math.inf})
-        numbering = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery")
-        numbered = numbering.transform(rows.withColumn("arrival", micros("received_at").cast("double")))
-        deliveries = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
-        draft = self._root / unique_name("draft")
-        deliveries.write.partitionBy("delivery").parquet(draft.path)
-        return draft
+    def _cut_backlog(self) -> Mapping[str, str]:
+        tallies, replayed = daily_tallies(self._rows, "received_at", self._rows.columns[0]), self._last_summary()
+        n_rows = sum(n for n, _ in tallies.values())
+        n_batches = max(MIN_REPLAY_BATCHES, math.ceil(n_rows / MAX_ROWS_PER_BATCH))
+        if replayed is None:
+            *cuts, newest = even_cuts(self._rows, micros("received_at"), n_batches) or [0]
+            closing = newest + span_micros(CLOSING_DELAY)
+            heartbeat = self.spark.range(1, numPartitions=1).select(from_micros(F.lit(closing)).alias("received_at"))
+            rows = self._rows.unionByName(heartbeat, allowMissingColumns=True)
+            self._put_in_outbox(0, rows, [*cuts, closing], tallies)
+        elif replayed != tallies:
+            raise JobError(
+                f"the table has changed since it was replayed into {self.folder}; "
+                "replay it into a new output folder, or follow a growing table as a feed folder"
+            )
+        # Every state partition writes its own files in every batch, and nothing merges those that are too small.
+        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        return {"spark.sql.shuffle.partitions": str(min(2 + n_rows // n_batches // ROWS_PER_STATE_PARTITION, most))}
+
+
+class Followed(Feed):
+    """The files that a producer has delivered since the last run, in any order and overlapping in time.
+
+    From run to run, rows should come in the order of ``received_at``. A new row that is older than what an
+    earlier run took may lie behind a watermark. It is handed over all the same, and is also kept under
+    ``<folder>/overtaken_rows`` and logged, so that nothing is lost unseen.
+    """
+
+    def __init__(self, files: DataFrame, table: str, folder: str):
+        super().__init__(files.sparkSession, table, folder)
+        self._files = files
+
+    def _cut_backlog(self) -> Mapping[str, str]:
+        writer = self._files.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self._root}/files")
+        self._catch_up([writer], {})
+        return {}
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        if (self._outbox / f"backlog={number}").exists() or not (n_rows := rows.count()):
+            return
+        cuts = even_cuts(rows, micros("received_at"), math.ceil(n_rows / MAX_ROWS_PER_BATCH))
+        newest = cuts[-1]
+        if before := self._last_summary():
+            self._set_aside_overtaken(rows, before["newest"])
+            newest = max(newest, before["newest"])
+        self._put_in_outbox(number, rows, cuts, {"newest": newest})
+
+    def _set_aside_overtaken(self, rows: DataFrame, newest: int) -> None:
+        id_column, arrival = rows.columns[0], F.col("received_at")
+        behind = rows.where((arrival < from_micros(F.lit(newest))) & F.col(id_column).isNotNull())
+        if (oldest := behind.agg(F.min(micros(arrival))).first()[0]) is None:
+            return
+        reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        taken = reader.parquet(self._inbox.path, self._outbox.path).where(arrival >= from_micros(F.lit(oldest)))
+        overtaken = behind.distinct().join(taken, id_column, "left_anti")
+        if n_overtaken := overtaken.count():
+            overtaken.write.mode("append").parquet(f"{self.folder}/overtaken_rows")
+            log.warning("%d rows came after newer ones and may not count; see %s/overtaken_rows", n_overtaken, self.folder)
 
 
 def open_feed(
@@ -132,9 +193,13 @@ def open_feed(
 ) -> Feed:
     """The files delivered to ``feed_dir`` if that is given, else a replay of the table in ``data_dir``.
 
-    A replay does not copy the ``unused`` columns; they arrive as nulls.
+    The table's first column is its id. The ``unused`` columns are not copied; they arrive as nulls.
     """
     folder = output_dir or new_folder(spark, "stream")
     if feed_dir:
-        return Feed(read_feed(spark, feed_dir, table, maxBytesPerTrigger=MAX_BYTES_PER_BATCH), folder)
-    return Replay(read_table(spark, data_dir, table).drop(*unused), table, folder, MIN_REPLAY_BATCHES)
+        return Followed(read_feed(spark, feed_dir, table).drop(*unused), table, folder)
+    return Replay(read_table(spark, data_dir, table).drop(*unused), table, folder)
+
+
+def _in_order(parent: Location) -> list[str]:
+    return sorted(parent.folders(), key=lambda name: int(name.partition("=")[2]))
