@@ -8,7 +8,9 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillwright.errors import JobError
-from tillwright.operators.neighbors import VectorIndex, exact_neighbors
+from tillwright.operators.kmeans import fit_kmeans
+from tillwright.operators.neighbors import exact_neighbors
+from tillwright.operators.vector_index import VectorIndex
 from tillwright.plans.search.clusters import assign_to_stored_clusters, product_vector_clusters
 from tillwright.plans.search.neighbors import nearest_products_approx, nearest_products_exact, similar_products_approx
 from tillwright.sources.tables import read_vectors
@@ -96,10 +98,28 @@ def test_stored_index_serves_later_searches_from_a_part_of_its_cells(spark, data
     assert_same_rows(nearest_products_approx(spark, without_products, str(store.root), reuse_index=True), first)
 
     index = VectorIndex(store)
-    assert index.n_probes < len(index.cells["cell"]) / 3
-    assert_same_rows(index.search(searches, 10, tile_rows=20), first)
+    shallow = index.probe(searches, 10, depth=4)
+    assert index.cells.count() > 3 * 4 and share_of_hits(shallow, data_dirs["sf0.1"], "search_vectors", 10) >= 0.9
+    assert_same_rows(index.probe(searches, 10, depth=4, tile_rows=5), shallow.collect())
     with pytest.raises(ValueError, match="at most 10"):
-        index.search(searches, 11)
+        index.search(searches, 11, agreement=0.9)
+
+
+@pytest.mark.parametrize("originals", ["sample", "shapeless"])
+def test_searches_find_nine_in_ten_among_products_that_come_in_variants(spark, data_dirs, tmp_path, originals):
+    random = np.random.default_rng(5)
+    products, searches = random.normal(size=(400, 64)) / 8, random.normal(size=(95, 64))
+    if originals == "sample":
+        products, searches = (unit_vectors(data_dirs["sf0.01"], name)[1] for name in ("products", "search_vectors"))
+    data_dir = write_vectors(tmp_path, random.normal(products.repeat(12, axis=0), 0.002), searches)
+    assert share_of_hits(nearest_products_approx(spark, data_dir), data_dir, "search_vectors", 10) >= 0.9
+
+
+def test_probing_all_shards_of_all_cells_is_exact(spark, data_dirs, store):
+    searches = read_vectors(spark, data_dirs["awkward"], "search_vectors", "query_id")
+    products = read_vectors(spark, data_dirs["awkward"], "products", "product_id")
+    found = VectorIndex.build(store, products, 10, shard_rows=9).search(searches, 10, agreement=1.0)
+    assert_same_rows(found, exact_neighbors(searches, products, 10).collect())
 
 
 def test_opening_a_missing_index_says_so(store):
@@ -134,3 +154,15 @@ def test_clusters_are_tight_repeatable_and_reusable(spark, data_dirs, store, tmp
     spark.read.parquet(f"{data_dir}/products.parquet").repartition(5).write.parquet(f"{tmp_path}/products.parquet")
     assert_same_rows(product_vector_clusters(spark, str(tmp_path)), rows)
     assert_same_rows(assign_to_stored_clusters(store, read_vectors(spark, data_dir, "products", "product_id")), rows)
+
+
+def test_one_vector_in_nearly_all_rows_leaves_room_for_all_clusters(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(400, 64))
+    data_dir = write_vectors(tmp_path, [*vectors, *[vectors[0]] * 40_000])
+    assert product_vector_clusters(spark, data_dir).select("cluster_id").distinct().count() == 16
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, tmp_path):
+    data_dir = write_vectors(tmp_path, np.random.default_rng(0).normal(size=(2000, 64)))
+    with pytest.raises(JobError, match="not settled"):
+        fit_kmeans(read_vectors(spark, data_dir, "products", "product_id"), 4, unsettled=0, max_passes=1)

@@ -16,8 +16,6 @@ from tillwright.errors import JobError
 from tillwright.functions.vectors import vector_sum
 from tillwright.operators.kernels import group_sums, list_column, unit_rows
 
-MAX_LABELS = 10_000
-
 
 class RidgeModel(NamedTuple):
     """``weights`` has one row per label, ending in the intercept. The last two fields serve leave-one-out."""
@@ -28,8 +26,11 @@ class RidgeModel(NamedTuple):
     inverse_gram: np.ndarray | None = None
 
 
-def fit_ridge(examples: DataFrame, dimensions: int, penalty: float = 1.0) -> RidgeModel:
-    """Fit to the rows with a ``vector`` and a non-null bigint ``label``."""
+def fit_ridge(examples: DataFrame, dimensions: int, penalty: float = 1.0, max_labels: int = 10_000) -> RidgeModel:
+    """Fit to the rows with a ``vector`` and a non-null bigint ``label``.
+
+    The model holds one row of weights per label in memory, so more than ``max_labels`` raise JobError.
+    """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, rows = ["is_label", "key", "n", "total"], np.arange(dimensions + 1)
@@ -39,7 +40,7 @@ def fit_ridge(examples: DataFrame, dimensions: int, penalty: float = 1.0) -> Rid
             yield pa.record_batch([np.full(len(labels), True), labels, counts, list_column(sums)], names)
             yield pa.record_batch([rows < 0, rows, rows * 0, list_column(features.T @ features)], names)
 
-    most_rows = MAX_LABELS + dimensions + 1
+    most_rows = max_labels + dimensions + 1
     totals = (
         examples.where(F.col("label").isNotNull())
         .select("vector", "label")
@@ -50,7 +51,7 @@ def fit_ridge(examples: DataFrame, dimensions: int, penalty: float = 1.0) -> Rid
         .take(most_rows + 1)
     )
     if len(totals) > most_rows:
-        raise JobError(f"cannot learn more than {MAX_LABELS} different labels")
+        raise JobError(f"cannot learn more than {max_labels} different labels")
     gram, classes = totals[: dimensions + 1], totals[dimensions + 1 :]
     if not classes:
         return RidgeModel(np.empty(0, dtype=np.int64), np.empty((0, dimensions + 1)))

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.errors import JobError
 from tillwright.functions.vectors import vector_sum
-from tillwright.operators.kernels import group_sums, list_column, nearest_centres, unit_rows
+from tillwright.operators.kernels import group_sums, list_column, nearest_centres, settle_centres, unit_rows
 
-SEEDS_PER_CENTRE = 32
-MAX_SEEDS = 16_384
+PILOTS_PER_CENTRE = 16
 
 
 class Clustering(NamedTuple):
@@ -28,37 +28,29 @@ class Clustering(NamedTuple):
     lowest_ids: list[int]
 
 
-def hash_sample(vectors: DataFrame, n_vectors: int, size: int) -> DataFrame:
-    """About ``size`` of the ``n_vectors`` rows, the same ones on every run."""
-    return vectors.where((F.xxhash64(F.lit(size), "id") / 2.0**64 + 0.5) * n_vectors <= size)
-
-
-def fit_kmeans(vectors: DataFrame, n_vectors: int, k: int, unsettled: float, max_passes: int = 50) -> Clustering:
+def fit_kmeans(vectors: DataFrame, k: int, unsettled: float, max_passes: int = 200) -> Clustering:
     """Divide at least one vector into at most ``k`` clusters.
 
     Passes over all of ``vectors`` go on until at most the share ``unsettled`` of them is nearer to
-    another centre than to its own.
+    another centre than to its own. Raises JobError if that takes more than ``max_passes``.
     """
-    clustering, _ = _lloyd_pass(vectors, _starting_points(vectors, n_vectors, k), None)
-    for _ in range(max_passes - 1):
+    clustering, _ = _lloyd_pass(vectors, _starting_points(vectors, k), None)
+    for _ in range(max_passes):
         improved, n_moved = _lloyd_pass(vectors, clustering.centres, clustering.anchors)
         if n_moved <= unsettled * sum(clustering.sizes):
-            break
+            return clustering
         clustering = improved
-    return clustering
-
-
-def _starting_points(vectors: DataFrame, n_vectors: int, k: int) -> np.ndarray:
-    """Distinct sampled vectors, settled on a bounded sample, which saves most passes over the whole table."""
-    size = max(k, min(SEEDS_PER_CENTRE * k, MAX_SEEDS))
-    drawn = hash_sample(vectors, n_vectors, 2 * size).orderBy(F.xxhash64("id"), "id").limit(size)
-    sample = unit_rows(drawn.toArrow()["vector"])
-    first_of_each = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-    points = sample[first_of_each[:k]]
-    for _ in range(15 if len(sample) >= 4 * k else 0):
-        _, sizes, sums = group_sums(sample, nearest_centres(sample, points)[:, 0])
-        points = sums / sizes[:, None]
-    return points
+    raise JobError(f"the clusters have not settled after {max_passes} passes")
+
+
+def _starting_points(vectors: DataFrame, k: int) -> np.ndarray:
+    """Sum all vectors up around many distinct pilots, and cluster those sums, which saves most later passes."""
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    scaled = F.zip_with("vector", F.array_repeat(largest, F.size("vector")), lambda x, by: (x / by).cast("float"))
+    directions = vectors.select(scaled.alias("vector")).distinct()
+    pilots = directions.orderBy(F.xxhash64("vector")).limit(PILOTS_PER_CENTRE * k).toArrow()
+    summary, _ = _lloyd_pass(vectors, unit_rows(pilots["vector"]), None)
+    return settle_centres(summary.centres, np.array(summary.sizes, float), k)
 
 
 def _lloyd_pass(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray | None) -> tuple[Clustering, int]:

@@ -4,31 +4,21 @@ Results are ``query_id``, ``rank``, the item's ``id`` and ``similarity``, which
 decimals before ranking; ties go to the lower id.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.errors import JobError
-from tillwright.operators.kernels import best_matches, nearest_centres, unit_rows
-from tillwright.operators.kmeans import fit_kmeans, hash_sample
+from tillwright.operators.kernels import best_matches, unit_rows
 from tillwright.operators.ranking import top_k_per_group
-from tillwright.sources.scratch import materialize
-from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import small_table
 
 MAX_BROADCAST_QUERIES = 4096
 TILE_ROWS = 16_384
-MAX_INDEX_CELLS = 65_536
-TRAINING_VECTORS_PER_CELL = 256
-TUNING_QUERIES = 256
 
-_MATCHES = "query_id bigint, id bigint, similarity double"
+MATCHES = "query_id bigint, id bigint, similarity double"
 
 
 def exact_neighbors(
@@ -45,15 +35,21 @@ def exact_neighbors(
     """
     few = queries.select("id", "vector").limit(max_broadcast + 1).toArrow()
     if few.num_rows == 0:
-        return _ranked(small_table(items.sparkSession, [], _MATCHES), k)
+        return ranked(small_table(items.sparkSession, [], MATCHES), k)
     if few.num_rows <= max_broadcast:
-        return _ranked(_scan(few, items, k), k)
-    sizes = {0: (queries.count(), items.count())}
-    queries, items = (side.withColumn("cell", F.lit(0)) for side in (queries, items))
-    return _ranked(_search_cells(queries, items, sizes, k, tile_rows), k)
+        return ranked(_scan(few, items, k), k)
+
+    def score(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        query_ids, item_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
+        return best_matches(query_ids, unit_rows(asking["vector"]), item_ids, unit_rows(offered["vector"]), k)
 
+    grid = [(0, *(math.ceil(max(side.count(), 1) / tile_rows) for side in (queries, items)))]
+    queries, items = (side.select("id", "vector", F.lit(0).alias("cell")) for side in (queries, items))
+    return ranked(in_tiles(queries, items, grid, score), k)
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
+
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` matches of each query, with their rank."""
     best = top_k_per_group(matches, ["query_id"], [F.desc("similarity"), "id"], k)
     return best.select("query_id", "rank", "id", "similarity")
 
@@ -65,138 +61,30 @@ def _scan(queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
         for batch in filter(len, batches):
             yield from best_matches(*shared.value, batch["id"].to_numpy(), unit_rows(batch["vector"]), k).to_batches()
 
-    return items.select("id", "vector").mapInArrow(score, _MATCHES)
+    return items.select("id", "vector").mapInArrow(score, MATCHES)
 
 
-def _search_cells(
-    queries: DataFrame, items: DataFrame, sizes: Mapping[int, tuple[int, int]], k: int, tile_rows: int
+def in_tiles(
+    queries: DataFrame, items: DataFrame, grid: Sequence[Sequence[int]], score: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
-    """Compare the queries and items of each ``cell``, given how many of both it has.
+    """``score`` the queries and items of each ``cell`` tile by tile, so that a crowded cell is many small groups.
 
-    A crowded cell is cut into tiles of about ``tile_rows`` a side, each of which is one small group.
+    ``grid`` gives each cell with the number of rows that its queries, and of columns that its items, are dealt into.
     """
-    grids = [(cell, *(math.ceil(n / tile_rows) for n in counts)) for cell, counts in sizes.items() if all(counts)]
-    grid = F.broadcast(small_table(items.sparkSession, grids, "cell int, n_rows int, n_columns int"))
+    sizes = F.broadcast(small_table(items.sparkSession, grid, "cell int, n_rows int, n_columns int"))
 
     def tiled(side: DataFrame, own: str, other: str):
         return (
-            side.join(grid, "cell")
+            side.join(sizes, "cell")
             .withColumn(own, F.pmod(F.hash("id"), f"n_{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-            .select("cell", "row", "column", "id", "vector")
+            .select(*side.columns, "row", "column")
             .groupBy("cell", "row", "column")
         )
 
-    def score(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if asking.num_rows == 0 or offered.num_rows == 0:
-            return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "similarity": pa.float64()}).empty_table()
-        query_ids, item_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
-        return best_matches(query_ids, unit_rows(asking["vector"]), item_ids, unit_rows(offered["vector"]), k)
-
-    return tiled(queries, "row", "column").cogroup(tiled(items, "column", "row")).applyInArrow(score, _MATCHES)
-
-
-def _cells_near(
-    spark: SparkSession, cell_ids: np.ndarray, centres: np.ndarray, sizes: np.ndarray, n_cells: int, n_vectors: int
-) -> Column:
-    """The ``n_cells`` cells nearest to ``vector``, and as many more as it takes to hold ``n_vectors``."""
-    shared = spark.sparkContext.broadcast((cell_ids.astype(np.int32), centres, sizes))
-
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        ids, points, counts = shared.value
-        nearest = nearest_centres(unit_rows(vectors), points, max(n_cells, n_vectors))
-        found_before = counts[nearest].cumsum(axis=1) - counts[nearest]
-        wanted = (np.arange(nearest.shape[1]) < n_cells) | (found_before < n_vectors)
-        return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), ids[nearest[wanted]])
-
-    return route("vector")
-
-
-class VectorIndex:
-    """A stored inverted-file index: vectors are filed under k-means cells, and a search probes the nearest cells.
-
-    How many cells to probe depends on how clustered the vectors are, so :meth:`build` measures it.
-    """
+    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if asking.num_rows and offered.num_rows:
+            return score(asking, offered)
+        return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "similarity": pa.float64()}).empty_table()
 
-    CELLS = Table("index_cells", "cell int, centre array<double>, n_vectors bigint")
-    VECTORS = Table("index_vectors", "cell int, id bigint, vector array<float>")
-
-    def __init__(self, store: TableStore):
-        """Open the index that :meth:`build` left in ``store``."""
-        tables = store.snapshot()
-        if "n_probes" not in tables.progress:
-            raise JobError(f"there is no vector index at {store.root}")
-        self.n_probes, self.max_k = tables.progress["n_probes"], tables.progress["max_k"]
-        self.cells = tables.read(self.CELLS).toArrow().to_pydict()
-        self.vectors = tables.read(self.VECTORS)
-
-    @classmethod
-    def build(cls, store: TableStore, items: DataFrame, max_k: int, recall: float) -> VectorIndex:
-        """Index ``items`` so that a search finds about the share ``recall`` of the true ``max_k`` neighbours."""
-        spark = store.spark
-        # Ties go to the lower id, so copies of a vector beyond these can be in no result.
-        items = materialize(_first_copies(items, max_k + 1))
-        with store.transaction() as tx:
-            cells, n_probes = [], 1
-            if n_items := items.count():
-                centres = _train_cells(items, n_items)
-                home = _cells_near(spark, np.arange(len(centres)), centres, np.ones(len(centres)), 1, 1)[0]
-                # Sorted by cell, the files' statistics let a search skip the cells it does not probe.
-                filed = items.withColumn("cell", home).hint("rebalance", "cell").sortWithinPartitions("cell")
-                tx.replace(cls.VECTORS, filed)
-                filed = tx.read(cls.VECTORS)
-                cells = [(cell, centres[cell].tolist(), n) for cell, n in filed.groupBy("cell").count().collect()]
-                n_probes = _probes_needed(filed, n_items, centres, max_k, recall)
-            else:
-                tx.replace_with_rows(cls.VECTORS, [])
-            tx.replace_with_rows(cls.CELLS, cells)
-            tx.progress.update(n_probes=n_probes, max_k=max_k)
-        return cls(store)
-
-    def search(self, queries: DataFrame, k: int, exclude_self: bool = False, tile_rows: int = TILE_ROWS) -> DataFrame:
-        """``k`` near items for each query, or all if there are fewer; ``exclude_self`` skips the query's own id."""
-        spark = queries.sparkSession
-        if k > self.max_k:
-            raise ValueError(f"the index was built for at most {self.max_k} neighbours")
-        if not self.cells["cell"]:
-            return _ranked(small_table(spark, [], _MATCHES), k)
-        n_wanted = k + exclude_self
-        cell_ids, centres, sizes = (np.array(self.cells[name]) for name in ("cell", "centre", "n_vectors"))
-        probed = _cells_near(spark, cell_ids, centres, sizes, self.n_probes, n_wanted)
-        routed = materialize(queries.select("id", "vector", probed.alias("cells")))
-        probes = routed.select(F.explode("cells").alias("cell"), "id", "vector")
-
-        n_items = dict(zip(self.cells["cell"], self.cells["n_vectors"], strict=True))
-        load = {cell: (n_queries, n_items[cell]) for cell, n_queries in probes.groupBy("cell").count().collect()}
-        items = self.vectors.where(f"cell IN ({', '.join(map(str, load)) or 'NULL'})")
-        matches = _search_cells(probes, items, load, n_wanted, tile_rows)
-        return _ranked(matches.where(F.col("query_id") != F.col("id")) if exclude_self else matches, k)
-
-
-def _first_copies(items: DataFrame, n_copies: int) -> DataFrame:
-    """The lowest ids of each distinct vector. Two 64-bit hashes stand for it, as arrays are slow to sort."""
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)}
-    return top_k_per_group(items.withColumns(hashes), list(hashes), ["id"], n_copies).select("id", "vector")
-
-
-def _train_cells(items: DataFrame, n_items: int) -> np.ndarray:
-    n_cells = min(math.isqrt(n_items), MAX_INDEX_CELLS)
-    n_training = min(n_items, TRAINING_VECTORS_PER_CELL * n_cells)
-    training = items if n_training == n_items else materialize(hash_sample(items, n_items, n_training))
-    return fit_kmeans(training, n_training, n_cells, unsettled=0.1, max_passes=8).centres
-
-
-def _probes_needed(filed: DataFrame, n_items: int, centres: np.ndarray, k: int, recall: float) -> int:
-    """Search a few of the indexed vectors exactly, and see how many cells away their neighbours lie."""
-    sample = hash_sample(filed, n_items, 2 * TUNING_QUERIES).orderBy(F.hash("id"), "id").limit(TUNING_QUERIES).toArrow()
-    truth = _ranked(_scan(sample, filed, k + 1).where(F.col("query_id") != F.col("id")), k)
-    found = filed.join(F.broadcast(truth), "id").groupBy("query_id")
-    vectors = dict(zip(sample["id"].to_pylist(), unit_rows(sample["vector"]), strict=True))
-    half_norms = (centres**2).sum(axis=1) / 2
-    depths = [1]
-    for query_id, cells, weakest in found.agg(F.collect_list("cell"), F.min("similarity")).collect():
-        distances = half_norms - centres @ vectors[query_id]
-        # Among near copies any neighbour is as good as another, so the nearest cell will do.
-        depths += [1 if weakest >= 0.999999 else (distances <= distances[cell]).sum() for cell in cells]
-    return int(np.quantile(depths, recall, method="higher"))
+    return tiled(queries, "row", "column").cogroup(tiled(items, "column", "row")).applyInArrow(score_tile, MATCHES)

@@ -22,8 +22,8 @@ def product_vector_clusters(
     """
     products = read_vectors(spark, data_dir, "products", "product_id")
     centres = []
-    if n_products := products.count():
-        centres = list(zip(*fit_kmeans(products, n_products, k, unsettled=0.02), strict=True))
+    if not products.isEmpty():
+        centres = list(zip(*fit_kmeans(products, k, unsettled=0.02), strict=True))
     store = TableStore(spark, output_dir)
     with store.transaction() as tx:
         tx.replace_with_rows(CENTRES, centres)

@@ -5,7 +5,8 @@ Only embeddings with 64 finite elements that are not all zero take part.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators.neighbors import VectorIndex, exact_neighbors
+from tillwright.operators.neighbors import exact_neighbors
+from tillwright.operators.vector_index import VectorIndex
 from tillwright.sources.store import TableStore
 from tillwright.sources.tables import read_vectors
 
@@ -28,17 +29,19 @@ def nearest_products_approx(
     if reuse_index:
         index = VectorIndex(store)
     else:
-        # The index is tuned on products. Searches lie further from its cells, hence the high target.
-        index = VectorIndex.build(store, read_vectors(spark, data_dir, "products", "product_id"), k, recall=0.99)
+        index = VectorIndex.build(store, read_vectors(spark, data_dir, "products", "product_id"), k)
     searches = read_vectors(spark, data_dir, "search_vectors", "query_id")
-    return index.search(searches, k).withColumnRenamed("id", "product_id")
+    return index.search(searches, k, agreement=0.92).withColumnRenamed("id", "product_id")
 
 
 def similar_products_approx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, recall: float = 0.9
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, agreement: float = 0.8
 ) -> DataFrame:
-    """Similar products for every product in the catalogue, without comparing all pairs."""
+    """Similar products for every product in the catalogue, without comparing all pairs.
+
+    The search deepens until the share ``agreement`` of its results is no longer improved on.
+    """
     products = read_vectors(spark, data_dir, "products", "product_id")
-    index = VectorIndex.build(TableStore(spark, output_dir), products, k, recall)
-    neighbors = index.search(products, k, exclude_self=True)
+    index = VectorIndex.build(TableStore(spark, output_dir), products, k)
+    neighbors = index.search(products, k, agreement, exclude_self=True)
     return neighbors.withColumnsRenamed({"query_id": "product_id", "id": "neighbor_id"})
