@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -132,6 +133,35 @@ def test_recommendations_are_complete_new_and_beat_popularity(spark, data_dirs,
         assert hits["model_hits"] >= 1.1 * hits["popularity_hits"] >= 55
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
+def test_recommendations_equal_scoring_every_product_for_every_user(spark, data_dirs, tables):
+    histories, category = defaultdict(list), {}
+    for user, product, category[product] in run_sql(
+        data_dirs[tables],
+        f"""SELECT user_id, product_id, category_id FROM activity_log JOIN products USING (product_id)
+            WHERE user_id IS NOT NULL AND ts < '{CUTOFF}' AND event_type IN ('view', 'click', 'cart', 'purchase')
+            GROUP BY ALL ORDER BY min(ts), product_id""",
+    ):
+        histories[user].append(product)
+    n_users, moves = Counter(product for met in histories.values() for product in met), defaultdict(Counter)
+    demand = Counter(category[product] for product in n_users.elements())
+    for met in histories.values():
+        steps = set(pairwise(category[product] for product in met))
+        for origin, target in steps | {step[::-1] for step in steps}:
+            moves[origin][target] += 1
+
+    expected = []
+    for user, met in histories.items():
+        pull = Counter()
+        for onward in (moves[category[product]] for product in met):
+            n_moves = onward.total()
+            pull.update({target: n / n_moves for target, n in onward.items()})
+        scores = {p: pull[category[p]] * n / demand[category[p]] or -1 / n for p, n in n_users.items() if p not in met}
+        best = sorted(scores, key=lambda product: (-round(scores[product], 12), product))[:10]
+        expected += [(user, rank, product, scores[product]) for rank, product in enumerate(best, 1)]
+    assert_same_rows(recommend_products(spark, data_dirs[tables]), expected)
+
+
 @ALL_TABLES
 def test_forecast_covers_the_week_and_beats_repeating_the_last(spark, data_dirs, store, tables):
     sql = "SELECT date_trunc('hour', ts), count(DISTINCT event_id) FROM activity_log GROUP BY ALL"

@@ -1,8 +1,8 @@
 """Product recommendations from the way users move between categories.
 
 The model learns which categories adjoin in a user's history, and how popular each product is
-within its category. A user's own categories then vote for the products they tend to lead to.
-Every step is linear in the interactions: no user is ever scored against the whole catalogue.
+within its category. A product's score is its category's pull on the user times its share of that category.
+The best products by that score are found exactly, without scoring any user against the whole catalogue.
 """
 
 from datetime import date
@@ -22,10 +22,6 @@ from tillwright.sources.scratch import materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
-# The size of the model: a category votes for this many products, from as many categories.
-# All other products are still candidates, in order of popularity.
-VOTES_PER_CATEGORY = 20
-
 RECOMMENDATIONS = Table("recommendations", "user_id bigint, rank int, product_id bigint, score double")
 
 _PAIR = ["user_id", "product_id"]
@@ -45,9 +41,9 @@ def recommend_products(
     popularity = with_overall_rank(popularity, [F.desc("n_users"), "product_id"]).withColumnRenamed("rank", "place")
     bestsellers = materialize(_popular_unseen(past, popularity, k))
 
-    # Popularity scores below any vote, so it only fills the places that the votes leave open.
+    # Popularity scores below the model, so it only fills the places that the model leaves open.
     fallback = bestsellers.select(*_PAIR, (-1 / F.col("n_users")).alias("score"))
-    offers = _voted_unseen(past, _category_votes(past, popularity)).unionByName(fallback)
+    offers = _leading_unseen(past, _category_pulls(past), popularity, k).unionByName(fallback)
     scores = offers.groupBy(*_PAIR).agg(F.round(F.max("score"), 12).alias("score"))
 
     store = TableStore(spark, output_dir)
@@ -69,35 +65,52 @@ def _user_products(activity: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(met, products.select("product_id", F.xxhash64("category_id").alias("category")), "product_id")
 
 
-def _category_votes(past: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The chance, as ``vote``, that the product met just before or after one of a ``category`` is ``product_id``."""
-
-    def strongest(df: DataFrame, key: str, strength: str, tiebreak: str) -> DataFrame:
-        return top_k_per_group(df, [key], [F.desc(strength), tiebreak], VOTES_PER_CATEGORY).drop("rank")
+def _category_pulls(past: DataFrame) -> DataFrame:
+    """For each user and each ``category`` that theirs lead to: its ``pull``, and how many of its products they met.
 
+    The pull adds up, over the user's products, the chance that a product met just before or after one of
+    that product's category belongs to this one.
+    """
     steps = with_previous(past, ["user_id"], micros("first_ts"), F.col("category"), ["origin"], ["product_id"])
     both_ways = F.expr("stack(2, origin, category, category, origin) AS (origin, category)")
     steps = steps.dropna().select("user_id", both_ways)
     # Counting users rather than steps keeps one very busy account from setting everyone's taste.
     moves = steps.groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_movers"))
-    chance = F.col("n_movers") / F.sum("n_movers").over(Window.partitionBy("origin"))
-    destinations = strongest(moves, "origin", "n_movers", "category").withColumn("chance", chance)
-
-    demand = popularity.groupBy("category").agg(F.sum("n_users").alias("demand"))
-    leaders = strongest(popularity, "category", "n_users", "product_id").join(demand, "category")
-    votes = lookup_join(destinations, leaders, "category").select(
-        F.col("origin").alias("category"),
-        "product_id",
-        (F.col("chance") * F.col("n_users") / F.col("demand")).alias("vote"),
-    )
-    return strongest(votes, "category", "vote", "product_id")
+    chances = moves.withColumn("chance", F.col("n_movers") / F.sum("n_movers").over(Window.partitionBy("origin")))
 
+    tastes = past.groupBy("user_id", F.col("category").alias("origin")).count()
+    n_met = F.sum(F.when(F.col("origin") == F.col("category"), F.col("count")).otherwise(0))
+    own = tastes.select("user_id", "count", "origin", F.col("origin").alias("category"))
+    onward = lookup_join(tastes, chances, "origin").select("user_id", "count", "category", "chance")
+    pulls = onward.unionByName(own, allowMissingColumns=True).groupBy("user_id", "category")
+    return pulls.agg(F.sum(F.col("count") * F.col("chance")).alias("pull"), n_met.alias("n_met")).dropna()
 
-def _voted_unseen(past: DataFrame, votes: DataFrame) -> DataFrame:
-    tastes = past.groupBy("user_id", "category").agg(F.count("*").alias("n_products"))
-    ballots = lookup_join(tastes, votes, "category")
-    scores = ballots.groupBy(*_PAIR).agg(F.sum(F.col("n_products") * F.col("vote")).alias("score"))
-    return scores.join(past, _PAIR, "left_anti")
+
+def _leading_unseen(past: DataFrame, pulls: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """Score every unmet product that can be among a user's best ``k``.
+
+    Whoever has met n products of a category finds its best unmet one in its first n + 1 places, and its
+    best ``k`` in the first n + ``k``. So k categories assure a score that others must be able to reach.
+    """
+    shelves = with_overall_rank(popularity, ["category", F.desc("n_users"), "product_id"])
+    categories = shelves.groupBy("category").agg(
+        F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("n_users").alias("demand")
+    )
+    shares = lookup_join(shelves, categories, "category").withColumn("share", F.col("n_users") / F.col("demand"))
+    shares = materialize(shares.select("category", "first", "last", "rank", "product_id", "share"))
+    score, sure_place = F.col("pull") * F.col("share"), F.col("first") + F.col("n_met")
+
+    fronts = shares.where(F.col("rank") == F.col("first")).drop("rank", "product_id")
+    bounded = lookup_join(pulls, fronts, "category").withColumns({"at_most": score, "rank": sure_place}).drop("share")
+    bounded = lookup_join(bounded, shares.select("category", "rank", "share"), ["category", "rank"], "left")
+    # A user has one row per category at most, however busy they are.
+    best_first = Window.partitionBy("user_id").orderBy(score.desc())
+    assured = F.nth_value(score, k).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    hopeful = bounded.withColumn("assured", F.zeroifnull(assured)).where(F.col("at_most") >= F.col("assured") - 1e-12)
+
+    places = explode_range(hopeful, "rank", F.col("first"), F.least(sure_place + k - 1, "last"))
+    scored = lookup_join(places.select("user_id", "pull", "rank"), shares, "rank").select(*_PAIR, score.alias("score"))
+    return scored.join(past, _PAIR, "left_anti")
 
 
 def _popular_unseen(past: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
