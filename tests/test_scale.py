@@ -1,12 +1,15 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import DAY, from_micros, micros
+from tests.support import assert_same_rows
+from tillwright.functions.times import DAY, from_micros, micros, on_dates
+from tillwright.operators import baskets
 from tillwright.operators.baskets import top_partners
 from tillwright.operators.intervals import period_totals
 from tillwright.operators.joins import lookup_join
@@ -16,6 +19,8 @@ from tillwright.operators.sessions import with_session_no
 from tillwright.plans.engagement.campaigns import campaign_attribution
 from tillwright.plans.sales.revenue import revenue_by_region
 from tillwright.session import session_settings
+from tillwright.sources.scratch import materialize
+from tillwright.sources.tables import read_table, small_table
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -66,7 +71,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
         assert "skew=true" in plan_of(oldest, capsys)
 
 
-@pytest.mark.parametrize(("micros_apart", "settings"), [(10**7, {}), (1000, {SLICE_SETTING: "1"})])
+@pytest.mark.parametrize(("micros_apart", "settings"), [(10**7, {}), (1000, {}), (1000, {SLICE_SETTING: "1"})])
 def test_windows_over_one_key_are_spread_over_all_tasks(spark, micros_apart, settings):
     rows, value = one_busy_key(spark, 80_000, micros_apart), F.col("id")
     with session_settings(spark, NO_SHORTCUTS | settings):
@@ -75,6 +80,16 @@ def test_windows_over_one_key_are_spread_over_all_tasks(spark, micros_apart, set
         assert is_spread(with_trailing(rows, ["key"], "time", DAY, {"result": Trailing(F.sum, value)}), "result")
 
 
+def test_a_burst_that_is_cut_finer_gives_the_same_windows(spark):
+    rows, one, span = one_busy_key(spark, 80_000, 1000), F.lit(1), timedelta(seconds=30)
+    results = {
+        "result = id + 1": with_running(rows, ["key"], micros("time"), {"result": Running(F.sum, one)}),
+        "previous <=> nullif(id - 1, -1)": with_previous(rows, ["key"], micros("time"), F.col("id")),
+        "result = least(id, 30000) + 1": with_trailing(rows, ["key"], "time", span, {"result": Trailing(F.sum, one)}),
+    }
+    assert [result.where(is_right).count() for is_right, result in results.items()] == [80_000] * 3
+
+
 def test_one_endless_session_is_spread_over_all_tasks(spark):
     with session_settings(spark, NO_SHORTCUTS):
         numbered = with_session_no(one_busy_key(spark, 80_000), "key", "time", timedelta(minutes=30))
@@ -89,9 +104,33 @@ def test_a_giant_basket_is_not_unfolded_into_pairs_even_if_other_large_ones_tell
     assert partners.groupBy("n_baskets").count().collect() == [(2, 3 * 15**4)]
 
 
+def test_many_overlapping_large_baskets_are_exact_without_a_table_of_pairs(spark, monkeypatch):
+    holds, stored = np.random.default_rng(0).random((30, 1000)) < 0.5, []
+
+    def counting(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(baskets, "materialize", counting)
+    monkeypatch.setattr(baskets, "BLOCK_CLASSES", 400)
+    holds = np.vstack([holds, *[np.arange(1000) // 4 == n for n in range(20)] * 5])
+    found = top_partners(small_table(spark, np.argwhere(holds).tolist(), "basket long, item long"), "basket", "item", 3)
+    shared = holds.T.astype(int) @ holds * (1 - np.eye(1000, dtype=int))
+    best = (-shared).argsort(axis=1, kind="stable")[:, :3]
+    expected = [(item, at + 1, partner, shared[item, partner]) for (item, at), partner in np.ndenumerate(best)]
+    assert_same_rows(found.drop("confidence", "lift"), expected)
+    assert max(df.count() for df in stored) < 20 * 1000
+
+
 def test_many_overlapping_periods_of_one_key_are_not_paired_with_its_points(spark):
     points = one_busy_key(spark, 60_000).withColumn("member", F.col("id") % 1000)
     periods = one_busy_key(spark, 30_000).withColumn("end", F.col("time") + F.lit(timedelta(seconds=300_000)))
     names = {"key": "key", "time": "time", "member": "member", "period_id": "id", "start": "time", "end": "end"}
     totals = period_totals(points, periods, sums=[], **names)
     assert totals.groupBy("n_points", "n_members").count().collect() == [(30_000, 1000, 30_000)]
+
+
+def test_a_choice_of_dates_reaches_the_scan(spark, data_dirs, capsys):
+    activity = read_table(spark, data_dirs["sf0.001"], "activity_log")
+    plan = plan_of(activity.where(on_dates("ts", [date(2024, 1, 2), None])), capsys)
+    assert re.search(r"PushedFilters: .*IsNull\(ts\).*GreaterThanOrEqual\(ts,2024-01-02.*LessThan\(ts,2024-01-03", plan)

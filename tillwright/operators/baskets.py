@@ -1,14 +1,20 @@
 """Exact co-occurrence of items in baskets of any size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup_join
-from tillwright.operators.ranking import top_k_per_group
+from tillwright.operators.kernels import list_pairs
+from tillwright.operators.ranking import top_k_per_group, with_overall_rank
 from tillwright.sources.scratch import materialize
 
 # This many of the very largest baskets divide the items into at most 2**N_GIANTS classes.
 N_GIANTS = 8
+BLOCK_CLASSES = 1024
 
 
 def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket: int = 64) -> DataFrame:
@@ -53,45 +59,86 @@ def _add_large_baskets(counts: DataFrame, in_large: DataFrame, giants: list, k:
     """
     position = F.array_position(F.lit(giants), F.col("basket"))
     lines = in_large.withColumn("bit", F.when(position > 0, F.pow(2, position - 1)).otherwise(0).cast("long"))
+    classes = materialize(_classes(lines))
+    by_giants = classes.withColumn("class", F.col("class") % 2**N_GIANTS)
+
+    def with_newcomers(pairs: DataFrame, newcomers: DataFrame) -> DataFrame:
+        both = pairs.unionByName(newcomers, allowMissingColumns=True)
+        return both.groupBy("item", "partner").agg(F.zeroifnull(F.max("n_baskets")).alias("n_baskets"))
+
+    candidates = with_newcomers(counts, _leading_partners(by_giants, _giant_overlaps(by_giants), k).drop("n_baskets"))
+    candidates = lookup_join(candidates, classes, "item", "left")
+    candidates = materialize(lookup_join(candidates, classes.toDF("partner", "partner_class"), "partner", "left"))
+
+    present = lookup_join(lines.where("bit = 0"), classes, "item").select("basket", "class")
+    overlaps = materialize(_class_overlaps(present, candidates.select("class", "partner_class").dropna().distinct(), k))
+    in_giants = F.bit_count(F.col("class").bitwiseAND(F.col("partner_class")) % 2**N_GIANTS)
+    totals = lookup_join(candidates, overlaps, ["class", "partner_class"], "left").select(
+        "item", "partner", (F.col("n_baskets") + F.coalesce("n_shared", in_giants, F.lit(0))).alias("n_baskets")
+    )
+    return with_newcomers(totals, _leading_partners(classes, overlaps, k))
+
+
+def _classes(lines: DataFrame) -> DataFrame:
+    """Each item's ``class``: a number that rises with the class's lowest item, followed by the bits of its giants."""
     # Two independent 64-bit hashes identify a set of baskets without collecting it.
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"hash_{seed}") for seed in (1, 2))
-    classes = materialize(lines.groupBy("item").agg(F.struct(F.sum("bit").alias("giants"), *hashes).alias("class")))
-    present = materialize(lookup_join(lines, classes, "item").select("basket", "bit", "class").distinct())
-    overlaps = materialize(_class_overlaps(present.where("bit = 0")))
-    n_shared = F.zeroifnull("n_shared") + F.zeroifnull(F.expr("bit_count(class.giants & partner_class.giants)"))
-
-    by_giants = F.col("class.giants").alias("class")
-    giant_overlaps = _class_overlaps(present.where("bit > 0").select("basket", by_giants).distinct())
-    newcomers = _leading_partners(classes, overlaps.withColumn("n_shared", n_shared), k).union(
-        _leading_partners(classes.select("item", by_giants), giant_overlaps, k)
-    )
-    candidates = counts.union(newcomers.withColumn("n_baskets", F.lit(0)))
-    candidates = candidates.groupBy("item", "partner").agg(F.sum("n_baskets").alias("n_baskets"))
-    candidates = lookup_join(candidates, classes, "item", "left")
-    candidates = lookup_join(candidates, classes.toDF("partner", "partner_class"), "partner", "left")
-    candidates = lookup_join(candidates, overlaps, ["class", "partner_class"], "left")
-    return candidates.select("item", "partner", (F.col("n_baskets") + n_shared).alias("n_baskets"))
+    items, same = lines.groupBy("item").agg(F.sum("bit").alias("giants"), *hashes), ["hash_1", "hash_2", "giants"]
+    numbered = with_overall_rank(items.groupBy(*same).agg(F.min("item").alias("lowest")), ["lowest"])
+    code = (F.col("rank") - 1) * 2**N_GIANTS + F.col("giants")
+    return lookup_join(items, numbered, same).select("item", code.alias("class"))
+
+
+def _giant_overlaps(classes: DataFrame) -> DataFrame:
+    """How many giants each class that they alone make shares with every other that could be."""
+    everyone = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(2**N_GIANTS - 1))).alias("partner_class")
+    pairs = classes.select("class").distinct().select("class", everyone)
+    return pairs.withColumn("n_shared", F.expr("bit_count(class & partner_class)")).where(F.col("n_shared") > 0)
 
 
 def _leading_partners(classes: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
-    """Pair each item with the partners that are best by the ``overlaps`` of their classes."""
+    """Pair each item with the partners that are best by the ``overlaps`` of their classes, given as ``n_baskets``."""
     # One more than k, because the item itself may be among them.
     lowest = top_k_per_group(classes.toDF("partner", "partner_class"), ["partner_class"], ["partner"], k + 1)
     offers = lookup_join(overlaps, lowest.drop("rank"), "partner_class")
     leaders = top_k_per_group(offers, ["class"], [F.desc("n_shared"), "partner"], k + 1)
-    return lookup_join(classes, leaders, "class").where("item != partner").select("item", "partner")
+    pairs = lookup_join(classes, leaders, "class").where("item != partner")
+    return pairs.select("item", "partner", F.col("n_shared").alias("n_baskets"))
 
 
-def _class_overlaps(present: DataFrame, tile: int = 1024) -> DataFrame:
-    """How many baskets each two classes share. A basket with many classes is cut into square tiles."""
-    n_blocks = present.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("n_blocks"))
-    blocks = lookup_join(present, n_blocks, "basket").select(
-        "basket",
-        "class",
-        F.pmod(F.xxhash64("class"), "n_blocks"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)),
-    )
-    rows = blocks.toDF("basket", "class", "row", "column")
-    columns = blocks.toDF("basket", "partner_class", "column", "row")
-    tiles = rows.join(columns, ["basket", "row", "column"])
-    return tiles.groupBy("class", "partner_class").agg(F.count("*").alias("n_shared"))
+def _class_overlaps(present: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """How many large baskets, giants included, two classes share if they meet in one that is ``present``.
+
+    Blocks of classes meet in tiles, and each count is finished inside its tile. Only the ``asked`` pairs
+    and each class's best ``k`` + 1 leave it, so no table of all pairs is ever made.
+    """
+    size, n_giants = BLOCK_CLASSES, N_GIANTS
+
+    def block_of(name: str) -> Column:
+        return F.expr(f"{name} div {size << n_giants}")
+
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, wanted = np.zeros((size, size), np.int64), np.zeros((size, size), bool)
+        row_class, column_class = np.zeros((2, size), np.int64)
+        for batch in batches:
+            for left, right in list_pairs(batch["classes"].drop_null(), batch["partner_classes"].drop_null()):
+                rows, columns = (left >> n_giants) % size, (right >> n_giants) % size
+                row_class[rows], column_class[columns] = left, right
+                np.add.at(shared.reshape(-1), rows * size + columns, 1)
+            pairs = (batch[name].drop_null().to_numpy() for name in ("class", "partner_class"))
+            wanted[tuple((codes >> n_giants) % size for codes in pairs)] = True
+        rows, columns = np.nonzero(shared)
+        left, right = row_class[rows], column_class[columns]
+        counts = shared[rows, columns] + np.bitwise_count((left & right) % 2**n_giants)
+        best_first = np.lexsort((-counts, rows))
+        leading = best_first[np.arange(len(rows)) - rows.searchsorted(rows) <= k]
+        wanted[rows[leading], columns[leading]] = True
+        yield pa.record_batch({"class": left, "partner_class": right, "n_shared": counts}).filter(wanted[rows, columns])
+
+    # A basket has one row per block, so it sends each tile that it reaches two lists instead of their pairs.
+    parts = present.groupBy("basket", block_of("class")).agg(F.collect_set("class"))
+    sides = parts.toDF("basket", "row", "classes"), parts.toDF("basket", "column", "partner_classes")
+    meetings = lookup_join(*sides, "basket")
+    questions = asked.withColumns({"row": block_of("class"), "column": block_of("partner_class")})
+    tiles = meetings.drop("basket").unionByName(questions, allowMissingColumns=True).groupBy("row", "column")
+    return tiles.applyInArrow(count_tile, "class bigint, partner_class bigint, n_shared bigint")

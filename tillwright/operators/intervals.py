@@ -19,7 +19,7 @@ _WORD_BITS = 32
 
 
 def peak_overlap(
-    periods: DataFrame, start: str, end: str, bucket: timedelta, slice_width: timedelta = timedelta(minutes=5)
+    periods: DataFrame, start: str, end: str, bucket: timedelta, slice_width: timedelta | None = None
 ) -> DataFrame:
     """The most periods open at once in every bucket of time in which any is open.
 

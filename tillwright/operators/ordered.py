@@ -4,7 +4,7 @@
 and run the window per key and slice. Only a few summary rows per slice are ever grouped by the key
 alone, so that group grows with the calendar and not with the traffic. Results do not depend on
 the slice width, which is ``spark.tillwright.sliceSeconds`` (an hour) unless the caller gives one.
-Narrow it if one slice of the busiest key is too much for a task.
+Rows are counted first, and a slice in which some key has a burst is cut finer.
 """
 
 import operator
@@ -16,10 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import micros, slice_number, span_micros
+from tillwright.functions.times import micros, span_micros
 
 SLICE_SETTING = "spark.tillwright.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 3600
+BURST_ROWS = 20_000
 
 # How two partial results of each supported aggregate are merged; either may be null.
 _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
@@ -49,9 +50,30 @@ def _configured_width(df: DataFrame) -> timedelta:
     return timedelta(seconds=int(df.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
 
 
-def _with_slice(df: DataFrame, position: Column, width: timedelta | None) -> DataFrame:
-    placed = df.withColumn("_position", position)
-    return placed.withColumn("_slice", slice_number("_position", width or _configured_width(df)))
+def _with_slice(
+    df: DataFrame, keys: Sequence[str], position: Column, width: timedelta | None, period: timedelta | None = None
+) -> DataFrame:
+    """Add ``_position`` and the position at which its ``_slice`` starts. The cuts repeat with every ``period``.
+
+    A slice in which one key has a burst of n rows is cut into about ∛n parts over the time of the burst,
+    which keeps both the parts and their number small.
+    """
+    step, at = span_micros(width or _configured_width(df)), F.col("_position")
+    phase = F.pmod(at, F.lit(span_micros(period))) if period else at
+    within = F.pmod(phase, F.lit(step))
+    placed = df.withColumn("_position", position).withColumn("_coarse", phase - within)
+    n_rows = F.count("*")
+    finer = F.when(n_rows > BURST_ROWS, F.ceil((F.max(within) - F.min(within) + 1) / F.cbrt(n_rows)))
+    bursts = placed.groupBy(*keys, "_coarse", at - within).agg(
+        finer.alias("_step"), F.min(within).alias("_from"), F.max(within).alias("_to")
+    )
+    # One row per slice at most, so the calendar bounds this table.
+    plan = bursts.dropna(subset="_step").groupBy("_coarse")
+    plan = plan.agg(F.min("_step").alias("_step"), F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    in_burst = F.least(within, "_to") - F.col("_from")
+    finer_start = F.when(in_burst >= 0, F.col("_from") + in_burst - in_burst % F.col("_step")).otherwise(0)
+    planned = placed.join(F.broadcast(plan), "_coarse", "left")
+    return planned.select(*df.columns, at, (at - within + finer_start).alias("_slice"))
 
 
 def with_running(
@@ -73,7 +95,7 @@ def with_running(
         window = Window.partitionBy(*groups).orderBy(direction(order))
         return measure.aggregate(name).over(window.rangeBetween(Window.unboundedPreceding, 0 if ties else -1))
 
-    rows = _with_slice(df, position, slice_width).withColumns({name: m.value for name, m in measures.items()})
+    rows = _with_slice(df, keys, position, slice_width).withColumns({name: m.value for name, m in measures.items()})
     totals = rows.groupBy(*keys, "_slice").agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
     seeds = totals.withColumns({name: accumulate(name, keys, "_slice", ties=False) for name in measures})
     carries_something = reduce(operator.or_, map(F.isnotnull, measures))
@@ -104,7 +126,7 @@ def with_previous(
     def lags(window: Window) -> dict[str, Column]:
         return {name: F.lag("_value", steps).over(window) for steps, name in enumerate(names, start=1)}
 
-    rows = _with_slice(df, position, slice_width).withColumn("_value", value)
+    rows = _with_slice(df, keys, position, slice_width).withColumn("_value", value)
     marked = rows.withColumns(
         {
             "_opens": F.lag("_position", depth).over(within).isNull(),
@@ -133,26 +155,19 @@ def with_trailing(
     """
     if span <= timedelta(0):
         raise ValueError("span must be positive")
-    # The span must be a whole number of slices, so they may come out a little wider than asked for.
-    most = max(1, span // (slice_width or _configured_width(df)))
-    n_slices = next(n for n in range(most, 0, -1) if span_micros(span) % n == 0)
-    width = span / n_slices
-    rows = df.withColumns(
-        {
-            "_slice": slice_number(micros(time), width),
-            "_offset": F.pmod(micros(time), F.lit(span_micros(width))),
-            **{name: measure.value for name, measure in measures.items()},
-        }
+    length = span_micros(span)
+    rows = _with_slice(df, keys, micros(time), slice_width, period=span).withColumns(
+        {"_offset": F.col("_position") - F.col("_slice"), **{name: measure.value for name, measure in measures.items()}}
     )
     oldest = rows.select(
         *keys,
-        (F.col("_slice") + n_slices).alias("_slice"),
+        (F.col("_slice") + length).alias("_slice"),
         "_offset",
         *(F.col(name).alias(f"_oldest_{name}") for name in measures),
     )
     timeline = rows.unionByName(oldest, allowMissingColumns=True)
-    if n_slices > 1:
-        between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - n_slices, -1)
+    if length > 1:
+        between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - length, -1)
         totals = rows.groupBy(*keys, "_slice").agg(*(m.aggregate(n).alias(n) for n, m in measures.items()))
         whole = totals.withColumns({name: m.aggregate(name).over(between) for name, m in measures.items()})
         timeline = timeline.unionByName(whole.withColumn("_offset", F.lit(-1)), allowMissingColumns=True)

@@ -66,7 +66,7 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # A bulk load gives many rows one arrival time, so the sweep runs over distinct arrival times.
     arrivals = plausible.groupBy("received_at").agg(F.max("ts").alias("newest"))
     seen = {"newest": Running(F.max, F.col("newest"), ties=False)}
-    high_water = with_running(arrivals, [], micros("received_at"), seen, slice_width=5 * MINUTE)
+    high_water = with_running(arrivals, [], micros("received_at"), seen)
 
     events = lookup_join(distinct_events(plausible, "ts", "received_at"), high_water, "received_at")
     lag = F.col("lag")
