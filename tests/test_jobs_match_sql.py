@@ -22,7 +22,7 @@ def comparisons(request, spark, data_dirs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

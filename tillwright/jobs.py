@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from tillwright.plans.accounts import current, erasure, history, identity
 from tillwright.plans.catalogue import prices, products, stock
-from tillwright.plans.engagement import campaigns, sessions, users
-from tillwright.plans.loads import collector, daily_metrics, order_exports, publishing
-from tillwright.plans.models import departments, forecast, recommendations, returning
+from tillwright.plans.engagement import campaigns, segments, sessions, users
+from tillwright.plans.loads import collector, compaction, daily_metrics, order_exports, publishing
+from tillwright.plans.models import departments, forecast, price_response, recommendations, returning
 from tillwright.plans.quality import gate, keys, profiles
 from tillwright.plans.sales import baskets, fulfilment, order_facts, revenue
-from tillwright.plans.search import clusters, neighbors
+from tillwright.plans.search import clusters, keywords, neighbors
 from tillwright.plans.traffic import health, totals
 from tillwright.streaming import alerts, conversions, events, upserts, windows
 
@@ -44,14 +44,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         users.weekly_user_flows,
         users.rolling_active_users,
         users.active_users_approx,
+        segments.score_buyer_segments,
         collector.ingest_collector_lines,
         daily_metrics.refresh_daily_metrics,
         order_exports.load_order_exports,
         publishing.publish_activity_by_day,
+        compaction.compact_activity_files,
         departments.predict_product_department,
         forecast.forecast_hourly_traffic,
         recommendations.recommend_products,
         returning.predict_returning_users,
+        price_response.fit_price_response,
         gate.validate_activity_batches,
         keys.key_violations,
         profiles.profile_activity,
@@ -69,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         neighbors.nearest_products_exact,
         neighbors.nearest_products_approx,
         neighbors.similar_products_approx,
+        keywords.search_products_by_keyword,
         health.hourly_traffic_anomalies,
         health.arrival_delay_report,
         health.load_time_quantiles_approx,

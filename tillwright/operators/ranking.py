@@ -1,11 +1,11 @@
 """Ranks and winners within groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import materialize, temporary_steps
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -34,6 +34,37 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return grouped.select(*keys, "_latest.*", *totals).select(*df.columns)
 
 
+def with_total_before(df: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
+    """Add the sum of an integer ``weight`` over all rows ahead in a total ``order``.
+
+    This takes a distributed sort and one offset per sorted partition, so no task sees all rows.
+    """
+    stored = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = stored.groupBy("_range").agg(F.sum(weight).alias("_size"))
+    offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
+    within = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    totals = stored.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + within - F.col(weight))
+    return totals.select(*df.columns, name)
+
+
+def with_grades(df: DataFrame, measures: Mapping[str, Column], n_grades: int) -> DataFrame:
+    """Grade non-null integer measures exactly: 1 + ⌊``n_grades`` · the share of rows with a lower value⌋.
+
+    Only the distinct values are sorted, to find where each grade begins; the rows are not shuffled.
+    """
+    n_rows, graded = df.count(), {}
+    values = df.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"))
+    with temporary_steps():
+        counts = with_total_before(values.groupBy("measure", "value").count(), ["measure", "value"], "count", "before")
+        grade = F.expr(f"1 + {n_grades} * (before - measure * {n_rows}L) div {max(n_rows, 1)}").alias("grade")
+        starts = sorted(counts.groupBy("measure", grade).agg(F.min("value")).collect())
+    for index, (name, value) in enumerate(measures.items()):
+        graded[name] = F.lit(1)
+        for _, grade, start in (row for row in starts if row.measure == index):
+            graded[name] = F.when(value >= start, grade).otherwise(graded[name])
+    return df.withColumns(graded)
+
+
 def with_overall_rank(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 as ``rank``, by a distributed sort and one offset per sorted partition."""
     numbered = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
