@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone whose clocks jump within the data's range shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -256,8 +256,8 @@ def test_erasure_fails_until_the_files_of_an_earlier_run_are_gone(spark, run, st
         shutil.rmtree(f"{store.root}/{folder}")
     run(erasure.erase_closed_accounts, **erasure_tables)
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/activity_log")
-    for rows in (on_disk, store.read(erasure.COPIES["activity_log"])):
-        assert_same_rows(rows.select("event_id"), [(0,), (2,), (2,), (22,)])
+    assert_same_rows(on_disk.select("user_id").distinct(), [(2,), (None,)])
+    assert_same_rows(store.read(erasure.COPIES["activity_log"]).select("event_id"), [(0,), (2,), (2,), (22,)])
 
 
 def test_a_later_erasure_takes_in_the_rows_that_came_since(run, erasure_tables):

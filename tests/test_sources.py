@@ -10,8 +10,9 @@ import pytest
 from tests.support import assert_same_rows
 from tillwright.errors import CommitConflict, InputError, JobError
 from tillwright.session import session_settings
+from tillwright.sources.buckets import BucketedFolder
 from tillwright.sources.files import Location
-from tillwright.sources.scratch import materialize, shared_folder, temporary_steps
+from tillwright.sources.scratch import Passes, materialize, shared_folder, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table, small_table
 
@@ -128,3 +129,20 @@ def test_purging_removes_only_what_the_same_run_wrote(spark, store):
     assert len(later_run.superseded_folders(DAYS)) == 2
     assert later_run.purge(DAYS) == later_run.superseded_folders(DAYS) == of_earlier_run
     assert_same_rows(later_run.read(DAYS), [(MONDAY, 3)])
+
+
+def test_bucketed_folders_are_merged_without_a_shuffle(spark, tmp_path, capsys):
+    folders = [BucketedFolder(Location(spark, tmp_path / name), "id bigint", ["id"], 3) for name in "ab"]
+    for folder in folders:
+        folder.write(spark.range(100))
+    merged = folders[0].read().union(folders[1].read()).groupBy("id").count()
+    assert_same_rows(merged, [(n, 2) for n in range(100)])
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out and not spark.catalog.listTables()
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files, second = first.inputFiles(), passes.store(first.where("id > 0"))
+    assert second.count() == 2 and not any(Location(spark, file).exists() for file in files)

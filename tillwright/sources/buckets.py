@@ -12,7 +12,7 @@ from tillwright.sources.files import Location
 
 @dataclass(frozen=True)
 class BucketedFolder:
-    """One file for each hash bucket of ``keys``, sorted by them."""
+    """One file for each hash bucket of the non-null ``keys``, sorted by them."""
 
     location: Location
     schema: str
@@ -38,7 +38,9 @@ class BucketedFolder:
                 f"""CREATE TABLE {name} ({self.schema}) USING parquet
                 CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.n_buckets} BUCKETS LOCATION '{path}'"""
             )
-            return self.location.spark.table(name)
+            # Spark 4.1 takes a union of bare columnar scans to keep their buckets, which it does not, and then
+            # aggregates it wrongly. Any filter puts the union on the row path, where the buckets are kept.
+            return self.location.spark.table(name).dropna(subset=list(self.keys))
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
