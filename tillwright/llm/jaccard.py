@@ -87,6 +87,7 @@ def jaccard_components(
     copies = lookup_join(linkable.select("fingerprint", "doc_id"), distinct.select("fingerprint", "id"), "fingerprint")
 
     placed = distinct.select("id", "n_shingles", "band", "shingles").join(_neighbourhoods(distinct), "id")
+    placed = placed.withColumn("passive", F.lit(False))
     load = F.col("n_shingles") + _SET_LOAD
     links = compare_in_tiles(placed, ["neighbourhood"], load, slice_shingles, compare, "doc_id bigint, id bigint")
     components = connected_components(links.unionByName(copies.drop("fingerprint"))).toDF("doc_id", "component_id")

@@ -136,14 +136,14 @@ def _range_joins(distinct: DataFrame, threshold: float, block_dimensions: int, c
     def compare(left: pa.Table, right: pa.Table | None) -> pa.Table:
         return _link_tile(left, right, Subspaces(len(left["vector"][0]), threshold, block_dimensions), threshold)
 
-    schema = f"{grouped.select(*carried).schema.toDDL()}, code binary, block bigint, cell bigint, band bigint"
+    schema = f"{grouped.select(*carried).schema.toDDL()}, code binary, block bigint, cell bigint, passive boolean"
     routed = grouped.select(*carried, "dimensions", "n_halvings").mapInArrow(route, schema)
-    found = "id bigint, n_links bigint, lowest bigint"
-    return compare_in_tiles(routed, ["group", "block", "cell"], F.lit(1), cell_rows, compare, found, F.col("band") == 0)
+    in_one_band, found = routed.withColumn("band", F.lit(0)), "id bigint, n_links bigint, lowest bigint"
+    return compare_in_tiles(in_one_band, ["group", "block", "cell"], F.lit(1), cell_rows, compare, found)
 
 
 def _routed(members: pa.RecordBatch, space: Subspaces, n_halvings: int) -> Iterator[pa.RecordBatch]:
-    """A copy of each row for every cell of every block that it goes to; ``band`` is 0 at home and 1 on a visit."""
+    """A copy of each row for every cell of every block that it goes to; it is ``passive`` on a visit."""
     codes = space.codes(matrix_of(members["vector"]))
     members = members.append_column("code", pack_binary(codes.ravel(), np.arange(len(codes) + 1) * space.dimensions))
     for block in range(len(space.blocks)):
@@ -151,8 +151,8 @@ def _routed(members: pa.RecordBatch, space: Subspaces, n_halvings: int) -> Itera
             visits = np.column_stack(space.visits(codes[some], block, n_halvings))
             for part in np.array_split(visits, math.ceil(len(visits) / _ROUTED_TOGETHER)):
                 copies = members[some].take(part[:, 0])
-                columns = [*copies.columns, np.full(len(part), block), part[:, 1], part[:, 2]]
-                yield pa.record_batch(columns, [*copies.column_names, "block", "cell", "band"])
+                columns = [*copies.columns, np.full(len(part), block), part[:, 1], part[:, 2] == 1]
+                yield pa.record_batch(columns, [*copies.column_names, "block", "cell", "passive"])
 
 
 def _link_tile(left: pa.Table, right: pa.Table | None, space: Subspaces, threshold: float) -> pa.Table:

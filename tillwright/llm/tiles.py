@@ -19,33 +19,42 @@ def compare_in_tiles(
     slice_load: int,
     compare: Callable[[pa.Table, pa.Table | None], pa.Table],
     schema: str,
-    meets_own_band: Column | None = None,
 ) -> DataFrame:
     """Let every two rows of equal ``keys`` meet in exactly one tile if their ``band`` differs by at most 1.
 
-    A band is dealt by ``id`` into slices whose ``load`` adds up to about ``slice_load``. ``compare``
-    gets two non-empty slices, or one and None to compare it with itself. Bands for which
-    ``meets_own_band`` is false meet only their neighbours. ``rows`` is read twice.
+    Two rows that are both ``passive`` do not meet. A band is dealt by ``id`` into slices whose ``load`` adds
+    up to about ``slice_load``. ``compare`` gets two non-empty slices, of which only the first can be passive,
+    or one and None to compare it with itself. ``rows`` is read twice.
     """
-    n_slices, first, own, partner = (F.col(name) for name in ("_n_slices", "_first", "_slice", "_partner"))
+    passive, own, partner = F.col("passive"), F.col("_slice"), F.col("_partner")
     by_band = Window.partitionBy(*keys).orderBy("band")
-    plan = (
-        rows.groupBy(*keys, "band")
-        .agg(F.count("*").alias("_n_rows"), F.least(F.ceil(F.sum(load) / slice_load), F.count("*")).alias("_n_slices"))
-        .withColumns(
-            {
-                "_first": F.sum(n_slices).over(by_band) - n_slices,
-                "_below": F.zeroifnull(F.sum(n_slices).over(by_band.rangeBetween(-1, -1))),
-                "_above": F.zeroifnull(F.sum(n_slices).over(by_band.rangeBetween(1, 1))),
-            }
-        )
-    )
-    has_company = F.col("_n_rows") > 1 if meets_own_band is None else (F.col("_n_rows") > 1) & meets_own_band
+
+    def n_slices(of_kind: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(of_kind, load)) / slice_load), F.count_if(of_kind))
+
+    def slices_up_to(kind: str, bands_on: int) -> Column:
+        return F.zeroifnull(F.sum(kind).over(by_band.rangeBetween(Window.unboundedPreceding, bands_on)))
+
+    def numbering(kind: str) -> Column:
+        bounds = {"first_near": slices_up_to(kind, -2), "first": slices_up_to(kind, -1), "end": slices_up_to(kind, 1)}
+        return F.struct(F.col(kind).alias("n"), *(bound.alias(name) for name, bound in bounds.items()))
+
+    def own_slice(kind: Column) -> Column:
+        return kind["first"] + F.pmod(F.xxhash64("id"), kind["n"])
+
+    def near_slices(first: Column, end: Column) -> Column:
+        return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    sizes = F.count_if(~passive).alias("_n_active"), n_slices(~passive).alias("_active"), n_slices(passive).alias("_idle")
+    plan = rows.groupBy(*keys, "band").agg(*sizes).withColumns({kind: numbering(kind) for kind in ("_active", "_idle")})
+    # Active slices are numbered from 0 upwards, and passive ones from -1 downwards.
+    active, idle = F.col("_active"), F.col("_idle")
+    near_active, near_idle = near_slices(active.first_near, active.end), near_slices(-idle.end, -idle.first_near)
     tiled = (
         lookup_join(rows, plan, [*keys, "band"])
-        .withColumn("_slice", first + F.pmod(F.xxhash64("id"), n_slices))
-        .withColumn("_partner", F.explode(F.sequence(first - F.col("_below"), first + n_slices + F.col("_above") - 1)))
-        .where(has_company | ~partner.between(first, first + n_slices - 1))
+        .withColumn("_slice", F.when(passive, -1 - own_slice(idle)).otherwise(own_slice(active)))
+        .withColumn("_partner", F.explode(F.when(passive, near_active).otherwise(F.concat(near_active, near_idle))))
+        .where((own != partner) | (F.col("_n_active") > 1))
         .select(*rows.columns, own, F.least(own, partner).alias("_left"), F.greatest(own, partner).alias("_right"))
     )
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
