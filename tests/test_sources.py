@@ -12,7 +12,7 @@ from tillwright.errors import CommitConflict, InputError, JobError
 from tillwright.session import session_settings
 from tillwright.sources.buckets import BucketedFolder
 from tillwright.sources.files import Location
-from tillwright.sources.scratch import Passes, materialize, shared_folder, temporary_steps
+from tillwright.sources.scratch import Passes, leaves_only_its_result, materialize, shared_folder, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table, small_table
 
@@ -146,3 +146,9 @@ def test_a_loop_keeps_only_its_latest_pass(spark):
     first = passes.store(spark.range(3))
     files, second = first.inputFiles(), passes.store(first.where("id > 0"))
     assert second.count() == 2 and not any(Location(spark, file).exists() for file in files)
+
+
+def test_an_operator_can_leave_only_its_result(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    result = leaves_only_its_result(lambda: materialize(materialize(spark.range(3))))()
+    assert result.count() == 3 and len(set(Path(shared_folder(spark)).iterdir()) - before) == 1

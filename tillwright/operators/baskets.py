@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.kernels import list_pairs
 from tillwright.operators.ranking import top_k_per_group, with_overall_rank
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import leaves_only_its_result, materialize
 
 # This many of the very largest baskets divide the items into at most 2**N_GIANTS classes.
 N_GIANTS = 8
 BLOCK_CLASSES = 1024
 
 
+@leaves_only_its_result
 def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket: int = 64) -> DataFrame:
     """For each item, the ``k`` items that share most baskets with it; ties go to the lower item.
 

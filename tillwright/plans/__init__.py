@@ -12,5 +12,5 @@ from pathlib import Path
 
 def plain_sql(job: Callable) -> str | None:
     """The DuckDB query that states a job's result, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -9,7 +9,7 @@ from tillwright.operators.joins import asof_join, lookup_join
 from tillwright.operators.ranking import latest_per_key
 from tillwright.plans.accounts.current import changed_states, opening_states
 from tillwright.plans.shop import purchase_totals, purchases
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import materialize, temporary_steps
 from tillwright.sources.store import TableStore
 from tillwright.sources.tables import read_table
 
@@ -35,6 +35,7 @@ def _all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_states(accounts).drop("email").union(changed_states(changes).drop("email").distinct())
 
 
+@temporary_steps()
 def update_history(store: TableStore, states: DataFrame) -> None:
     """Take in the states that the store lacks, and work out anew the periods of just their users."""
     new, known = states.alias("new"), store.read(STATES).alias("known")

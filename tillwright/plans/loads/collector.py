@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwright.functions import strict_json as json
 from tillwright.functions.times import date_of
 from tillwright.operators.joins import lookup_join
-from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.scratch import materialize, temporary_steps
 from tillwright.sources.store import Table, TableStore, Transaction
 from tillwright.sources.tables import read_table
 
@@ -52,6 +52,7 @@ def parse_collector_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, status.alias("status"), *_EVENT_COLUMNS)
 
 
+@temporary_steps()
 def load_collector_files(store: TableStore, lines: DataFrame) -> None:
     """Load the files among ``lines`` that the store has not loaded yet, in one commit."""
     is_ok = F.col("status") == "ok"
@@ -80,7 +81,6 @@ def _add_events(tx: Transaction, valid: DataFrame) -> None:
         tx.replace(EVENTS, tx.read(EVENTS, dates).join(losers, "line_id", "left_anti"), dates)
     tx.append(EVENTS, valid.join(losers, "line_id", "left_anti"))
     tx.append(RETRIES, losers)
-    discard(losers)
 
 
 def line_outcomes(store: TableStore) -> DataFrame:

@@ -18,7 +18,7 @@ from tillwright.operators.series import explode_range
 from tillwright.plans.engagement.users import user_activity
 from tillwright.plans.models.report import report_quality
 from tillwright.plans.shop import SHOPPING_STEPS
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import materialize, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -27,6 +27,7 @@ RECOMMENDATIONS = Table("recommendations", "user_id bigint, rank int, product_id
 _PAIR = ["user_id", "product_id"]
 
 
+@temporary_steps()
 def recommend_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 3, 11), k: int = 10
 ) -> DataFrame:

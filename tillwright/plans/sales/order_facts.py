@@ -7,7 +7,7 @@ from tillwright.functions.times import month_of
 from tillwright.operators.profile import orphaned_keys
 from tillwright.plans.sales.revenue import line_revenue, nations_with_region, placed_by_customer
 from tillwright.sources.schemas import SCHEMAS
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -46,6 +46,7 @@ def build_order_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     with store.transaction() as tx:
         tx.replace(FACTS, facts)
         tx.replace(ORPHANED_LINES, lineitem.join(unknown_orders, "l_orderkey", "left_semi"))
+    discard(unknown_orders)
     store.retire(FACTS)
     store.retire(ORPHANED_LINES)
     return store.read(FACTS)

@@ -3,9 +3,10 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tillwright.errors import JobError
 from tillwright.session import is_single_machine
 from tillwright.sources.files import Location
 
+P = ParamSpec("P")
+
 _steps_to_remove: ContextVar[list[Location]] = ContextVar("steps_to_remove")
 _step_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
@@ -87,3 +90,17 @@ def temporary_steps() -> Iterator[None]:
         _steps_to_remove.reset(token)
         for step in steps:
             step.remove()
+
+
+def leaves_only_its_result(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and remove all steps that it stored on the way, even if it fails."""
+
+    @functools.wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        callers_steps = _steps_to_remove.get([])
+        with temporary_steps():
+            result = materialize(operator(*arguments, **options))
+            callers_steps.append(_steps_to_remove.get().pop())
+        return result
+
+    return run
