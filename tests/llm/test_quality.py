@@ -51,6 +51,13 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-2)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_rare_label_is_learned_from_few_bags(seed):
+    generator, targets = np.random.default_rng(seed), (np.arange(70) % 8 > 0).astype(float)
+    bags = Bags(generator.normal(targets.repeat(3)[:, None], 0.2, (210, 40)), np.full(70, 3))
+    assert AttentionModel.fit(bags, targets, seed=seed).forward(bags).scores == pytest.approx(targets, abs=0.05)
+
+
 def test_one_bad_passage_decides_unseen_documents_and_draws_the_attention(spark, classifier):
     generator = random.Random(1)
     good, bad = [text_with_junk(generator, 12) for _ in range(12)], [text_with_junk(generator, 12, at) for at in range(12)]

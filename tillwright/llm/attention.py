@@ -71,6 +71,8 @@ class AttentionModel:
         if len(labels) == 0:
             return cls(np.zeros(n_features), np.ones(n_features), weights)
 
+        # Started from 0, all units would come to vote for the commoner label and leave none to detect the other.
+        weights["output"] += np.resize([1, -1], ENCODING_SIZE) / ENCODING_SIZE**0.5
         # The floor keeps a feature that hardly varied in training from swamping the others later.
         model = cls(bags.features.mean(axis=0), bags.features.std(axis=0) + 0.05, weights)
         means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
