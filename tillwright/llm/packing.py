@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.arrays import offsets_of, owners_of, pack_binary, ranges, sliced_batches
 from tillwright.llm.packing_plan import Plan, plan_sequences
 from tillwright.llm.token_files import with_end_ids
-from tillwright.llm.tokenizing import PerWorker, TextEncoder
+from tillwright.llm.tokenizing import SMALL_BATCHES, PerWorker, TextEncoder
 from tillwright.session import session_settings
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import small_table
@@ -88,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-    with session_settings(docs.sparkSession, _SMALL_ROW_GROUPS):
+    with session_settings(docs.sparkSession, SMALL_BATCHES | _SMALL_ROW_GROUPS):
         pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     return Packing(pieces, lay_out(pieces, window, depth), window)
 

@@ -4,6 +4,7 @@ Most of a corpus is the same words over and over. Where a tokenizer provably tre
 text independently, a worker encodes each distinct chunk once and assembles texts from what it remembers.
 """
 
+import gc
 import json
 import os
 import re
@@ -20,6 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwright.errors import JobError
 from tillwright.llm.arrays import (
+    SLICE_BYTES,
     ArrowColumn,
     concat_lists,
     interleaved,
@@ -33,6 +35,9 @@ from tillwright.sources.files import Location
 
 MEMO_BYTES = 32 * 2**20
 
+# By default, both sides of the pipe to a worker buffer batches of up to 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
+
 # The library's own results take about a hundred bytes for each byte of text.
 _LIBRARY_SLICE_BYTES = 2**15
 _WORDS_PER_CALL = 128
@@ -82,6 +87,8 @@ class PerWorker(Generic[T]):
         # A worker holds on to a broadcast value for as long as its tasks use it.
         state = self._shared.value
         if "built" not in state:
+            # What an earlier job built here is held only by its own cycles, and is large.
+            gc.collect()
             state["built"] = self._build(state["vocabulary"])
         return state["built"]
 
@@ -108,6 +115,8 @@ class Memo:
         while len(self._strings) and self._strings.nbytes + self._ids.nbytes > self._max_bytes:
             # Frequent strings turn up early, so the older half is the one worth keeping.
             self._strings, self._ids = (column[: len(column) // 2] for column in (self._strings, self._ids))
+        # Each call leaves slightly shorter buffers behind, which the allocator would keep but could not reuse.
+        pa.default_memory_pool().release_unused()
         return ids
 
 
