@@ -36,7 +36,7 @@ from tillwright.llm.words import Words, window_hashes, window_starts
 from tillwright.operators.graphs import connected_components
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.ranking import top_k_per_group
-from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.scratch import leaves_only_its_result, materialize
 
 SLICE_SHINGLES = 2**20
 
@@ -44,9 +44,10 @@ SLICE_SHINGLES = 2**20
 _SET_LOAD = 512
 _BITS_PER_SHINGLE = 8
 
-_SETS = "doc_id bigint, n_shingles bigint, band bigint, shingles binary, rarest array<bigint>"
+_SETS = "doc_id bigint, n_shingles bigint, band bigint, typicality double, shingles binary, rarest array<bigint>"
 
 
+@leaves_only_its_result
 def jaccard_components(
     docs: DataFrame,
     width: int = 5,
@@ -72,9 +73,6 @@ def jaccard_components(
     def describe(block: pa.Table, estimates: pa.Table) -> pa.Table:
         return _describe_sets(block, estimates, width, similarity)
 
-    def compare(left: pa.Table, right: pa.Table | None) -> pa.Table:
-        return _link_tile(left, right, similarity)
-
     estimates = estimate_counts(blocks, lambda block: shingle_sets(block["text"], width)[0])
     may_link = F.col("doc_id").isNotNull() & (F.size("rarest") > 0)
     described = blocks.map_answered(estimates, describe, _SETS)
@@ -82,20 +80,15 @@ def jaccard_components(
 
     # Equal sets are compared once, under the lowest of their ids.
     linkable = sets.where(F.col("fingerprint").isNotNull())
-    shared_columns = (F.first(name).alias(name) for name in ("n_shingles", "band", "shingles", "rarest"))
+    shared_columns = (F.first(name).alias(name) for name in described.columns[1:])
     distinct = materialize(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), *shared_columns))
     copies = lookup_join(linkable.select("fingerprint", "doc_id"), distinct.select("fingerprint", "id"), "fingerprint")
 
-    placed = distinct.select("id", "n_shingles", "band", "shingles").join(_neighbourhoods(distinct), "id")
-    placed = placed.withColumn("passive", F.lit(False))
-    load = F.col("n_shingles") + _SET_LOAD
-    links = compare_in_tiles(placed, ["neighbourhood"], load, slice_shingles, compare, "doc_id bigint, id bigint")
-    components = connected_components(links.unionByName(copies.drop("fingerprint"))).toDF("doc_id", "component_id")
+    placed = materialize(distinct.drop("fingerprint", "rarest").join(_neighbourhoods(distinct), "id"))
+    components = _components(placed, copies.drop("fingerprint"), similarity, slice_shingles)
 
     labelled = lookup_join(sets.select("doc_id", "n_shingles"), components, "doc_id", "left")
-    result = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    discard(sets, distinct)
-    return result
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -148,6 +141,7 @@ def _describe_sets(block: pa.Table, estimates: pa.Table, width: int, similarity:
             "doc_id": block["doc_id"],
             "n_shingles": sizes,
             "band": size_bands(sizes, similarity),
+            "typicality": np.bincount(owners[rarest], grades[rarest], len(sizes)) / np.maximum(n_rarest, 1),
             "shingles": pack_binary(shingles[n_recurring[owners] > 0], offsets_of(sizes * (n_recurring > 0))),
             "rarest": pack_lists(shingles[rarest].view(np.int64), offsets_of(n_recurring)),
         }
@@ -162,6 +156,31 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return connected_components(spokes).toDF("id", "neighbourhood")
 
 
+def _components(sets: DataFrame, copies: DataFrame, similarity: Fraction, slice_shingles: int) -> DataFrame:
+    """The ``component_id`` of each ``doc_id`` that has a link or a copy.
+
+    All sets first meet their neighbourhood's most typical one. Those that link with it are connected and need
+    not meet each other, so the work on a crowd of near copies grows with its size and not with the square.
+    """
+
+    def compare(left: pa.Table, right: pa.Table | None) -> pa.Table:
+        return _link_tile(left, right, similarity)
+
+    def links(marked: DataFrame, slice_load: int) -> DataFrame:
+        load = F.col("n_shingles") + _SET_LOAD
+        return compare_in_tiles(marked, ["neighbourhood"], load, slice_load, compare, "doc_id bigint, id bigint")
+
+    def marking(ids: DataFrame, passive: bool) -> DataFrame:
+        return sets.join(ids.withColumn("passive", F.lit(passive)), "id", "left").fillna(not passive, ["passive"])
+
+    pivots = sets.groupBy("neighbourhood").agg(F.max_by("id", F.struct("typicality", "id")).alias("id")).select("id")
+    # Only the one typical set is copied to every tile here, so the slices can be small.
+    to_pivots = materialize(links(marking(pivots, passive=False), math.ceil(slice_shingles / 16)))
+    connected = to_pivots.select(F.explode(F.array("doc_id", "id")).alias("id")).distinct()
+    others = links(marking(connected, passive=True), slice_shingles)
+    return connected_components(to_pivots.union(others).unionByName(copies)).toDF("doc_id", "component_id")
+
+
 class SignedSets:
     """Non-empty sorted sets of hashes, each with a bitmap in which every element sets one bit."""
 
