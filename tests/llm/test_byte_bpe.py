@@ -45,7 +45,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(codec, expected_ids, t
 
 def test_very_long_words_and_runs_of_equal_pairs(codec, expected_ids):
     letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000))
-    texts = ["aaaaa", " " + "a" * 20_001, letters, "x" + "-" * 3001 + "=" * 1500, "\n" * 2500 + "漢字" * 900, "ha" * 999]
+    texts = ["aaaaa", " " + "a" * 20_001, letters, "x" + "-" * 3001 + "=" * 1500, "ha" * 999]
+    texts.append("\n" * 2500 + "漢字" * 900)
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 

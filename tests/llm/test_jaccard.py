@@ -59,7 +59,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(2, "A b"), (1, "a  b"), (1, "a  b"), (3, None), (None, "a b")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "rank"), [(1, "a  b", "extra"), (3, None, "extra"), (None, "a b", "extra")])
+    expected = [(1, "a  b", "extra"), (3, None, "extra"), (None, "a b", "extra")]
+    assert_same_rows(kept.select("doc_id", "text", "rank"), expected)
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -60,7 +60,8 @@ def test_a_rare_label_is_learned_from_few_bags(seed):
 
 def test_one_bad_passage_decides_unseen_documents_and_draws_the_attention(spark, classifier):
     generator = random.Random(1)
-    good, bad = [text_with_junk(generator, 12) for _ in range(12)], [text_with_junk(generator, 12, at) for at in range(12)]
+    good = [text_with_junk(generator, 12) for _ in range(12)]
+    bad = [text_with_junk(generator, 12, at) for at in range(12)]
     assert min(scores(spark, classifier, good)) > 0.5 > max(scores(spark, classifier, bad))
     attention = classifier.model.forward(encode_passages(pa.array(bad))).attention.reshape(12, 12)
     assert attention.argmax(axis=1).tolist() == list(range(12))

@@ -59,7 +59,8 @@ def test_token_files_hold_the_ids_of_the_library(spark, sample, texts, library_i
 
 
 def test_packed_pieces_hold_the_ids_of_the_library_with_little_padding(spark, sample, texts, library_ids):
-    ids, pieces = {n: [*library_ids(text), 2] for n, text in texts.items()}, queries.packed_pieces(spark, sample).collect()
+    ids = {n: [*library_ids(text), 2] for n, text in texts.items()}
+    pieces = queries.packed_pieces(spark, sample).collect()
     for doc_id, start, length, checksum, doc_tokens, _, _ in pieces:
         assert (checksum, doc_tokens) == (zlib.crc32(packed(ids[doc_id][start : start + length])), len(ids[doc_id]))
     n_sequences = len({piece.sequence_id for piece in pieces})
@@ -68,7 +69,8 @@ def test_packed_pieces_hold_the_ids_of_the_library_with_little_padding(spark, sa
 
 def test_byte_bpe_digests_are_those_of_tiktoken(spark, sample, texts):
     encode = tiktoken_ids(read_vocabulary(spark, queries.BYTE_RANKS))
-    expected = [(n, len(encode(text)), sha256(" ".join(map(str, encode(text)))), sha256(text)) for n, text in texts.items()]
+    ids = {n: encode(text) for n, text in texts.items()}
+    expected = [(n, len(ids[n]), sha256(" ".join(map(str, ids[n]))), sha256(text)) for n, text in texts.items()]
     assert_same_rows(queries.byte_bpe_round_trip(spark, sample), expected)
 
 

@@ -63,7 +63,8 @@ def test_files_give_back_every_document_and_any_token(spark, tmp_path, definitio
         TokenFiles.write(documents(spark, rows[::-1]), str(tmp_path), definition, end_id=1, segment_tokens=1000)
     files, ids = TokenFiles(spark, str(tmp_path)), [[*library_ids(text), 1] for _, text in rows]
     starts = itertools.accumulate(map(len, ids), initial=0)
-    assert_same_rows(files.documents(), [(row[0], at, len(own), packed(own)) for row, at, own in zip(rows, starts, ids)])
+    expected = [(row[0], at, len(own), packed(own)) for row, at, own in zip(rows, starts, ids)]
+    assert_same_rows(files.documents(), expected)
 
     stream = list(itertools.chain(*ids))
     inside = [*range(0, len(stream) - 1, 37), len(stream) - 1]

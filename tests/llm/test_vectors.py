@@ -44,7 +44,8 @@ def test_links_and_components_are_those_of_brute_force(spark, dimensions, sizes)
 
 def test_a_tie_links_and_odd_rows_link_with_nothing(spark):
     alone = [*((vector, 0) for vector in UNUSABLE * 2), ([1, 0], None), ([1, 0], None), ([1, 0], 1), ([1, 0, 0], 0)]
-    rows = [(1, [1, 0], 0), (1, [1, 0], 0), (2, [4, 3], 0), (None, [1, 0], 0), *((n, *row) for n, row in enumerate(alone, 3))]
+    rows = [(1, [1, 0], 0), (1, [1, 0], 0), (2, [4, 3], 0), (None, [1, 0], 0)]
+    rows += [(n, *row) for n, row in enumerate(alone, 3)]
     expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)]
     expected += [(n, 0, n, True) for n in range(3, 3 + len(alone))]
     assert_same_rows(near_duplicate_vectors(embeddings(spark, rows), 0.8, "label"), expected)
@@ -69,7 +70,8 @@ def test_the_triangle_inequality_prunes_and_a_higher_factor_prunes_more():
 
 
 def test_a_search_gives_all_candidates_if_there_are_few_and_ignores_odd_rows(spark):
-    rows = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [-2, 5]), (4, [1, 0, 0]), (None, [9, 9]), *enumerate(UNUSABLE, 5)]
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [-2, 5]), (4, [1, 0, 0]), (None, [9, 9])]
+    rows += enumerate(UNUSABLE, 5)
     table = embeddings(spark, [(*row, None) for row in rows])
     expected = [(1, 1, 2, -2.0), (1, 2, 3, -2.0), (2, 1, 3, 9.0), (2, 2, 1, -2.0), (3, 1, 2, 9.0), (3, 2, 1, -2.0)]
     assert_same_rows(VantageIndex.build(table).search(table, k=20, exclude_self=True), expected)

@@ -35,7 +35,9 @@ class Blocks:
         """Apply ``work`` to the ``doc_id``, ``text`` and ``block`` of each block, whose rows come in any order."""
         return self._docs.groupBy("block").applyInArrow(work, schema)
 
-    def map_answered(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def map_answered(
+        self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Apply ``work`` to each block and the answers to it, which are in the order of their shards."""
 
         def in_order(block: pa.Table, received: pa.Table) -> pa.Table:

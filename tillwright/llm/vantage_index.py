@@ -19,6 +19,9 @@ from tillwright.sources.scratch import materialize
 SHARD_VALUES = 2**20
 QUERY_BLOCK_VALUES = 2**18
 
+# Shorter vectors count as this many numbers, which bounds the rows of a shard too.
+_LEAST_LOAD = 32
+
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -95,8 +98,9 @@ class VantageIndex:
 
 def _dealt(vectors: DataFrame, part: str, n_values: int) -> DataFrame:
     """Number parts of about ``n_values`` numbers from 0, apart for each length of vector."""
+    load = F.greatest("dimensions", F.lit(_LEAST_LOAD))
     # One row per length; d different lengths take d²/2 numbers, so there are few.
-    n_parts = vectors.groupBy("dimensions").agg(F.ceil(F.sum(F.greatest("dimensions", F.lit(32))) / n_values).alias("n"))
+    n_parts = vectors.groupBy("dimensions").agg(F.ceil(F.sum(load) / n_values).alias("n"))
     return vectors.join(F.broadcast(n_parts), "dimensions").withColumn(part, F.pmod(F.xxhash64("id"), "n")).drop("n")
 
 
