@@ -132,13 +132,14 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
     assert_same_rows(labels, [(node, min(group)) for group in groups for node in group])
 
 
-def test_page_rank_keeps_its_bound_where_the_walk_mixes_slowly(spark):
+@pytest.mark.parametrize("bucket_edges", [2, 1000])
+def test_page_rank_keeps_its_bound_where_the_walk_mixes_slowly(spark, bucket_edges):
     edges = [(n, n + 1, 1) for n in range(20)] + [(21, 22, 5), (22, 21, 1), (23, 21, 2), (23, 23, 1), (23, 0, 1)]
     follow = np.zeros((24, 24))
     for source, target, weight in edges:
         follow[source, target] = weight / sum(edge[2] for edge in edges if edge[0] == source)
     scores = np.linalg.solve(np.eye(24) - 0.85 * follow.T, np.ones(24))
-    found = dict(page_rank(small_table(spark, edges, "a long, b long, weight long")).collect())
+    found = dict(page_rank(small_table(spark, edges, "a long, b long, weight long"), bucket_edges=bucket_edges).collect())
     assert found == pytest.approx(dict(enumerate(scores / scores.sum())), rel=0.001)
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.kernels import link_to_lowest
-from tillwright.sources.scratch import Passes, materialize
+from tillwright.sources.buckets import BucketedFolder
+from tillwright.sources.files import Location
+from tillwright.sources.scratch import Passes, new_folder
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
@@ -53,34 +55,53 @@ def _merge_within_tasks(links: DataFrame, chunk_edges: int) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, relative_error: float = 0.001, steps_per_pass: int = 6
+    edges: DataFrame,
+    damping: float = 0.85,
+    relative_error: float = 0.001,
+    steps_per_pass: int = 6,
+    bucket_edges: int = 1_000_000,
 ) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a random walk with uniform jumps.
 
     ``edges`` has a source, a target and a positive weight, and is read several times. A walker
     always jumps from a node without outgoing edges. Scores add up to 1, and the iteration ends
     only when every one of them is proven to lie within ``relative_error`` of its true value.
+
+    The edges are stored once, in buckets by source, so a step shuffles only scores. A source with more
+    edges than ``bucket_edges`` is split into parts, each of which gets a copy of its score.
     """
     edges = edges.toDF("source", "target", "weight")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(edges, outgoing, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    kind = edges.schema["source"].dataType.simpleString()
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    n_parts = F.ceil(F.count("*") / bucket_edges).alias("n_parts")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"), n_parts)
+    share, part = damping * F.col("weight") / F.col("total"), F.pmod(F.xxhash64("target"), "n_parts")
+    shares = lookup_join(edges, outgoing, "source").select("source", part, "target", share, F.lit(None))
+    # A weightless loop keeps each node in the result, and hands it its previous score and its number of parts.
+    loops = nodes.join(outgoing, "source", "left").select("source", F.lit(0), "source", F.lit(0.0), "n_parts")
+    columns = {"source": kind, "part": "bigint", "target": kind, "share": "double", "n_parts": "bigint"}
+    stored = BucketedFolder(
+        Location(edges.sparkSession, new_folder(edges.sparkSession, "edges")),
+        ", ".join(map(" ".join, columns.items())),
+        ["source", "part"],
+        min(edges.count() // bucket_edges + 1, BucketedFolder.most_buckets(edges.sparkSession)),
     )
-    # A weightless loop keeps each node in the result and hands it its own previous score.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    stored.write(shares.union(loops.fillna(1, ["n_parts"])).toDF(*columns))
+    links = stored.read()
 
     score, change = F.col("score"), F.col("score") - F.col("previous")
-    scores = links.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    scores = links.where(F.col("share") == 0).select("source", "n_parts", F.lit(1.0).alias("score"))
     jump, passes = 1 - damping, Passes()
     while True:
         for _ in range(steps_per_pass):
             scores = (
-                lookup_join(links, scores.select("source", "score"), "source")
+                links.join(scores.select("source", "score", each_part), ["source", "part"])
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     (jump + F.sum(score * F.col("share"))).alias("score"),
                     F.max(F.when(F.col("share") == 0, score)).alias("previous"),
+                    F.max("n_parts").alias("n_parts"),
                 )
                 .withColumnRenamed("node", "source")
             )
@@ -89,6 +110,7 @@ def page_rank(
         # Any positive jump has a fixed point proportional to the true scores. The previous scores are the
         # exact fixed point for a jump of `jump - change` per node, so its spread bounds every node's error.
         if total is None or most - least <= relative_error * (jump - most):
+            stored.location.remove()
             return scores.select(F.col("source").alias("node"), (score / F.lit(total)).alias("score"))
         # Choosing the jump that keeps the total steady removes the slowest part of the error.
         jump -= mean
