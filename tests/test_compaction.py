@@ -42,6 +42,7 @@ def test_a_lookup_reads_few_files_and_a_stop_and_a_rerun_change_no_row(spark, st
 
 def test_files_that_lost_a_copy_are_not_published(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "explode_range", lambda rows, *_: rows)
+    data_dir = write_tables(tmp_path / "input", activity_log=[event(1, at(0))] * 2)
     with pytest.raises(CheckFailed):
-        compact_activity_files(spark, write_tables(tmp_path / "input", activity_log=[event(1, at(0))] * 2), str(store.root))
+        compact_activity_files(spark, data_dir, str(store.root))
     assert store.read(COMPACTED).isEmpty()

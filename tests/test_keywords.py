@@ -23,7 +23,8 @@ def words(text):
 
 def brute_force(titles, searches, k):
     bags = {number: Counter(words(title)) for number, title in titles if words(title)}
-    spread, mean = Counter(word for bag in bags.values() for word in bag), sum(map(Counter.total, bags.values())) / len(bags)
+    spread = Counter(word for bag in bags.values() for word in bag)
+    mean = sum(map(Counter.total, bags.values())) / len(bags)
 
     def weight(word, bag):
         rarity = math.log(1 + (len(bags) - spread[word] + 0.5) / (spread[word] + 0.5))
@@ -31,14 +32,17 @@ def brute_force(titles, searches, k):
 
     for search in searches:
         asked = set(words(search))
-        scores = [(-round(sum(weight(word, bag) for word in asked), 6), n) for n, bag in bags.items() if asked & bag.keys()]
+        matching = [n for n, bag in bags.items() if asked & bag.keys()]
+        scores = [(-round(sum(weight(word, bags[n]) for word in asked), 6), n) for n in matching]
         yield from ((search, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1))
 
 
 @pytest.mark.parametrize("rare_word", [0, 60, 1000])
 def test_rankings_are_exact_whichever_words_count_as_common(spark, rare_word):
-    generator, vocabulary = random.Random(0), ["Mug"] * 20 + ["red"] * 10 + ["CAFÉ", "café", "x²", "漢字", *"abcdefg"]
-    titles = [*enumerate("-".join(generator.choices(vocabulary, k=generator.randrange(5))) for _ in range(300)), (300, None)]
+    generator = random.Random(0)
+    vocabulary = ["Mug"] * 20 + ["red"] * 10 + ["CAFÉ", "café", "x²", "漢字", *"abcdefg"]
+    titles = [*enumerate("-".join(generator.choices(vocabulary, k=generator.randrange(5))) for _ in range(300))]
+    titles.append((300, None))
     searches = {"", "nothing", *(" ".join(generator.choices(vocabulary, k=n % 4)).upper() for n in range(60))}
     index = materialize(index_words(small_table(spark, titles, "id bigint, text string")))
     found = best_texts(small_table(spark, [(search,) for search in searches], "search string"), index, 3, rare_word)
@@ -55,8 +59,9 @@ def test_the_sample_searches_are_answered_exactly(spark, data_dirs):
 
 
 def test_a_stored_index_serves_later_searches_and_those_without_a_match_are_set_aside(spark, store, tmp_path):
-    payloads = ['{"q":"tea","q":"\\u004dug"}', '{"q":"Mug"}', '{"q":"tea"}', '{"q":1}', '{"Q":"mug"}', '{"q":"mug"', None]
-    later = write_tables(tmp_path / "later", activity_log=[event(1, at(0), event_type="search", props=p) for p in payloads])
+    payloads = ['{"q":"tea","q":"\\u004dug"}', '{"q":"Mug"}', '{"q":"tea"}', '{"q":1}', '{"Q":"mug"}', '{"q":"mug"']
+    log = [event(n, at(0), event_type="search", props=props) for n, props in enumerate([*payloads, None])]
+    later = write_tables(tmp_path / "later", activity_log=log)
     with pytest.raises(JobError, match="no word index"):
         search_products_by_keyword(spark, later, str(store.root), reuse_index=True)
     first = write_tables(tmp_path / "first", activity_log=[], products=[{"product_id": 5, "title": "mug"}])

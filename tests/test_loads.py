@@ -96,8 +96,10 @@ def test_forty_changes_write_forty_rows(spark, run, store):
 
 def test_revisions_are_merged_and_then_folded_into_the_table(spark, store, tmp_path):
     table, n_folders = with_fields(current.ACCOUNTS, max_folders=2), []
-    changes = [change(n, n, "I", 0) for n in range(12)] + [change(20 + n, n // 3, "U", 1 + n, f"t{n}") for n in range(4)]
-    states = current.changed_states(read_table(spark, write_tables(tmp_path, account_changes=changes), "account_changes"))
+    changes = [change(n, n, "I", 0) for n in range(12)]
+    changes += [change(20 + n, n // 3, "U", 1 + n, f"t{n}") for n in range(4)]
+    data_dir = write_tables(tmp_path, account_changes=changes)
+    states = current.changed_states(read_table(spark, data_dir, "account_changes"))
     for load in ("< 20", "= 20", "= 22", "= 21", "= 23"):
         with store.transaction() as tx:
             table.upsert(tx, states.where(f"change_id {load}"), current.deciding_states)

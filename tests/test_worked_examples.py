@@ -18,7 +18,8 @@ def day(number):
 
 
 def price(price_id, product_id, valid_from, amount):
-    return {"price_id": price_id, "product_id": product_id, "valid_from": valid_from, "price": amount and Decimal(amount)}
+    amount = amount and Decimal(amount)
+    return {"price_id": price_id, "product_id": product_id, "valid_from": valid_from, "price": amount}
 
 
 def purchase(event_id, time, amount=None, **columns):
@@ -39,7 +40,8 @@ def run(spark, tmp_path):
 
 def test_stock_cover_shows_stock_outs_and_counts_only_the_days_that_the_log_covers(run):
     pallets = [(1, 10), (1, 2), (3, 5), (4, -1)]
-    sales = [purchase(1, at(0), product_id=1), purchase(2, at(days=3), product_id=1), purchase(3, at(0), -5, product_id=1)]
+    sales = [purchase(1, at(0), product_id=1), purchase(2, at(days=3), product_id=1)]
+    sales += [purchase(3, at(0), -5, product_id=1)]
     sales += [purchase(4, at(0), product_id=2), purchase(5, at(0), product_id=4), purchase(6, at(days=4), product_id=3)]
     cover = run(
         "stock_cover_days",
@@ -54,7 +56,8 @@ def test_stock_cover_shows_stock_outs_and_counts_only_the_days_that_the_log_cove
 
 def test_funnel_steps_come_in_order_and_within_a_week(run):
     steps = [(1, "view", 0), (1, "click", 1), (1, "cart", 3), (1, "purchase", 7 * 1440)]
-    steps += [(2, "click", 0), (2, "view", 0), (3, "view", 0), (3, "click", 3), (3, "cart", 7 * 1440 + 1), (4, "cart", 0)]
+    steps += [(2, "click", 0), (2, "view", 0), (4, "cart", 0)]
+    steps += [(3, "view", 0), (3, "click", 3), (3, "cart", 7 * 1440 + 1)]
     log = [event(n, at(minute), user_id=user, event_type=kind) for n, (user, kind, minute) in enumerate(steps)]
     funnel = run("purchase_funnel", activity_log=log).select("step", "n_users", "avg_seconds")
     assert_same_rows(funnel, [(1, 3, 0.0), (2, 2, 120.0), (3, 1, 180.0), (4, 1, 604_800.0)])
@@ -101,7 +104,7 @@ def test_the_promotion_calendar_shows_the_best_discount_at_each_time(run):
 def test_a_status_dates_from_the_first_export_that_shows_it(run):
     states = [(1, 0, "open"), (1, 1, "open"), (1, 4, "paid"), (2, 0, "open"), (2, 2, "PAID"), (2, 3, "lost")]
     lines = [
-        {"line_id": n, "file_name": "a.csv", "exported_at": at(hours=hour), "raw_line": f"{order},,2024-01-01,{status},1,"}
+        {"line_id": n, "exported_at": at(hours=hour), "raw_line": f"{order},,2024-01-01,{status},1,"}
         for n, (order, hour, status) in enumerate(states)
     ]
     assert_same_rows(run("order_status_transitions", order_exports=lines), [("open", "paid", 2, 3.0)])
@@ -121,9 +124,10 @@ def test_lag_is_measured_against_what_arrived_strictly_before(run):
 
 def test_monthly_growth_goes_by_the_calendar(run):
     placed = [(datetime(1996, 2, 9), 10.0), (datetime(1996, 12, 1), 4.0), (datetime(1997, 2, 28), 25.0)]
+    orders = [{"o_orderkey": on.day, "o_custkey": 1, "o_orderdate": on, "o_totalprice": total} for on, total in placed]
     months = run(
         "monthly_revenue_growth",
-        orders=[{"o_orderkey": int(total), "o_custkey": 1, "o_orderdate": on, "o_totalprice": total} for on, total in placed],
+        orders=orders,
         customer=[{"c_custkey": 1, "c_nationkey": 1}],
         nation=[{"n_nationkey": 1, "n_name": "N"}],
     )
@@ -135,7 +139,8 @@ def test_monthly_growth_goes_by_the_calendar(run):
 def test_buyers_with_equal_values_get_equal_grades_and_refunds_are_no_sales(run, store):
     bought = [(1, 0, 10), (1, 5, None), (1, 9, -4), (2, 5, 6), (3, 7, 1), (4, 0, -3)]
     log = [purchase(n, at(minute), amount, user_id=user) for n, (user, minute, amount) in enumerate(bought)]
-    expected = [(1, at(5), 2, 6.0, 1, 4, 2, "142"), (2, at(5), 1, 6.0, 1, 1, 2, "112"), (3, at(7), 1, 1.0, 4, 1, 1, "411")]
+    expected = [(1, at(5), 2, 6.0, 1, 4, 2, "142"), (2, at(5), 1, 6.0, 1, 1, 2, "112")]
+    expected += [(3, at(7), 1, 1.0, 4, 1, 1, "411")]
     for _ in range(2):
         assert_same_rows(run("score_buyer_segments", {"output_dir": str(store.root)}, activity_log=2 * log), expected)
     assert_same_rows(store.read(SEGMENTS), [("142", 1, 6.0), ("112", 1, 6.0), ("411", 1, 1.0)])

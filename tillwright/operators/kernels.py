@@ -102,7 +102,7 @@ def best_matches(
 
 
 def best_in_subcells(asking: pa.Table, n_subcells: np.ndarray, shard: pa.Table, k: int) -> pa.Table:
-    """Like :func:`best_matches`, in each query's ``n_subcells`` nearest subcells and as many more as hold ``k`` items."""
+    """Like :func:`best_matches`, in each query's ``n_subcells`` nearest subcells, or enough to hold ``k`` items."""
     shard = shard.sort_by("id")
     queries, items, homes = unit_rows(asking["vector"]), unit_rows(shard["vector"]), shard["subcell"].to_numpy()
     subcells, sizes, sums = group_sums(items, homes)

@@ -22,7 +22,7 @@ def words_of(text: Column | str) -> Column:
 
 
 def index_words(texts: DataFrame) -> DataFrame:
-    """For rows with a unique ``id`` and a ``text``: each ``word`` of each ``id``, its ``weight`` and its ``n_texts``."""
+    """Each ``word`` of each unique ``id``'s ``text``, with its ``weight`` there and the ``n_texts`` that hold it."""
     worded = texts.select("id", words_of("text").alias("words")).withColumn("length", F.size("words"))
     n_all, mean_length = worded.where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first()
     postings = worded.select("id", "length", F.explode("words").alias("word")).groupBy("word", "id", "length").count()
@@ -40,7 +40,8 @@ def best_texts(searches: DataFrame, index: DataFrame, k: int, rare_word: int = 2
     A score is the sum of the weights of the search's distinct words, rounded to six decimals; ties go to the
     lower id. A word counts as common in more than ``rare_word`` texts, which changes only the cost.
     """
-    asked = searches.select("search", F.explode(F.array_distinct(words_of("search"))).alias("word"))
+    each_word = F.explode(F.array_distinct(words_of("search")))
+    asked = searches.select("search", each_word.alias("word"))
     postings = lookup_join(index, asked.select("word").distinct(), "word", "left_semi")
     common = postings.where(F.col("n_texts") > rare_word)
     # Two independent 64-bit hashes identify a set of weighted words without collecting it.
@@ -50,7 +51,7 @@ def best_texts(searches: DataFrame, index: DataFrame, k: int, rare_word: int = 2
     offers = postings.where(F.col("n_texts") <= rare_word).unionByName(leaders)
 
     candidates = lookup_join(offers, asked, "word").select("search", "id").distinct()
-    matches = candidates.withColumn("word", F.explode(F.array_distinct(words_of("search")))).join(postings, ["word", "id"])
+    matches = candidates.withColumn("word", each_word).join(postings, ["word", "id"])
     # Decimals add up alike in any order, so equal weights give equal scores.
     score = F.round(F.sum(F.col("weight").cast("decimal(18,14)")), 6).cast("double")
     scores = matches.groupBy("search", "id").agg(score.alias("score"))

@@ -32,7 +32,11 @@ def score_buyer_segments(spark: SparkSession, data_dir: str, output_dir: str | N
     users = purchases(activity, "user_id", "ts").groupBy("user_id").agg(*totals)
     buyers = materialize(users.where(F.col("n_sales") > 0).fillna(0, ["cents"]))
 
-    measures = {"recency_score": micros("last_sale"), "frequency_score": F.col("n_sales"), "spend_score": F.col("cents")}
+    measures = {
+        "recency_score": micros("last_sale"),
+        "frequency_score": F.col("n_sales"),
+        "spend_score": F.col("cents"),
+    }
     graded = with_grades(buyers, measures, n_grades=5).withColumn("segment", F.concat_ws("", *measures))
     segments = graded.groupBy("segment").agg(F.count("*").alias("n_buyers"), sum_of_cents("cents").alias("spend"))
     store = TableStore(spark, output_dir)

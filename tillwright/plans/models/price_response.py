@@ -37,9 +37,8 @@ def fit_price_response(
     least-squares ``slope`` and each product its own intercept. ``elasticity`` is the slope per mean unit.
     Both are null if no product's price varies.
     """
-    changes, activity, quantities, products = (
-        read_table(spark, data_dir, name) for name in ("price_changes", "activity_log", "purchase_quantities", "products")
-    )
+    names = "price_changes", "activity_log", "purchase_quantities", "products"
+    changes, activity, quantities, products = (read_table(spark, data_dir, name) for name in names)
     stretches = _price_stretches(changes, units_sold(activity, quantities), first_day, last_day)
     sums = materialize(_product_sums(stretches).join(products.select("product_id", "category_id"), "product_id"))
     categories = sums.groupBy("category_id").agg(
@@ -62,7 +61,7 @@ def fit_price_response(
 
 
 def expected_units(store: TableStore, offers: DataFrame) -> DataFrame:
-    """Add the daily ``expected_units`` of each ``product_id`` at a ``price``, by the stored models; null without one."""
+    """Add the daily ``expected_units`` of each ``product_id`` at a ``price``; null if it has no stored model."""
     modelled = lookup_join(offers, store.read(PRODUCT_MODELS), "product_id", "left")
     expected = F.col("intercept") + F.zeroifnull("slope") * F.log("price")
     return modelled.select(*offers.columns, expected.alias("expected_units"))

@@ -179,8 +179,9 @@ class Followed(Feed):
         taken = reader.parquet(self._inbox.path, self._outbox.path).where(arrival >= from_micros(F.lit(oldest)))
         overtaken = behind.distinct().join(taken, id_column, "left_anti")
         if n_overtaken := overtaken.count():
-            overtaken.write.mode("append").parquet(f"{self.folder}/overtaken_rows")
-            log.warning("%d rows came after newer ones and may not count; see %s/overtaken_rows", n_overtaken, self.folder)
+            side_output = f"{self.folder}/overtaken_rows"
+            overtaken.write.mode("append").parquet(side_output)
+            log.warning("%d rows came after newer ones and may not count; see %s", n_overtaken, side_output)
 
 
 def open_feed(
