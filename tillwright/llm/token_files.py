@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tillwright.llm import addressable
 from tillwright.llm.arrays import bounded_slices, offsets_of, pack_binary, pack_lists, sliced_batches, unpack_lists
-from tillwright.llm.tokenizing import PerWorker, TextEncoder
+from tillwright.llm.tokenizing import SMALL_BATCHES, PerWorker, TextEncoder
+from tillwright.session import session_settings
 
 SEGMENT_TOKENS = 2**16
 
@@ -68,7 +69,8 @@ class TokenFiles:
 
         rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tiebreak"))
         ordered = rows.repartitionByRange("doc_id", "tiebreak").sortWithinPartitions("doc_id", "tiebreak")
-        ordered.mapInArrow(encode, _SEGMENTS).write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
+        with session_settings(spark, SMALL_BATCHES):
+            ordered.mapInArrow(encode, _SEGMENTS).write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
 
         written = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
         sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -77,7 +79,7 @@ class TokenFiles:
         return cls(spark, path)
 
     def documents(self) -> DataFrame:
-        """Per document ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian 32-bit integers."""
+        """Per document ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian uint32."""
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, doc_ids, lengths, code in (row for batch in batches for row in zip(*batch.columns)):
@@ -108,7 +110,8 @@ class TokenFiles:
                 ids = addressable.AddressableCode(code.as_buffer()).take(asked.values.to_numpy() - first.as_py())
                 yield pa.record_batch({"position": asked.values, "token_id": ids.astype(np.int64)})
 
-        return wanted.join(self._segments.select("start", "code"), "start").mapInArrow(read, "position long, token_id long")
+        coded = wanted.join(self._segments.select("start", "code"), "start")
+        return coded.mapInArrow(read, "position bigint, token_id bigint")
 
 
 def _segments(
