@@ -37,15 +37,15 @@ def brute_force(titles, searches, k):
         yield from ((search, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1))
 
 
-@pytest.mark.parametrize("rare_word", [0, 60, 1000])
-def test_rankings_are_exact_whichever_words_count_as_common(spark, rare_word):
+@pytest.mark.parametrize("n_common", [0, 2, 100])
+def test_rankings_are_exact_whichever_words_count_as_common(spark, n_common):
     generator = random.Random(0)
     vocabulary = ["Mug"] * 20 + ["red"] * 10 + ["CAFÉ", "café", "x²", "漢字", *"abcdefg"]
     titles = [*enumerate("-".join(generator.choices(vocabulary, k=generator.randrange(5))) for _ in range(300))]
     titles.append((300, None))
     searches = {"", "nothing", *(" ".join(generator.choices(vocabulary, k=n % 4)).upper() for n in range(60))}
     index = materialize(index_words(small_table(spark, titles, "id bigint, text string")))
-    found = best_texts(small_table(spark, [(search,) for search in searches], "search string"), index, 3, rare_word)
+    found = best_texts(small_table(spark, [(search,) for search in searches], "search string"), index, 3, n_common)
     assert_same_rows(found, brute_force(titles, searches, 3))
 
 

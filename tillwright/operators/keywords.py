@@ -34,21 +34,23 @@ def index_words(texts: DataFrame) -> DataFrame:
     return lookup_join(postings, spread, "word").select("word", "id", weight.alias("weight"), n_texts)
 
 
-def best_texts(searches: DataFrame, index: DataFrame, k: int, rare_word: int = 256) -> DataFrame:
+def best_texts(searches: DataFrame, index: DataFrame, k: int, n_common: int = 12) -> DataFrame:
     """For each distinct ``search``, the ``k`` texts of highest ``score``, with their ``rank`` and ``id``.
 
     A score is the sum of the weights of the search's distinct words, rounded to six decimals; ties go to the
-    lower id. A word counts as common in more than ``rare_word`` texts, which changes only the cost.
+    lower id. The ``n_common`` words that would make most pairs count as common, which changes only the cost.
     """
     each_word = F.explode(F.array_distinct(words_of("search")))
     asked = searches.select("search", each_word.alias("word"))
-    postings = lookup_join(index, asked.select("word").distinct(), "word", "left_semi")
-    common = postings.where(F.col("n_texts") > rare_word)
+    postings = lookup_join(index, asked.groupBy("word").count(), "word")
+    costs = postings.select("word", (F.col("n_texts") * F.col("count")).alias("n_pairs")).distinct()
+    is_common = F.col("word").isin([row.word for row in costs.orderBy(F.desc("n_pairs"), "word").take(n_common)])
+    common = postings.where(is_common)
     # Two independent 64-bit hashes identify a set of weighted words without collecting it.
     profile = {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "word", "weight")) for seed in (1, 2)}
     profiles = common.groupBy("id").agg(*(value.alias(name) for name, value in profile.items()))
     leaders = common.join(top_k_per_group(profiles, list(profile), ["id"], k), "id", "left_semi")
-    offers = postings.where(F.col("n_texts") <= rare_word).unionByName(leaders)
+    offers = postings.where(~is_common).unionByName(leaders)
 
     candidates = lookup_join(offers, asked, "word").select("search", "id").distinct()
     matches = candidates.withColumn("word", each_word).join(postings, ["word", "id"])

@@ -3,8 +3,8 @@
 ``Window.partitionBy(key)`` hands a whole key to one task. The operators here cut time into slices
 and run the window per key and slice. Only a few summary rows per slice are ever grouped by the key
 alone, so that group grows with the calendar and not with the traffic. Results do not depend on
-the slice width, which is ``spark.tillwright.sliceSeconds`` (an hour) unless the caller gives one.
-Rows are counted first, and a slice in which some key has a burst is cut finer.
+the slice width. By default it is an hour; rows are counted first, and an hour in which some key has
+a burst is cut finer. A width from the caller or from ``spark.tillwright.sliceSeconds`` saves that count.
 """
 
 import operator
@@ -13,13 +13,13 @@ from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import micros, span_micros
+from tillwright.functions.times import HOUR, micros, span_micros
+from tillwright.sources.tables import small_table
 
 SLICE_SETTING = "spark.tillwright.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 3600
 BURST_ROWS = 20_000
 
 # How two partial results of each supported aggregate are merged; either may be null.
@@ -46,34 +46,34 @@ class Trailing(NamedTuple):
     value: Column
 
 
-def _configured_width(df: DataFrame) -> timedelta:
-    return timedelta(seconds=int(df.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
-
-
 def _with_slice(
     df: DataFrame, keys: Sequence[str], position: Column, width: timedelta | None, period: timedelta | None = None
 ) -> DataFrame:
-    """Add ``_position`` and the position at which its ``_slice`` starts. The cuts repeat with every ``period``.
+    """Add ``_position`` and the position at which its ``_slice`` starts. The cuts repeat with every ``period``."""
+    width = width or timedelta(seconds=int(df.sparkSession.conf.get(SLICE_SETTING, "0")))
+    at, within = F.col("_position"), F.col("_within")
+    phase = F.pmod(at, F.lit(span_micros(period))) if period else at
+    placed = df.withColumn("_position", position).withColumn("_within", F.pmod(phase, span_micros(width or HOUR)))
+    placed, start = placed.withColumn("_hour", phase - within), at - within
+    if not width and (bursts := _bursts(placed, keys)):
+        plan = small_table(df.sparkSession, bursts, "_hour bigint, _from bigint, _to bigint, _step bigint")
+        placed, in_burst = placed.join(F.broadcast(plan), "_hour", "left"), F.least(within, "_to") - F.col("_from")
+        start += F.when(in_burst >= 0, F.col("_from") + in_burst - in_burst % F.col("_step")).otherwise(0)
+    return placed.select(*df.columns, at, start.alias("_slice"))
 
-    A slice in which one key has a burst of n rows is cut into about ∛n parts over the time of the burst,
-    which keeps both the parts and their number small.
+
+def _bursts(placed: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Each hour in which some key has a burst, where in it bursts begin and end, and how finely to cut them.
+
+    A burst of n rows gets about ∛n parts, which keeps both the parts and their number small. There is one
+    row per hour at most, so the calendar bounds the list.
     """
-    step, at = span_micros(width or _configured_width(df)), F.col("_position")
-    phase = F.pmod(at, F.lit(span_micros(period))) if period else at
-    within = F.pmod(phase, F.lit(step))
-    placed = df.withColumn("_position", position).withColumn("_coarse", phase - within)
-    n_rows = F.count("*")
-    finer = F.when(n_rows > BURST_ROWS, F.ceil((F.max(within) - F.min(within) + 1) / F.cbrt(n_rows)))
-    bursts = placed.groupBy(*keys, "_coarse", at - within).agg(
-        finer.alias("_step"), F.min(within).alias("_from"), F.max(within).alias("_to")
+    first, last, n_rows = F.col("_first"), F.col("_last"), F.col("_n_rows")
+    hours = placed.groupBy(*keys, "_hour", F.col("_position") - F.col("_within")).agg(
+        F.min("_within").alias("_first"), F.max("_within").alias("_last"), F.count("*").alias("_n_rows")
     )
-    # One row per slice at most, so the calendar bounds this table.
-    plan = bursts.dropna(subset="_step").groupBy("_coarse")
-    plan = plan.agg(F.min("_step").alias("_step"), F.min("_from").alias("_from"), F.max("_to").alias("_to"))
-    in_burst = F.least(within, "_to") - F.col("_from")
-    finer_start = F.when(in_burst >= 0, F.col("_from") + in_burst - in_burst % F.col("_step")).otherwise(0)
-    planned = placed.join(F.broadcast(plan), "_coarse", "left")
-    return planned.select(*df.columns, at, (at - within + finer_start).alias("_slice"))
+    crowded = hours.where(n_rows > BURST_ROWS).groupBy("_hour")
+    return crowded.agg(F.min(first), F.max(last), F.min(F.ceil((last - first + 1) / F.cbrt(n_rows)))).collect()
 
 
 def with_running(
