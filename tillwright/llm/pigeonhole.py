@@ -25,7 +25,7 @@ from tillwright.llm.tiles import compare_in_tiles
 from tillwright.operators.graphs import connected_components
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.kernels import link_to_lowest, row_blocks
-from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.scratch import leaves_only_its_result, materialize
 
 CELL_ROWS = 8192
 
@@ -35,6 +35,7 @@ _SCALE = 1024
 _ROUTED_TOGETHER = 16_384
 
 
+@leaves_only_its_result
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -75,8 +76,7 @@ def near_duplicate_vectors(
             F.coalesce("component_id", "id").alias("component_id"),
         )
     )
-    members = materialize(lookup_join(vectors.select(F.col("id").alias("vec_id"), *same), classes, same).drop(*same))
-    discard(vectors, distinct, found)
+    members = lookup_join(vectors.select(F.col("id").alias("vec_id"), *same), classes, same)
     component = F.coalesce("component_id", "vec_id")
     return lookup_join(embeddings.select(F.col("vec_id").cast("long")), members, "vec_id", "left").select(
         "vec_id",

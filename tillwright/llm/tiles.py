@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwright.operators.joins import lookup_join
+from tillwright.sources.scratch import materialize
 
 
 def compare_in_tiles(
@@ -45,8 +46,11 @@ def compare_in_tiles(
     def near_slices(first: Column, end: Column) -> Column:
         return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<bigint>"))
 
-    sizes = F.count_if(~passive).alias("_n_active"), n_slices(~passive).alias("_active"), n_slices(passive).alias("_idle")
-    plan = rows.groupBy(*keys, "band").agg(*sizes).withColumns({kind: numbering(kind) for kind in ("_active", "_idle")})
+    sizes = rows.groupBy(*keys, "band").agg(
+        F.count_if(~passive).alias("_n_active"), n_slices(~passive).alias("_active"), n_slices(passive).alias("_idle")
+    )
+    # Stored, the plan has a known size, so Spark broadcasts a small one instead of shuffling the wide rows to it.
+    plan = materialize(sizes.withColumns({kind: numbering(kind) for kind in ("_active", "_idle")}))
     # Active slices are numbered from 0 upwards, and passive ones from -1 downwards.
     active, idle = F.col("_active"), F.col("_idle")
     near_active, near_idle = near_slices(active.first_near, active.end), near_slices(-idle.end, -idle.first_near)
