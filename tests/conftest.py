@@ -14,6 +14,8 @@ from tillwright.sources.store import TableStore
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Generated code runs on few rows here, so optimizing it further costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -115,6 +115,14 @@ def test_searches_find_nine_in_ten_among_products_that_come_in_variants(spark, d
     assert share_of_hits(nearest_products_approx(spark, data_dir), data_dir, "search_vectors", 10) >= 0.9
 
 
+def test_many_easy_searches_do_not_end_the_search_for_the_hard_ones(spark, tmp_path):
+    random = np.random.default_rng(6)
+    families, shapeless = random.normal(size=(30, 64)), random.normal(size=(6075, 64))
+    products = [*random.normal(families.repeat(12, axis=0), 0.01), *shapeless[75:]]
+    data_dir = write_vectors(tmp_path, products, [*families.repeat(10, axis=0), *shapeless[:75]])
+    assert share_of_hits(nearest_products_approx(spark, data_dir), data_dir, "search_vectors", 10) >= 0.9
+
+
 def test_probing_all_shards_of_all_cells_is_exact(spark, data_dirs, store):
     searches = read_vectors(spark, data_dirs["awkward"], "search_vectors", "query_id")
     products = read_vectors(spark, data_dirs["awkward"], "products", "product_id")

@@ -8,6 +8,7 @@ of the cells it probes, and chooses its subcells there. Results are those of :mo
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tillwright.operators.kernels import best_in_subcells, nearest_centres, unit
 from tillwright.operators.kmeans import fit_kmeans
 from tillwright.operators.neighbors import MATCHES, TILE_ROWS, in_tiles, ranked
 from tillwright.operators.ranking import top_k_per_group
-from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.scratch import discard, leaves_only_its_result, materialize
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import small_table
 
@@ -42,6 +43,7 @@ class VectorIndex:
         self.vectors = tables.read(self.VECTORS)
         cells = self.cells.toArrow().sort_by("cell")
         self._centres, self._sizes = np.array(cells["centre"].to_pylist()), cells["n_vectors"].to_numpy()
+        self._n_shards = cells["n_columns"].to_pylist()
 
     @classmethod
     def build(cls, store: TableStore, items: DataFrame, max_k: int, shard_rows: int = TILE_ROWS) -> VectorIndex:
@@ -63,23 +65,33 @@ class VectorIndex:
         discard(items)
         return cls(store)
 
+    @leaves_only_its_result
     def search(self, queries: DataFrame, k: int, agreement: float, exclude_self: bool = False) -> DataFrame:
         """``k`` near items for each query, or all if there are fewer; ``exclude_self`` skips the query's own id.
 
-        How far to look depends on the queries as much as on the items. So all queries are answered at
-        doubling depths, until one depth already had the share ``agreement`` of what the next finds, or
-        nothing is left to probe. The deeper answer is returned.
+        How far to look depends on the queries as much as on the items, so they are answered at doubling
+        depths. A query is settled once one depth already had the share ``agreement`` of what the next finds,
+        both for itself and over all open queries. The search ends when too few are open to matter, or when
+        nothing is left to probe.
         """
-        depth = 2
-        found = materialize(self.probe(queries, k, depth, exclude_self))
-        while depth < len(self._sizes) or depth**2 < len(self._sizes) * math.isqrt(self._sizes.max(initial=0)):
+        depth, n_queries = 2, queries.count()
+        found, settled, n_open = materialize(self.probe(queries, k, depth, exclude_self)), [], n_queries
+        while n_open > n_queries * (1 - agreement) / 2 and not self._probes_everything(depth):
             depth *= 2
             earlier, found = found, materialize(self.probe(queries, k, depth, exclude_self))
-            has_settled = _share_as_good(earlier, found, k) >= agreement
-            discard(earlier)
-            if has_settled:
-                break
-        return found
+            shares, is_open = _shares_as_good(earlier, found), F.col("share") < agreement
+            total, n_changed = shares.agg(F.sum("share"), F.count_if(is_open)).first()
+            # Three more queries are counted as missed, as a few that happen not to change prove little.
+            if (total or 0) >= agreement * (n_open + 3):
+                changed, n_open = materialize(shares.where(is_open).select("query_id")), n_changed
+                settled.append(found.join(changed, "query_id", "left_anti"))
+                found = found.join(changed, "query_id", "left_semi")
+                queries = queries.join(changed.toDF("id"), "id", "left_semi")
+        return reduce(DataFrame.union, settled, found)
+
+    def _probes_everything(self, depth: int) -> bool:
+        n_cells = len(self._sizes)
+        return depth >= n_cells and depth**2 >= n_cells * math.isqrt(self._sizes.max(initial=0))
 
     def probe(
         self, queries: DataFrame, k: int, depth: int, exclude_self: bool = False, tile_rows: int = TILE_ROWS
@@ -97,8 +109,9 @@ class VectorIndex:
 
         cells = _cells_near(spark, self._centres, self._sizes, depth, n_wanted)
         probes = queries.select("id", "vector", F.posexplode(cells).alias("place", "cell"))
-        n_rows = probes.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("n_rows"))
-        grid = n_rows.join(self.cells.select("cell", "n_columns"), "cell").collect()
+        # One row per cell, of which there are only about ∛n.
+        loads = probes.groupBy("cell").count().collect()
+        grid = [(cell, math.ceil(n_queries / tile_rows), self._n_shards[cell]) for cell, n_queries in loads]
         matches = in_tiles(probes, self.vectors, grid, score)
         return ranked(matches.where(F.col("query_id") != F.col("id")) if exclude_self else matches, k)
 
@@ -118,15 +131,11 @@ def _cells_near(spark: SparkSession, centres: np.ndarray, sizes: np.ndarray, n_c
     return route("vector")
 
 
-def _share_as_good(earlier: DataFrame, later: DataFrame, k: int) -> float:
-    """The share of the earlier rows that are as near as their query's last later one.
-
-    Three queries are counted as missed, as a few that happen not to change prove little.
-    """
+def _shares_as_good(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For each query, the ``share`` of its earlier rows that are as near as the last of its later ones."""
     weakest = later.groupBy("query_id").agg(F.min("similarity").alias("weakest"))
     is_as_good = F.col("similarity") >= F.col("weakest") - _TOLERANCE
-    n_good, n_rows = earlier.join(weakest, "query_id").agg(F.count_if(is_as_good), F.count("*")).first()
-    return n_good / (n_rows + 3 * k) if n_rows else 1.0
+    return earlier.join(weakest, "query_id").groupBy("query_id").agg(F.avg(is_as_good.cast("int")).alias("share"))
 
 
 def _first_copies(items: DataFrame, n_copies: int) -> DataFrame:
