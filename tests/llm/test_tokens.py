@@ -33,10 +33,13 @@ def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts(spark):
 
 
 def test_a_full_memo_forgets_and_stays_right():
-    memo = Memo(lambda strings: pa.array(map(list, strings.to_pylist()), ID_LISTS), max_bytes=200)
+    def encode(strings):
+        return pa.array(map(list, strings.to_pylist()), ID_LISTS)
+
+    memo = Memo(max_bytes=200)
     for start in range(0, 100, 7):
         strings = [b"%d" % (n % 60) for n in range(start, start + 30)]
-        assert memo(pa.array(strings)).to_pylist() == list(map(list, strings))
+        assert memo.ids_of(pa.array(strings), encode).to_pylist() == list(map(list, strings))
 
 
 @settings(deadline=None, database=None)

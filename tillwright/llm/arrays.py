@@ -1,12 +1,17 @@
 """Rows of unequal length inside a task, held as one flat NumPy array and the offsets at which rows begin."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 # How much text a task works on at once. A longer document is taken alone and whole.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
+
+# By default, both sides of the pipe to a worker buffer batches of up to 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
@@ -104,5 +109,19 @@ def text_slices(texts: ArrowColumn, limit: int = SLICE_BYTES) -> Iterator[slice]
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column holds about ``limit`` bytes."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    """The same rows in batches whose ``text`` column holds about ``limit`` bytes, releasing memory as they go."""
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+        release_free_memory()
+
+
+def sliced_texts(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Like :func:`sliced_batches`, for a column of texts alone."""
+    return (batch["text"] for batch in sliced_batches((pa.record_batch({"text": texts}) for texts in batches), limit))
+
+
+def release_free_memory() -> None:
+    """Hand back what the allocators keep for reuse. Workers outlive their tasks, and would each stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

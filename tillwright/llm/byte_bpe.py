@@ -111,13 +111,15 @@ class Codec:
         self._window = 4 * int(self._token_lengths.max())
         self._database = _load_tables(rank_of)
         self._pattern = regex.compile(pattern)
-        # No match of the usual pattern crosses a chunk, so it need only be run on chunks not met before.
-        self._by_chunks = pattern == SPLIT_PATTERN
-        self._memo = Memo(self._split_and_merge if self._by_chunks else self._merge_words)
+        self._memo = Memo()
 
     def encode(self, texts: ArrowColumn) -> pa.Array:
-        parts, offsets = cut_into_chunks(texts) if self._by_chunks else self._split(texts)
-        return concat_lists(self._memo(parts), offsets)
+        # No match of the usual pattern crosses a chunk, so it need only be run on chunks not met before.
+        if self._pattern.pattern == SPLIT_PATTERN:
+            chunks, offsets = cut_into_chunks(texts)
+            return concat_lists(self._memo.ids_of(chunks, self._split_and_merge), offsets)
+        words, offsets = self._split(texts)
+        return concat_lists(self._memo.ids_of(words, self._merge_words), offsets)
 
     def decode(self, ids: ArrowColumn) -> pa.Array:
         tokens, offsets = unpack_lists(ids)

@@ -177,7 +177,8 @@ def _components(sets: DataFrame, copies: DataFrame, similarity: Fraction, slice_
     # Only the one typical set is copied to every tile here, so the slices can be small.
     to_pivots = materialize(links(marking(pivots, passive=False), math.ceil(slice_shingles / 16)))
     connected = to_pivots.select(F.explode(F.array("doc_id", "id")).alias("id")).distinct()
-    others = links(marking(connected, passive=True), slice_shingles)
+    # Fed straight into the merging of links, every task would need two Python workers at once.
+    others = materialize(links(marking(connected, passive=True), slice_shingles))
     return connected_components(to_pivots.union(others).unionByName(copies)).toDF("doc_id", "component_id")
 
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import offsets_of, owners_of, pack_binary, ranges, sliced_batches
+from tillwright.llm.arrays import SMALL_BATCHES, offsets_of, owners_of, pack_binary, ranges, sliced_batches
 from tillwright.llm.packing_plan import Plan, plan_sequences
 from tillwright.llm.token_files import with_end_ids
-from tillwright.llm.tokenizing import SMALL_BATCHES, PerWorker, TextEncoder
+from tillwright.llm.tokenizing import PerWorker, TextEncoder
 from tillwright.session import session_settings
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import small_table

@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import ROW_BYTES, ArrowColumn, offsets_of, opens_run, ranges, text_slices
+from tillwright.llm.arrays import ROW_BYTES, ArrowColumn, offsets_of, opens_run, ranges, sliced_texts, text_slices
 from tillwright.llm.attention import AttentionModel, Bags
 from tillwright.llm.words import Words
 
 PASSAGE_WORDS = 64
 
-# A row counts as much text as its features take, which bounds a slice of very short texts.
+# Describing passages takes several integers for each byte of text.
 _SLICE_BYTES = 2**20
 
 # Bytes that are counted together; any other is counted on its own.
@@ -104,10 +104,9 @@ class QualityClassifier:
 
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for rows in text_slices(texts, _SLICE_BYTES):
-                    # Rounding hides the last bits, which depend on which texts are scored together.
-                    yield pa.array(model.forward(encode_passages(texts[rows])).scores.round(10))
+            for texts in sliced_texts(batches, _SLICE_BYTES):
+                # Rounding hides the last bits, which depend on which texts are scored together.
+                yield pa.array(model.forward(encode_passages(texts)).scores.round(10))
 
         return quality_score(text)
 

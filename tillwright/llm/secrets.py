@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import text_slices
+from tillwright.llm.arrays import sliced_texts
 
 # The kinds of finding, in the order in which those that start together are listed.
 KNOWN_SHAPES = ("assign", "access", "hex")
@@ -150,7 +150,7 @@ class Search:
 
 
 def _as_strings(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:
-    return (texts[rows].to_pylist() for texts in batches for rows in text_slices(texts))
+    return (texts.to_pylist() for texts in sliced_texts(batches))
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

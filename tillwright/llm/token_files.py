@@ -20,8 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm import addressable
-from tillwright.llm.arrays import bounded_slices, offsets_of, pack_binary, pack_lists, sliced_batches, unpack_lists
-from tillwright.llm.tokenizing import SMALL_BATCHES, PerWorker, TextEncoder
+from tillwright.llm.arrays import (
+    SMALL_BATCHES,
+    bounded_slices,
+    offsets_of,
+    pack_binary,
+    pack_lists,
+    sliced_batches,
+    unpack_lists,
+)
+from tillwright.llm.tokenizing import PerWorker, TextEncoder
 from tillwright.session import session_settings
 
 SEGMENT_TOKENS = 2**16

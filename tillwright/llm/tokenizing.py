@@ -4,7 +4,6 @@ Most of a corpus is the same words over and over. Where a tokenizer provably tre
 text independently, a worker encodes each distinct chunk once and assembles texts from what it remembers.
 """
 
-import gc
 import json
 import os
 import re
@@ -21,7 +20,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwright.errors import JobError
 from tillwright.llm.arrays import (
-    SLICE_BYTES,
     ArrowColumn,
     concat_lists,
     interleaved,
@@ -35,9 +33,6 @@ from tillwright.sources.files import Location
 
 MEMO_BYTES = 32 * 2**20
 
-# By default, both sides of the pipe to a worker buffer batches of up to 64 MB.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
-
 # The library's own results take about a hundred bytes for each byte of text.
 _LIBRARY_SLICE_BYTES = 2**15
 _WORDS_PER_CALL = 128
@@ -87,20 +82,19 @@ class PerWorker(Generic[T]):
         # A worker holds on to a broadcast value for as long as its tasks use it.
         state = self._shared.value
         if "built" not in state:
-            # What an earlier job built here is held only by its own cycles, and is large.
-            gc.collect()
             state["built"] = self._build(state["vocabulary"])
         return state["built"]
 
 
 class Memo:
-    """Remembers the ids that ``encode`` gives byte strings, in about ``max_bytes``."""
+    """Remembers the ids of byte strings, in about ``max_bytes``."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
+    def __init__(self, max_bytes: int = MEMO_BYTES):
+        self._max_bytes = max_bytes
         self._strings, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
-    def __call__(self, strings: pa.Array) -> pa.Array:
+    def ids_of(self, strings: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each string. ``encode`` is given only those that are not remembered, once each."""
         coded = strings.dictionary_encode()
         # Looking the remembered strings up among the new ones needs the smaller hash table.
         recurs_as = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
@@ -109,14 +103,12 @@ class Memo:
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._strings) + np.arange(len(new))
             unseen = coded.dictionary.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+            self._ids = pa.concat_arrays([self._ids, encode(unseen)])
             self._strings = pa.concat_arrays([self._strings, unseen])
         ids = self._ids.take(places).take(coded.indices)
         while len(self._strings) and self._strings.nbytes + self._ids.nbytes > self._max_bytes:
             # Frequent strings turn up early, so the older half is the one worth keeping.
             self._strings, self._ids = (column[: len(column) // 2] for column in (self._strings, self._ids))
-        # Each call leaves slightly shorter buffers behind, which the allocator would keep but could not reuse.
-        pa.default_memory_pool().release_unused()
         return ids
 
 
@@ -149,7 +141,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._memo = None
         if _encodes_words_alone(json.loads(definition)):
-            self._memo = Memo(self._encode_chunks)
+            self._memo = Memo()
             suffix, id_of = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
             self._word_ends = np.array([id_of[token] for token in id_of if token.endswith(suffix)])
 
@@ -158,7 +150,7 @@ class TextEncoder:
             return self._by_library(texts)
         chunks, offsets = cut_into_chunks(texts)
         words = pc.ascii_ltrim(chunks.view(pa.string()), " ")
-        return concat_lists(self._memo(words.view(pa.binary())), offsets)
+        return concat_lists(self._memo.ids_of(words.view(pa.binary()), self._encode_chunks), offsets)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """A call costs more than a word, so plain words go in together and are parted at their last tokens."""
