@@ -8,15 +8,18 @@ Extra columns pass through whatever their names, and an empty table gives an emp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.llm.arrays import SMALL_BATCHES
 from tillwright.llm.jaccard import drop_near_duplicates
 from tillwright.llm.lines import drop_common_lines
 from tillwright.llm.queries import MIN_QUALITY_SCORE, pack_for_training, train_quality_classifier
 from tillwright.llm.secrets import SecretScanner
+from tillwright.session import session_settings
 from tillwright.sources.scratch import Passes
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects. Each is judged by its whole text; null counts as empty."""
+    _default_to_small_batches(spark)
     return docs.where(train_quality_classifier(spark, docs, sf_dir).score("text") >= MIN_QUALITY_SCORE)
 
 
@@ -41,6 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask. All rows stay, and a null text stays null."""
+    _default_to_small_batches(spark)
     masked = docs.select(F.struct("*").alias("row"), SecretScanner().redacted("text").alias("text"))
     return _with_text(masked, F.when(F.col("text") != F.col("row.text"), F.col("text")))
 
@@ -62,11 +66,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
     docs, results = spark.read.parquet(f"{sf_dir}/documents.parquet"), Passes()
-    for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+    with session_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
+def _default_to_small_batches(spark: SparkSession) -> None:
+    """Set the size of Arrow batches unless the caller has. It must stay set, as a stage's result is computed later."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _with_text(rows: DataFrame, text: Column) -> DataFrame:
     """The columns in the struct ``row``, with ``text`` and its length in place of the old wherever it is not null."""
     columns = rows.schema["row"].dataType
