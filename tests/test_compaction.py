@@ -40,6 +40,12 @@ def test_a_lookup_reads_few_files_and_a_stop_and_a_rerun_change_no_row(spark, st
         assert len(events_of_user(store, user).inputFiles()) == 2
 
 
+def test_copies_that_spill_over_a_cut_leave_no_tiny_file(spark, tmp_path):
+    log = [event(n, at(0)) for n in [*range(32), *[9] * 8]]
+    ranges = compact_activity_files(spark, write_tables(tmp_path, activity_log=log), target_rows=10)
+    assert_same_rows(ranges.select("file_no", "n_rows"), [(1, 18), (2, 12), (3, 10)])
+
+
 def test_files_that_lost_a_copy_are_not_published(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "explode_range", lambda rows, *_: rows)
     data_dir = write_tables(tmp_path / "input", activity_log=[event(1, at(0))] * 2)

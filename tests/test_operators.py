@@ -139,7 +139,8 @@ def test_page_rank_keeps_its_bound_where_the_walk_mixes_slowly(spark, bucket_edg
     for source, target, weight in edges:
         follow[source, target] = weight / sum(edge[2] for edge in edges if edge[0] == source)
     scores = np.linalg.solve(np.eye(24) - 0.85 * follow.T, np.ones(24))
-    found = dict(page_rank(small_table(spark, edges, "a long, b long, weight long"), bucket_edges=bucket_edges).collect())
+    table = small_table(spark, edges, "a long, b long, weight long")
+    found = dict(page_rank(table, bucket_edges=bucket_edges).collect())
     assert found == pytest.approx(dict(enumerate(scores / scores.sum())), rel=0.001)
 
 

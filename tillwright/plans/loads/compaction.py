@@ -1,6 +1,7 @@
 """Rewriting an event table of many small files into few even files in the order of their users."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +64,10 @@ def _compact(tx: Transaction, rows: DataFrame, target_rows: int | None) -> None:
     # Copies travel as one row with their number, so a storm of them burdens no task of the sort.
     events = with_total_before(rows.groupBy(*rows.columns).count(), _ORDER, "count", "rows_before")
     placed = events.withColumn("stretch", F.expr(f"rows_before div {target_rows}"))
-    # Copies that fill a whole stretch leave it without a file. There is one row per file.
-    stretches = sorted(row.stretch for row in placed.select("stretch").distinct().collect())
-    numbers = small_table(rows.sparkSession, list(enumerate(stretches, 1)), "file_no int, stretch bigint")
-    files = placed.join(F.broadcast(numbers), "stretch").repartition(max(1, len(stretches)), "file_no")
+    # There is about one stretch per file.
+    sizes = sorted(placed.groupBy("stretch").agg(F.sum("count")).collect())
+    numbers = small_table(rows.sparkSession, list(_file_numbers(sizes, target_rows)), "stretch bigint, file_no int")
+    files = placed.join(F.broadcast(numbers), "stretch").repartition(max(1, len(sizes)), "file_no")
     unfolded = explode_range(files, "copy", F.lit(1), F.col("count")).sortWithinPartitions("file_no", *_ORDER)
     tx.replace(COMPACTED, unfolded, arranged=True)
 
@@ -78,6 +79,16 @@ def _compact(tx: Transaction, rows: DataFrame, target_rows: int | None) -> None:
     tx.replace(FILE_RANGES, ranges.select("file_no", "first.*", "last.*", "n_rows").toDF(*FILE_RANGES.struct.names))
 
 
+def _file_numbers(sizes: Sequence[tuple[int, int]], target_rows: int) -> Iterator[tuple[int, int]]:
+    """Give each stretch a file. One that the copies before it have left under half full shares that of the next."""
+    file_no, n_in_file = 0, target_rows
+    for stretch, n_rows in sizes:
+        if 2 * n_in_file >= target_rows or n_in_file + n_rows > 2 * target_rows:
+            file_no, n_in_file = file_no + 1, 0
+        n_in_file += n_rows
+        yield stretch, file_no
+
+
 def _content(rows: DataFrame) -> tuple:
     """The number of rows and a checksum of all their values. Hashes skip nulls, so their places are hashed too."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
