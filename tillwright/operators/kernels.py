@@ -101,15 +101,21 @@ def best_matches(
     return _unpack_matches(query_ids, best, item_ids)
 
 
-def best_in_subcells(asking: pa.Table, n_subcells: np.ndarray, shard: pa.Table, k: int) -> pa.Table:
-    """Like :func:`best_matches`, in each query's ``n_subcells`` nearest subcells, or enough to hold ``k`` items."""
+def best_in_subcells(
+    asking: pa.Table, n_skipped: np.ndarray, n_subcells: np.ndarray, shard: pa.Table, k: int
+) -> tuple[pa.Table, int]:
+    """Like :func:`best_matches`, in each query's ``n_subcells`` nearest subcells, or enough to hold ``k`` items.
+
+    The ``n_skipped`` nearest of them are left out. Also returns the number of pairs compared.
+    """
     shard = shard.sort_by("id")
     queries, items, homes = unit_rows(asking["vector"]), unit_rows(shard["vector"]), shard["subcell"].to_numpy()
     subcells, sizes, sums = group_sums(items, homes)
     nearest = nearest_centres(queries, sums / sizes[:, None], len(subcells))
     found_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
-    probed = np.empty(nearest.shape, bool)
-    np.put_along_axis(probed, nearest, (np.arange(len(subcells)) < n_subcells[:, None]) | (found_before < k), axis=1)
+    probed, places = np.empty(nearest.shape, bool), np.arange(len(subcells))
+    in_reach = (places < n_subcells[:, None]) | (found_before < k)
+    np.put_along_axis(probed, nearest, in_reach & (places >= n_skipped[:, None]), axis=1)
 
     best = np.full((len(queries), k), _NO_MATCH)
     for subcell, is_probed in zip(subcells, probed.T, strict=True):
@@ -117,7 +123,7 @@ def best_in_subcells(asking: pa.Table, n_subcells: np.ndarray, shard: pa.Table,
         for rows in (visitors[block] for block in row_blocks(len(visitors), len(members))):
             packed = _pack_matches(queries[rows] @ items[members].T, members, len(items))
             best[rows] = np.partition(np.hstack([best[rows], packed]), k - 1, axis=1)[:, :k]
-    return _unpack_matches(asking["id"].to_numpy(), best, shard["id"].to_numpy())
+    return _unpack_matches(asking["id"].to_numpy(), best, shard["id"].to_numpy()), int(probed.sum(axis=0) @ sizes)
 
 
 def _pack_matches(cosines: np.ndarray, positions: np.ndarray, n_items: int) -> np.ndarray:

@@ -29,7 +29,7 @@ _TOLERANCE = 1e-5
 
 
 class VectorIndex:
-    """The index that :meth:`build` left in a store."""
+    """The index that :meth:`build` left in a store. ``n_compared`` accumulates the pairs that its searches score."""
 
     CELLS = Table("index_cells", "cell int, centre array<double>, n_vectors bigint, n_columns int")
     VECTORS = Table("index_vectors", "cell int, subcell int, id bigint, vector array<float>")
@@ -44,6 +44,7 @@ class VectorIndex:
         cells = self.cells.toArrow().sort_by("cell")
         self._centres, self._sizes = np.array(cells["centre"].to_pylist()), cells["n_vectors"].to_numpy()
         self._n_shards = cells["n_columns"].to_pylist()
+        self.n_compared = store.spark.sparkContext.accumulator(0)
 
     @classmethod
     def build(cls, store: TableStore, items: DataFrame, max_k: int, shard_rows: int = TILE_ROWS) -> VectorIndex:
@@ -76,7 +77,7 @@ class VectorIndex:
         """
         depth, n_queries = 2, queries.count()
         found, settled, n_open = materialize(self.probe(queries, k, depth, exclude_self)), [], n_queries
-        while n_open > n_queries * (1 - agreement) / 2 and not self._probes_everything(depth):
+        while n_open > n_queries * (1 - agreement) / 2 and not self.probes_everything(depth):
             depth *= 2
             earlier, found = found, materialize(self.probe(queries, k, depth, exclude_self))
             shares, is_open = _shares_as_good(earlier, found), F.col("share") < agreement
@@ -89,23 +90,36 @@ class VectorIndex:
                 queries = queries.join(changed.toDF("id"), "id", "left_semi")
         return reduce(DataFrame.union, settled, found)
 
-    def _probes_everything(self, depth: int) -> bool:
+    def probes_everything(self, depth: int) -> bool:
+        """Whether a probe this deep is exact."""
         n_cells = len(self._sizes)
         return depth >= n_cells and depth**2 >= n_cells * math.isqrt(self._sizes.max(initial=0))
 
     def probe(
         self, queries: DataFrame, k: int, depth: int, exclude_self: bool = False, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
-        """Search each query's ``depth`` nearest cells, and in the j-th of them its ``depth``² / j nearest subcells."""
-        spark, n_wanted = queries.sparkSession, k + exclude_self
+        """The best ``k`` of each query's :meth:`matches`."""
+        return ranked(self.matches(queries, k, depth, exclude_self, tile_rows=tile_rows), k)
+
+    def matches(
+        self, queries: DataFrame, k: int, depth: int, exclude_self: bool, beyond: int = 0, tile_rows: int = TILE_ROWS
+    ) -> DataFrame:
+        """Search each query's ``depth`` nearest cells, and in the j-th of them its ``depth``² / j nearest subcells.
+
+        Every shard gives its best ``k``, unranked. What a search to the depth ``beyond`` covers is left out.
+        """
+        spark, n_wanted, n_compared = queries.sparkSession, k + exclude_self, self.n_compared
         if k > self.max_k:
             raise ValueError(f"the index was built for at most {self.max_k} neighbours")
         if len(self._sizes) == 0:
-            return ranked(small_table(spark, [], MATCHES), k)
+            return small_table(spark, [], MATCHES)
 
         def score(asking: pa.Table, shard: pa.Table) -> pa.Table:
-            n_subcells = -(-(depth**2) // (asking["place"].to_numpy() + 1))
-            return best_in_subcells(asking, n_subcells, shard, n_wanted)
+            places = asking["place"].to_numpy()
+            n_skipped, n_subcells = (-(-(reach**2) // (places + 1)) * (places < reach) for reach in (beyond, depth))
+            best, n_pairs = best_in_subcells(asking, n_skipped, n_subcells, shard, n_wanted)
+            n_compared.add(n_pairs)
+            return best
 
         cells = _cells_near(spark, self._centres, self._sizes, depth, n_wanted)
         probes = queries.select("id", "vector", F.posexplode(cells).alias("place", "cell"))
@@ -113,7 +127,7 @@ class VectorIndex:
         loads = probes.groupBy("cell").count().collect()
         grid = [(cell, math.ceil(n_queries / tile_rows), self._n_shards[cell]) for cell, n_queries in loads]
         matches = in_tiles(probes, self.vectors, grid, score)
-        return ranked(matches.where(F.col("query_id") != F.col("id")) if exclude_self else matches, k)
+        return matches.where(F.col("query_id") != F.col("id")) if exclude_self else matches
 
 
 def _cells_near(spark: SparkSession, centres: np.ndarray, sizes: np.ndarray, n_cells: int, n_vectors: int) -> Column:

@@ -5,6 +5,7 @@ Only embeddings with 64 finite elements that are not all zero take part.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.operators.neighbor_graph import neighbor_graph
 from tillwright.operators.neighbors import exact_neighbors
 from tillwright.operators.vector_index import VectorIndex
 from tillwright.sources.store import TableStore
@@ -35,13 +36,13 @@ def nearest_products_approx(
 
 
 def similar_products_approx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, agreement: float = 0.8
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, recall: float = 0.8
 ) -> DataFrame:
     """Similar products for every product in the catalogue, without comparing all pairs.
 
-    The search deepens until the share ``agreement`` of its results is no longer improved on.
+    The search deepens until at least the share ``recall`` of its rows is as near as the true nearest.
     """
     products = read_vectors(spark, data_dir, "products", "product_id")
     index = VectorIndex.build(TableStore(spark, output_dir), products, k)
-    neighbors = index.search(products, k, agreement, exclude_self=True)
+    neighbors = neighbor_graph(index, products, k, recall)
     return neighbors.withColumnsRenamed({"query_id": "product_id", "id": "neighbor_id"})
