@@ -30,7 +30,8 @@ def true_neighbors(vectors, query_ids, k):
 
 
 @pytest.mark.parametrize(
-    "dimensions, sizes", [(64, {}), (20, {"cell_rows": 32}), (5, {"cell_rows": 16, "block_dimensions": 2})]
+    "dimensions, sizes",
+    [(64, {}), (20, {"cell_rows": 50}), (20, {"cell_rows": 32}), (5, {"cell_rows": 16, "block_dimensions": 2})],
 )
 def test_links_and_components_are_those_of_brute_force(spark, dimensions, sizes):
     vectors, labels = clustered(dimensions, 450, dimensions, noise=0.3), np.arange(450) % 3 // 2

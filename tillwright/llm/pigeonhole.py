@@ -7,7 +7,8 @@ per block holds all close pairs. Each candidate is verified on the original vect
 block that finds it, so no list of pairs has to be stored or deduplicated.
 
 A range join lays a grid over its block, with more cells the larger the group is. A vector lives in one
-cell and visits the higher cells within range. Crowded cells are cut into tiles.
+cell and visits the higher cells within range. Crowded cells are cut into tiles. That takes a copy of each
+vector per block, so the range joins of a group that is tiled with fewer copies share their tiles instead.
 """
 
 import math
@@ -33,6 +34,7 @@ CELL_ROWS = 8192
 # precision, so all tasks agree on which block is the first to find a pair.
 _SCALE = 1024
 _ROUTED_TOGETHER = 16_384
+_EVERY_BLOCK = -1
 
 
 @leaves_only_its_result
@@ -121,7 +123,8 @@ class Subspaces:
 
 def _range_joins(distinct: DataFrame, threshold: float, block_dimensions: int, cell_rows: int) -> DataFrame:
     """For each vector and each tile in which it has links: their number and the ``lowest`` id they lead to."""
-    n_halvings = F.greatest(F.floor(F.log2(F.count("*") / cell_rows)), F.lit(0)).alias("n_halvings")
+    n_slices, n_blocks = F.count("*") / cell_rows, F.ceil(F.col("dimensions") / block_dimensions)
+    n_halvings = F.when(n_slices > n_blocks, F.floor(F.log2(n_slices))).otherwise(0).alias("n_halvings")
     groups = distinct.groupBy("label", "dimensions").agg(F.min("id").alias("group"), n_halvings)
     grouped = lookup_join(distinct, groups, ["label", "dimensions"])
     carried = ["group", "id", "n_copies", "vector"]
@@ -143,43 +146,59 @@ def _range_joins(distinct: DataFrame, threshold: float, block_dimensions: int, c
 
 
 def _routed(members: pa.RecordBatch, space: Subspaces, n_halvings: int) -> Iterator[pa.RecordBatch]:
-    """A copy of each row for every cell of every block that it goes to; it is ``passive`` on a visit."""
+    """A copy of each row for every cell of every block that it goes to; it is ``passive`` on a visit.
+
+    Without a grid there is one cell, and one copy serves all blocks.
+    """
     codes = space.codes(matrix_of(members["vector"]))
     members = members.append_column("code", pack_binary(codes.ravel(), np.arange(len(codes) + 1) * space.dimensions))
+
+    def addressed(copies: pa.RecordBatch, block: int, cells: np.ndarray, is_away: np.ndarray) -> pa.RecordBatch:
+        columns = [*copies.columns, np.full(len(copies), block), cells, is_away]
+        return pa.record_batch(columns, [*copies.column_names, "block", "cell", "passive"])
+
+    if n_halvings == 0:
+        yield addressed(members, _EVERY_BLOCK, np.zeros(len(codes), np.int64), np.zeros(len(codes), bool))
+        return
     for block in range(len(space.blocks)):
         for some in row_blocks(len(codes), min(2**n_halvings, len(codes))):
             visits = np.column_stack(space.visits(codes[some], block, n_halvings))
             for part in np.array_split(visits, math.ceil(len(visits) / _ROUTED_TOGETHER)):
-                copies = members[some].take(part[:, 0])
-                columns = [*copies.columns, np.full(len(part), block), part[:, 1], part[:, 2] == 1]
-                yield pa.record_batch(columns, [*copies.column_names, "block", "cell", "passive"])
+                yield addressed(members[some].take(part[:, 0]), block, part[:, 1], part[:, 2] == 1)
 
 
 def _link_tile(left: pa.Table, right: pa.Table | None, space: Subspaces, threshold: float) -> pa.Table:
     tile = left if right is None else pa.concat_tables([left, right])
-    block, ids, n_copies = tile["block"][0].as_py(), tile["id"].to_numpy(), tile["n_copies"].to_numpy()
-    codes = unpack_binary(tile["code"], "<i2")[0].reshape(len(tile), -1)
-    points = [codes[:, axes].astype(np.float32, order="C") for axes in space.blocks[: block + 1]]
+    ids, n_copies = tile["id"].to_numpy(), tile["n_copies"].to_numpy()
     vectors = moderated(matrix_of(tile["vector"]))
     squares = row_products(vectors, vectors)
 
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for pairs in _pairs_in_range(points[block], None if right is None else len(left), space.budgets[block]):
-        for earlier, budget in zip(points[:block], space.budgets, strict=False):
-            pairs = pairs[np.square(earlier[pairs[:, 0]] - earlier[pairs[:, 1]]).sum(axis=1) > budget]
+    for pairs in _candidates(tile, None if right is None else len(left), space):
         for some in row_blocks(len(pairs), 2 * space.dimensions):
             one, other = pairs[some].T
             cosines = row_products(vectors[one], vectors[other]) / np.sqrt(squares[one] * squares[other])
-            links = pairs[some][cosines >= threshold]
-            np.add.at(n_links, links.ravel(), n_copies[links[:, ::-1]].ravel())
-            merged, new_roots = link_to_lowest(roots[links]), np.arange(len(tile))
-            new_roots[merged["node"].to_numpy()] = merged["parent"].to_numpy()
-            roots = new_roots[roots]
+            if len(links := pairs[some][cosines >= threshold]):
+                np.add.at(n_links, links.ravel(), n_copies[links[:, ::-1]].ravel())
+                merged, new_roots = link_to_lowest(roots[links]), np.arange(len(tile))
+                new_roots[merged["node"].to_numpy()] = merged["parent"].to_numpy()
+                roots = new_roots[roots]
     lowest = ids.copy()
     np.minimum.at(lowest, roots, ids)
     return pa.table({"id": ids, "n_links": n_links, "lowest": lowest[roots]}).filter(n_links > 0)
 
 
+def _candidates(tile: pa.Table, n_left: int | None, space: Subspaces) -> Iterator[np.ndarray]:
+    """The pairs of rows that are in range in a block of the tile, and in no earlier block."""
+    own_block, codes = tile["block"][0].as_py(), unpack_binary(tile["code"], "<i2")[0].reshape(len(tile), -1)
+    points = [codes[:, axes].astype(np.float32, order="C") for axes in space.blocks]
+    for block in range(len(points)) if own_block == _EVERY_BLOCK else [own_block]:
+        for pairs in _pairs_in_range(points[block], n_left, space.budgets[block]):
+            for earlier, budget in zip(points[:block], space.budgets, strict=False):
+                pairs = pairs[np.square(earlier[pairs[:, 0]] - earlier[pairs[:, 1]]).sum(axis=1) > budget]
+            yield pairs
+
+
 def _pairs_in_range(points: np.ndarray, n_left: int | None, budget: int) -> Iterator[np.ndarray]:
     """Pairs within a squared distance: of the first ``n_left`` points with the others, or else of all, each once.
 
