@@ -29,11 +29,11 @@ def test_no_change_of_a_repeat_count_lowers_the_squared_error(histogram):
 
 
 @settings(deadline=None, database=None)
-@given(histograms, strategies.integers(1, 4))
-def test_a_plan_holds_every_piece_once_and_overfills_nothing(histogram, depth):
+@given(histograms, strategies.integers(1, 4), strategies.sampled_from([1, 3, 8, 256]))
+def test_a_plan_holds_every_piece_once_and_overfills_nothing(histogram, depth, n_classes):
     placed = np.zeros_like(histogram)
-    for combination, repeats in plan_sequences(histogram, depth).items():
-        assert sum(combination) < len(histogram)
+    for combination, repeats in plan_sequences(histogram, depth, n_classes).items():
+        assert sum(combination) < len(histogram) and repeats > 0
         np.add.at(placed, list(combination), repeats)
     assert placed.tolist() == histogram.tolist()
 
@@ -42,6 +42,13 @@ def test_least_squares_finds_a_perfect_packing_that_longest_first_misses():
     assert plan_sequences(np.array([0, 0, 0, 2000, 1000, 0, 0, 0, 0, 0, 0]), depth=3) == {(4, 3, 3): 1000}
 
 
+@pytest.mark.parametrize("typical_length", [12, 300, 900])
+def test_the_classes_of_length_cost_no_padding(typical_length):
+    lengths = np.random.default_rng(0).geometric(1 / typical_length, 200_000).clip(max=4096)
+    plan = plan_sequences(np.bincount(lengths, minlength=4097), depth=3)
+    assert lengths.sum() > 0.998 * 4096 * plan.total()
+
+
 @pytest.mark.parametrize("window", [512, 1000])
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, definition, library_ids, window):
     rows = [*mixed_corpus(seed=4), (None, "no id"), (1, "twice"), (1, "twice")]

@@ -22,9 +22,6 @@ from tillwright.session import session_settings
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import small_table
 
-# Lengths are rounded up to one of this many classes, which bounds the size of the plan.
-LENGTH_CLASSES = 256
-
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
 
@@ -95,45 +92,44 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
 
 def lay_out(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     """A ``sequence_id`` and an ``offset`` for each unique ``piece_id``, whose ``length`` is from 1 to ``window``."""
-    spark, n_classes = pieces.sparkSession, min(window, LENGTH_CLASSES)
-    sized = pieces.select("piece_id", "length", F.ceil(F.col("length") * n_classes / window).alias("units"))
-    counts = dict(sized.groupBy("units").count().collect())
-    histogram = np.array([counts.get(units, 0) for units in range(n_classes + 1)])
+    spark, sized = pieces.sparkSession, pieces.select("piece_id", "length")
+    counts = dict(sized.groupBy("length").count().collect())
+    histogram = np.array([counts.get(length, 0) for length in range(window + 1)])
     if histogram[1:].sum() != sum(counts.values()):
         raise ValueError(f"every length must be from 1 to {window}")
 
-    # Both tables are bounded by the number of classes, whatever the number of pieces.
-    stripes = small_table(spark, [(units, math.isqrt(n)) for units, n in counts.items()], "units long, n_stripes long")
+    # Both tables are bounded by the window, whatever the number of pieces.
+    stripes = small_table(spark, [(key, math.isqrt(n)) for key, n in counts.items()], "length long, n_stripes long")
     places = small_table(
         spark,
         list(_places(plan_sequences(histogram, depth))),
-        "units long, first_rank long, end_rank long, per_sequence long, first_sequence long",
+        "length long, first_rank long, end_rank long, per_sequence long, first_sequence long",
     )
     rank = F.col("rank")
     dealt = (
-        _ranked_within_class(sized.join(F.broadcast(stripes), "units"))
-        .join(F.broadcast(places), "units")
+        _ranked_within_length(sized.join(F.broadcast(stripes), "length"))
+        .join(F.broadcast(places), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     )
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("units"), rank))
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length"), rank))
     return dealt.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
 
 
-def _ranked_within_class(pieces: DataFrame) -> DataFrame:
-    """Number the n pieces of each class from 0 as ``rank``, with no more than about √n rows in any window."""
+def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+    """Number the n pieces of each length from 0 as ``rank``, with no more than about √n rows in any window."""
     striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("piece_id"), "n_stripes"))
-    before = F.sum("count").over(Window.partitionBy("units").orderBy("stripe")) - F.col("count")
-    starts = striped.groupBy("units", "stripe").count().select("units", "stripe", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("units", "stripe").orderBy("piece_id")) - 1
-    return striped.join(starts, ["units", "stripe"]).withColumn("rank", F.col("before") + within)
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
+    starts = striped.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("piece_id")) - 1
+    return striped.join(starts, ["length", "stripe"]).withColumn("rank", F.col("before") + within)
 
 
 def _places(plan: Plan) -> Iterator[tuple[int, int, int, int, int]]:
-    """For each class of each combination: the ranks it takes, how many go in a sequence, and its first sequence."""
+    """For each length of each combination: the ranks it takes, how many go in a sequence, and its first sequence."""
     n_sequences, n_dealt = 0, Counter()
     for combination, repeats in plan.items():
-        for units, per_sequence in Counter(combination).items():
-            yield units, n_dealt[units], n_dealt[units] + repeats * per_sequence, per_sequence, n_sequences
-            n_dealt[units] += repeats * per_sequence
+        for length, per_sequence in Counter(combination).items():
+            yield length, n_dealt[length], n_dealt[length] + repeats * per_sequence, per_sequence, n_sequences
+            n_dealt[length] += repeats * per_sequence
         n_sequences += repeats

@@ -1,32 +1,39 @@
 """How many sequences to build from each combination of lengths (Krell et al., 2021).
 
-A plan is made from the histogram of lengths alone, so its cost does not depend on the size of the
-corpus. Lengths are in units, and ``histogram[n]`` counts the pieces of ``n`` units; the last index is
-the capacity of a sequence.
+A plan is made from the histogram of lengths alone, so neither its cost nor its size depends on the size
+of the corpus. ``histogram[n]`` counts the pieces of length ``n``; the last index is the capacity of a sequence.
 """
 
 from collections import Counter
 
 import numpy as np
 
+# The least squares fit rounds lengths up to one of this many classes, which bounds its combinations.
+LENGTH_CLASSES = 256
+
 Plan = Counter[tuple[int, ...]]
 
 
-def plan_sequences(histogram: np.ndarray, depth: int) -> Plan:
+def plan_sequences(histogram: np.ndarray, depth: int, n_classes: int = LENGTH_CLASSES) -> Plan:
     """Combinations of lengths with their repeat counts, which together hold every piece exactly once.
 
-    The counts of all combinations of up to ``depth`` lengths that fill a sequence are fitted to the
-    histogram by non-negative least squares, then rounded and cut down to the pieces there are.
-    Whatever is left is packed greedily.
+    The counts of all combinations of up to ``depth`` classes of length that fill a sequence are fitted to
+    the histogram by non-negative least squares, then rounded and cut down to the pieces there are. Pieces
+    are drawn by their exact lengths, so the classes cost no padding. Whatever is left is packed greedily.
     """
-    combinations = filling_combinations(len(histogram) - 1, depth)
-    repeats = np.rint(fit_repeats(combinations, histogram)).astype(np.int64)
+    capacity = len(histogram) - 1
+    n_classes = min(n_classes, capacity)
+    longest = np.arange(n_classes + 1) * capacity // n_classes
+    combinations = filling_combinations(n_classes, depth)
+    repeats = np.rint(fit_repeats(combinations, np.diff(histogram.cumsum()[longest], prepend=0))).astype(np.int64)
     plan, left = Plan(), histogram.astype(np.int64)
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        _use(plan, left, [length for length in combinations[index].tolist() if length], int(repeats[index]))
+        n_wanted, classes = int(repeats[index]), np.trim_zeros(combinations[index])
+        while n_wanted and (lengths := _drawn(left, longest[classes - 1] + 1, longest[classes])):
+            n_wanted -= _use(plan, left, _topped_up(left, lengths), n_wanted)
     while left.any():
-        _use(plan, left, _longest_that_fit(left), int(left.max()))
-    return +plan
+        _use(plan, left, _topped_up(left, []), int(left.max()))
+    return plan
 
 
 def filling_combinations(capacity: int, depth: int) -> np.ndarray:
@@ -68,17 +75,32 @@ def fit_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return np.bincount(used, repeats, len(combinations))
 
 
-def _longest_that_fit(left: np.ndarray) -> list[int]:
-    lengths, room = [], len(left) - 1
-    for length in np.flatnonzero(left)[::-1].tolist():
-        n_taken = min(int(left[length]), room // length)
-        lengths += [length] * n_taken
-        room -= length * n_taken
+def _drawn(left: np.ndarray, shortest: np.ndarray, longest: np.ndarray) -> list[int]:
+    """The longest piece left in each range, or nothing if one has none. The last range extends to all the room."""
+    lengths, spare = [], left.copy()
+    for low, high in zip(shortest, [*longest[:-1], len(left)], strict=True):
+        fitting = np.flatnonzero(spare[low : min(high + 1, len(left) - sum(lengths))])
+        if len(fitting) == 0:
+            return []
+        lengths.append(int(low + fitting[-1]))
+        spare[lengths[-1]] -= 1
+    return lengths
+
+
+def _topped_up(left: np.ndarray, lengths: list[int]) -> list[int]:
+    """These lengths, and then always the longest piece left that still fits."""
+    spare, room = left.copy(), len(left) - 1 - sum(lengths)
+    np.subtract.at(spare, lengths, 1)
+    while len(fitting := np.flatnonzero(spare[: room + 1])):
+        length = int(fitting[-1])
+        n_taken = min(int(spare[length]), room // length)
+        lengths, room, spare[length] = lengths + [length] * n_taken, room - length * n_taken, 0
     return lengths
 
 
-def _use(plan: Plan, left: np.ndarray, lengths: list[int], at_most: int) -> None:
-    """Repeat a combination as often as the pieces that are left allow."""
+def _use(plan: Plan, left: np.ndarray, lengths: list[int], at_most: int) -> int:
+    """Repeat a combination as often as the pieces that are left allow, and return how often that is."""
     repeats = min(at_most, *(int(left[length]) // n for length, n in Counter(lengths).items()))
     plan[tuple(lengths)] += repeats
     np.subtract.at(left, lengths, repeats)
+    return repeats
