@@ -118,7 +118,18 @@ def test_a_late_change_splits_a_stored_period_of_its_user_only(run, store):
     periods = run(history.build_account_history, accounts=accounts, account_changes=[*changes, late])
     expected = [(1, "free", None, at(10)), (2, "pro", at(10), at(30)), (3, "free", at(30), None)]
     assert_same_rows(periods.where("user_id = 1").select("version", "tier", "valid_from", "valid_to"), expected)
-    assert periods.count() == 21 and len(before - set(store.snapshot().folders(history.HISTORY))) == 1
+    assert periods.count() == 21 and set(store.snapshot().folders(history.HISTORY)) == before
+    assert store.read(history.HISTORY.revisions).count() == 3
+
+
+@pytest.mark.parametrize("n_accounts", [1, 40])
+def test_periods_that_a_late_change_joins_are_withdrawn_and_can_come_back(run, n_accounts):
+    accounts = [{"user_id": user, "created_at": at(0), "tier": "free"} for user in range(n_accounts)]
+    changes = [change(n, 0, "U", 30, tier, arrives=30 + n) for n, tier in enumerate(["pro", "free", "plus"])]
+    expected = [[(1, "free", False), (2, "pro", True)], [(1, "free", True)], [(1, "free", False), (2, "plus", True)]]
+    for n_arrived, own_periods in enumerate(expected, start=1):
+        periods = run(history.build_account_history, accounts=accounts, account_changes=changes[:n_arrived])
+        assert_same_rows(periods.where("user_id = 0").select("version", "tier", "is_current"), own_periods)
 
 
 def test_a_late_event_rewrites_its_own_day_and_counts_its_user_once(run, store):

@@ -12,37 +12,17 @@ from tillwright.operators.ranking import latest_per_key
 from tillwright.sources.scratch import discard, materialize
 from tillwright.sources.store import Snapshot, Table, Transaction
 
-BUCKETS_SETTING = "spark.tillwright.buckets"
-DEFAULT_BUCKETS = 8
-
-
-@dataclass(frozen=True)
-class KeyedTable(Table):
-    """An output table whose ``bucket`` column is a hash of ``key``, so that a change rewrites touched buckets only.
-
-    The first write to a store takes the number of buckets from ``spark.tillwright.buckets``, and the
-    store keeps it from then on.
-    """
-
-    partition_by: str = "bucket"
-    key: str = "id"
-
-    def with_bucket(self, tx: Transaction, df: DataFrame) -> DataFrame:
-        configured = int(df.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        n_buckets = tx.progress.setdefault("n_buckets", configured)
-        return df.withColumn(self.partition_by, F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int"))
-
 
 @dataclass(frozen=True)
 class UpsertedTable(Table):
-    """An output table with one row per non-null ``key``, where an upsert writes only the rows that it changes.
+    """An output table with one row per key of non-null columns, where an upsert writes only the rows that it changes.
 
     Those go to the table ``<name>_revisions``, and a reader takes each key's latest. They are folded into the
     table once they outnumber the share ``max_revised`` of it, so a changed row pays for a few rewritten
     ones on average. In between, they are merged whenever they lie in more than ``max_folders`` folders.
     """
 
-    key: str = "id"
+    key: tuple[str, ...] = ("id",)
     max_revised: float = 0.25
     max_folders: int = 32
 
@@ -65,7 +45,7 @@ class UpsertedTable(Table):
         ``on_change`` is shown the rows of the updated keys as they were and as they are now.
         """
         updates = materialize(self.conform(resolve(updates)))
-        theirs = (tx.read_folders(table).join(updates, self.key, "left_semi") for table in (self, self.revisions))
+        theirs = (tx.read_folders(table).join(updates, [*self.key], "left_semi") for table in (self, self.revisions))
         before = self._revised(*theirs)
         if on_change:
             before = materialize(before)
@@ -80,7 +60,7 @@ class UpsertedTable(Table):
         else:
             tx.append(self.revisions, after.withColumn("revision", F.lit(revision)))
             if len(tx.folders(self.revisions)) > self.max_folders:
-                tx.replace(self.revisions, latest_per_key(tx.read(self.revisions), [self.key], ["revision"]))
+                tx.replace(self.revisions, latest_per_key(tx.read(self.revisions), self.key, ["revision"]))
         tx.progress[self.revisions.name] = revision + 1, n_revised
         if on_change:
             on_change(before, after)
@@ -88,8 +68,8 @@ class UpsertedTable(Table):
         discard(updates)
 
     def _revised(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        latest = latest_per_key(revisions, [self.key], ["revision"]).drop("revision")
-        return latest.unionByName(stored.join(revisions, self.key, "left_anti"))
+        latest = latest_per_key(revisions, self.key, ["revision"]).drop("revision")
+        return latest.unionByName(stored.join(revisions, [*self.key], "left_anti"))
 
 
 def validity_periods(states: DataFrame, key: str, time: str, exists: str, attributes: Sequence[str]) -> DataFrame:

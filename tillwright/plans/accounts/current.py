@@ -14,7 +14,7 @@ ACCOUNTS = UpsertedTable(
     "accounts",
     """user_id bigint, changed_at timestamp_ntz, change_id bigint, has_account boolean,
     tier string, country string, email string""",
-    key="user_id",
+    key=("user_id",),
 )
 DETAILS = ("tier", "country", "email")
 

@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import week_of
-from tillwright.operators.changes import KeyedTable, validity_periods
+from tillwright.operators.changes import UpsertedTable, validity_periods
 from tillwright.operators.joins import asof_join, lookup_join
 from tillwright.operators.ranking import latest_per_key
 from tillwright.plans.accounts.current import changed_states, opening_states
 from tillwright.plans.shop import purchase_totals, purchases
 from tillwright.sources.scratch import materialize, temporary_steps
-from tillwright.sources.store import TableStore
+from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
 TRACKED = ("tier", "country")
 
 # A late change can split a period at a state that changed nothing, so all states are kept.
-STATES = KeyedTable(
+STATES = Table(
     "account_states",
-    """user_id bigint, changed_at timestamp_ntz, change_id bigint, has_account boolean,
-    tier string, country string, bucket int""",
-    key="user_id",
+    "user_id bigint, changed_at timestamp_ntz, change_id bigint, has_account boolean, tier string, country string",
 )
-HISTORY = KeyedTable(
+# A late change can also join periods. The versions that this leaves over keep a row that is not live.
+HISTORY = UpsertedTable(
     "account_history",
     """user_id bigint, version bigint, tier string, country string, valid_from timestamp_ntz,
-    valid_to timestamp_ntz, is_current boolean, bucket int""",
-    key="user_id",
+    valid_to timestamp_ntz, is_current boolean, load bigint, is_live boolean""",
+    key=("user_id", "version"),
 )
 
 
@@ -35,23 +34,35 @@ def _all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_states(accounts).drop("email").union(changed_states(changes).drop("email").distinct())
 
 
+def _periods(states: DataFrame) -> DataFrame:
+    settled = latest_per_key(states, ["user_id", "changed_at"], ["change_id"])
+    periods = validity_periods(settled, "user_id", "changed_at", "has_account", TRACKED)
+    return periods.withColumns({"is_current": F.col("valid_to").isNull(), "is_live": F.lit(True)})
+
+
+def _of_latest_load(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, HISTORY.key, ["load", "is_live"])
+
+
 @temporary_steps()
 def update_history(store: TableStore, states: DataFrame) -> None:
-    """Take in the states that the store lacks, and work out anew the periods of just their users."""
+    """Take in the states that the store lacks, and work out and write anew the periods of just their users."""
     new, known = states.alias("new"), store.read(STATES).alias("known")
     same = F.expr("new.user_id = known.user_id AND new.change_id <=> known.change_id")
     unseen = materialize(new.join(known, same, "left_anti"))
+    if unseen.isEmpty():
+        return
+    users = unseen.select("user_id").distinct()
     with store.transaction() as tx:
-        unseen = STATES.with_bucket(tx, unseen)
-        if not (touched := STATES.partitions_of(unseen)):
-            return
-        users = unseen.select("user_id").distinct()
-        theirs = lookup_join(tx.read(STATES, touched), users, "user_id", "left_semi").unionByName(unseen)
-        settled = latest_per_key(theirs, ["user_id", "changed_at"], ["change_id"])
-        periods = validity_periods(settled, "user_id", "changed_at", "has_account", TRACKED)
-        periods = HISTORY.with_bucket(tx, periods.withColumn("is_current", F.col("valid_to").isNull()))
-        others = lookup_join(tx.read(HISTORY, touched), users, "user_id", "left_anti")
-        tx.replace(HISTORY, others.unionByName(periods), touched)
+        load = tx.progress["load"] = tx.progress.get("load", 0) + 1
+        if load == 1:
+            tx.replace(HISTORY, _periods(unseen).withColumn("load", F.lit(load)))
+        else:
+            periods = _periods(lookup_join(known, users, "user_id", "left_semi").unionByName(unseen))
+            stored = lookup_join(tx.read(HISTORY).where("is_live"), users, "user_id", "left_semi")
+            withdrawn = stored.select(*HISTORY.key, F.lit(False).alias("is_live"))
+            updates = periods.unionByName(withdrawn, allowMissingColumns=True)
+            HISTORY.upsert(tx, updates.withColumn("load", F.lit(load)), _of_latest_load)
         tx.append(STATES, unseen)
 
 
@@ -62,7 +73,7 @@ def build_account_history(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = TableStore(spark, output_dir)
     update_history(store, _all_states(spark, data_dir))
-    return store.read(HISTORY).drop("bucket")
+    return store.read(HISTORY).where("is_live").drop("load", "is_live")
 
 
 def revenue_by_tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

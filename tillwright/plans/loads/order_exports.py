@@ -27,7 +27,7 @@ ORDERS = UpsertedTable(
     "orders",
     """order_id bigint, user_id bigint, order_date date, status string, total decimal(12,2), note string,
     n_versions bigint, exported_at timestamp_ntz, line_id bigint""",
-    key="order_id",
+    key=("order_id",),
 )
 REJECTS = Table("rejected_lines", "line_id bigint, file_name string, raw_line string, reason string")
 LOADED_FILES = Table("loaded_order_files", "file_name string, n_lines bigint")
