@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillwright.errors import JobError
 from tillwright.operators.kmeans import fit_kmeans
+from tillwright.operators.neighbor_graph import neighbor_graph
 from tillwright.operators.neighbors import exact_neighbors
 from tillwright.operators.vector_index import VectorIndex
 from tillwright.plans.search.clusters import assign_to_stored_clusters, product_vector_clusters
@@ -90,6 +91,27 @@ def test_similar_products_finds_eight_in_ten(spark, catalogue):
     assert share_of_hits(similar_products_approx(spark, catalogue), catalogue, "products", 5) >= 0.8
 
 
+def test_the_share_of_pairs_compared_falls_as_a_shapeless_catalogue_grows(spark, store, tmp_path):
+    shares = []
+    for n_products in (2500, 20_000):
+        vectors = np.random.default_rng(7).normal(size=(n_products, 64))
+        data_dir = write_vectors(tmp_path / str(n_products), vectors)
+        products = read_vectors(spark, data_dir, "products", "product_id")
+        index = VectorIndex.build(store, products, 5)
+        found = neighbor_graph(index, products, 5, recall=0.8).toArrow().sort_by("query_id")
+        units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        fifth = np.concatenate([np.partition(some @ units.T, -6)[:, [-6]] for some in np.array_split(units, 40)])
+        assert (found["similarity"].to_numpy().reshape(-1, 5) >= fifth - 1e-5).mean() >= 0.8
+        shares.append(index.n_compared.value / n_products**2)
+    assert shares[1] < 0.8 * shares[0] < 0.5
+
+
+def test_a_recall_of_one_gives_the_exact_neighbors_over_many_shards(spark, data_dirs, store):
+    products = read_vectors(spark, data_dirs["sf0.01"], "products", "product_id")
+    found = neighbor_graph(VectorIndex.build(store, products, 5, shard_rows=40), products, 5, recall=1.0)
+    assert share_of_hits(found, data_dirs["sf0.01"], "products", 5) == 1
+
+
 def test_stored_index_serves_later_searches_from_a_part_of_its_cells(spark, data_dirs, store, tmp_path):
     first = nearest_products_approx(spark, data_dirs["sf0.1"], str(store.root)).collect()
     searches = read_vectors(spark, data_dirs["sf0.1"], "search_vectors", "query_id")

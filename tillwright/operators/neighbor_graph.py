@@ -32,18 +32,19 @@ def neighbor_graph(index: VectorIndex, items: DataFrame, k: int, recall: float)
     ones left out, and a pair found from one side counts for both.
     """
     n_items = items.count()
-    n_groups = max(1, math.ceil(n_items / GROUP_ROWS))
+    n_groups, n_allowed = max(1, math.ceil(n_items / GROUP_ROWS)), (1 - recall) * k * n_items
     witnesses = materialize(_best_in_random_groups(items, k, n_groups))
     found, rounds, reached, depth = small_table(items.sparkSession, [], MATCHES), Passes(), 0, 3
     while True:
         matches = _in_both_directions(index.matches(items, k, depth, exclude_self=True, beyond=reached))
         pairs = matches.union(found.select(*matches.columns)).groupBy("query_id", "id")
         found = rounds.store(ranked(pairs.agg(F.max("similarity").alias("similarity")), k))
-        if index.probes_everything(depth) or _most_missed(found, witnesses, n_groups) <= (1 - recall) * k * n_items:
+        if index.probes_everything(depth) or (n_missed := _most_missed(found, witnesses, n_groups)) <= n_allowed:
             discard(witnesses)
             return found
-        # The work of a search rises with the square of its depth, so this about doubles it.
-        reached, depth = depth, round(depth * math.sqrt(2))
+        # Misses fall roughly with the cube of the depth, so steps shrink near the goal and little is overshot.
+        step = (n_missed / max(n_allowed, 1)) ** (1 / 3)
+        reached, depth = depth, math.ceil(depth * min(max(step, 1.1), 2))
 
 
 def _in_both_directions(matches: DataFrame) -> DataFrame:

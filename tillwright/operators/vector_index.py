@@ -67,8 +67,8 @@ class VectorIndex:
         return cls(store)
 
     @leaves_only_its_result
-    def search(self, queries: DataFrame, k: int, agreement: float, exclude_self: bool = False) -> DataFrame:
-        """``k`` near items for each query, or all if there are fewer; ``exclude_self`` skips the query's own id.
+    def search(self, queries: DataFrame, k: int, agreement: float) -> DataFrame:
+        """``k`` near items for each query, or all if there are fewer.
 
         How far to look depends on the queries as much as on the items, so they are answered at doubling
         depths. A query is settled once one depth already had the share ``agreement`` of what the next finds,
@@ -76,10 +76,10 @@ class VectorIndex:
         nothing is left to probe.
         """
         depth, n_queries = 2, queries.count()
-        found, settled, n_open = materialize(self.probe(queries, k, depth, exclude_self)), [], n_queries
+        found, settled, n_open = materialize(self.probe(queries, k, depth)), [], n_queries
         while n_open > n_queries * (1 - agreement) / 2 and not self.probes_everything(depth):
             depth *= 2
-            earlier, found = found, materialize(self.probe(queries, k, depth, exclude_self))
+            earlier, found = found, materialize(self.probe(queries, k, depth))
             shares, is_open = _shares_as_good(earlier, found), F.col("share") < agreement
             total, n_changed = shares.agg(F.sum("share"), F.count_if(is_open)).first()
             # Three more queries are counted as missed, as a few that happen not to change prove little.
@@ -95,18 +95,17 @@ class VectorIndex:
         n_cells = len(self._sizes)
         return depth >= n_cells and depth**2 >= n_cells * math.isqrt(self._sizes.max(initial=0))
 
-    def probe(
-        self, queries: DataFrame, k: int, depth: int, exclude_self: bool = False, tile_rows: int = TILE_ROWS
-    ) -> DataFrame:
+    def probe(self, queries: DataFrame, k: int, depth: int, tile_rows: int = TILE_ROWS) -> DataFrame:
         """The best ``k`` of each query's :meth:`matches`."""
-        return ranked(self.matches(queries, k, depth, exclude_self, tile_rows=tile_rows), k)
+        return ranked(self.matches(queries, k, depth, exclude_self=False, tile_rows=tile_rows), k)
 
     def matches(
         self, queries: DataFrame, k: int, depth: int, exclude_self: bool, beyond: int = 0, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
         """Search each query's ``depth`` nearest cells, and in the j-th of them its ``depth``² / j nearest subcells.
 
-        Every shard gives its best ``k``, unranked. What a search to the depth ``beyond`` covers is left out.
+        Every shard gives its best ``k``, unranked. What a search to the depth ``beyond`` covers is left out,
+        and with ``exclude_self`` so is the query's own id.
         """
         spark, n_wanted, n_compared = queries.sparkSession, k + exclude_self, self.n_compared
         if k > self.max_k:
