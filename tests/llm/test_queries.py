@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, packed
+from tests.llm.corpus import documents, embeddings, packed
 from tests.llm.test_byte_bpe import tiktoken_ids
 from tests.llm.test_vectors import true_neighbors
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
@@ -88,3 +88,18 @@ def test_neighbors_reach_a_recall_of_nine_in_ten(spark, data_dirs):
     expected = {(query, n) for query, _, n, _ in true_neighbors(vectors, range(0, len(vectors), 20), k=20)}
     found = queries.embedding_neighbors(spark, data_dirs["sf0.1"]).select("query_id", "vec_id").collect()
     assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.9 * len(expected)
+
+
+@pytest.mark.parametrize("sigma, first_length", [(0, 2), (0.3, 1)], ids=["one long vector", "log-normal lengths"])
+def test_neighbors_are_exact_when_the_lengths_of_vectors_differ(spark, tmp_path, sigma, first_length):
+    generator = np.random.default_rng(0)
+    vectors = generator.normal(size=(4000, 64))
+    vectors *= generator.lognormal(0, sigma, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[0] *= first_length
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    rows = zip(range(4000), vectors.tolist(), itertools.repeat(None))
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    ranked = {query: np.argsort(-vectors @ vectors[query]) for query in range(0, 4000, 20)}
+    expected = {(query, n) for query, order in ranked.items() for n in order[order != query][:20].tolist()}
+    found = queries.embedding_neighbors(spark, str(tmp_path)).select("query_id", "vec_id").collect()
+    assert len(expected.intersection(found)) == len(found) == len(expected)

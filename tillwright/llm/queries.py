@@ -100,8 +100,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93, within="label")
 
 
-def embedding_neighbors(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """The 20 largest inner products with other embeddings, for each embedding whose id is divisible by 20."""
+def embedding_neighbors(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
+    """The 20 largest inner products with other embeddings, for each embedding whose id is divisible by 20.
+
+    A ``factor`` of 1 is exact. A higher one prunes more, and can lose most neighbours if vectors differ in length.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 20 == 0)
     return VantageIndex.build(embeddings).search(queries, k=20, factor=factor, exclude_self=True)
