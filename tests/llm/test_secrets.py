@@ -2,6 +2,7 @@
 
 import random
 import string
+import uuid
 
 import pytest
 
@@ -56,6 +57,32 @@ def test_names_and_strings_outside_a_sensitive_context_are_left_alone(line):
     assert found(CODE.format(line)) == []
 
 
+@pytest.mark.parametrize("length", [16, 32, 200])
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.ascii_lowercase,
+        "0123456789ABCDEF",
+    ],
+)
+def test_every_key_of_a_file_of_keys_is_found(alphabet, length):
+    # The keys are made up for the test.
+    generator = random.Random(0)
+    keys = ["".join(generator.choices(alphabet, k=length)) for _ in range(50)]
+    assert found("".join(f"signing_key = {key}\n" for key in keys)) == [("novel", key) for key in keys]
+
+
+def test_a_file_of_uuid_keys_is_found_without_the_name_among_them():
+    # The keys are made up for the test.
+    generator = random.Random(0)
+    keys = [str(uuid.UUID(bytes=generator.randbytes(16), version=4)) for _ in range(50)]
+    values = [*keys[:25], "default_configuration_provider", *keys[25:]]
+    assert found("".join(f"signing_key = {value}\n" for value in values)) == [("novel", key) for key in keys]
+
+
 def test_a_dictionary_of_own_identifiers_explains_a_name_but_a_second_mention_does_not():
     assert found(f"key: {KEY}, key: {KEY}") == [("novel", KEY)] * 2
     assert found(f"key: {KEY}", identifiers=[KEY]) == []

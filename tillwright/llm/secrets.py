@@ -4,9 +4,11 @@ A name such as ``default_access_token`` is made of words that the code around it
 uses, so a compressor that has seen those needs few bytes for it. A random key it has to spell out.
 A candidate is a long string shortly after a sensitive word. Its novelty is the number of bytes, per
 character, by which it lengthens the Zstandard frame of its surroundings, with the compressor primed
-by a dictionary of identifiers. Candidates that stay incompressible are reported.
+by a dictionary of identifiers. Candidates that cost about as much as a random string of their own
+alphabet are reported.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -51,6 +53,25 @@ IDENTIFIER_WORDS = """
     test timeout type update user username validate value variable verify version with write your
 """.split()
 
+# What a name has between its separators: a word or words in camel case, perhaps with a number at the end.
+_NAME_PART = re.compile(r"(?:[a-z]{0,20}(?:[A-Z]{1,5}[a-z]{2,20})*|[A-Z]{1,15})[0-9]{0,4}")
+_SEPARATOR = re.compile(r"[_/-]")
+
+# The alphabets that keys are written in, by size, apart from base64.
+_ALPHABETS = {
+    10: re.compile(r"[0-9]+"),
+    16: re.compile(r"[0-9a-f]+|[0-9A-F]+"),
+    26: re.compile(r"[a-z]+|[A-Z]+"),
+    32: re.compile(r"[2-7a-z]+|[2-7A-Z]+"),
+    36: re.compile(r"[0-9a-z]+|[0-9A-Z]+"),
+    52: re.compile(r"[A-Za-z]+"),
+    62: re.compile(r"[0-9A-Za-z]+"),
+}
+_KEY_PREFIX = re.compile(r"^(?:0x|(?:[a-z]{2,8}[_-])+)")
+
+# Frames grow by whole bytes and matches occur by chance, so a random string can cost a little less than its entropy.
+_LEAST_SHARE_OF_ENTROPY = 0.9
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -68,7 +89,8 @@ class SecretScanner:
 
     A candidate has ``min_length`` key characters and starts on the line of a sensitive word, at most
     ``reach`` characters after it. It is reported at a novelty of ``min_novelty`` or more against
-    ``surroundings`` characters on either side. ``identifiers`` can add the names of your own code.
+    ``surroundings`` characters on either side; unless it is spelled like a name, that bar is scaled
+    from base64 down to its own alphabet. ``identifiers`` can add the names of your own code.
     """
 
     identifiers: Sequence[str] = ()
@@ -127,7 +149,7 @@ class Search:
         novel = [
             Span("novel", start, end)
             for start, end in self._candidates(text)
-            if 0 in covered[start:end] and self.novelty(text, start, end) >= self._scanner.min_novelty
+            if 0 in covered[start:end] and self._is_novel(text, start, end)
         ]
         return sorted(known + novel, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -136,9 +158,17 @@ class Search:
         candidate, margin = text[start:end], self._scanner.surroundings
         # A key that is written twice must not vouch for itself.
         around = (text[end : end + margin] + text[max(0, start - margin) : start]).replace(candidate, "")
+        # Nor may other keys, which would teach the compressor their alphabet and their common prefix.
+        around = self._candidate.sub(lambda other: "" if _may_be_key(other[0]) else other[0], around)
         with_it, without = (len(self._compressor.compress(part.encode())) for part in (around + candidate, around))
         return (with_it - without) / len(candidate)
 
+    def _is_novel(self, text: str, start: int, end: int) -> bool:
+        bar = self._scanner.min_novelty
+        if not _is_name(candidate := text[start:end]):
+            bar *= _LEAST_SHARE_OF_ENTROPY * math.log(_alphabet_size(candidate), 64)
+        return self.novelty(text, start, end) >= bar
+
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         longest_word = max(map(len, SENSITIVE_WORDS))
         for start, end in (match.span() for match in self._candidate.finditer(text)):
@@ -149,6 +179,19 @@ class Search:
                 yield start, end
 
 
+def _is_name(run: str) -> bool:
+    return all(map(_NAME_PART.fullmatch, _SEPARATOR.split(run)))
+
+
+def _may_be_key(run: str) -> bool:
+    return not _is_name(run) or (run.isalpha() and run.islower())
+
+
+def _alphabet_size(key: str) -> int:
+    characters = _SEPARATOR.sub("", _KEY_PREFIX.sub("", key)).rstrip("=")
+    return next((size for size, alphabet in _ALPHABETS.items() if alphabet.fullmatch(characters)), 64)
+
+
 def _as_strings(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:
     return (texts.to_pylist() for texts in sliced_texts(batches))
 
