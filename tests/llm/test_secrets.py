@@ -1,7 +1,9 @@
 """All keys and passwords here are made up for the tests."""
 
+import base64
 import random
 import string
+import textwrap
 import uuid
 
 import pytest
@@ -50,7 +52,8 @@ def test_random_strings_after_a_sensitive_word_are_novel(line):
         "key = default_configuration_provider",
         "credentials = DefaultCredentialsProvider()",
         f"monkey = {KEY}",
-        f"key =\n{KEY}",
+        f"key = None\n    retries = settings.retries\n    build = {KEY}",
+        "if token:\n        quarry_blasting_permit = 1",
     ],
 )
 def test_names_and_strings_outside_a_sensitive_context_are_left_alone(line):
@@ -83,6 +86,39 @@ def test_a_file_of_uuid_keys_is_found_without_the_name_among_them():
     assert found("".join(f"signing_key = {value}\n" for value in values)) == [("novel", key) for key in keys]
 
 
+@pytest.mark.parametrize("lead", ["key =\n", "private_key:\r\n" + " " * 40, "private_key: |\n\n  ", "auth:\n  - "])
+def test_a_value_on_the_next_line_is_found_without_what_follows(lead):
+    assert found(CODE.format(lead + KEY)) == [("novel", KEY)]
+    assert found(f"{lead}{KEY}\ndone\n") == found(f"{lead}{KEY}.encode()") == [("novel", KEY)]
+
+
+@pytest.mark.parametrize(
+    "joint, fields",
+    [
+        *((joint, "") for joint in ("\n", "\r\n", "\n    ", "\n# ", "\\n", "\\r\\n", '\\n" +\n    "', " ")),
+        ("\n", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0000\n\n"),
+    ],
+)
+def test_the_body_of_a_private_key_is_found_whole(joint, fields):
+    # The bodies are made up for the test: a first line that compresses well, then random bytes.
+    generator = random.Random(0)
+    for n_bytes in range(1152, 1200):
+        body = joint.join(textwrap.wrap(base64.b64encode(bytes(48) + generator.randbytes(n_bytes)).decode(), 64))
+        text = joint.join(["-----BEGIN RSA PRIVATE KEY-----", fields + body, "-----END RSA PRIVATE KEY-----"])
+        assert found(text) in ([("novel", body)], [("novel", f"n{body}")])
+
+
+def test_a_web_token_and_a_private_key_are_masked_whole(spark):
+    # The token and the key are made up for the test.
+    generator = random.Random(0)
+    parts = b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"nobody","scope":"none"}', generator.randbytes(32)
+    token = ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+    body = base64.encodebytes(generator.randbytes(1200)).decode().strip()
+    text = "Authorization: Bearer {}. Then\n-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----\n"
+    masked = documents(spark, [(1, text.format(token, body))]).select(SecretScanner().redacted("text", "#"))
+    assert_same_rows(masked, [(text.format("#", "#"),)])
+
+
 def test_a_dictionary_of_own_identifiers_explains_a_name_but_a_second_mention_does_not():
     assert found(f"key: {KEY}, key: {KEY}") == [("novel", KEY)] * 2
     assert found(f"key: {KEY}", identifiers=[KEY]) == []

@@ -5,7 +5,7 @@ uses, so a compressor that has seen those needs few bytes for it. A random key i
 A candidate is a long string shortly after a sensitive word. Its novelty is the number of bytes, per
 character, by which it lengthens the Zstandard frame of its surroundings, with the compressor primed
 by a dictionary of identifiers. Candidates that cost about as much as a random string of their own
-alphabet are reported.
+alphabet are reported, together with the parts that adjoin them across dots and line breaks.
 """
 
 import math
@@ -72,6 +72,16 @@ _KEY_PREFIX = re.compile(r"^(?:0x|(?:[a-z]{2,8}[_-])+)")
 # Frames grow by whole bytes and matches occur by chance, so a random string can cost a little less than its entropy.
 _LEAST_SHARE_OF_ENTROPY = 0.9
 
+# The next part of a key follows a dot, a space or a line break, which may be escaped, quoted or commented.
+_NEXT_PART = re.compile(
+    r"""(?P<joint>\.|[\x20\t"',+\\]*(?:[\r\n]|\\[rn])(?:[\s"',>#*]|\\[rn\r\n]|(?:\+|//)(?=[\s"']))*|\x20)"""
+    r"""(?!(?:\+|//)[\s"'])(?P<part>(?:(?!-----END)[A-Za-z0-9+/_-])+={0,2}|=[A-Za-z0-9+/]{4})"""
+)
+_LINE_END = re.compile(r"""[\x20\t]*(?:[\r\n"'<]|\\[rn]|-----END|\Z)""")
+_ARMOR_END = re.compile(r"""(?:[\s"',>#*+/]|\\[rn]?|=[A-Za-z0-9+/]{4})*-----END""")
+# Fields such as ``Proc-Type: 4,ENCRYPTED`` stand between the first line of an armored key and its body.
+_ARMOR_FIELDS = re.compile(r"(-----BEGIN [A-Z0-9\x20]+-----)(?:\s*\n[\x20\t]*[A-Za-z-]+: .*)+")
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -87,8 +97,9 @@ class Span(NamedTuple):
 class SecretScanner:
     """Finds secrets in whole texts of any length. Each text is judged alone, so no other column or row matters.
 
-    A candidate has ``min_length`` key characters and starts on the line of a sensitive word, at most
-    ``reach`` characters after it. It is reported at a novelty of ``min_novelty`` or more against
+    A candidate has ``min_length`` key characters and starts at most ``reach`` characters after a sensitive
+    word, where a line break with its white space counts as one, or else continues another candidate.
+    It is reported with all its parts, however many, if one has a novelty of ``min_novelty`` or more against
     ``surroundings`` characters on either side; unless it is spelled like a name, that bar is scaled
     from base64 down to its own alphabet. ``identifiers`` can add the names of your own code.
     """
@@ -147,9 +158,10 @@ class Search:
         for _, start, end in known:
             covered[start:end] = b"\1" * (end - start)
         novel = [
-            Span("novel", start, end)
-            for start, end in self._candidates(text)
-            if 0 in covered[start:end] and self._is_novel(text, start, end)
+            Span("novel", parts[0][0], parts[-1][1])
+            for parts in self._candidates(text)
+            if any(0 in covered[start:end] for start, end in parts)
+            and any(self._is_novel(text, start, end) for start, end in parts)
         ]
         return sorted(known + novel, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -167,20 +179,55 @@ class Search:
         bar = self._scanner.min_novelty
         if not _is_name(candidate := text[start:end]):
             bar *= _LEAST_SHARE_OF_ENTROPY * math.log(_alphabet_size(candidate), 64)
-        return self.novelty(text, start, end) >= bar
-
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        longest_word = max(map(len, SENSITIVE_WORDS))
-        for start, end in (match.span() for match in self._candidate.finditer(text)):
-            earliest = max(0, start - self._scanner.reach - longest_word)
-            earliest = max(earliest, text.rfind("\n", earliest, start))
-            words = self._sensitive.finditer(text, earliest, start)
-            if any(start - word.end() <= self._scanner.reach for word in words):
-                yield start, end
+        return len(candidate) >= self._scanner.min_length and self.novelty(text, start, end) >= bar
+
+    def _candidates(self, text: str) -> Iterator[list[tuple[int, int]]]:
+        """The parts of each string that stands in a sensitive context."""
+        done = 0
+        while run := self._candidate.search(text, done):
+            done = run.end()
+            if self._is_in_context(text, *run.span()):
+                parts = self._parts(text, *run.span())
+                done = parts[-1][1]
+                yield parts
+
+    def _is_in_context(self, text: str, start: int, end: int) -> bool:
+        reach, longest_word = self._scanner.reach, max(map(len, SENSITIVE_WORDS))
+        before = text[max(0, start - self._scanner.surroundings - reach - longest_word) : start]
+        # In a quoted string, a run takes in the letter of the escaped line break before it.
+        if before.endswith("\\") and text[start] == "n":
+            before += "n"
+        before = before.replace("\\r\\n", "\n").replace("\\n", "\n")
+        above, line_break, line = before.rpartition("\n")
+        # A name at the start of a line begins a new statement, unless it stands alone.
+        if _is_name(text[start:end]) and not _LINE_END.match(text, end):
+            above = ""
+        before = _ARMOR_FIELDS.sub(r"\1", above).rstrip() + line_break + line.lstrip()
+        words = self._sensitive.finditer(before, max(0, len(before) - reach - longest_word))
+        return any(len(before) - word.end() <= reach for word in words)
+
+    def _parts(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
+        """A run and those that continue it, such as the rest of a web token or the lines of a private key."""
+        parts, n_kept = [(start, end)], 1
+        while following := _NEXT_PART.match(text, parts[-1][1]):
+            joint, part, end = following["joint"], following["part"], following.end()
+            is_long = len(part) >= self._scanner.min_length
+            is_set_apart = is_long or joint == "." or (joint != " " and _LINE_END.match(text, end))
+            # The last line of wrapped base64 can be short enough to pass for a word.
+            is_wrapped = len(parts) > 1 and len({b - a for a, b in parts[-2:]}) == 1
+            is_last_line = len(part) % 4 == 0 and (is_wrapped or part.endswith("=")) and _LINE_END.match(text, end)
+            parts.append(following.span("part"))
+            # Between dots, a field or two that read like words may lead on to more of the key.
+            may_go_on = joint == "." and len(parts) <= n_kept + 2
+            if (is_set_apart and (is_last_line or not _is_name(part))) or _ARMOR_END.match(text, end):
+                n_kept = len(parts)
+            elif not may_go_on:
+                break
+        return parts[:n_kept]
 
 
 def _is_name(run: str) -> bool:
-    return all(map(_NAME_PART.fullmatch, _SEPARATOR.split(run)))
+    return all(map(_NAME_PART.fullmatch, _SEPARATOR.split(run.removesuffix("="))))
 
 
 def _may_be_key(run: str) -> bool:
