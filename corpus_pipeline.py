@@ -24,14 +24,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and the documents that this leaves blank.
+    """Remove the lines that ten or more documents share. All rows stay, also those that this leaves blank.
 
     Texts that were null or blank before stay as they are. Rows that share an id count as one document.
     """
     shortened = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_docs=10)
-    untouched = F.col("n_dropped") == 0
-    kept = shortened.where(untouched | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _with_text(kept, F.when(~untouched, F.col("text")))
+    return _with_text(shortened, F.when(F.col("n_dropped") > 0, F.col("text")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def corpus(spark, tmp_path_factory):
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = small_table(spark, [(n, int(n < 100)) for n in range(140)], "doc_id bigint, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
-    return str(folder), clean | {2: f"{clean[2]} [SECRET]"}
+    return str(folder), clean | {2: f"{clean[2]} [SECRET]"} | dict.fromkeys(range(300, 312), "")
 
 
 def test_every_decision_takes_effect_and_clean_documents_come_through(spark, corpus, library_ids):
@@ -31,6 +31,12 @@ def test_every_decision_takes_effect_and_clean_documents_come_through(spark, cor
     assert sorted(pieces) == [(doc_id, packed([*library_ids(text), 2])) for doc_id, text in expected.items()]
 
 
+def test_documents_made_of_common_lines_stay_as_blank_rows(spark):
+    docs = documents(spark, [(n, "subscribe now") for n in range(10)]).withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.remove_common_lines(spark, docs, "").select("doc_id", "text", "n_chars")
+    assert sorted(kept.collect()) == [(n, "", 0) for n in range(10)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows_and_of_an_empty_table(spark, corpus, name, stage):
     long = prose(random.Random(1), 50_000)
