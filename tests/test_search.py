@@ -91,6 +91,11 @@ def test_similar_products_finds_eight_in_ten(spark, catalogue):
     assert share_of_hits(similar_products_approx(spark, catalogue), catalogue, "products", 5) >= 0.8
 
 
+def test_similar_products_finds_nine_in_ten_of_a_small_shapeless_catalogue(spark, tmp_path):
+    data_dir = write_vectors(tmp_path, np.random.default_rng(7).normal(size=(380, 64)))
+    assert share_of_hits(similar_products_approx(spark, data_dir), data_dir, "products", 5) >= 0.9
+
+
 def test_the_share_of_pairs_compared_falls_as_a_shapeless_catalogue_grows(spark, store, tmp_path):
     shares = []
     for n_products in (2500, 20_000):
