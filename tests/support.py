@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,3 +105,30 @@ def stop_at_commit(number):
 
     with mock.patch.object(Location, "rename", rename_or_die), pytest.raises(InterruptedError):
         yield
+
+
+def _shuffle_sizes(plan):
+    kind = plan.nodeName()
+    if kind == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    if kind == "AdaptiveSparkPlan":
+        yield from _shuffle_sizes(plan.executedPlan())
+    elif kind.endswith("QueryStage"):
+        yield from _shuffle_sizes(plan.plan())
+    for child in range(plan.children().size()):
+        yield from _shuffle_sizes(plan.children().apply(child))
+
+
+@contextmanager
+def shuffled_rows():
+    """A list of how many rows each shuffle moves in what the block writes as Parquet."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measure_and_write(writer, path):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        sizes.extend(_shuffle_sizes(execution.executedPlan()))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measure_and_write):
+        yield sizes

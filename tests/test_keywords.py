@@ -5,15 +5,16 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, at, event, run_sql, write_tables
+from tests.support import assert_same_rows, at, event, run_sql, shuffled_rows, write_tables
 from tillwright.errors import JobError
 from tillwright.operators.keywords import best_texts, index_words
-from tillwright.plans.search.keywords import UNANSWERED, search_products_by_keyword
+from tillwright.plans.search.keywords import UNANSWERED, search_products_by_keyword, typed_searches
 from tillwright.sources.scratch import materialize
-from tillwright.sources.tables import small_table
+from tillwright.sources.tables import read_table, small_table
 
 
 def words(text):
@@ -73,3 +74,37 @@ def test_a_stored_index_serves_later_searches_and_those_without_a_match_are_set_
 
 def test_empty_tables_give_no_rankings(spark, data_dirs):
     assert search_products_by_keyword(spark, data_dirs["empty"]).isEmpty()
+
+
+def rankings_of(spark, titles, searches, *options):
+    index = materialize(index_words(small_table(spark, titles, "id bigint, text string")))
+    asked = small_table(spark, [(search,) for search in searches], "search string")
+    return materialize(best_texts(asked, index, *options))
+
+
+@pytest.mark.parametrize("n_common", [0, 5])
+def test_long_titles_and_long_searches_rank_exactly_among_short_ones(spark, n_common):
+    generator = random.Random(1)
+
+    def text(*lengths):
+        numbers = generator.choices(range(90), [1 / (n + 1) for n in range(90)], k=generator.choice(lengths))
+        return " ".join(f"w{number}" for number in numbers)
+
+    titles = [*enumerate([text(1, 2, 5, 14, 20, 60) for _ in range(200)] + [text(25)] * 6)]
+    searches = {text(1, 2, 3, 4, 5, 6, 40) for _ in range(300)}
+    assert_same_rows(rankings_of(spark, titles, searches, 3, n_common), brute_force(titles, searches, 3))
+
+
+def test_searches_are_not_paired_with_every_title_that_shares_a_word(spark):
+    generator, vocabulary = random.Random(2), [f"w{n}" for n in range(30)]
+    titles = [*enumerate(" ".join(generator.choices(vocabulary, k=3 if n % 10 else 99)) for n in range(1000))]
+    searches = [" ".join(pair) for pair in combinations(vocabulary, 2)]
+    with shuffled_rows() as sizes:
+        found = rankings_of(spark, titles, searches, 3)
+    assert_same_rows(found, brute_force(titles, searches, 3))
+    assert max(sizes) < 15 * (len(titles) + len(searches))
+
+
+def test_a_payload_is_parsed_once(spark, tmp_path, capsys):
+    typed_searches(read_table(spark, write_tables(tmp_path, activity_log=[]), "activity_log")).explain()
+    assert capsys.readouterr().out.count("from_json") == 1

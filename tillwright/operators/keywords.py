@@ -1,20 +1,33 @@
-"""Keyword search with BM25 (Robertson and Zaragoza, 2009), exact and without pairing common words with all searches.
+"""Keyword search with BM25 (Robertson and Zaragoza, 2009), exact and without pairing a word's texts and searches.
 
-A word in a third of all texts and a third of all searches would pair them all. But of the texts that hold
-the same common words with the same weights, those that share no rarer word with a search all score alike,
-so only the lowest ids among them can rank. Common words therefore put forward only those leaders.
+Weights are positive. So a text that ranks for a search also ranks, by the words that the two share, among
+all texts that hold those words. Short texts and short searches have few sets of words: the best texts are
+found once per set, and each search merges the lists of its own sets.
+
+Where the text or the search is long, the two meet only if the text can reach the last score found that way.
+And of the texts that hold the same common words with the same weights, those that share no rarer word with a
+search all score alike, so only the lowest ids among them can rank. Common words put forward only those leaders.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.ranking import top_k_per_group
+from tillwright.session import tasks_sized_for
+from tillwright.sources.scratch import materialize
 
 # How quickly repeats of a word stop adding to a score, and how much a text's length counts against it.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# Up to so many distinct words, a search or a text is unfolded into its sets of words. This changes only the cost.
+SHORT_SEARCH = 4
+SHORT_TEXT = 12
+
+# Weights are added as whole units, which add up alike in any order, so equal weights give equal scores.
+_UNITS_PER_MILLIONTH = 10**8
+
 
 def words_of(text: Column | str) -> Column:
     """The longest runs of Unicode letters, marks and numbers, each in lower case."""
@@ -40,21 +53,110 @@ def best_texts(searches: DataFrame, index: DataFrame, k: int, n_common: int = 12
     A score is the sum of the weights of the search's distinct words, rounded to six decimals; ties go to the
     lower id. The ``n_common`` words that would make most pairs count as common, which changes only the cost.
     """
-    each_word = F.explode(F.array_distinct(words_of("search")))
-    asked = searches.select("search", each_word.alias("word"))
-    postings = lookup_join(index, asked.groupBy("word").count(), "word")
-    costs = postings.select("word", (F.col("n_texts") * F.col("count")).alias("n_pairs")).distinct()
-    is_common = F.col("word").isin([row.word for row in costs.orderBy(F.desc("n_pairs"), "word").take(n_common)])
+    searches = materialize(searches.select("search", _distinct_words("search").alias("terms")))
+    asked = searches.select(F.explode("terms").alias("word"))
+    postings = lookup_join(index.dropna(subset="id"), asked.groupBy("word").count(), "word")
+    size = F.size("terms")
+    n_sets = F.when(size <= SHORT_SEARCH, F.pow(2, size).cast("long") - 1).otherwise(size)
+    n_asked, largest = searches.agg(F.sum(n_sets), F.max(F.when(size <= SHORT_SEARCH, size))).first()
+
+    with tasks_sized_for(index.sparkSession, k * (n_asked or 0) + 2**SHORT_SEARCH * index.count()):
+        units = (F.col("weight").cast("decimal(18,14)") * (10**6 * _UNITS_PER_MILLIONTH)).cast("long")
+        weights = postings.repartition("id").groupBy("id", "word").agg(F.sum(units).alias("units"))
+        texts = materialize(weights.groupBy("id").agg(_sorted_list("word", "units").alias("terms")))
+        best = materialize(_best_by_word_sets(searches, texts, k, largest or 1))
+
+        costs = postings.select("word", (F.col("n_texts") * F.col("count")).alias("n_pairs")).distinct()
+        common = [row.word for row in costs.orderBy(F.desc("n_pairs"), "word").take(n_common)]
+        further = materialize(_leading_offers(_long_matches(best, texts, k, common), "search", k))
+
+    both = best.join(further.toDF("search", "further"), "search")
+    merged = _best_distinct(both.select("search", F.concat("offers", "further").alias("offers")), k)
+    best = best.join(further, "search", "left_anti").unionByName(merged)
+    ranked = best.select("search", F.posexplode("offers").alias("place", "offer"))
+    score = -F.col("offer.minus_score") / 1e6
+    return ranked.select("search", (F.col("place") + 1).alias("rank"), "offer.id", score.alias("score"))
+
+
+def _distinct_words(text: str) -> Column:
+    return F.sort_array(F.array_distinct(words_of(text)))
+
+
+def _sorted_list(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def _minus_score(units: Column) -> Column:
+    """A sum of weights rounded half up to millionths, and negated so that the best sorts first."""
+    millionths = F.call_function("div", units + _UNITS_PER_MILLIONTH // 2, F.lit(_UNITS_PER_MILLIONTH))
+    return (-millionths).alias("minus_score")
+
+
+def _leading_offers(scores: DataFrame, key: str, k: int) -> DataFrame:
+    """Each key's ``k`` best texts, as a list of ``offers``."""
+    leading = top_k_per_group(scores, [key], ["minus_score", "id"], k)
+    return leading.groupBy(key).agg(_sorted_list("minus_score", "id").alias("offers"))
+
+
+def _best_distinct(offered: DataFrame, k: int) -> DataFrame:
+    """Cut each search's ``offers`` to ``k`` different texts, best first and each with its highest score."""
+    ids = F.col("offers.id")
+    places = F.transform(F.slice(F.array_distinct(ids), 1, k), lambda text: F.array_position(ids, text).cast("int"))
+    firsts = F.transform(places, lambda place: F.element_at("offers", place))
+    return offered.withColumn("offers", F.sort_array("offers")).withColumn("offers", firsts)
+
+
+def _term_sets(df: DataFrame, short: int, largest: int) -> tuple[DataFrame, list[Column]]:
+    """A row for each set of up to ``largest`` of a row's ``terms``, and its members, between which are nulls.
+
+    A row with more than ``short`` terms gives only the sets of one.
+    """
+    size = F.size("terms")
+    groups = F.when(size <= short, F.array("terms")).otherwise(F.transform("terms", lambda term: F.array(term)))
+    grouped = df.where(size > 0).withColumn("terms", F.explode(groups))
+    sets = grouped.withColumn("chosen", F.expr("explode(sequence(1, shiftleft(1, size(terms)) - 1))"))
+    members = [F.expr(f"if(getbit(chosen, {place}) = 1, get(terms, {place}), null)") for place in range(short)]
+    return sets.where(F.bit_count("chosen") <= largest), members
+
+
+def _best_by_word_sets(searches: DataFrame, texts: DataFrame, k: int, largest: int) -> DataFrame:
+    """Each search's best ``offers``. Where the text or the search is long, only their best shared word counts."""
+    held, terms = _term_sets(texts, SHORT_TEXT, largest)
+    words = F.concat_ws(" ", *(term["word"] for term in terms)).alias("words")
+    scores = held.select(words, "id", _minus_score(sum(F.zeroifnull(term["units"]) for term in terms)))
+    asked, members = _term_sets(searches, SHORT_SEARCH, largest)
+    asked = asked.select("search", F.concat_ws(" ", *members).alias("words"))
+    # Spark takes the sets to be as small as the rows that they come from, and would broadcast them.
+    leading = _leading_offers(scores, "words", k).hint("shuffle_hash")
+    offered = lookup_join(asked, leading, "words").repartition("search")
+    return _best_distinct(offered.groupBy("search").agg(F.flatten(F.collect_list("offers")).alias("offers")), k)
+
+
+def _long_matches(best: DataFrame, texts: DataFrame, k: int, common_words: list[str]) -> DataFrame:
+    """Score the texts that share several words with a search and can still rank, where either of the two is long.
+
+    A search's words are put in order, common ones first, and a text is found through the last that it holds.
+    Its weight there must make up what the highest weights of the words before it lack of the ``k``-th score.
+    """
+    is_common, words = F.col("word").isin(common_words), _distinct_words("search")
+    postings = texts.select("id", (F.size("terms") > SHORT_TEXT).alias("long_text"), F.inline("terms"))
+    ceilings = postings.groupBy("word", "long_text").agg(F.max("units").cast("double").alias("ceiling"))
+    bar = (-F.zeroifnull(F.get("offers", k - 1)["minus_score"]) - 1) * float(_UNITS_PER_MILLIONTH)
+    asked = best.select("search", bar.alias("bar"), words.alias("words"))
+    asked = asked.withColumn("long_search", F.size("words") > SHORT_SEARCH).withColumn("word", F.explode("words"))
+    asked = lookup_join(asked, ceilings, "word").where(F.col("long_search") | F.col("long_text"))
+    in_order = Window.partitionBy("search", "long_text").orderBy(~is_common, "ceiling", "word")
+    needed = F.col("bar") - F.sum("ceiling").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    asked = asked.withColumn("needed", needed).where("ceiling >= needed")
+    asked = materialize(asked.select("search", "word", "long_text", "needed"))
+
     common = postings.where(is_common)
     # Two independent 64-bit hashes identify a set of weighted words without collecting it.
-    profile = {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "word", "weight")) for seed in (1, 2)}
+    profile = {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "word", "units")) for seed in (1, 2)}
     profiles = common.groupBy("id").agg(*(value.alias(name) for name, value in profile.items()))
     leaders = common.join(top_k_per_group(profiles, list(profile), ["id"], k), "id", "left_semi")
     offers = postings.where(~is_common).unionByName(leaders)
 
-    candidates = lookup_join(offers, asked, "word").select("search", "id").distinct()
-    matches = candidates.withColumn("word", each_word).join(postings, ["word", "id"])
-    # Decimals add up alike in any order, so equal weights give equal scores.
-    score = F.round(F.sum(F.col("weight").cast("decimal(18,14)")), 6).cast("double")
-    scores = matches.groupBy("search", "id").agg(score.alias("score"))
-    return top_k_per_group(scores, ["search"], [F.desc("score"), "id"], k).select("search", "rank", "id", "score")
+    candidates = lookup_join(offers, asked, ["word", "long_text"]).where("units >= needed").select("search", "id")
+    matches = candidates.distinct().withColumn("word", F.explode(words)).join(postings, ["word", "id"])
+    return matches.groupBy("search", "id").agg(_minus_score(F.sum(F.col("units").cast("decimal(19,0)"))))

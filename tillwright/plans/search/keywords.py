@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwright.errors import JobError
 from tillwright.functions import strict_json as json
 from tillwright.operators.keywords import best_texts, index_words
-from tillwright.sources.scratch import discard, materialize
+from tillwright.sources.scratch import materialize, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
@@ -17,11 +17,14 @@ UNANSWERED = Table("unanswered_searches", "search_text string")
 
 def typed_searches(activity: DataFrame) -> DataFrame:
     """Each distinct ``search`` text: the string under 'q' in the payload of a search event."""
-    payloads = activity.where(F.col("event_type") == "search").select(json.members(F.col("props")).alias("members"))
+    # A filter is not pushed through explode. Below it, each mention of the members would parse the payload anew.
+    parsed_once = F.explode(F.array(json.members(F.col("props")))).alias("members")
+    payloads = activity.where(F.col("event_type") == "search").select(parsed_once)
     values = payloads.select(json.member(F.col("members"), "q").alias("value")).distinct()
     return values.select(json.as_string(F.col("value")).alias("search")).dropna()
 
 
+@temporary_steps()
 def search_products_by_keyword(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, reuse_index: bool = False
 ) -> DataFrame:
@@ -41,7 +44,6 @@ def search_products_by_keyword(
             tx.progress["indexed"] = True
         tx.replace(RANKINGS, best_texts(searches, tx.read(TITLE_WORDS), k).toDF(*RANKINGS.struct.names))
         tx.replace(UNANSWERED, searches.toDF("search_text").join(tx.read(RANKINGS), "search_text", "left_anti"))
-    discard(searches)
     store.retire(RANKINGS)
     store.retire(UNANSWERED)
     return store.read(RANKINGS)

@@ -1,9 +1,10 @@
 """Spark sessions and short-lived session settings."""
 
+import math
 import os
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,9 @@ SINGLE_MACHINE = {
     ),
 }
 
+# So many narrow rows take a few hundred MB in a hash table or a sort.
+ROWS_PER_TASK = 1_000_000
+
 # For each overridden setting of a session: its original value, then that of every block still running.
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
 _overrides_lock = threading.Lock()
@@ -60,6 +64,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+def tasks_sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Give what a block computes enough tasks that each holds about ``ROWS_PER_TASK`` of its largest step's rows.
+
+    Spark sizes tasks by the compressed bytes that they read, up to a fixed number of tasks. A step that
+    multiplies its rows, or hardly reduces them, then needs more memory per task the larger the input is.
+    """
+    n_tasks, n_cores = math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism
+    is_small = n_tasks <= min(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    whole_waves = str(math.ceil(n_tasks / n_cores) * n_cores)
+    settings = {
+        "spark.sql.shuffle.partitions": whole_waves,
+        "spark.sql.files.minPartitionNum": whole_waves,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(spark, {} if is_small else settings)
+
+
 def _withdraw(spark: SparkSession, name: str, value: str) -> None:
     with _overrides_lock:
         original, *active = _overrides.pop((spark, name))
