@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, run_sql, write_tables
+from tests.support import assert_same_rows, event, run_sql, shuffled_rows, write_tables
 from tillwright.functions.times import time_literal
 from tillwright.operators.classifier import fit_ridge, predict
 from tillwright.plans.engagement.users import user_activity
@@ -190,3 +190,16 @@ def test_forecast_covers_the_week_and_beats_repeating_the_last(spark, data_dirs,
 def test_later_events_do_not_leak_into_a_model(spark, data_dirs, tmp_path, job, moment, learned):
     blind = without_events_from(spark, data_dirs["sf0.01"], moment, tmp_path)
     assert_same_rows(job(spark, blind).select(learned), job(spark, data_dirs["sf0.01"]).select(learned).collect())
+
+
+def test_recommending_does_not_shuffle_a_row_for_each_user_and_category(spark, tmp_path):
+    n_users, n_categories, random = 1000, 100, np.random.default_rng(0)
+    products = [{"product_id": n, "category_id": n % n_categories} for n in range(10 * n_categories)]
+    log = [
+        event(n, CUTOFF - timedelta(minutes=n + 1), user_id=n // 6, product_id=product, event_type="view")
+        for n, product in enumerate(random.integers(len(products), size=6 * n_users).tolist())
+    ]
+    with shuffled_rows() as sizes:
+        recommended = recommend_products(spark, write_tables(tmp_path, activity_log=log, products=products))
+    assert recommended.count() == 10 * n_users
+    assert max(sizes) < n_users * n_categories / 2

@@ -5,6 +5,7 @@ within its category. A product's score is its category's pull on the user times
 The best products by that score are found exactly, without scoring any user against the whole catalogue.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,15 +16,22 @@ from tillwright.operators.joins import lookup_join
 from tillwright.operators.ordered import with_previous
 from tillwright.operators.ranking import top_k_per_group, with_overall_rank
 from tillwright.operators.series import explode_range
+from tillwright.operators.shelves import hopeful_places
 from tillwright.plans.engagement.users import user_activity
 from tillwright.plans.models.report import report_quality
 from tillwright.plans.shop import SHOPPING_STEPS
+from tillwright.session import tasks_sized_for
 from tillwright.sources.scratch import materialize, temporary_steps
 from tillwright.sources.store import Table, TableStore
 from tillwright.sources.tables import read_table
 
 RECOMMENDATIONS = Table("recommendations", "user_id bigint, rank int, product_id bigint, score double")
 
+# Users are scored in blocks of about so many pairs of a user and a category of theirs.
+TASTES_PER_BLOCK = 100_000
+# A block is told this many leading shares of a category for each place to fill. This changes only the cost.
+SHARES_PER_PLACE = 4
+
 _PAIR = ["user_id", "product_id"]
 
 
@@ -36,7 +44,13 @@ def recommend_products(
     The stored report says for how many users a recommendation came true afterwards, next to the
     same figure for recommending the most popular products.
     """
-    history = materialize(_user_products(user_activity(spark, data_dir), read_table(spark, data_dir, "products")))
+    activity, store = user_activity(spark, data_dir), TableStore(spark, output_dir)
+    with tasks_sized_for(spark, 2 * activity.count()):
+        _recommend(materialize(_user_products(activity, read_table(spark, data_dir, "products"))), store, cutoff, k)
+    return store.read(RECOMMENDATIONS)
+
+
+def _recommend(history: DataFrame, store: TableStore, cutoff: date, k: int) -> None:
     past = history.where(F.col("first_ts") < time_literal(cutoff))
     popularity = past.groupBy("product_id", "category").agg(F.count("*").alias("n_users"))
     popularity = with_overall_rank(popularity, [F.desc("n_users"), "product_id"]).withColumnRenamed("rank", "place")
@@ -44,16 +58,14 @@ def recommend_products(
 
     # Popularity scores below the model, so it only fills the places that the model leaves open.
     fallback = bestsellers.select(*_PAIR, (-1 / F.col("n_users")).alias("score"))
-    offers = _leading_unseen(past, _category_pulls(past), popularity, k).unionByName(fallback)
+    offers = _leading_unseen(past, materialize(_category_moves(past)), popularity, k).unionByName(fallback)
     scores = offers.groupBy(*_PAIR).agg(F.round(F.max("score"), 12).alias("score"))
 
-    store = TableStore(spark, output_dir)
     with store.transaction() as tx:
         tx.replace(RECOMMENDATIONS, top_k_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k))
         later = history.where(F.col("last_ts") >= time_literal(cutoff))
         hits = {"model_hits": _hits(tx.read(RECOMMENDATIONS), later), "popularity_hits": _hits(bestsellers, later)}
         report_quality(tx, hits)
-    return store.read(RECOMMENDATIONS)
 
 
 def _user_products(activity: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,32 +78,23 @@ def _user_products(activity: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(met, products.select("product_id", F.xxhash64("category_id").alias("category")), "product_id")
 
 
-def _category_pulls(past: DataFrame) -> DataFrame:
-    """For each user and each ``category`` that theirs lead to: its ``pull``, and how many of its products they met.
-
-    The pull adds up, over the user's products, the chance that a product met just before or after one of
-    that product's category belongs to this one.
-    """
+def _category_moves(past: DataFrame) -> DataFrame:
+    """Per ``category``, the ``chances`` that a product met just before or after one of its own is in ``targets``."""
     steps = with_previous(past, ["user_id"], micros("first_ts"), F.col("category"), ["origin"], ["product_id"])
     both_ways = F.expr("stack(2, origin, category, category, origin) AS (origin, category)")
     steps = steps.dropna().select("user_id", both_ways)
     # Counting users rather than steps keeps one very busy account from setting everyone's taste.
     moves = steps.groupBy("origin", "category").agg(F.count_distinct("user_id").alias("n_movers"))
     chances = moves.withColumn("chance", F.col("n_movers") / F.sum("n_movers").over(Window.partitionBy("origin")))
+    onward = chances.groupBy("origin").agg(F.collect_list(F.struct("category", "chance")).alias("onward"))
+    return onward.select("origin", "onward.category", "onward.chance").toDF("category", "targets", "chances")
 
-    tastes = past.groupBy("user_id", F.col("category").alias("origin")).count()
-    n_met = F.sum(F.when(F.col("origin") == F.col("category"), F.col("count")).otherwise(0))
-    own = tastes.select("user_id", "count", "origin", F.col("origin").alias("category"))
-    onward = lookup_join(tastes, chances, "origin").select("user_id", "count", "category", "chance")
-    pulls = onward.unionByName(own, allowMissingColumns=True).groupBy("user_id", "category")
-    return pulls.agg(F.sum(F.col("count") * F.col("chance")).alias("pull"), n_met.alias("n_met")).dropna()
 
-
-def _leading_unseen(past: DataFrame, pulls: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+def _leading_unseen(past: DataFrame, moves: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """Score every unmet product that can be among a user's best ``k``.
 
-    Whoever has met n products of a category finds its best unmet one in its first n + 1 places, and its
-    best ``k`` in the first n + ``k``. So k categories assure a score that others must be able to reach.
+    In a large shop nearly every category leads to every other. So each block of users is sent the moves and shelves
+    that it needs, and only the few places that can rank leave the task, not a row for each user and category.
     """
     shelves = with_overall_rank(popularity, ["category", F.desc("n_users"), "product_id"])
     categories = shelves.groupBy("category").agg(
@@ -99,18 +102,23 @@ def _leading_unseen(past: DataFrame, pulls: DataFrame, popularity: DataFrame, k:
     )
     shares = lookup_join(shelves, categories, "category").withColumn("share", F.col("n_users") / F.col("demand"))
     shares = materialize(shares.select("category", "first", "last", "rank", "product_id", "share"))
-    score, sure_place = F.col("pull") * F.col("share"), F.col("first") + F.col("n_met")
+    leading = shares.where(F.col("rank") < F.col("first") + SHARES_PER_PLACE * k).groupBy("category", "first", "last")
+    heads = leading.agg(F.sort_array(F.collect_list("share"), asc=False).alias("shares"))
 
-    fronts = shares.where(F.col("rank") == F.col("first")).drop("rank", "product_id")
-    bounded = lookup_join(pulls, fronts, "category").withColumns({"at_most": score, "rank": sure_place}).drop("share")
-    bounded = lookup_join(bounded, shares.select("category", "rank", "share"), ["category", "rank"], "left")
     # A user has one row per category at most, however busy they are.
-    best_first = Window.partitionBy("user_id").orderBy(score.desc())
-    assured = F.nth_value(score, k).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    hopeful = bounded.withColumn("assured", F.zeroifnull(assured)).where(F.col("at_most") >= F.col("assured") - 1e-12)
+    tastes = materialize(past.groupBy("user_id", "category").count())
+    n_blocks = max(math.ceil(tastes.count() / TASTES_PER_BLOCK), past.sparkSession.sparkContext.defaultParallelism)
+    tastes = tastes.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)))
+    onward = lookup_join(tastes.select("block", "category").distinct(), moves, "category")
+    reached = lookup_join(onward.select("block", F.explode("targets").alias("category")).distinct(), heads, "category")
+    model = onward.unionByName(reached, allowMissingColumns=True)
+    blocks = tastes.groupBy("block").cogroup(model.toDF(*model.columns).groupBy("block"))
+    hopeful = blocks.applyInArrow(
+        lambda tastes, model: hopeful_places(tastes, model, k), "user_id bigint, pull double, first bigint, last bigint"
+    )
 
-    places = explode_range(hopeful, "rank", F.col("first"), F.least(sure_place + k - 1, "last"))
-    scored = lookup_join(places.select("user_id", "pull", "rank"), shares, "rank").select(*_PAIR, score.alias("score"))
+    places = explode_range(hopeful, "rank", F.col("first"), F.col("last")).select("user_id", "pull", "rank")
+    scored = lookup_join(places, shares, "rank").select(*_PAIR, (F.col("pull") * F.col("share")).alias("score"))
     return scored.join(past, _PAIR, "left_anti")
 
 
