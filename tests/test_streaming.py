@@ -195,3 +195,15 @@ def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     stored = feed.deliver({"received_at": at(0)}, *[event(0, at(0)), event(1, at(0))] * 20_000)
     assert_same_rows(stored.select("event_id"), [(0,), (1,)])
     assert feed.batches[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
+def test_many_devices_share_state_rows_but_not_their_errors_or_quiet_periods(spark, tmp_path):
+    def errors(devices, *minutes):
+        return [event(100 * d + m, at(m), event_type="error", device_id=d) for d in devices for m in minutes]
+
+    feed, everyone, odd = LiveFeed(spark, tmp_path, error_alerts), range(1500), range(1, 1500, 2)
+    feed.deliver(*errors(everyone, 0, 1), *errors(odd, 2), {"received_at": at(13)})
+    assert 0 < feed.batches[-1].stateOperators[0].numRowsTotal <= 1024
+    raised = feed.deliver(*errors(everyone, 5), {"received_at": at(100)})
+    assert_same_rows(raised, [(device, at(2 if device % 2 else 5), 3) for device in everyone])
+    assert feed.n_state_rows == 0

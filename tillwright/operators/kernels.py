@@ -175,6 +175,21 @@ def first_occurrences(values: pa.Array) -> pa.Array:
     return pa.array(np.diff(highest_code, prepend=-1) > 0)
 
 
+def merge_tallies(tallies: np.ndarray) -> np.ndarray:
+    """Rows of a key, a time and a count, sorted and with the counts of each key and time added up."""
+    tallies = tallies[np.lexsort((tallies[:, 1], tallies[:, 0]))]
+    is_first = np.ones(len(tallies), bool)
+    is_first[1:] = (tallies[1:, :2] != tallies[:-1, :2]).any(axis=1)
+    return np.column_stack([tallies[is_first, :2], np.add.reduceat(tallies[:, 2], np.flatnonzero(is_first))])
+
+
+def one_timeline(keys: np.ndarray, times: np.ndarray, reach: int) -> np.ndarray:
+    """Rising positions for rows sorted by key and time. Gaps up to ``reach`` are kept; keys lie further apart."""
+    gaps = np.zeros(len(times), np.int64)
+    gaps[1:] = np.where(keys[1:] == keys[:-1], np.minimum(np.diff(times), reach + 1), reach + 1)
+    return gaps.cumsum()
+
+
 def trailing_sums(times: np.ndarray, values: np.ndarray, span: int) -> np.ndarray:
     """For rows at rising, distinct times, the sum of the values from ``span`` before each up to it."""
     totals = np.append(0, values.cumsum())

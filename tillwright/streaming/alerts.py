@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwright.functions.times import BEFORE_ALL, from_micros, span_micros
-from tillwright.operators.kernels import group_sums, spaced_rows, trailing_sums
+from tillwright.operators.kernels import merge_tallies, one_timeline, spaced_rows, trailing_sums
 from tillwright.streaming.events import PAYLOAD, on_time_events
 from tillwright.streaming.feeds import open_feed
 from tillwright.streaming.sinks import AppendedTable
 
-_STATE = "times binary, counts binary, quiet_until bigint"
+DEVICE_GROUPS = 1024
+
+# Rows of 64-bit integers: a device, a time and its number of errors; a device and the end of its quiet period.
+_STATE = "tallies binary, quiet_periods binary"
 
 
 def error_alerts(
@@ -23,47 +26,55 @@ def error_alerts(
     min_errors: int = 3,
     within: timedelta = timedelta(minutes=5),
     quiet_period: timedelta = timedelta(minutes=10),
+    n_groups: int = DEVICE_GROUPS,
 ) -> DataFrame:
     """``device_id``, ``alert_ts`` and ``n_errors`` whenever a device has ``min_errors`` ``within`` a span.
 
     Whether a burst alerts depends on when the previous alert was, which no window can express. So each
-    device has a state with its errors per time that can still count and the end of its quiet period,
-    which is removed when neither is left. A time is judged once the watermark has passed it. Alerts can
-    only be found in order, so the distinct error times of a device in one batch meet in one task.
+    device's errors per time that can still count and the end of its quiet period are kept, until neither is
+    left. A time is judged once the watermark has passed it. Alerts can only be found in order, so the distinct
+    error times of a device in one batch meet in one task.
+
+    A call into Python costs far more than a device's few errors, so devices are hashed into ``n_groups`` groups
+    that share a call and a state row. That number does not change the result, but must stay for a checkpoint.
     """
     span, pause = span_micros(within), span_micros(quiet_period)
     if pause <= 0:
         raise ValueError("quiet_period must be positive")
 
-    def watch(device: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *remembered, quiet_until = state.get if state.exists else (b"", b"", BEFORE_ALL)
-        tallies = [[np.frombuffer(values, np.int64) for values in remembered]]
-        tallies += [np.unique(batch["at"].to_numpy(np.int64), return_counts=True) for batch in batches]
-        times, counts = map(np.concatenate, zip(*tallies, strict=True))
-        times, _, counts = group_sums(counts, times)
+    def watch(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recent, quiet = (np.frombuffer(values, np.int64) for values in (state.get if state.exists else (b"", b"")))
+        quiet_until = dict(quiet.reshape(-1, 2).tolist())
+        arrived = (np.column_stack([rows["device_id"], rows["at"], np.ones(len(rows), np.int64)]) for rows in batches)
+        tallies = [recent.reshape(-1, 3), *(merge_tallies(rows) for rows in arrived if len(rows))]
+        tallies = merge_tallies(np.concatenate(tallies))
+        devices, times, counts = tallies.T
         watermark = state.getCurrentWatermarkMs() * 1000
 
-        totals = trailing_sums(times, counts, span)
+        totals = trailing_sums(one_timeline(devices, times, span), counts, span)
         due = np.flatnonzero((totals >= min_errors) & (times <= watermark))
-        if len(alerts := due[spaced_rows(times[due], pause, quiet_until)]):
-            quiet_until = int(times[alerts[-1]]) + pause
+        due = due[times[due] >= [quiet_until.get(device, BEFORE_ALL) for device in devices[due].tolist()]]
+        alerts = due[spaced_rows(one_timeline(devices[due], times[due], pause), pause, 0)]
+        quiet_until.update(zip(devices[alerts].tolist(), (times[alerts] + pause).tolist(), strict=True))
 
         # Kept times are judged again next time, so the quiet period that silenced them is kept too.
-        kept, needed_until = times + span > watermark, max(quiet_until, times.max(initial=BEFORE_ALL) + span)
-        if needed_until > watermark:
-            state.update((times[kept].tobytes(), counts[kept].tobytes(), quiet_until))
-            # Wake up when the next burst can be judged or everything can be forgotten.
-            wake_at = times[(totals >= min_errors) & (times > watermark)].min(initial=needed_until)
-            state.setTimeoutTimestamp(int(wake_at) // 1000 + 1)
+        kept, quiet = times + span > watermark, np.array([*quiet_until.items()], np.int64).reshape(-1, 2)
+        quiet = quiet[(quiet[:, 1] > watermark) | np.isin(quiet[:, 0], devices[kept])]
+        if kept.any() or len(quiet):
+            state.update((tallies[kept].tobytes(), quiet.tobytes()))
+            # Wake up when the next burst can be judged or something can be forgotten.
+            moments = np.concatenate([times[totals >= min_errors], times + span, quiet[:, 1]])
+            state.setTimeoutTimestamp(int(moments[moments > watermark].min()) // 1000 + 1)
         elif state.exists:
             state.remove()
         if len(alerts):
-            yield pd.DataFrame({"device_id": device[0], "at": times[alerts], "n_errors": totals[alerts]})
+            yield pd.DataFrame({"device_id": devices[alerts], "at": times[alerts], "n_errors": totals[alerts]})
 
     is_error = (F.col("event_type") == "error") & F.col("device_id").isNotNull()
     errors = on_time_events(stream, is_error, "device_id")
-    by_device = errors.select("device_id", F.unix_micros("event_time").alias("at"), "event_time").groupBy("device_id")
-    alerts = by_device.applyInPandasWithState(
+    group = F.pmod(F.xxhash64("device_id"), F.lit(n_groups)).alias("group")
+    grouped = errors.select(group, "device_id", F.unix_micros("event_time").alias("at"), "event_time").groupBy("group")
+    alerts = grouped.applyInPandasWithState(
         watch, "device_id bigint, at bigint, n_errors bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("device_id", from_micros("at").alias("alert_ts"), "n_errors")
