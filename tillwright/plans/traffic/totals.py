@@ -9,6 +9,8 @@ from tillwright.functions.money import cents, finite, sum_of_cents
 from tillwright.functions.times import DAY, micros, slice_number, slice_start, week_of
 from tillwright.operators.joins import lookup_join
 from tillwright.plans.shop import is_purchase, purchase_cents, revenue
+from tillwright.session import tasks_sized_for
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import distinct_events, read_table
 
 SLIDE = timedelta(hours=6)
@@ -44,7 +46,7 @@ def sliding_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         purchase_cents(),
     )
     windows = F.array(*(F.col("slide") - back for back in range(DAY // SLIDE)))
-    return (
+    buckets = (
         events.withColumn("window_start", F.explode(windows))
         .groupBy("product_id", "window_start")
         .agg(
@@ -55,6 +57,8 @@ def sliding_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("window_start", slice_start("window_start", SLIDE))
     )
+    with tasks_sized_for(spark, DAY // SLIDE * activity.count()):
+        return materialize(buckets)
 
 
 def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
