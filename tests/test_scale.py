@@ -108,8 +108,10 @@ def test_many_overlapping_large_baskets_are_exact_without_a_table_of_pairs(spark
     holds, stored = np.random.default_rng(0).random((30, 1000)) < 0.5, []
 
     def counting(df):
-        stored.append(materialize(df))
-        return stored[-1]
+        # The operator removes its steps when it returns, so each is counted as it is stored.
+        step = materialize(df)
+        stored.append(step.count())
+        return step
 
     monkeypatch.setattr(baskets, "materialize", counting)
     monkeypatch.setattr(baskets, "BLOCK_CLASSES", 400)
@@ -119,7 +121,7 @@ def test_many_overlapping_large_baskets_are_exact_without_a_table_of_pairs(spark
     best = (-shared).argsort(axis=1, kind="stable")[:, :3]
     expected = [(item, at + 1, partner, shared[item, partner]) for (item, at), partner in np.ndenumerate(best)]
     assert_same_rows(found.drop("confidence", "lift"), expected)
-    assert max(df.count() for df in stored) < 20 * 1000
+    assert max(stored) < 20 * 1000
 
 
 def test_many_overlapping_periods_of_one_key_are_not_paired_with_its_points(spark):

@@ -27,3 +27,10 @@ def shop_with(n_events, folder):
 
 def test_sliding_windows_have_tasks_for_all_four_copies_of_their_rows(spark, monkeypatch, tmp_path):
     assert n_tasks_of(spark, monkeypatch, "sliding_activity_buckets", shop_with(500, tmp_path)) >= 4 * 500 / 100
+
+
+def test_baskets_have_tasks_for_all_their_pairs_and_popular_parts_count_alike(spark, monkeypatch, tmp_path):
+    lines = [{"l_orderkey": n // 5, "l_partkey": n % 5 and n % 47 + 1} for n in range(500)]
+    monkeypatch.setattr("tillwright.operators.baskets.POPULAR_ITEM", 20)
+    n_tasks = n_tasks_of(spark, monkeypatch, "parts_bought_together", write_tables(tmp_path, lineitem=lines))
+    assert n_tasks >= 4 * 500 / 100

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from tillwright.operators.joins import lookup_join
 from tillwright.operators.kernels import list_pairs
 from tillwright.operators.ranking import top_k_per_group, with_overall_rank
+from tillwright.session import tasks_sized_for
 from tillwright.sources.scratch import leaves_only_its_result, materialize
 
 # This many of the very largest baskets divide the items into at most 2**N_GIANTS classes.
 N_GIANTS = 8
 BLOCK_CLASSES = 1024
 
+# The pairs of an item that lies in more baskets than this are spread over all tasks.
+POPULAR_ITEM = 10_000
+
 
 @leaves_only_its_result
 def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket: int = 64) -> DataFrame:
@@ -26,30 +30,49 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, small_basket:
     Larger ones count in full too, through :func:`_add_large_baskets`.
     """
     lines = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    large = materialize(lines.groupBy("basket").count().where(F.col("count") > small_basket))
-    in_small = lookup_join(lines, large, "basket", "left_anti")
-    small = materialize(in_small.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
+    with tasks_sized_for(lines.sparkSession, n_lines := lines.count()):
+        large = materialize(lines.groupBy("basket").count().where(F.col("count") > small_basket))
+        in_small = lookup_join(lines, large, "basket", "left_anti").repartition("basket")
+        small = materialize(in_small.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
+        n_small, n_pairs = small.selectExpr("count(*)", "zeroifnull(sum(size(items) * (size(items) - 1L)))").first()
+        holdings = small.select(F.explode("items").alias("item"))
+        if n_large := large.count():
+            in_large = materialize(lookup_join(lines, large, "basket", "left_semi").distinct())
+            holdings = holdings.union(in_large.select("item"))
+        support = materialize(holdings.groupBy("item").count())
+
+    with tasks_sized_for(lines.sparkSession, max(n_lines, n_pairs)):
+        counts = _pair_counts(small, materialize(support.where(F.col("count") > POPULAR_ITEM)))
+        if n_large:
+            giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(N_GIANTS)]
+            counts = _add_large_baskets(counts, in_large, giants, k)
+        best = materialize(top_k_per_group(counts, ["item"], [F.desc("n_baskets"), "partner"], k))
 
-    holdings = small.select(F.explode("items").alias("item"), "items")
-    pairs = holdings.select("item", F.explode("items").alias("partner")).where("item != partner")
-    counts = pairs.groupBy("item", "partner").agg(F.count("*").alias("n_baskets"))
-    holdings = holdings.select("item")
-    n_large = large.count()
-    if n_large:
-        in_large = materialize(lookup_join(lines, large, "basket", "left_semi").distinct())
-        giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(N_GIANTS)]
-        counts = _add_large_baskets(counts, in_large, giants, k)
-        holdings = holdings.union(in_large.select("item"))
-
-    best = top_k_per_group(counts, ["item"], [F.desc("n_baskets"), "partner"], k)
-    support = holdings.groupBy("item").count()
     best = best.join(support.toDF("item", "n_item"), "item")
     best = lookup_join(best, support.toDF("partner", "n_partner"), "partner")
     confidence = F.col("n_baskets") / F.col("n_item")
-    lift = confidence * (small.count() + n_large) / F.col("n_partner")
+    lift = confidence * (n_small + n_large) / F.col("n_partner")
     return best.select("item", "rank", "partner", "n_baskets", confidence.alias("confidence"), lift.alias("lift"))
 
 
+def _pair_counts(small: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ``n_baskets`` among the ``small`` ones that hold both an ``item`` and a ``partner``.
+
+    Most pairs occur once, so counting them before a shuffle saves nothing. An item's baskets go to one task
+    instead, where its pairs are made, counted and thinned. Only the pairs of ``popular`` items are shuffled.
+    """
+
+    def count(holdings: DataFrame) -> DataFrame:
+        pairs = holdings.select("item", F.explode("items").alias("partner")).where("item != partner")
+        return pairs.groupBy("item", "partner").agg(F.count("*").alias("n_baskets"))
+
+    holdings = small.select(F.explode("items").alias("item"), "items")
+    if popular.isEmpty():
+        return count(holdings.repartition("item"))
+    of_others = lookup_join(holdings, popular, "item", "left_anti").repartition("item")
+    return count(of_others).union(count(lookup_join(holdings, popular, "item", "left_semi")))
+
+
 def _add_large_baskets(counts: DataFrame, in_large: DataFrame, giants: list, k: int) -> DataFrame:
     """Add the large baskets to the pair counts, for every pair that can reach an item's top ``k``.
 
