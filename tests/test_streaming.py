@@ -197,6 +197,21 @@ def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert feed.batches[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
 
 
+@pytest.mark.parametrize(
+    ("name", "kind", "n_rows"),
+    [
+        ("stream_view_purchase_pairs", "view", 30),
+    ],
+)
+def test_a_larger_replay_does_not_get_as_many_more_state_partitions(spark, tmp_path, monkeypatch, name, kind, n_rows):
+    log = [shopping(n, "purchase" if n % 4 == 1 else kind, n, product_id=n // 2) for n in range(120)]
+    monkeypatch.setattr(feeds, "ROWS_PER_STATE_PARTITION", 4)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert JOBS[name](spark, write_tables(tmp_path, activity_log=log), f"{tmp_path}/out").count() == n_rows
+    partitions = {folder.name for folder in tmp_path.glob("out/checkpoints/*/state/0/[0-9]*")}
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_many_devices_share_state_rows_but_not_their_errors_or_quiet_periods(spark, tmp_path):
     def errors(devices, *minutes):
         return [event(100 * d + m, at(m), event_type="error", device_id=d) for d in devices for m in minutes]

@@ -138,9 +138,7 @@ class Replay(Feed):
                 f"the table has changed since it was replayed into {self.folder}; "
                 "replay it into a new output folder, or follow a growing table as a feed folder"
             )
-        # Every state partition writes its own files in every batch, and nothing merges those that are too small.
-        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": str(min(2 + n_rows // n_batches // ROWS_PER_STATE_PARTITION, most))}
+        return {"spark.sql.shuffle.partitions": str(_n_state_partitions(self.spark, n_rows // n_batches))}
 
 
 class Followed(Feed):
@@ -202,5 +200,16 @@ def open_feed(
     return Replay(read_table(spark, data_dir, table).drop(*unused), table, folder)
 
 
+def _n_state_partitions(spark: SparkSession, rows_per_batch: int) -> int:
+    """Enough partitions to use all cores, and beyond that as many as the square root of the batch allows.
+
+    Every partition writes its own files in every batch, and nothing merges those that are too small. Every task
+    also reports a metric for each partition's stores, so what the driver receives grows with their number squared.
+    """
+    n_cores, n_full = spark.sparkContext.defaultParallelism, rows_per_batch // ROWS_PER_STATE_PARTITION
+    most = min(math.isqrt(n_full), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(2 + n_full, max(1, most // n_cores) * n_cores)
+
+
 def _in_order(parent: Location) -> list[str]:
     return sorted(parent.folders(), key=lambda name: int(name.partition("=")[2]))
