@@ -201,6 +201,7 @@ def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     ("name", "kind", "n_rows"),
     [
         ("stream_view_purchase_pairs", "view", 30),
+        ("stream_abandoned_carts", "cart", 60),
     ],
 )
 def test_a_larger_replay_does_not_get_as_many_more_state_partitions(spark, tmp_path, monkeypatch, name, kind, n_rows):
