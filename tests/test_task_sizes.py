@@ -25,6 +25,10 @@ def shop_with(n_events, folder):
     return write_tables(folder, activity_log=log, products=[{"product_id": n, "category_id": n} for n in range(4)])
 
 
+def test_the_cube_has_tasks_for_all_eight_copies_of_its_rows(spark, monkeypatch, tmp_path):
+    assert n_tasks_of(spark, monkeypatch, "activity_cube", shop_with(300, tmp_path)) >= 8 * 300 / 100
+
+
 def test_sliding_windows_have_tasks_for_all_four_copies_of_their_rows(spark, monkeypatch, tmp_path):
     assert n_tasks_of(spark, monkeypatch, "sliding_activity_buckets", shop_with(500, tmp_path)) >= 4 * 500 / 100
 

@@ -82,4 +82,5 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         sum_of_cents("cents").alias("total_amount"),
     )
-    return cube.select("level", *dimensions, "n_events", "n_users", "total_amount")
+    with tasks_sized_for(spark, 2 ** len(dimensions) * activity.count()):
+        return materialize(cube.select("level", *dimensions, "n_events", "n_users", "total_amount"))

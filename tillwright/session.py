@@ -77,6 +77,9 @@ def tasks_sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[
         "spark.sql.shuffle.partitions": whole_waves,
         "spark.sql.files.minPartitionNum": whole_waves,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # By default, a hot key of a join is split only once it has over ten million narrow rows.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     }
     return session_settings(spark, {} if is_small else settings)
 
