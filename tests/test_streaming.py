@@ -213,6 +213,34 @@ def test_a_larger_replay_does_not_get_as_many_more_state_partitions(spark, tmp_p
     assert len(partitions) == spark.sparkContext.defaultParallelism
 
 
+def n_state_partitions(folder):
+    return len(list(folder.glob("checkpoints/*/state/0/[0-9]*")))
+
+
+def test_four_times_the_rows_get_at_most_twice_the_state_partitions_on_many_cores(spark, tmp_path, monkeypatch):
+    def replay(n_events):
+        folder = tmp_path / str(n_events)
+        log = [shopping(n, "purchase" if n % 4 == 1 else "cart", n, product_id=n // 2) for n in range(n_events)]
+        carts = JOBS["stream_abandoned_carts"](spark, write_tables(folder, activity_log=log), f"{folder}/out")
+        assert_same_rows(carts.select("event_id"), [(n,) for n in range(n_events) if n % 4 > 1])
+        return n_state_partitions(folder / "out")
+
+    monkeypatch.setattr(feeds, "ROWS_PER_STATE_PARTITION", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
+    small, large = replay(32), replay(128)
+    assert small < large <= 2 * small
+
+
+def test_a_live_folder_gets_no_more_state_partitions_than_its_largest_batch_needs(spark, tmp_path, monkeypatch):
+    log = [shopping(1, "cart", 0), shopping(2, "cart", 0, product_id=2), shopping(3, "purchase", 30)]
+    write_table(tmp_path / "inbox/1.parquet", "activity_log", [*log, {"received_at": at(100)}])
+    monkeypatch.setattr(feeds, "MAX_ROWS_PER_BATCH", 2 * feeds.ROWS_PER_STATE_PARTITION)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        carts = JOBS["stream_abandoned_carts"](spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/inbox")
+    assert_same_rows(carts.select("event_id"), [(2,)])
+    assert n_state_partitions(tmp_path / "out") == 4
+
+
 def test_many_devices_share_state_rows_but_not_their_errors_or_quiet_periods(spark, tmp_path):
     def errors(devices, *minutes):
         return [event(100 * d + m, at(m), event_type="error", device_id=d) for d in devices for m in minutes]

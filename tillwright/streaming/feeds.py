@@ -38,6 +38,9 @@ MAX_ROWS_PER_BATCH = 500_000_000
 MIN_REPLAY_BATCHES = 3
 ROWS_PER_STATE_PARTITION = 50_000
 
+# So many state partitions are added in proportion to a batch, and further ones with its square root.
+PROPORTIONAL_STATE_PARTITIONS = 10
+
 # Longer than any job waits, so a replay's closing heartbeat settles everything that is still open.
 CLOSING_DELAY = timedelta(days=7)
 
@@ -156,7 +159,9 @@ class Followed(Feed):
     def _cut_backlog(self) -> Mapping[str, str]:
         writer = self._files.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self._root}/files")
         self._catch_up([writer], {})
-        return {}
+        # A checkpoint keeps the partitions of its first run, so they have to suit the largest batch that may follow.
+        wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {"spark.sql.shuffle.partitions": str(min(wanted, _most_state_partitions(MAX_ROWS_PER_BATCH)))}
 
     def _take(self, rows: DataFrame, number: int) -> None:
         if (self._outbox / f"backlog={number}").exists() or not (n_rows := rows.count()):
@@ -200,15 +205,21 @@ def open_feed(
     return Replay(read_table(spark, data_dir, table).drop(*unused), table, folder)
 
 
-def _n_state_partitions(spark: SparkSession, rows_per_batch: int) -> int:
-    """Enough partitions to use all cores, and beyond that as many as the square root of the batch allows.
+def _most_state_partitions(rows_per_batch: int) -> int:
+    """The most partitions whose upkeep grows no faster than the batch, however large the cluster is.
 
     Every partition writes its own files in every batch, and nothing merges those that are too small. Every task
-    also reports a metric for each partition's stores, so what the driver receives grows with their number squared.
+    also reports a metric for each partition's stores, so the tasks' results grow with their number squared.
     """
+    n_full = rows_per_batch // ROWS_PER_STATE_PARTITION
+    return 2 + min(n_full, math.isqrt(PROPORTIONAL_STATE_PARTITIONS * n_full))
+
+
+def _n_state_partitions(spark: SparkSession, rows_per_batch: int) -> int:
+    """A partition for each core, or several for a very large batch, within :func:`_most_state_partitions`."""
     n_cores, n_full = spark.sparkContext.defaultParallelism, rows_per_batch // ROWS_PER_STATE_PARTITION
     most = min(math.isqrt(n_full), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(2 + n_full, max(1, most // n_cores) * n_cores)
+    return min(_most_state_partitions(rows_per_batch), max(1, most // n_cores) * n_cores)
 
 
 def _in_order(parent: Location) -> list[str]:
