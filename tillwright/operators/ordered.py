top_session_paths: cut only busy users into time slices

Symptom: The job shuffled about nine times its input, as every user went through a join and two sliced windows that only very busy users need.
Evidence: On 0.07 GB it wrote 648 MB of shuffle and read 820 MB; two passes that look for bursts computed everything before them again, so the log was deduplicated and joined three times.
Fix: The events are stored once and split by the size of their user. Quiet users get one shuffle and one sort, in tasks whose number follows the rows; busy users keep the sliced operators, each computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1108 -> 602 s, shuffle 6.60 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 5630 -> 1775 s, shuffle 40.11 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 6.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1428 -> 563 s, shuffle 6.35 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -1,4 +1,4 @@
-"""Window functions over time that never put all rows of a key into one task.
+"""Window functions over time that never put all rows of a busy key into one task.
 
 ``Window.partitionBy(key)`` hands a whole key to one task. The operators here cut time into slices
 and run the window per key and slice. Only a few summary rows per slice are ever grouped by the key
@@ -7,6 +7,7 @@ the slice width. By default it is an hour; rows are counted first, and an hour i
 a burst is cut finer. A width from the caller or from ``spark.tillwright.sliceSeconds`` saves that count.
 """
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -17,10 +18,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import HOUR, micros, span_micros
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import small_table
 
 SLICE_SETTING = "spark.tillwright.sliceSeconds"
 BURST_ROWS = 20_000
+# A task that takes whole keys runs all their windows, and may hold its rows in several sorts at once.
+WHOLE_KEY_TASK_ROWS = 100_000
+# Those tasks are even as long as each key is a small part of one.
+QUIET_KEY_ROWS = WHOLE_KEY_TASK_ROWS // 20
 
 # How two partial results of each supported aggregate are merged; either may be null.
 _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
@@ -46,6 +52,24 @@ class Trailing(NamedTuple):
     value: Column
 
 
+def split_busy_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of quiet keys, and those of busy ones, which have more than ``QUIET_KEY_ROWS``. Null is a key too.
+
+    The quiet rows come partitioned by key, so windows per key need no further shuffle. Only the busy
+    ones have to be cut into slices. ``df`` is computed once, and Spark broadcasts the list of busy keys
+    only while it measures it to be small.
+    """
+    rows = materialize(df)
+    # A hash lets null keys match. At worst, it has a quiet key sliced along with a busy one.
+    key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    busy_keys = materialize(sizes.where(F.col("_n_rows") > QUIET_KEY_ROWS).select(key_hash))
+    hashed = rows.select("*", key_hash)
+    quiet, busy = (hashed.join(busy_keys, "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi"))
+    n_tasks = max(math.ceil(rows.count() / WHOLE_KEY_TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    return quiet.repartition(n_tasks, *keys), materialize(busy)
+
+
 def _with_slice(
     df: DataFrame, keys: Sequence[str], position: Column, width: timedelta | None, period: timedelta | None = None
 ) -> DataFrame:

@@ -2,17 +2,19 @@
 
 Time is cut into slices as wide as the gap, so no slice can hold the end of one session and the
 start of another. Sessions are then found from each slice's first and last time alone, and the
-events of a busy key are never sorted together.
+events of a busy key are never sorted together. Paths take that detour only for busy keys.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.times import micros, slice_number
+from tillwright.functions.times import BEFORE_ALL, micros, slice_number, span_micros
 from tillwright.operators.joins import lookup_join
-from tillwright.operators.ordered import with_previous
+from tillwright.operators.ordered import split_busy_keys, with_previous
+from tillwright.sources.scratch import materialize
 
 
 def _session_slices(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -48,12 +50,41 @@ def session_paths(
 ) -> DataFrame:
     """Every run of ``length`` steps within a session: the key, ``session_no``, ``step_1`` and so on.
 
-    Consecutive events with an equal, non-null ``step`` count as one step.
+    Consecutive events with an equal, non-null ``step`` count as one step. Null keys and times are left out.
     """
+    quiet, busy = split_busy_keys(events.select(key, time, tiebreak, step).dropna(subset=[key]), [key])
+    earlier = [f"step_{number}" for number in range(1, length)]
+    of_quiet = _steps_of_whole_keys(quiet, key, time, tiebreak, step, gap, earlier[::-1])
+    of_busy = _steps_in_slices(busy, key, time, tiebreak, step, gap, earlier[::-1])
+    path = [key, "session_no", *earlier, F.col(step).alias(f"step_{length}")]
+    return of_quiet.select(*path).union(of_busy.select(*path)).dropna(subset=["step_1"])
+
+
+def _steps_of_whole_keys(
+    events: DataFrame, key: str, time: str, tiebreak: str, step: str, gap: timedelta, names: Sequence[str]
+) -> DataFrame:
+    """Each step with its ``session_no`` and the session's steps before it as ``names``, from one sort per key."""
+    in_order, at, session_no = Window.partitionBy(key).orderBy("_at", tiebreak), F.col("_at"), F.col("session_no")
+
+    def earlier_step(back: int) -> Column:
+        return F.when(F.lag(session_no, back).over(in_order) == session_no, F.lag(step, back).over(in_order))
+
+    placed = events.withColumn("_at", F.coalesce(micros(time), F.lit(BEFORE_ALL)))
+    continues = at - F.lag(at).over(in_order) <= span_micros(gap)
+    marked = placed.withColumns(
+        {"_starts": F.when(continues, 0).otherwise(1), "_before": F.when(continues, F.lag(step).over(in_order))}
+    )
+    numbered = marked.withColumn("session_no", F.sum("_starts").over(in_order))
+    steps = numbered.where((at > BEFORE_ALL) & ~F.col(step).eqNullSafe(F.col("_before")))
+    return steps.withColumns({name: earlier_step(back) for back, name in enumerate(names, start=1)})
+
+
+def _steps_in_slices(
+    events: DataFrame, key: str, time: str, tiebreak: str, step: str, gap: timedelta, names: Sequence[str]
+) -> DataFrame:
+    """The same for keys of any size. ``with_previous`` reads its input twice, so that is stored first."""
     session, at = [key, "session_no"], micros(time)
-    numbered = with_session_no(events.select(key, time, tiebreak, step), key, time, gap)
+    numbered = materialize(with_session_no(events, key, time, gap))
     compared = with_previous(numbered, session, at, F.col(step), ["_before"], [tiebreak])
-    steps = compared.where(~F.col(step).eqNullSafe(F.col("_before"))).drop("_before")
-    earlier = [f"step_{number}" for number in range(1, length)]
-    paths = with_previous(steps, session, at, F.col(step), earlier[::-1], [tiebreak])
-    return paths.select(*session, *earlier, F.col(step).alias(f"step_{length}")).dropna(subset=["step_1"])
+    steps = materialize(compared.where(~F.col(step).eqNullSafe(F.col("_before"))).drop("_before"))
+    return with_previous(steps, session, at, F.col(step), names, [tiebreak])
