@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, event, shuffled_rows, write_tables
+from tests.test_operators import as_table, fold, readings
 from tests.test_scale import NO_SHORTCUTS, is_spread, one_busy_key
 from tillwright.jobs import JOBS
 from tillwright.operators import ordered
+from tillwright.operators.ordered import Trailing, with_trailing
 from tillwright.operators.sessions import session_paths
 from tillwright.session import session_settings
 from tillwright.sources.scratch import materialize
@@ -50,7 +52,11 @@ def test_session_paths_move_the_events_of_quiet_users_once_after_removing_copies
     assert moves_per_event(spark, "top_session_paths", shop) < 2.5
 
 
-@pytest.mark.parametrize("name", ["top_session_paths"])
+def test_trailing_figures_move_the_events_of_quiet_users_once_after_removing_copies(spark, shop):
+    assert moves_per_event(spark, "rolling_user_activity", shop) < 2.5
+
+
+@pytest.mark.parametrize("name", ["top_session_paths", "rolling_user_activity"])
 def test_quiet_and_busy_users_come_together_in_one_result(spark, monkeypatch, shop, name):
     monkeypatch.setattr(ordered, "QUIET_KEY_ROWS", 100)
     assert_matches_sql(JOBS[name](spark, shop), JOBS[name], shop)
@@ -77,3 +83,27 @@ def test_the_paths_of_one_endless_session_are_spread_over_all_tasks(spark):
     events = one_busy_key(spark, 80_000).withColumn("step", F.col("id") % 3)
     with session_settings(spark, NO_SHORTCUTS):
         assert is_spread(session_paths(events, "key", "time", "id", "step", GAP, 4), "step_1")
+
+
+@pytest.mark.parametrize("quiet_rows", [1, 80, 1000])
+def test_trailing_values_of_rows_with_nulls_ties_and_repeated_ids(spark, monkeypatch, quiet_rows):
+    monkeypatch.setattr(ordered, "QUIET_KEY_ROWS", quiet_rows)
+    rows, span = readings(6) + readings(6, n=20), timedelta(minutes=24)
+    spans = [[other for other in rows if other[1] == row[1] and row[2] - span <= other[2] <= row[2]] for row in rows]
+    expected = [(*row, fold(sum, inside), fold(max, inside)) for row, inside in zip(rows, spans, strict=True)]
+    measures = {"total": Trailing(F.sum, F.col("value")), "most": Trailing(F.max, F.col("value"))}
+    table = as_table(spark, [*rows, (999, 1, None, 5)])
+    assert_same_rows(with_trailing(table, ["key"], "time", span, measures), expected)
+    assert with_trailing(table.limit(0), ["key"], "time", span, measures).count() == 0
+
+
+def test_a_busy_null_key_is_spread_over_all_tasks(spark):
+    rows = one_busy_key(spark, 80_000).withColumn("key", F.nullif("key", F.lit(0)))
+    with session_settings(spark, NO_SHORTCUTS):
+        assert is_spread(with_trailing(rows, ["key"], "time", GAP, {"total": Trailing(F.sum, F.col("id"))}), "total")
+
+
+def test_quiet_keys_get_more_tasks_as_their_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "WHOLE_KEY_TASK_ROWS", 100)
+    quiet, busy = ordered.split_busy_keys(spark.range(3000), ["id"])
+    assert (quiet.rdd.getNumPartitions(), quiet.count(), busy.count()) == (30, 3000, 0)

rolling_user_activity: shuffle the events of quiet users once

Symptom: The job shuffled over three times its input, as every user's events were cut into hours and sent twice, along with hourly totals.
Evidence: On 0.07 GB it wrote 255 MB of shuffle and read 336 MB; 120 MB were the two copies of each event and the totals, and the pass that looks for bursts deduplicated the log a second time.
Fix: The events are stored once and split by the size of their user. Quiet users are shuffled by user, copied only after that, and need no totals; busy users are still cut into slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 699 s, shuffle 2.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.10 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 3243 -> 2319 s, shuffle 18.22 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 6.60 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 874 -> 767 s, shuffle 2.70 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -176,21 +176,40 @@ def with_trailing(
     A sliding range frame adds up every frame anew, which is quadratic for a busy key. Here a span
     is the end of its oldest slice, some whole slices and the start of the row's own slice. The two
     ends take one pass each, and only the totals of whole slices slide. ``time`` must not be null.
+
+    Unless ``slice_width`` is given, quiet keys are shuffled only once, and their slices are as wide as the span.
     """
     if span <= timedelta(0):
         raise ValueError("span must be positive")
-    length = span_micros(span)
+    if slice_width:
+        return _trailing_in_slices(df, keys, time, span, measures, slice_width)
+    quiet, busy = split_busy_keys(df, keys)
+    of_quiet = _trailing_in_slices(quiet, keys, time, span, measures, span)
+    return of_quiet.union(_trailing_in_slices(busy, keys, time, span, measures, None))
+
+
+def _trailing_in_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    measures: Mapping[str, Trailing],
+    slice_width: timedelta | None,
+) -> DataFrame:
+    length, is_own = span_micros(span), F.col("_is_own")
     rows = _with_slice(df, keys, micros(time), slice_width, period=span).withColumns(
         {"_offset": F.col("_position") - F.col("_slice"), **{name: measure.value for name, measure in measures.items()}}
     )
-    oldest = rows.select(
+    # A row counts in its own slice and in the one a span later. Unlike a union, exploding keeps the partitioning.
+    timeline = rows.withColumn("_is_own", F.explode(F.array(F.lit(True), F.lit(False)))).select(
         *keys,
-        (F.col("_slice") + length).alias("_slice"),
+        F.when(is_own, F.col("_slice")).otherwise(F.col("_slice") + length).alias("_slice"),
         "_offset",
-        *(F.col(name).alias(f"_oldest_{name}") for name in measures),
+        *(F.when(is_own, F.col(name)).alias(name) for name in [*df.drop(*keys).columns, *measures]),
+        *(F.when(~is_own, F.col(name)).alias(f"_oldest_{name}") for name in measures),
     )
-    timeline = rows.unionByName(oldest, allowMissingColumns=True)
-    if length > 1:
+    has_slices_between = length > 1 and slice_width != span
+    if has_slices_between:
         between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - length, -1)
         totals = rows.groupBy(*keys, "_slice").agg(*(m.aggregate(n).alias(n) for n, m in measures.items()))
         whole = totals.withColumns({name: m.aggregate(name).over(between) for name, m in measures.items()})
