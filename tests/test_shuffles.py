@@ -56,7 +56,7 @@ def test_trailing_figures_move_the_events_of_quiet_users_once_after_removing_cop
     assert moves_per_event(spark, "rolling_user_activity", shop) < 2.5
 
 
-@pytest.mark.parametrize("name", ["top_session_paths", "rolling_user_activity"])
+@pytest.mark.parametrize("name", ["top_session_paths", "rolling_user_activity", "activity_cube"])
 def test_quiet_and_busy_users_come_together_in_one_result(spark, monkeypatch, shop, name):
     monkeypatch.setattr(ordered, "QUIET_KEY_ROWS", 100)
     assert_matches_sql(JOBS[name](spark, shop), JOBS[name], shop)
@@ -107,3 +107,15 @@ def test_quiet_keys_get_more_tasks_as_their_rows_grow(spark, monkeypatch):
     monkeypatch.setattr(ordered, "WHOLE_KEY_TASK_ROWS", 100)
     quiet, busy = ordered.split_busy_keys(spark.range(3000), ["id"])
     assert (quiet.rdd.getNumPartitions(), quiet.count(), busy.count()) == (30, 3000, 0)
+
+
+def test_the_cube_does_not_move_a_copy_of_each_user_for_every_level(spark, tmp_path):
+    log = [event(n, at(days=n % 14), user_id=n % 499, product_id=n % 3, event_type="view") for n in range(N_EVENTS)]
+    products = [{"product_id": n, "category_id": n} for n in range(3)]
+    assert moves_per_event(spark, "activity_cube", write_tables(tmp_path, activity_log=log, products=products)) < 4
+
+
+@pytest.mark.parametrize("quiet_rows", [1, N_EVENTS])
+def test_the_cube_counts_each_user_once_in_groups_with_nulls_and_copies(spark, monkeypatch, shop, quiet_rows):
+    monkeypatch.setattr(ordered, "QUIET_KEY_ROWS", quiet_rows)
+    assert_matches_sql(JOBS["activity_cube"](spark, shop), JOBS["activity_cube"], shop)

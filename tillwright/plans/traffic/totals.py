activity_cube: count users without shuffling a copy for every level

Symptom: The job shuffled over three times its input, as the exact user counts sent each user's cells once for each of the eight levels.
Evidence: On 0.09 GB it wrote and read 310 MB of shuffle; 193 MB came from the stage that expands 1.6 million rows of user and cell into 9.4 million.
Fix: The joined events are stored once and split by the size of their user. Quiet users are shuffled once and counted at their first event in each group, so the cube adds up cells; busy users keep the distinct count, which spreads them over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 975 s, shuffle 3.39 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 147 MB; at 6 GB of input CPU 3861 -> 3201 s, shuffle 22.44 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 3.78 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 319 -> 181 MB; with hot keys, at 1 GB of input CPU 858 -> 695 s, shuffle 2.95 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.61 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 141 MB.

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import cents, finite, sum_of_cents
 from tillwright.functions.times import DAY, micros, slice_number, slice_start, week_of
 from tillwright.operators.joins import lookup_join
+from tillwright.operators.ordered import split_busy_keys
 from tillwright.plans.shop import is_purchase, purchase_cents, revenue
 from tillwright.session import tasks_sized_for
 from tillwright.sources.scratch import materialize
@@ -15,6 +16,11 @@ from tillwright.sources.tables import distinct_events, read_table
 
 SLIDE = timedelta(hours=6)
 
+# The dimensions of the cube, and what each adds to the level where it is rolled up.
+_DIMENSIONS = {"week_start": 4, "event_type": 2, "category_id": 1}
+# Every level keeps the first few dimensions of one of these orders.
+_SORT_ORDERS = [list(_DIMENSIONS), ["event_type", "category_id"], ["category_id", "week_start"]]
+
 
 def hourly_event_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and statistics of the finite values per clock hour and event type of ``events``."""
@@ -67,20 +73,56 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``level`` adds 4 where the week is rolled up, 2 for the type and 1 for the category.
     """
     activity, products = (read_table(spark, data_dir, name) for name in ("activity_log", "products"))
-    dimensions = ["week_start", "event_type", "category_id"]
     dated = activity.withColumns({"week_start": week_of("ts"), "cents": cents("amount")})
     events = distinct_events(dated, "week_start", "event_type", "product_id", "user_id", "cents")
-    # The cube copies each row eight times, so events are first reduced to one row per cell and user.
-    per_user = (
-        lookup_join(events, products.select("product_id", "category_id"), "product_id", "left")
-        .groupBy(*dimensions, "user_id")
-        .agg(F.count("*").alias("n_events"), F.sum("cents").alias("cents"))
+    described = lookup_join(events, products.select("product_id", "category_id"), "product_id", "left")
+    with tasks_sized_for(spark, 2 ** len(_DIMENSIONS) * activity.count()):
+        quiet, busy = split_busy_keys(described.select(*_DIMENSIONS, "user_id", "cents"), ["user_id"])
+        # No user is in both parts, so their counts of distinct users add up.
+        parts = _cube_of_quiet_users(quiet).unionByName(_cube_of_busy_users(busy))
+        cube = parts.groupBy("level", *_DIMENSIONS).agg(
+            F.sum("n_events").alias("n_events"),
+            F.sum("n_users").alias("n_users"),
+            sum_of_cents("cents").alias("total_amount"),
+        )
+        return materialize(cube)
+
+
+def _cube_of_quiet_users(events: DataFrame) -> DataFrame:
+    """Each user is counted at their first event in a group. Users then add up like events, so only cells are copied."""
+    top_level = sum(_DIMENSIONS.values())
+    for order in _SORT_ORDERS:
+        in_order = Window.partitionBy("user_id").orderBy(*order)
+        level, is_first = top_level, F.lag("user_id").over(in_order).isNull()
+        marks = {f"first_{level}": is_first}
+        for name in order:
+            level -= _DIMENSIONS[name]
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            marks[f"first_{level}"] = is_first
+        events = events.withColumns(marks)
+
+    firsts = [f"first_{level}" for level in range(top_level + 1)]
+    cells = events.groupBy(*_DIMENSIONS).agg(
+        F.count("*").alias("n_events"),
+        F.sum("cents").alias("cents"),
+        *(F.count(F.when(F.col(first), F.col("user_id"))).alias(first) for first in firsts),
+    )
+    return cells.cube(*_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("n_events").alias("n_events"),
+        F.get(F.array(*map(F.sum, firsts)), F.grouping_id().cast("int")).alias("n_users"),
+        F.sum("cents").alias("cents"),
+    )
+
+
+def _cube_of_busy_users(events: DataFrame) -> DataFrame:
+    """The cube copies each row eight times, so events are first reduced to one row per cell and user."""
+    per_user = events.groupBy(*_DIMENSIONS, "user_id").agg(
+        F.count("*").alias("n_events"), F.sum("cents").alias("cents")
     )
-    cube = per_user.cube(*dimensions).agg(
+    return per_user.cube(*_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("n_events").alias("n_events"),
         F.count_distinct("user_id").alias("n_users"),
-        sum_of_cents("cents").alias("total_amount"),
+        F.sum("cents").alias("cents"),
     )
-    with tasks_sized_for(spark, 2 ** len(dimensions) * activity.count()):
-        return materialize(cube.select("level", *dimensions, "n_events", "n_users", "total_amount"))
